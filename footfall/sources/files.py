@@ -1,0 +1,52 @@
+"""Small control files on any file system that the Spark session can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop-compatible file system. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def child(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._to_path(self.child(name)))
+
+    def read(self, name: str) -> str:
+        stream = self._fs.open(self._to_path(self.child(name)))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish(self, name: str, text: str) -> None:
+        """Make a new file appear whole or not at all. An existing file is never replaced."""
+        draft = self._to_path(self.child(f".draft-{uuid.uuid4().hex}"))
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if self.has(name) or not self._fs.rename(draft, self._to_path(self.child(name))):
+            raise FileExistsError(self.child(name))
+
+
+class TemporaryFolder(Folder):
+    """A newly made folder under ``parent``. It is removed when Spark exits, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/footfall-{uuid.uuid4().hex}")
+        self._made = self._to_path(self.path)
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._made)
+        self._fs.delete(self._made, True)

@@ -1,0 +1,74 @@
+"""Intermediate results, kept where the loss of an executor cannot take them along."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall.sources.files import TemporaryFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the cluster's shared checkpoint folder.
+
+    What is written there lasts until the enclosing ``scratch_scope`` ends, or else the application.
+    """
+    folder = _scope_folder.get() or _application_folder(spark)
+    return folder.child(f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within when it ends, so that a long-running job does not pile them up."""
+    folder = TemporaryFolder(spark, _application_folder(spark).path)
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once, as a scratch table, and return its reader.
+
+    This cuts the lineage as a checkpoint does. Unlike a checkpoint, the table can be read column by
+    column, and it tells the optimizer its true size.
+    """
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors during a series of passes. Lost parts are computed again."""
+    rows = rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not runs_in_one_process(spark):
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        shared = tempfile.gettempdir()
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        _application_folders[key] = TemporaryFolder(spark, shared)
+    return _application_folders[key]
