@@ -61,13 +61,20 @@ def html_tables(html: Column, pattern: str, recover: bool = False) -> Column:
     Each has its ``rows`` of cell texts with spans written out, header rows first and footer rows last,
     and is ``matched`` if one piece of text inside it matches ``pattern``. ``repairs`` names the damage
     that was worked around. With ``recover``, cells outside any table form one, and a row in which the
-    page breaks off is left out, because its last number may be cut.
+    page breaks off is left out, because its last number may be cut. A page that cannot be decoded at all
+    has no tables.
     """
     search = re.compile(pattern).search
 
+    def read_page(page: pa.Scalar) -> list[dict]:
+        try:
+            return _Page(page.as_py() or "", recover).layouts(search)
+        except (ValueError, MemoryError):
+            return []
+
     @F.arrow_udf(from_arrow_type(_TABLES))
     def read_tables(pages: pa.Array) -> pa.Array:
-        return pa.array((_Page(page.as_py() or "", recover).layouts(search) for page in pages), _TABLES)
+        return pa.array(map(read_page, pages), _TABLES)
 
     return read_tables(html)
 

@@ -83,7 +83,7 @@ def recorded_service(log: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     This replays a past run, or tries another policy on it, without a network.
     """
-    replies = materialize(top_per_group(log.distinct(), keys, order, policy.attempts, "_attempt"), "recorded")
+    replies = materialize(top_per_group(log, keys, order, policy.attempts, "_attempt"), "recorded")
 
     def service(pending: DataFrame, attempt: int) -> DataFrame:
         return pending.join(replies.where(F.col("_attempt") == attempt).drop("_attempt"), list(keys), "left")

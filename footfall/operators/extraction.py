@@ -126,6 +126,7 @@ def summarize_pages(screened: DataFrame) -> DataFrame:
     stages = F.map_from_arrays(F.lit(list(FAILED_STAGES)), F.lit(list(FAILED_STAGES.values())))
     return (
         pages.withColumn("outcome", outcome)
+        .withColumn("missing_columns", F.when(F.col("rows_extracted") > 0, F.col("missing_columns")))
         .withColumn("failed_stage", F.try_element_at(stages, F.col("outcome")))
         .drop("status")
     )

@@ -24,8 +24,10 @@ def client_service(client: PageClient, policy: CallPolicy = CallPolicy()) -> Ser
 
 
 def replayed_service(responses: DataFrame, policy: CallPolicy) -> Service:
-    """A page service that answers from stored responses."""
-    return recorded_service(responses, PAGE, FETCH_ORDER, policy)
+    """A page service that answers from stored responses. A call that finds none left fails at the log's end."""
+    service = recorded_service(responses, PAGE, FETCH_ORDER, policy)
+    fetched_at = F.coalesce("fetched_at", responses.agg(F.max("fetched_at")).scalar())
+    return lambda titles, attempt: service(titles, attempt).withColumn("fetched_at", fetched_at)
 
 
 def fetch_pages(

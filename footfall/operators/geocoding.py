@@ -28,8 +28,9 @@ def resolver_service(resolver: Resolver, policy: CallPolicy = CallPolicy()) -> S
 
 
 def replayed_service(replies: DataFrame, policy: CallPolicy) -> Service:
-    """A population service that answers from a log of earlier replies."""
-    return recorded_service(replies.select(*CITY, *REPLY_ORDER, "ok", "population"), CITY, REPLY_ORDER, policy)
+    """A population service that answers from a log of earlier replies. Copies of a reply count once."""
+    log = replies.select(*CITY, *REPLY_ORDER, "ok", "population").distinct()
+    return recorded_service(log, CITY, REPLY_ORDER, policy)
 
 
 def look_up(cities: DataFrame, service: Service, policy: CallPolicy = CallPolicy()) -> DataFrame:

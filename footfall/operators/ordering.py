@@ -3,7 +3,7 @@
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
+from itertools import accumulate, starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -153,11 +153,12 @@ class OrderedGroups:
             .agg(F.array_distinct(F.array(F.min(part), F.max(part))).alias("edges"))
             .select("_range", F.inline("edges"))
         )
-        carried = (
-            spec.fold(F.col(name)).over(_frame(["_group"], ["_range"], spec.backward, False)).alias(name)
-            for name, spec in columns.items()
-        )
-        carries = edges.select("_range", "_group", F.struct(*carried).alias("_carry"))
+
+        def carried(name: str, spec: Running) -> Column:
+            earlier = _frame(["_group"], ["_range"], spec.backward, inclusive=False)
+            return F.when(F.count(name).over(earlier) > 0, spec.fold(F.col(name)).over(earlier)).alias(name)
+
+        carries = edges.select("_range", "_group", F.struct(*starmap(carried, columns.items())).alias("_carry"))
         joined = rows.select("*", group).join(F.broadcast(carries), ["_range", "_group"], "left")
         merged = {name: _merge(F.col("_carry")[name], F.col(name), spec) for name, spec in columns.items()}
         return joined.withColumns(merged).drop("_group", "_carry")
