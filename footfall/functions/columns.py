@@ -2,7 +2,7 @@
 
 import json
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -27,6 +27,6 @@ def total(counts: Column | str) -> Column:
     return F.coalesce(F.sum(counts), F.lit(0))
 
 
-def literal_array(values: Sequence, element_type: str) -> Column:
+def literal_array(values: Iterable, element_type: str) -> Column:
     """A constant array of numbers, strings or dicts, handed to Spark in one piece rather than value by value."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

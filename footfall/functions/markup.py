@@ -6,7 +6,7 @@ Arrow batches of pages. Naming columns, choosing a table and everything after it
 
 import re
 import sys
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
 from html import unescape
 from itertools import takewhile
 
@@ -34,17 +34,13 @@ _TABLES = pa.list_(
 )
 
 _TABLE, _SECTION, _ROW, _CELL, _INLINE = range(5)
-_LEVELS = {
-    "table": _TABLE,
-    **dict.fromkeys(("caption", "thead", "tbody", "tfoot"), _SECTION),
-    "tr": _ROW,
-    **dict.fromkeys(("td", "th"), _CELL),
-}
-_IMPLIED_TAGS = ("table", "tbody", "tr")
+_LEVELS = {"table": _TABLE, "thead": _SECTION, "tbody": _SECTION, "tfoot": _SECTION, "tr": _ROW, "td": _CELL, "th": _CELL}
+
 # From the HTML standard: the elements without content, and the widest span of a cell.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _MAX_COLSPAN = 1000
 
+# A comment, style sheet or declaration, or else a tag with the groups: closing slash, name, attributes.
 _TOKEN = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|style(?=[\s>]).*?(?:</style\s*>|\Z)|[!?][^>]*+>?"""
     r"""|(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""",
@@ -68,158 +64,135 @@ def html_tables(html: Column, pattern: str, recover: bool = False) -> Column:
 
     def read_page(page: pa.Scalar) -> list[dict]:
         try:
-            return _Page(page.as_py() or "", recover).layouts(search)
+            layouts = (table.layout(search) for table in _read_tables(page.as_py() or "", recover))
+            return [layout for layout in layouts if layout["n_cols"]]
         except (ValueError, MemoryError):
             return []
 
     @F.arrow_udf(from_arrow_type(_TABLES))
-    def read_tables(pages: pa.Array) -> pa.Array:
+    def read_pages(pages: pa.Array) -> pa.Array:
         return pa.array(map(read_page, pages), _TABLES)
 
-    return read_tables(html)
-
-
-@dataclass
-class _Element:
-    """An element, whose text is ``start:end`` of the page's list of texts."""
-
-    tag: str
-    level: int
-    attributes: str
-    hidden: bool
-    start: int
-    end: int | None = None
-    children: list = field(default_factory=list)
-    repairs: tuple = ()
-
-
-class _Page:
-    """The table elements of one page. Other elements are followed only while they hide something."""
-
-    def __init__(self, html: str, recover: bool):
-        self.recover = recover
-        self.texts, self.tables, self.open_tables, self.open = [], [], [], []
-        pending = ""
-        tokens = iter(_TOKEN.split(html)[1:])
-        for closing, tag, attributes, text in zip(tokens, tokens, tokens, tokens):
-            if tag:
-                if pending:
-                    self.texts.append(unescape(pending))
-                    pending = ""
-                if closing:
-                    self._end(tag.lower())
-                else:
-                    self._start(tag.lower(), attributes)
-            if text and self.open and not self.open[-1].hidden:
-                pending += text
-        self.texts.append(unescape(pending))
-        self._finish()
-
-    def layouts(self, search) -> list[dict]:
-        found = []
-        for table in self.tables:
-            head, body, foot = (
-                [row.children for part in table.children if part.tag == tag for row in part.children]
-                for tag in ("thead", "tbody", "tfoot")
-            )
-            rows = self._grid(head + body + foot)
-            if any(rows):
-                header = head or list(takewhile(lambda cells: all(c.tag == "th" for c in cells), body))
-                found.append(
-                    {
-                        "matched": any(map(search, self.texts[table.start : table.end])),
-                        "n_header_rows": len(header),
-                        "n_cols": max(map(len, rows)),
-                        "rows": rows,
-                        "repairs": sorted(table.repairs),
-                    }
-                )
-        return found
-
-    def _grid(self, rows: list[list[_Element]]) -> list[list[str]]:
-        """Put each cell in the first free column of its row, and copy it over its spans."""
-        slots = [{} for _ in rows]
-        for top, cells in enumerate(rows):
-            left = 0
-            for cell in cells:
-                while left in slots[top]:
-                    left += 1
-                text = _GAP.sub(" ", "".join(self.texts[cell.start : cell.end]).strip(WHITE_SPACE))
-                slots[top][left] = text
-                if "span" in cell.attributes:
-                    columns = range(left, left + min(_span(cell, "colspan"), _MAX_COLSPAN))
-                    for row in slots[top : top + _span(cell, "rowspan")]:
-                        row.update({column: text for column in columns if column not in row})
-        return [[row.get(column, "") for column in range(max(row, default=-1) + 1)] for row in slots]
-
-    def _start(self, tag: str, attributes: str) -> None:
-        level = _LEVELS.get(tag, _INLINE)
-        if level == _TABLE and self.open and self.open[-1].level < _CELL and self.open[-1].tag != "caption":
-            self._note("UNCLOSED_TABLE")
-            self._end("table")
-        elif _TABLE < level < _INLINE:
-            if not self.open_tables:
-                if not self.recover:
-                    return
-                self._push("table", _TABLE)
-                self._note("STRAY_CELLS")
-            while self.open[-1].level >= level:
-                self._pop()
-            if level == _CELL and self.open[-1].level < _ROW:
-                self._note("STRAY_CELLS")
-            for implied in range(self.open[-1].level + 1, level):
-                self._push(_IMPLIED_TAGS[implied], implied)
-        self._push(tag, level, attributes.lower())
-
-    def _push(self, tag: str, level: int, attributes: str = "") -> None:
-        hidden = bool(self.open) and self.open[-1].hidden
-        if "style" in attributes:
-            hidden |= "display:none" in "".join(_attribute(attributes, "style").split())
-        if level == _INLINE and (not hidden or tag in _VOID_TAGS):
-            if tag == "br" and not hidden:
-                self.texts.append("\n")
+    return read_pages(html)
+
+
+class _Table:
+    """A table being read. It shares the page's list of texts, so a cell includes the tables nested in it."""
+
+    def __init__(self, texts: list[str], *repairs: str):
+        self.texts, self.start, self.end, self.repairs = texts, len(texts), None, set(repairs)
+        self.sections = {"thead": [], "tbody": [], "tfoot": []}
+        self.rows, self.open_level, self.open_cell = self.sections["tbody"], _TABLE, None
+
+    def take(self, closing: bool, tag: str, attributes: str = "") -> None:
+        """Follow one of the table's own tags. It ends whatever is open at its level or below."""
+        level = _LEVELS[tag]
+        if closing and level > self.open_level:
+            self.repairs.add("MISNESTED_TAGS")
             return
-        element = _Element(tag, level, attributes, hidden, len(self.texts))
+        if self.open_level == _CELL:
+            kind, cell_attributes, start = self.open_cell
+            text = _GAP.sub(" ", "".join(self.texts[start:]).strip(WHITE_SPACE))
+            self.rows[-1].append((kind, cell_attributes, text))
         if level == _TABLE:
-            self.tables.append(element)
-            self.open_tables.append(element)
-        elif not hidden:
-            self.open[-1].children.append(element)
-        self.open.append(element)
-
-    def _end(self, tag: str) -> None:
-        """Close the innermost such element and all inside it, without leaving the enclosing structure."""
-        level = _LEVELS.get(tag, _INLINE)
-        for depth, element in enumerate(reversed(self.open), start=1):
-            if element.level < level:
-                break
-            if element.tag == tag:
-                for _ in range(depth):
-                    self._pop()
-                return
-        if level < _INLINE and self.open_tables:
-            self._note("MISNESTED_TAGS")
-
-    def _pop(self) -> None:
-        element = self.open.pop()
-        element.end = len(self.texts)
-        if element.level == _TABLE:
-            self.open_tables.pop()
-
-    def _finish(self) -> None:
-        while self.open:
-            element = self.open[-1]
-            if element.level == _TABLE:
-                self._note("UNCLOSED_TABLE")
-            elif element.level == _ROW and self.recover and not element.hidden:
-                self._note("CUT_ROW")
-                self.open[-2].children.pop()
-            self._pop()
-
-    def _note(self, repair: str) -> None:
-        table = self.open_tables[-1]
-        if repair not in table.repairs:
-            table.repairs += (repair,)
+            self.end = len(self.texts)
+        elif level == _SECTION:
+            self.rows = self.sections["tbody" if closing else tag]
+        elif level == _ROW and not closing:
+            self.rows.append([])
+        elif level == _CELL and not closing:
+            if self.open_level < _ROW:
+                self.repairs.add("STRAY_CELLS")
+                self.rows.append([])
+            self.open_cell = tag, attributes, len(self.texts)
+        self.open_level = level - 1 if closing else level
+
+    def break_off(self, drop_open_row: bool) -> None:
+        is_cut = drop_open_row and self.open_level >= _ROW
+        self.take(True, "table")
+        self.repairs.add("UNCLOSED_TABLE")
+        if is_cut:
+            self.repairs.add("CUT_ROW")
+            self.rows.pop()
+
+    def layout(self, search: Callable) -> dict:
+        head, body, foot = self.sections.values()
+        header = head or list(takewhile(lambda cells: all(kind == "th" for kind, _, _ in cells), body))
+        rows = _write_out_spans(head + body + foot)
+        return {
+            "matched": any(map(search, self.texts[self.start : self.end])),
+            "n_header_rows": len(header),
+            "n_cols": max(map(len, rows), default=0),
+            "rows": rows,
+            "repairs": sorted(self.repairs),
+        }
+
+
+def _read_tables(html: str, recover: bool) -> list[_Table]:
+    texts, tables, nested = [""], [], []
+    for closing, tag, attributes, text in _visible_tags(html):
+        if tag == "table" and not closing:
+            if nested and nested[-1].open_level < _CELL:
+                nested.pop().break_off(drop_open_row=False)
+            tables.append(_Table(texts))
+            nested.append(tables[-1])
+        elif tag in _LEVELS:
+            if recover and not nested and not closing:
+                tables.append(_Table(texts, "STRAY_CELLS"))
+                nested.append(tables[-1])
+            if nested:
+                (nested.pop() if tag == "table" else nested[-1]).take(closing, tag, attributes)
+        elif tag == "br":
+            texts.append("\n")
+        texts.append(unescape(text) if tag else texts.pop() + unescape(text))
+    for table in nested:
+        table.break_off(drop_open_row=recover)
+    return tables
+
+
+def _visible_tags(html: str) -> Iterator[tuple[bool, str, str, str]]:
+    """(closing, tag, attributes, text after it). The tag is empty where a comment or hidden element was."""
+    parts = iter(_TOKEN.split(html)[1:])
+    hidden, inner_tables, inner_namesakes = None, 0, 0
+    for slash, tag, attributes, text in zip(parts, parts, parts, parts):
+        tag, attributes = (tag.lower(), attributes.lower()) if tag else ("", "")
+        if hidden:
+            step = -1 if slash else 1
+            if tag == "table":
+                inner_tables += step
+                has_ended = inner_tables < 0
+            elif tag in _LEVELS:
+                has_ended = not inner_tables and _LEVELS[tag] <= _LEVELS.get(hidden, _INLINE)
+            else:
+                inner_namesakes += step * (tag == hidden)
+                has_ended = inner_namesakes < 0
+            if not has_ended:
+                continue
+            if slash and tag == hidden:
+                tag = ""
+            hidden, inner_tables, inner_namesakes = None, 0, 0
+        if "style" in attributes and "display:none" in "".join(_attribute(attributes, "style").split()):
+            if tag not in _VOID_TAGS:
+                hidden = tag
+                continue
+            tag = ""
+        yield slash == "/", tag, attributes, text
+
+
+def _write_out_spans(rows: list[list[tuple]]) -> list[list[str]]:
+    """Put each cell in the first free column of its row, and copy it over its spans."""
+    slots = [{} for _ in rows]
+    for top, cells in enumerate(rows):
+        left = 0
+        for _, attributes, text in cells:
+            while left in slots[top]:
+                left += 1
+            slots[top][left] = text
+            if "span" in attributes:
+                columns = range(left, left + min(_span(attributes, "colspan"), _MAX_COLSPAN))
+                for row in slots[top : top + _span(attributes, "rowspan")]:
+                    row.update({column: text for column in columns if column not in row})
+    return [[row.get(column, "") for column in range(max(row, default=-1) + 1)] for row in slots]
 
 
 def _attribute(attributes: str, wanted: str) -> str:
@@ -227,6 +200,6 @@ def _attribute(attributes: str, wanted: str) -> str:
     return unescape(next(values, ""))
 
 
-def _span(cell: _Element, attribute: str) -> int:
-    number = _SPAN.fullmatch(_attribute(cell.attributes, attribute))
+def _span(attributes: str, name: str) -> int:
+    number = _SPAN.fullmatch(_attribute(attributes, name))
     return int(number[1]) if number else 1

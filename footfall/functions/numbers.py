@@ -8,6 +8,8 @@ BIGINT_DIGITS = 19
 
 # A decimal number; the groups are its sign, whole digits, fraction digits and exponent.
 _DECIMAL = r"\A *([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))? *\z"
+# Its common form, which needs no more than cutting at the point.
+_PLAIN = r"\A[0-9]++(?:\.[0-9]*+)?\z"
 
 
 def is_finite(value: Column) -> Column:
@@ -34,7 +36,7 @@ def whole_number(text: Column, data_type: str) -> Column:
     digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
     shift = F.when(exponent == "", 0.0).otherwise(exponent.cast("double")) - F.length(fraction)
     width = F.least(F.greatest(F.length(digits) + shift, F.lit(0)), F.lit(BIGINT_DIGITS + 1))
-    integer = F.when(text.rlike(r"\A[0-9]+\z"), text).when(
+    integer = F.when(text.rlike(_PLAIN), F.substring_index(text, ".", 1)).when(
         text.rlike(_DECIMAL), F.concat(sign, F.lit("0"), F.rpad(digits, width.cast("int"), "0"))
     )
     return integer.try_cast(data_type)

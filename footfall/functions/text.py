@@ -43,7 +43,7 @@ def trim(text: Column) -> Column:
 
 def without_citations(text: Column) -> Column:
     """Remove numbered footnote markers, in one pass. Lettered ones such as [a] stay."""
-    return F.regexp_replace(text, CITATION, "")
+    return F.when(text.contains("["), F.regexp_replace(text, CITATION, "")).otherwise(text)
 
 
 def tidy(text: Column) -> Column:

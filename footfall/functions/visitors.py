@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from footfall.functions.text import plain_form
 
-# The year stands alone in round brackets; the number is the first run of digits, commas and dots.
+# The year stands alone in parentheses; the number is the first run of digits, commas and dots.
 YEAR = r"\(([0-9]{4})\)"
 NUMBER = r"[0-9,.]+"
 MILLION = r"(?i)million"
 
-_NO_DIGIT_OR_SEVERAL_DOTS = r"\A(?:\.?|[0-9]*+\.[0-9]*+\..*)\z"
+_DECIMAL = r"\A(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 
 
 def stated_year(cell: Column, default: int) -> Column:
@@ -18,21 +18,21 @@ def stated_year(cell: Column, default: int) -> Column:
     return F.when(cell.rlike(YEAR), F.regexp_extract(cell, YEAR, 1).cast("int")).otherwise(default)
 
 
-def stated_number(cell: Column) -> Column:
-    """The attendance in a cell that is free of footnote markers, as a double; NaN if it has none.
+def number_text(cell: Column) -> Column:
+    """The number in a cell that is free of footnote markers, rewritten without commas.
 
-    Commas separate thousands, except before the word million, where they are decimal points.
+    Commas separate thousands, except in a cell that counts in millions, where they are decimal points.
     """
-    number = F.regexp_extract(cell, NUMBER, 0)
-    in_millions = _to_double(F.replace(number, F.lit(","), F.lit("."))) * 1_000_000
-    return F.when(cell.rlike(MILLION), in_millions).otherwise(_to_double(F.replace(number, F.lit(","))))
+    comma = F.when(cell.rlike(MILLION), ".").otherwise("")
+    return F.replace(F.regexp_extract(cell, NUMBER, 0), F.lit(","), comma)
+
+
+def stated_number(cell: Column, number: Column) -> Column:
+    """The attendance as a double, given the cell's ``number_text``; null without a digit or with several dots."""
+    # A failing try_cast throws inside Spark, which is far slower than checking first.
+    return F.when(number.rlike(_DECIMAL), number.cast("double") * F.when(cell.rlike(MILLION), 1e6).otherwise(1.0))
 
 
 def cell_shape(cell: Column) -> Column:
     """The format of a cell, with 9 for each run of digits: ``2,310,000[4] (2023)`` is ``9,9,9 (9)``."""
     return F.coalesce(F.regexp_replace(plain_form(cell), "[0-9]+", "9"), F.lit(""))
-
-
-def _to_double(number: Column) -> Column:
-    """Malformed numbers become NaN beforehand: a failing cast throws inside Spark, which is slow."""
-    return F.regexp_replace(number, _NO_DIGIT_OR_SEVERAL_DOTS, "NaN").cast("double")

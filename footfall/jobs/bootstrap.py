@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 from footfall.config import Holdout, ListingRules
 from footfall.functions.columns import total
-from footfall.jobs.etl import CSV_FOLDER, RECORD_ORDER, run_etl
-from footfall.jobs.load import load_delivery
+from footfall.jobs.etl import CSV_FOLDER, run_etl
+from footfall.jobs.load import load_etl_output
 from footfall.jobs.train import train_from_warehouse
 from footfall.operators.enrichment import PlaceLookup
-from footfall.sources.csv import count_records, read_csv_folder
+from footfall.sources.csv import count_records
 from footfall.sources.files import Folder
 from footfall.sources.model_store import ModelStore
 from footfall.sources.warehouse import Warehouse
@@ -69,8 +69,7 @@ class Bootstrap:
     def load(self) -> None:
         self.warehouse.create()
         if self.folder.has(CSV_FOLDER):
-            delivery = read_csv_folder(self.spark, self.folder.child(CSV_FOLDER), RECORD_ORDER)
-            load_delivery(self.warehouse, delivery, list(RECORD_ORDER))
+            load_etl_output(self.warehouse, self.folder.path)
 
     def train(self) -> None:
         result = train_from_warehouse(self.warehouse, self.models, self.holdout)

@@ -10,6 +10,7 @@ from footfall.config import ListingRules
 from footfall.functions.columns import total
 from footfall.functions.text import null_if_empty
 from footfall.jobs.listings import report_enrichment
+from footfall.jobs.parallel import side_by_side
 from footfall.jobs.reporting import figures, preview
 from footfall.operators.cleaning import FUNNEL_COLUMNS, kept_rows
 from footfall.operators.enrichment import PlaceLookup, enrich
@@ -57,16 +58,12 @@ def extract_records(
     that lack a column. ``missing_population`` lists the cities that could not be resolved.
     """
     screened = materialize(screen_pages(responses, rules), "pages")
-    pages = summarize_pages(screened)
-    write_table(page_problems(pages), f"{report_dir}/page_problems")
-    funnel = pages.agg(
-        F.count("*").alias("responses"),
-        F.count_if(F.col("outcome") != OK).alias("failed_responses"),
-        *(total(name).alias(name) for name in FUNNEL_COLUMNS),
+    page_counts, enriched = side_by_side(
+        responses.sparkSession,
+        lambda: _report_pages(summarize_pages(screened), report_dir),
+        lambda: enrich(kept_rows(screened, list(RECORD_ORDER)), lookup),
     )
-    counts = figures("Extraction", funnel)
-    enriched = enrich(kept_rows(screened, list(RECORD_ORDER)), lookup)
-    return Extraction(blanks_as_null(enriched.rows), counts | report_enrichment(enriched, report_dir))
+    return Extraction(blanks_as_null(enriched.rows), page_counts | report_enrichment(enriched, report_dir))
 
 
 def run_etl(
@@ -83,3 +80,13 @@ def run_etl(
     path = f"{output_dir}/{CSV_FOLDER}"
     written = write_csv(extraction.records, path)
     return EtlResult(written, extraction.counts, path, preview("Enriched museums", written, list(RECORD_ORDER), 5))
+
+
+def _report_pages(pages: DataFrame, report_dir: str) -> dict[str, int]:
+    write_table(page_problems(pages), f"{report_dir}/page_problems")
+    funnel = pages.agg(
+        F.count("*").alias("responses"),
+        F.count_if(F.col("outcome") != OK).alias("failed_responses"),
+        *(total(name).alias(name) for name in FUNNEL_COLUMNS),
+    )
+    return figures("Extraction", funnel)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from footfall.jobs.parallel import side_by_side
 from footfall.jobs.reporting import figures, preview
 from footfall.models import plots
 from footfall.models.description import profile
@@ -41,17 +42,21 @@ def evaluate_model(features: DataFrame, saved_models: DataFrame, output_dir: str
             reason = "there are no features" if model else "there is no usable saved model"
             log.warning("Nothing is evaluated: %s", reason)
             return Evaluation(overall_metrics(scored), [], [], reason)
-        outputs = {
-            "metrics": overall_metrics(scored),
-            "feature_profile": profile(features),
-            "predictions": plots.actual_against_predicted(scored),
-            "fitted_line": plots.line_points(scored),
-            "axis_ranges": plots.axis_limits(features),
-        }
-        written = {name: write_table(rows, f"{output_dir}/{name}") for name, rows in outputs.items()}
-        first_features = preview("Features", features, ["museum_id"], 5)
-    figures("Evaluation", written["metrics"])
-    return Evaluation(written["metrics"], first_features, preview("Predictions", written["predictions"], ["museum_id"], 10))
+
+        def write(name: str, rows: DataFrame) -> DataFrame:
+            return write_table(rows, f"{output_dir}/{name}")
+
+        metrics = write("metrics", overall_metrics(scored))
+        first_features, predictions, *_ = side_by_side(
+            features.sparkSession,
+            lambda: preview("Features", features, ["museum_id"], 5),
+            lambda: write("predictions", plots.actual_against_predicted(scored)),
+            lambda: write("feature_profile", profile(features)),
+            lambda: write("fitted_line", plots.line_points(scored)),
+            lambda: write("axis_ranges", plots.axis_limits(features)),
+            lambda: figures("Evaluation", metrics),
+        )
+    return Evaluation(metrics, first_features, preview("Predictions", predictions, ["museum_id"], 10))
 
 
 def publish_place_scores(gazetteer: DataFrame, saved_models: DataFrame, table_dir: str) -> DataFrame:

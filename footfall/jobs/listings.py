@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.config import ListingRules
+from footfall.jobs.parallel import side_by_side
 from footfall.jobs.reporting import figures
 from footfall.operators.cleaning import clean_tables, kept_rows, screen_rows
 from footfall.operators.enrichment import Enriched, coverage_summary, unresolved_cities
@@ -22,10 +23,12 @@ def split_listings(rows: DataFrame, output_dir: str, rules: ListingRules = Listi
     """Write the cleaned rows to ``kept`` and all others, with the reason and their cell, to ``rejected``."""
     screened = screen_rows(rows, rules)
     rejected = screened.where(F.col("reason").isNotNull()).select("row_ord", "reason", "page_title", "name", "visitors")
-    return Screening(
-        write_table(kept_rows(screened, ["row_ord"]), f"{output_dir}/kept"),
-        write_table(rejected, f"{output_dir}/rejected"),
+    written = side_by_side(
+        rows.sparkSession,
+        lambda: write_table(kept_rows(screened, ["row_ord"]), f"{output_dir}/kept"),
+        lambda: write_table(rejected, f"{output_dir}/rejected"),
     )
+    return Screening(*written)
 
 
 def clean_and_report_tables(tables: DataFrame, report_dir: str, rules: ListingRules = ListingRules()) -> DataFrame:

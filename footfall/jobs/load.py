@@ -11,10 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.jobs.etl import CSV_FOLDER, RECORD_ORDER
+from footfall.jobs.parallel import side_by_side
 from footfall.operators import constraints, loading
 from footfall.operators.enrichment import PlaceLookup, resolve_cities
 from footfall.operators.frames import require_columns
-from footfall.sources.csv import FILE_ORDER, RECORD_TYPES, Delivery
+from footfall.operators.ordering import Numbered
+from footfall.sources.csv import FILE_ORDER, RECORD_TYPES, Delivery, read_csv_folder
 from footfall.sources.scratch import materialize
 from footfall.sources.store import Change
 from footfall.sources.tables import write_table
@@ -56,12 +59,22 @@ def load_records(
 def load_delivery(warehouse: Warehouse, delivery: Delivery, order: Sequence[str] = FILE_ORDER) -> LoadResult:
     """``load_records`` for parsed CSV files. Unreadable files go to the quarantine with their reason."""
     change = warehouse.create().begin()
-    _quarantine(change, "rejected_files", delivery.rejected_files.withColumn("file_id", F.col("file_id").cast("string")))
-    result = write_load(change, materialize(delivery.records, "records"), order)
+    rejected = delivery.rejected_files.withColumn("file_id", F.col("file_id").cast("string"))
+    result, _ = side_by_side(
+        warehouse.spark,
+        lambda: write_load(change, delivery.records, order),
+        lambda: _quarantine(change, "rejected_files", rejected),
+    )
     change.commit()
     return result
 
 
+def load_etl_output(warehouse: Warehouse, output_dir: str) -> LoadResult:
+    """Load the CSV that ``run_etl`` wrote, in page order however Spark spread the records over its files."""
+    delivery = read_csv_folder(warehouse.spark, f"{output_dir}/{CSV_FOLDER}", RECORD_ORDER)
+    return load_delivery(warehouse, delivery, list(RECORD_ORDER))
+
+
 def report_rejected_files(delivery: Delivery, report_dir: str) -> DataFrame:
     """A delivery's records, without loading them. Its unreadable files are listed in ``rejected_files``."""
     rejected = write_table(delivery.rejected_files, f"{report_dir}/rejected_files")
@@ -76,7 +89,7 @@ def write_load(
     should_stop: Callable[[], bool] = lambda: False,
 ) -> LoadResult:
     """Do a load's writes within ``change``. Committing is left to the caller."""
-    cities = _add_cities(change, records, order)
+    cities = _begin_load(change, records, order)
     if should_stop():
         raise LoadStopped("Stopped after writing the cities")
     museums = _checked_new_museums(change, records, order)
@@ -93,10 +106,13 @@ def merge_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     Returns all museums as written, with their ``change_type``.
     """
     change = warehouse.create().begin()
-    _add_cities(change, records, loading.LOAD_ORDER)
-    added = _checked_new_museums(change, records, loading.LOAD_ORDER)
-    latest = loading.latest_counts(records, change.read("cities"), change.read("latest_counts"))
-    latest = change.replace("latest_counts", latest)
+    _begin_load(change, records, loading.LOAD_ORDER)
+    counts = loading.latest_counts(records, change.read("cities"), change.read("latest_counts"))
+    added, latest = side_by_side(
+        warehouse.spark,
+        lambda: _checked_new_museums(change, records, loading.LOAD_ORDER),
+        lambda: change.replace("latest_counts", counts),
+    )
     before = change.read("museums")
     after = change.replace("museums", loading.apply_counts(loading.plus(before, added.rows), latest))
     change.commit()
@@ -114,8 +130,20 @@ def backfill_populations(warehouse: Warehouse, lookup: PlaceLookup) -> DataFrame
     return written.join(resolved.select("id", "status"), "id", "left").fillna({"status": "KEPT"})
 
 
-def _add_cities(change: Change, records: DataFrame, order: Sequence[str]) -> loading.Numbered:
+def _begin_load(change: Change, records: DataFrame, order: Sequence[str]) -> Numbered:
+    """Add the new cities, and put the records that cannot become museums in the quarantine."""
     require_columns(records, [*order, *RECORD_TYPES], "Loading")
+    position, reason = F.to_json(F.struct(*order)), loading.skip_reason()
+    skipped = records.where(reason.isNotNull()).select(position.alias("position"), reason.alias("reason"), *RECORD_TYPES)
+    cities, _ = side_by_side(
+        change.store.spark,
+        lambda: _add_cities(change, records, order),
+        lambda: _quarantine(change, "skipped_records", skipped),
+    )
+    return cities
+
+
+def _add_cities(change: Change, records: DataFrame, order: Sequence[str]) -> Numbered:
     cities = loading.new_cities(records, change.read("cities"), order)
     if cities.size:
         constraints.enforce({"cities": cities.rows}, cities.rows)
@@ -123,14 +151,11 @@ def _add_cities(change: Change, records: DataFrame, order: Sequence[str]) -> loa
     return cities
 
 
-def _checked_new_museums(change: Change, records: DataFrame, order: Sequence[str]) -> loading.Numbered:
-    """The museums to add, once they are shown to keep the rules. Invalid records go to the quarantine."""
+def _checked_new_museums(change: Change, records: DataFrame, order: Sequence[str]) -> Numbered:
     cities = change.read("cities")
     museums = loading.new_museums(records, cities, change.read("museums"), order)
     if museums.size:
         constraints.enforce({"museums": museums.rows}, cities)
-    skipped = records.select(F.to_json(F.struct(*order)).alias("position"), loading.skip_reason().alias("reason"), *RECORD_TYPES)
-    _quarantine(change, "skipped_records", skipped.where(F.col("reason").isNotNull()))
     return museums
 
 

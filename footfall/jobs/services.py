@@ -7,8 +7,8 @@ from footfall.config import CallPolicy
 from footfall.operators.calls import Service
 from footfall.operators.fetching import fetch_pages
 from footfall.operators.geocoding import CACHE_SCHEMA, cache_states, merge_into_cache
+from footfall.sources.schemas import SCHEMAS
 from footfall.sources.store import TableStore
-from footfall.sources.tables import SCHEMAS
 
 
 class ResponseArchive(TableStore):

@@ -15,12 +15,12 @@ from footfall.models.features import X, Y, model_features, split_features
 from footfall.models.forest import AttendanceForest, museum_histories
 from footfall.models.regression import MIN_POINTS, Line, fit_summary, line_of
 from footfall.models.scoring import error_metrics, grade, newest_model, not_below_zero
+from footfall.operators.frames import empty_table
 from footfall.operators.joins import join_dimension
 from footfall.operators.loading import MUSEUM_KEY
 from footfall.sources.model_store import ModelStore
 from footfall.sources.scratch import cached, materialize
 from footfall.sources.store import TableStore
-from footfall.sources.tables import empty_table
 from footfall.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.models.regression import moments, pool, with_line
+from footfall.operators.frames import summary_table
 from footfall.sources.scratch import materialize
-from footfall.sources.tables import summary_table
 
 PENALTIES = (0.00001, 0.0001, 0.001, 0.01, 0.1, 1.0)
 FOLDS = 5

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from footfall.models.features import X, Y, draw
 from footfall.models.regression import MIN_POINTS, fit_summary, residual, squared_error
 from footfall.models.scoring import not_below_zero
+from footfall.operators.frames import empty_table
 from footfall.operators.joins import join_dimension
 from footfall.sources.scratch import materialize
-from footfall.sources.tables import empty_table
 
 # A leverage of exactly 1 comes out of floating point at least this close to it.
 _FULL_LEVERAGE = 1 - 1e-12

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import round_half_even
 from footfall.models.features import X, Y
+from footfall.operators.frames import summary_table
 from footfall.operators.ordering import number_rows
-from footfall.sources.tables import summary_table
 
 AXIS_PADDING = Fraction(1, 10)
 LIMITS_SCHEMA = "x_low double, x_high double, y_low double, y_high double"

@@ -10,9 +10,8 @@ from footfall.functions.numbers import is_finite, round_half_even
 from footfall.functions.places import positive
 from footfall.models.features import X, Y
 from footfall.models.regression import Line
-from footfall.operators.frames import union_all
+from footfall.operators.frames import empty_table, union_all
 from footfall.operators.ordering import number_rows
-from footfall.sources.tables import empty_table
 
 # The grade of an R² above each bound, the grade from zero up, and the grade of anything else.
 GRADES = ((0.8, "Good"), (0.5, "Moderate"), (0.2, "Low"))

@@ -11,6 +11,7 @@ from footfall.operators.components import with_component
 from footfall.operators.enrichment import CITY, MATCH_KEY
 from footfall.operators.frames import union_all
 from footfall.operators.joins import join_dimension
+from footfall.operators.ordering import number_rows
 from footfall.sources.scratch import materialize
 
 EARTH_RADIUS_KM = 6371.0
@@ -59,7 +60,7 @@ def surroundings(
     located = gazetteer.where(
         (F.col("population") > 0) & F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
     )
-    sites = materialize(_sites(located), "sites")
+    sites = _sites(located)
     reach = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
     side = 2.001 * reach
     corners = (_cube(side, offsets) for offsets in product((-reach, reach), repeat=3))
@@ -75,30 +76,31 @@ def surroundings(
         reached.append(_sites_in_reach(probes, sparse, reach))
         if crowded.isEmpty():
             break
-        visits = materialize(_cubes_in_reach(probes, crowded, reach), "visits")
+        visits = _cubes_in_reach(probes, crowded, reach)
         reached.append(visits.where("wholly").select("site", *_TOTALS))
-        partial = visits.where(~F.col("wholly"))
-        probes = partial.select("site", "origin", F.explode("halves").alias("cube"))
+        partial = materialize(visits.where(~F.col("wholly")).select("site", "origin", "cube"), "probes")
+        halved = join_dimension(partial, crowded.select("cube", "halves"), ["cube"])
+        probes = halved.select("site", "origin", F.explode("halves").alias("cube"))
         members = join_dimension(members, partial.select("cube").distinct(), ["cube"], "left_semi")
         members, side = materialize(members, "sites"), side / 2
 
-    areas = sites.select("site", *_SITE).join(union_all(reached).groupBy("site").agg(*_totals()), "site")
-    return join_dimension(located.select("place_id", *_SITE), areas, _SITE).select(
-        "place_id", "n_places", "metro_population", F.col("core.place_id").alias("core_place_id")
-    )
+    totals = materialize(union_all(reached).groupBy("site").agg(*_totals()), "areas")
+    areas = join_dimension(totals, sites.select("core", "core_place_id"), ["core"])
+    placed = join_dimension(located.select("place_id", *_SITE), areas.join(sites.select("site", *_SITE), "site"), _SITE)
+    return placed.select("place_id", "n_places", "metro_population", "core_place_id")
 
 
 def _sites(located: DataFrame) -> DataFrame:
-    latitude, longitude = F.radians("latitude"), F.radians("longitude")
+    """Sites are numbered from the one with the largest place, so an area's core is simply its lowest number."""
     sites = located.groupBy(*_SITE).agg(
-        F.min("place_id").alias("site"),
         F.count("*").alias("n_places"),
         F.sum("population").alias("metro_population"),
-        F.min(F.struct((-F.col("population")).alias("smallness"), "place_id")).alias("core"),
-    )
-    return sites.withColumns(
-        {"x": F.cos(latitude) * F.cos(longitude), "y": F.cos(latitude) * F.sin(longitude), "z": F.sin(latitude)}
+        F.min(F.struct((-F.col("population")).alias("smallness"), F.col("place_id").alias("core_place_id"))).alias("core"),
     )
+    numbered = number_rows(sites.select("*", "core.*").drop("core"), ["smallness", "core_place_id"], "site").rows
+    latitude, longitude = F.radians("latitude"), F.radians("longitude")
+    point = (F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude))
+    return numbered.withColumns({"core": F.col("site"), **dict(zip(_AXES, point))})
 
 
 def _totals() -> list[Column]:
@@ -133,8 +135,8 @@ def _cubes_in_reach(probes: DataFrame, crowded: DataFrame, reach: float) -> Data
     gaps = [(low[axis] - origin[axis], origin[axis] - high[axis]) for axis in _AXES]
     nearest = _length(F.greatest(*gap, F.lit(0.0)) for gap in gaps)
     farthest = _length(F.least(*gap) for gap in gaps)
-    visits = join_dimension(probes, crowded, ["cube"]).where(nearest <= reach)
-    return visits.select("site", "origin", "cube", "halves", *_TOTALS, (farthest <= reach).alias("wholly"))
+    visits = join_dimension(probes, crowded.drop("halves"), ["cube"]).where(nearest <= reach)
+    return visits.select("site", "origin", "cube", *_TOTALS, (farthest <= reach).alias("wholly"))
 
 
 def _length(components) -> Column:

@@ -9,7 +9,7 @@ from footfall.config import ListingRules
 from footfall.functions.columns import total
 from footfall.functions.numbers import truncate
 from footfall.functions.text import tidy, without_citations
-from footfall.functions.visitors import stated_number, stated_year
+from footfall.functions.visitors import number_text, stated_number, stated_year
 from footfall.operators.frames import require_columns, with_columns_once
 from footfall.operators.headers import LISTING_COLUMNS, TEXT_COLUMNS, listing_rows, map_headers
 
@@ -26,11 +26,11 @@ def parse_visitors(rows: DataFrame, rules: ListingRules = ListingRules()) -> Dat
     """Add ``visitors_count``, null if unreadable, and ``visitors_year`` from the ``visitors`` cell."""
     cell = F.col("_cell")
     read = with_columns_once(
-        rows.withColumn("_cell", without_citations(F.col("visitors"))),
-        visitors_count=stated_number(cell),
+        rows.withColumn("_cell", without_citations(F.col("visitors"))).withColumn("_number", number_text(cell)),
+        visitors_count=stated_number(cell, F.col("_number")),
         visitors_year=stated_year(cell, rules.year),
     )
-    return read.withColumn("visitors_count", truncate(F.col("visitors_count"))).drop("_cell")
+    return read.withColumn("visitors_count", truncate(F.col("visitors_count"))).drop("_cell", "_number")
 
 
 def is_of_year(rules: ListingRules) -> Column:

@@ -50,7 +50,7 @@ def _choose_leaders(edges: DataFrame, seed: int, edges_per_batch: int) -> DataFr
     """Each node's leader. If all batches agree on every node's leader, no edge joins two leaders."""
     ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in "ab"))
     proposals = ranked.mapInArrow(
-        lambda batches: map(_contract, _regroup(batches, edges_per_batch)), "node bigint, leader bigint, rank bigint"
+        lambda batches: map(_local_leaders, _regroup(batches, edges_per_batch)), "node bigint, leader bigint, rank bigint"
     )
     return proposals.groupBy("node").agg(
         F.min_by("leader", "rank").alias("leader"), (F.min("rank") == F.max("rank")).alias("unanimous")
@@ -76,7 +76,7 @@ def _regroup(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]
         yield pa.Table.from_batches(held)
 
 
-def _contract(edges: pa.Table) -> pa.RecordBatch:
+def _local_leaders(edges: pa.Table) -> pa.RecordBatch:
     """For each node of a batch, the lowest-ranked node that the batch's edges connect it to."""
     a, b, a_rank, b_rank = (column.to_numpy() for column in edges.columns)
     ranks, first, ends = np.unique(np.concatenate([a_rank, b_rank]), return_index=True, return_inverse=True)

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from footfall.config import ListingRules
 from footfall.functions.columns import any_of
 from footfall.functions.headers import column_position, normalize_headers, visitors_position
-from footfall.operators.frames import other_columns, with_columns_once
-from footfall.sources.tables import summary_table
+from footfall.operators.frames import other_columns, summary_table, with_columns_once
 
 TEXT_COLUMNS = ("name", "city", "country")
 LISTING_COLUMNS = (*TEXT_COLUMNS, "visitors")

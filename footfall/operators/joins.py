@@ -11,6 +11,9 @@ from footfall.sources.scratch import materialize
 # Keys below this share of the rows are never salted, which bounds the list of hot keys at 1,000.
 MIN_HOT_SHARE = 0.001
 
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+SALTS_PER_PARTITION = 16
+
 
 def has_frequent_key(rows: DataFrame, keys: Sequence[str], share: float) -> Column:
     """A condition that holds for every key with more than ``share`` of the rows, and for a few others.
@@ -44,8 +47,9 @@ def join_dimension(
         return facts.join(dimension, keys, how)
     if costly_facts:
         facts = materialize(facts, "facts")
-    salts = shuffle_partitions(facts)
-    is_hot = has_frequent_key(facts, keys, max(0.5 / salts, MIN_HOT_SHARE))
+    partitions = shuffle_partitions(facts)
+    salts = SALTS_PER_PARTITION * partitions
+    is_hot = has_frequent_key(facts, keys, max(0.5 / partitions, MIN_HOT_SHARE))
     # The partition number separates exact copies. Unlike a random salt, it is the same in a retried task.
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
     salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))

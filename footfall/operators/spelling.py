@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import all_present, literal_array
-from footfall.functions.text import plain_form
+from footfall.functions.text import match_key, plain_form
 from footfall.operators.components import with_component
 from footfall.operators.enrichment import CITY, LOOKUP_KEY, MATCH_KEY, match_keys
-from footfall.operators.frames import shuffle_partitions
+from footfall.operators.frames import shuffle_partitions, union_all
 from footfall.operators.joins import join_dimension
 from footfall.operators.ordering import first_per_key
 from footfall.sources.scratch import materialize
@@ -26,6 +26,8 @@ SHORT_NAME = 32
 _CHARACTER_CLASSES = 8
 
 _UNCUT = 0
+_KEY = ["high", "low"]
+_PREFERENCE = ("smallness", "place_id")
 
 
 def nearest_places(missed: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -34,27 +36,17 @@ def nearest_places(missed: DataFrame, gazetteer: DataFrame) -> DataFrame:
     Fewer edits win, then the larger population, then the lower ``place_id``. No candidate is missed.
     """
     wanted = materialize(missed.select(*LOOKUP_KEY, *match_keys(*LOOKUP_KEY)), "wanted")
-    preference = ("smallness", "place_id")
-    populated = gazetteer.where(all_present(CITY) & (F.col("population") > 0)).select(
-        *match_keys(*CITY), (-F.col("population")).alias("smallness"), "place_id"
-    )
-    # Names that lose the same positions to leave the same remainder are interchangeable on that route, so
-    # the best one stands for all. This bounds the partners of a key even among two-letter names.
-    offers = first_per_key(
-        _with_keys(first_per_key(populated, MATCH_KEY, preference)), ("country_key", "key", "route"), preference
-    )
-    probes = _with_keys(wanted.select(*MATCH_KEY).distinct()).drop("route")
-    # Size estimates overlook the growth from exploding keys, so the hint keeps Spark from broadcasting.
-    candidates = probes.hint("shuffle_merge").join(
-        offers.withColumnRenamed("city_key", "offered"), ["country_key", "key"]
-    )
-    near = candidates.select(
-        *MATCH_KEY, F.levenshtein("city_key", "offered", MAX_EDITS).alias("edits"), *preference
-    ).where(F.col("edits") >= 0)
-    best = materialize(first_per_key(near, MATCH_KEY, ("edits", *preference)), "nearest")
-    stored = gazetteer.select("place_id", F.col("city").alias("matched_city"), "population")
-    suggested = join_dimension(join_dimension(wanted, best, MATCH_KEY, "left"), stored, ["place_id"], "left")
-    return suggested.select(*LOOKUP_KEY, *stored.columns, "edits")
+    asked = wanted.select(*MATCH_KEY).distinct().withColumn("asked_id", F.monotonically_increasing_id())
+    asked = materialize(asked, "asked")
+    populated = gazetteer.where(all_present(CITY) & (F.col("population") > 0))
+    offered = populated.select(*match_keys(*CITY), (-F.col("population")).alias("smallness"), "place_id")
+
+    candidates = materialize(_candidates(asked, first_per_key(offered, MATCH_KEY, _PREFERENCE)), "candidates")
+    stored = populated.select("place_id", F.col("city").alias("matched_city"), "population")
+    compared = join_dimension(candidates, stored, ["place_id"]).join(asked, "asked_id").drop("asked_id")
+    near = compared.withColumn("edits", F.levenshtein("city_key", match_key(F.col("matched_city")), MAX_EDITS))
+    best = first_per_key(near.where(F.col("edits") >= 0), MATCH_KEY, ("edits", *_PREFERENCE))
+    return join_dimension(wanted, best, MATCH_KEY, "left").select(*LOOKUP_KEY, *stored.columns, "edits")
 
 
 def duplicate_groups(museums: DataFrame) -> DataFrame:
@@ -83,38 +75,51 @@ def _single_edit_links(names: DataFrame) -> DataFrame:
 
     Among the names with one remainder, those cut at the same position differ by a replacement, and all
     differ by an insertion from the one that is the remainder itself. Their number is bounded by the
-    alphabet and the name's length. Remainders are compared by a 128-bit hash.
+    alphabet and the name's length.
     """
     cuts = _spread(names, "node").select(
         "node", "city_id", "plain", F.explode(F.sequence(F.lit(_UNCUT), F.length("plain"))).alias("cut")
     )
     remainders = cuts.withColumn("remainder", _delete(F.col("plain"), F.col("cut"))).select(
-        "node", "cut", *(F.xxhash64(F.lit(half), "city_id", "remainder").alias(half) for half in ("high", "low"))
+        "node", "cut", *_fingerprint("city_id", "remainder")
     )
-    uncut = F.min(F.when(F.col("cut") == _UNCUT, F.col("node"))).over(Window.partitionBy("high", "low"))
-    cut_alike = F.min("node").over(Window.partitionBy("high", "low", "cut"))
+    uncut = F.min(F.when(F.col("cut") == _UNCUT, F.col("node"))).over(Window.partitionBy(*_KEY))
+    cut_alike = F.min("node").over(Window.partitionBy(*_KEY, "cut"))
     links = remainders.select(F.col("node").alias("a"), F.coalesce(uncut, cut_alike).alias("b"))
     return links.where(F.col("a") != F.col("b"))
 
 
-def _with_keys(names: DataFrame) -> DataFrame:
-    """One row per name in ``city_key`` and join ``key``. Names within two edits share at least one key."""
+def _candidates(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    """The places worth comparing with each asked name. Only numbers pass through this, the largest shuffle."""
+    offers = _with_keys(offered, *_PREFERENCE)
+    probes = _with_keys(asked, "asked_id").drop("route")
+    # Size estimates overlook the growth from exploding keys. The hints keep Spark from broadcasting them.
+    wanted = offers.join(probes.select(*_KEY).hint("shuffle_merge"), _KEY, "left_semi")
+    # Names that lose the same positions to leave the same remainder are interchangeable on that route, so
+    # the best one stands for all. This bounds the partners of a key even among two-letter names.
+    best = first_per_key(wanted, [*_KEY, "route"], _PREFERENCE)
+    return probes.hint("shuffle_merge").join(best, _KEY).select("asked_id", *_PREFERENCE).distinct()
+
+
+def _with_keys(names: DataFrame, *keep: str) -> DataFrame:
+    """One row per name in ``city_key`` and join key. Names of a country within two edits share a key."""
     name, first, second = F.col("city_key"), F.col("first"), F.col("second")
-    names = _spread(names, *MATCH_KEY)
     short = (
-        names.where(F.length(name) <= SHORT_NAME + MAX_EDITS)
+        _spread(names.where(F.length(name) <= SHORT_NAME + MAX_EDITS), *MATCH_KEY)
         .withColumn("second", F.explode(F.sequence(F.lit(_UNCUT), F.length(name))))
+        .withColumn("shorter", _delete(name, second))
         .withColumn("first", F.explode(F.sequence(F.lit(_UNCUT), F.greatest(second - 1, F.lit(_UNCUT)))))
-        .select(
-            *names.columns,
-            _delete(_delete(name, second), first).alias("key"),
-            F.concat_ws(",", first, second).alias("route"),
-        )
+        .withColumns({"remainder": _delete(F.col("shorter"), first), "route": first * 2 * SHORT_NAME + second})
     )
     long = names.where(F.length(name) > SHORT_NAME).select(
-        "*", F.explode(_long_name_keys(name)).alias("key"), F.md5(name).alias("route")
+        "*", F.explode(_long_name_keys(name)).alias("remainder"), F.xxhash64(name).alias("route")
     )
-    return short.unionByName(long)
+    return union_all(keys.select(*_fingerprint("country_key", "remainder"), "route", *keep) for keys in (short, long))
+
+
+def _fingerprint(*columns: str) -> list[Column]:
+    """A 128-bit hash, which no two of even 10^15 values will share."""
+    return [F.xxhash64(F.lit(seed), *columns).alias(half) for seed, half in enumerate(_KEY)]
 
 
 def _long_name_keys(name: Column) -> Column:
@@ -128,7 +133,7 @@ def _long_name_keys(name: Column) -> Column:
 
     def key(classes: Column) -> Column:
         kept = F.filter(characters, lambda c: F.array_contains(classes, F.ascii(c) % _CHARACTER_CLASSES))
-        return F.xxhash64(classes, kept).cast("string")
+        return F.xxhash64(classes, kept)
 
     return F.transform(literal_array(list(choices), "array<int>"), key)
 

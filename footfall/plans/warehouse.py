@@ -12,14 +12,14 @@ from footfall.jobs.refresh import refresh_warehouse
 from footfall.operators import loading
 from footfall.operators.attendance import city_holdings
 from footfall.operators.constraints import RULES, count_violations
-from footfall.operators.frames import union_all
+from footfall.operators.frames import summary_table, union_all
 from footfall.operators.history import population_periods
 from footfall.plans.inputs import place_lookup, read_tables, warehouse_copy
 from footfall.sources.csv import RECORD_TYPES, parse_csv_files, write_csv
 from footfall.sources.database import Database
 from footfall.sources.model_store import ModelStore
 from footfall.sources.scratch import materialize, scratch_path
-from footfall.sources.tables import read_table, summary_table
+from footfall.sources.tables import read_table
 from footfall.sources.warehouse import Warehouse
 
 _FIRST_ROW = {"row_ord": "first_row_ord"}

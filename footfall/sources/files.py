@@ -19,6 +19,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._to_path(self.child(name)))
 
+    def names_in(self, name: str) -> list[str]:
+        entries = self._fs.listStatus(self._to_path(self.child(name))) if self.has(name) else []
+        return [entry.getPath().getName() for entry in entries]
+
     def read(self, name: str) -> str:
         stream = self._fs.open(self._to_path(self.child(name)))
         try:

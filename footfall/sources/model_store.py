@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.frames import summary_table
+from footfall.sources.schemas import SCHEMAS
 from footfall.sources.store import TableStore
-from footfall.sources.tables import SCHEMAS, summary_table
 
 
 class ModelStore(TableStore):

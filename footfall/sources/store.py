@@ -14,8 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from footfall.operators.frames import empty_table
 from footfall.sources.files import Folder
-from footfall.sources.tables import empty_table
 
 
 class TableStore:
@@ -42,6 +42,23 @@ class TableStore:
         """The table as last committed; empty if nothing was."""
         return self.begin().read(table)
 
+    def compact(self) -> None:
+        """Rewrite each table that many small additions have scattered into one folder."""
+        change = self.begin()
+        for table in self.schemas:
+            if len(change.folders.get(table, [])) > 1:
+                change.replace(table, change.read(table))
+        change.commit()
+
+    def unused_folders(self) -> list[str]:
+        """What stopped jobs and replaced tables have left behind.
+
+        Nothing here deletes them, because only the owner knows when no job or older query still uses them.
+        """
+        used = {folder for folders in self.begin().folders.values() for folder in folders}
+        written = (f"{table}/{name}" for table in self.schemas for name in self.folder.names_in(table))
+        return sorted(self.folder.child(folder) for folder in written if folder not in used)
+
 
 class Change:
     """Writes on top of one version of a store, which others see only after ``commit``.

@@ -1,46 +1,19 @@
-"""The input tables and their schemas, and plain Parquet output."""
-
-from collections.abc import Mapping, Sequence
+"""Reading the input tables with their declared schemas, and writing plain Parquet results."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from footfall.functions.columns import literal_array
-
-RECORD_SCHEMA = (
-    "name string, city string, country string, visitors_count bigint, visitors_year int, population bigint"
-)
-
-SCHEMAS = {
-    "api_responses": (
-        "response_id bigint, page_title string, fetched_at timestamp, http_status int, payload string"
-    ),
-    "scraped_tables": (
-        "table_id bigint, page_title string, scraped_at timestamp, headers array<string>, "
-        "body array<array<string>>"
-    ),
-    "raw_museums": (
-        "row_ord bigint, page_title string, scraped_at timestamp, name string, city string, "
-        "country string, visitors string"
-    ),
-    "gazetteer": (
-        "place_id bigint, city string, country string, population bigint, latitude double, longitude double"
-    ),
-    "geocoder_replies": (
-        "reply_id bigint, city string, country string, replied_at timestamp, ok boolean, "
-        "reply_text string, population bigint"
-    ),
-    "csv_files": "file_id bigint, exported_at timestamp, csv_text string",
-    "enriched_rows": f"row_ord bigint, batch_id bigint, exported_at timestamp, {RECORD_SCHEMA}",
-    "cities": "id bigint, name string, country string, population bigint",
-    "museums": "id bigint, name string, visitors_count bigint, visitors_year int, city_id bigint",
-    "saved_models": "model_id bigint, saved_at timestamp, intercept double, slope double",
-}
+
+from footfall.sources.schemas import SCHEMAS
+from footfall.sources.store import TableStore
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``, or the table of that name if ``data_dir`` is a warehouse."""
+    return _from_store(spark, data_dir, name) or _from_parquet(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def open_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a Parquet file or folder as the input table ``name``, or take that table from a store at ``path``."""
+    return _from_store(spark, path, name) or _from_parquet(spark, path, name)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -49,11 +22,10 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def summary_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
-    """A DataFrame of a few figures that aggregations have delivered, or of none."""
-    table = spark.range(1, numPartitions=1).select(F.inline(literal_array(rows, f"struct<{schema}>")))
-    return table if rows else table.where(F.lit(False))
+def _from_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    return summary_table(spark, [], schema)
+def _from_store(spark: SparkSession, location: str, name: str) -> DataFrame | None:
+    tables = TableStore(spark, location, SCHEMAS).begin()
+    return tables.read(name) if name in tables.folders else None

@@ -3,13 +3,14 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.sources.schemas import SCHEMAS
 from footfall.sources.scratch import scratch_scope
 from footfall.sources.store import Change, TableStore
-from footfall.sources.tables import SCHEMAS
 
 # Late rows are never dropped, so state has no end. It is kept on disk, and only its changes are uploaded.
 STATE_SETTINGS = {
@@ -22,6 +23,8 @@ STATE_SETTINGS = {
 # A table of updates is rewritten to its current rows once it consists of this many deliveries.
 MAX_UPDATE_FOLDERS = 16
 
+_starting = Lock()
+
 
 class StreamJob(ABC):
     """Follows an inbox of Parquet files and keeps the tables of a store up to date.
@@ -86,11 +89,12 @@ def add_updates(change: Change, table: str, updates: DataFrame, current: Callabl
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves unset while a query starts and takes its own copy."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _starting:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

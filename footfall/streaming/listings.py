@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from footfall.config import ListingRules
 from footfall.functions.columns import all_present
 from footfall.jobs.etl import blanks_as_null
+from footfall.jobs.parallel import side_by_side
 from footfall.operators.cleaning import clean_rows, kept_rows
 from footfall.operators.enrichment import PlaceLookup, enrich
 from footfall.operators.extraction import PAGE_COLUMNS, page_problems, screen_pages, summarize_pages
 from footfall.operators.headers import TEXT_COLUMNS
 from footfall.operators.history import FETCH_ORDER, PAGE
 from footfall.operators.ordering import last_per_key
+from footfall.sources.schemas import RECORD_SCHEMA
 from footfall.sources.scratch import materialize
 from footfall.sources.store import Change, TableStore
-from footfall.sources.tables import RECORD_SCHEMA
 from footfall.streaming.base import StreamJob, add_updates
 
 
@@ -39,7 +40,13 @@ class PageMuseums(StreamJob):
 
     def write(self, change: Change, batch: DataFrame) -> None:
         screened = materialize(screen_pages(batch, self.rules), "pages")
-        change.append("page_problems", page_problems(summarize_pages(screened)))
+        side_by_side(
+            self.store.spark,
+            lambda: change.append("page_problems", page_problems(summarize_pages(screened))),
+            lambda: self._update_museums(change, screened),
+        )
+
+    def _update_museums(self, change: Change, screened: DataFrame) -> None:
         kept = kept_rows(screened, [*PAGE_COLUMNS, "row_idx"]).withColumn("delivery", F.lit(change.version))
         enriched = enrich(_of_latest_response(kept), self.lookup)
         add_updates(change, "museums", blanks_as_null(enriched.rows), _of_latest_response)

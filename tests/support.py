@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from footfall.sources.tables import SCHEMAS
+from footfall.sources.schemas import SCHEMAS
 
 # Nothing is broadcast and no partitions are merged, so joins are salted and groups span several ranges.
 LARGE_CLUSTER = {

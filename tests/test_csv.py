@@ -1,8 +1,10 @@
 import csv
 import io
 import random
+from itertools import product
 from pathlib import Path
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from footfall.functions.numbers import whole_number
 from footfall.plans.warehouse import csv_scan
 from footfall.sources.csv import count_records, parse_csv_files, read_csv_folder, write_csv
 from tests import by_hand
-from tests.support import assert_same_rows, at, frame, stored_rows, tuples
+from tests.support import assert_same_rows, at, frame, session_settings, stored_rows, tuples
 
 HEADER = "name,city,country,visitors_count,visitors_year,population"
 AWKWARD_TEXT = ['"', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "#", "NA", "é", "🏛", "a"]
@@ -60,14 +62,16 @@ def test_files_are_read_whole_or_rejected_with_a_reason(spark):
     assert_same_rows(delivery.rejected_files, [(i, reason) for i, reason in enumerate(FILES.values()) if reason])
 
 
-def test_a_folder_reads_like_the_table(spark, tmp_path):
-    for file_id, text in enumerate(list(FILES)[:-1]):
-        (tmp_path / f"{file_id}.csv").write_bytes(text.encode())
-    records, rejected = (
-        [(int(Path(path).stem), *rest) for path, *rest in tuples(rows)] for rows in read_csv_folder(spark, str(tmp_path))
-    )
-    assert_same_rows(records, RECORDS)
-    assert_same_rows(rejected, [(i, reason) for i, reason in enumerate(list(FILES.values())[:-1]) if reason])
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 150, 0], ids=["whole", "mixed", "in splits"])
+def test_a_folder_reads_like_the_table(spark, large_cluster, tmp_path, whole_file_bytes):
+    texts = [text for text in FILES if text is not None and "Nails" not in text] + list(random_files(25))
+    for file_id, text in enumerate(texts):
+        (tmp_path / f"{file_id}.é 50%.csv").write_bytes(text.encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "0"}):
+        delivery = read_csv_folder(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+    for from_folder, from_table in zip(delivery, parse_csv_files(file_table(spark, texts))):
+        numbered = [(int(Path(path).name.partition(".")[0]), *rest) for path, *rest in tuples(from_folder)]
+        assert_same_rows(numbered, from_table)
 
 
 def test_random_files_read_as_they_do_by_hand(spark):
@@ -94,7 +98,7 @@ def test_numbers_are_truncated_exactly(spark):
     assert_same_rows(numbers, [(text, by_hand.whole_number(text, 64), by_hand.whole_number(text, 32)) for text in texts])
 
 
-@settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=8, deadline=None, derandomize=True, phases=["generate"], suppress_health_check=list(HealthCheck))
 @given(
     st.lists(
         st.tuples(
@@ -111,6 +115,12 @@ def test_written_rows_read_back_and_replace_earlier_ones(spark, tmp_path, rows):
     assert count_records(spark, f"{tmp_path}/new/folder") == len(rows)
 
 
+def test_every_short_mix_of_special_characters_reads_back(spark, tmp_path):
+    texts = ["".join(mix) for length in range(1, 5) for mix in product('",\0a\n\r \\\N{BOM}', repeat=length)]
+    rows = [(text, number, text) for number, text in enumerate(texts)]
+    assert_same_rows(write_csv(frame(spark, rows, "a string, number int, b string"), f"{tmp_path}/out"), rows)
+
+
 def test_the_written_format(spark, tmp_path):
     rows = frame(spark, [(1, ' "a", b', "c\\ ", None), (2, "", "x\ny", 3)], "id int, a string, b string, n bigint")
     write_csv(rows.coalesce(1), f"{tmp_path}/out")

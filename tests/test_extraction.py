@@ -108,9 +108,10 @@ def test_no_tag_soup_fails_the_job(spark, recover):
     pieces = [
         *(f"<{tag}{attributes}>" for tag in tags for attributes in ("", "", " style=display:none", " rowspan=3 colspan=2")),
         *(f"</{tag}>" for tag in tags),
-        *("text", "<", "<!--", "-->", '<td a="', "&#xD800;", "&#" + "9" * 5000 + ";", "<td colspan=" + "9" * 17 + ">"),
+        *("text", "<", "<!--", "-->", '<td a="', "&#xD800;", "<td colspan=" + "9" * 17 + ">"),
     ]
-    documents = ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(1500)] + ["<table><tr><td>" * 1200]
+    documents = ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(1500)]
+    documents += ["<table><tr><td>" * 1200, "<table><tr><td>&#" + "9" * 5000 + ";"]
     chosen = extraction.choose_table(html_frame(spark, *documents), recover=recover).select("headers", "body").collect()
     assert len(chosen) == len(documents)
     assert all(len(row) == len(headers) for headers, body in chosen for row in body or [])

@@ -81,7 +81,7 @@ def test_bootstrap_stops_at_a_failure_resumes_there_and_then_rests(responses, lo
 
     job = bootstrap.Bootstrap(responses, lookup, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(bootstrap.StageFailed, match="load"):
-        patch.setattr(bootstrap, "load_delivery", fail)
+        patch.setattr(bootstrap, "load_etl_output", fail)
         job.start()
     assert job.artifact_sizes() == {"csv": 6, "cities": 0, "museums": 0, "model": 0}
 

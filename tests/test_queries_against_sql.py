@@ -1,58 +1,51 @@
 """Every query that has a statement in SQL returns the same columns, types and rows as that statement."""
 
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from footfall.plans.catalog import named_queries
 from tests.awkward import write_awkward_tables
-from tests.support import assert_same_rows, run_sql, session_settings, write_tables
+from tests.support import LARGE_CLUSTER, assert_same_rows, run_sql, session_settings, write_tables
 
+QUERIES = named_queries()
 
-def statement_of(name, query):
-    module = f"{query.__module__}_sql"
-    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
+def statement_of(name):
+    module = f"{QUERIES[name].__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
-stated_queries = pytest.mark.parametrize(
-    ("query", "statement"),
-    [
-        pytest.param(query, statement_of(name, query), id=name)
-        for name, query in named_queries().items()
-        if statement_of(name, query)
-    ],
-)
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def results(request, spark, data_root, tmp_path_factory):
+    """A set of tables and the outcomes of the selected queries on it, which run side by side to save time.
 
-@pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+    The awkward tables go through the plans for large data, in a session with an unusual time zone.
+    """
+    settings = {}
+    if request.param == "sample":
+        folder = str(data_root / "sf0.01")
+    elif request.param == "awkward":
+        folder = write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+        settings = {**LARGE_CLUSTER, "spark.sql.session.timeZone": "Asia/Kathmandu"}
+    else:
+        folder = write_tables(tmp_path_factory.mktemp("empty"))
 
+    def run(name):
+        return QUERIES[name](spark, folder).toArrow()
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        outcomes = {name: pool.submit(run, name) for name in sorted(selected, reverse=True)}
+    return request.param, folder, outcomes
 
 
-def compare(spark, query, statement, data_dir):
-    actual, expected = query(spark, str(data_dir)).toArrow(), run_sql(statement, data_dir)
+@pytest.mark.parametrize("name", list(filter(statement_of, QUERIES)))
+def test_query_equals_its_statement(results, name):
+    tables, folder, outcomes = results
+    actual, expected = outcomes[name].result(), run_sql(statement_of(name), folder)
     assert actual.column_names == expected.column_names
     assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
     assert_same_rows(actual, expected)
-    return actual
-
-
-@stated_queries
-def test_on_the_sample_tables(spark, data_root, query, statement):
-    assert len(compare(spark, query, statement, data_root / "sf0.01")) > 0
-
-
-@stated_queries
-def test_on_awkward_rows_with_large_plans_in_another_time_zone(spark, large_cluster, awkward_dir, query, statement):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert len(compare(spark, query, statement, awkward_dir)) > 0
-
-
-@stated_queries
-def test_on_empty_tables(spark, empty_dir, query, statement):
-    compare(spark, query, statement, empty_dir)
+    assert len(actual) > 0 or tables == "empty"

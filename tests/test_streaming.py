@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 from footfall.operators.enrichment import gazetteer_lookup
 from footfall.plans import streams, streams_sql, warehouse_sql
 from footfall.plans.inputs import saved_model, warehouse_copy
+from footfall.sources.schemas import SCHEMAS
 from footfall.sources.store import Change
-from footfall.sources.tables import SCHEMAS
 from footfall.streaming import base
 from footfall.streaming.listings import LatestListings, PageMuseums
 from footfall.streaming.monitors import LookupHealth, ModelMonitor, RunningFit

@@ -170,3 +170,11 @@ def test_a_repeated_database_task_stores_no_row_twice(spark, tmp_path):
     database = RepeatsItsFirstTask.from_session(spark)
     export_warehouse(frame(spark, LOADED_CITIES, "cities"), frame(spark, MUSEUMS[:1], "museums"), database, str(tmp_path))
     assert_holds(database, LOADED_CITIES, MUSEUMS[:1])
+
+
+def test_compacting_keeps_the_rows_and_lists_what_it_left_behind(spark, warehouse):
+    load.load_records(warehouse, delivery(spark, RECORDS))
+    assert warehouse.unused_folders() == []
+    warehouse.compact()
+    assert_holds(warehouse, LOADED_CITIES, LOADED_MUSEUMS)
+    assert [path.split("/")[-2] for path in warehouse.unused_folders()] == ["cities"] * 2 + ["museums"] * 2
