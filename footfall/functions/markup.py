@@ -34,7 +34,9 @@ _TABLES = pa.list_(
 )
 
 _TABLE, _SECTION, _ROW, _CELL, _INLINE = range(5)
-_LEVELS = {"table": _TABLE, "thead": _SECTION, "tbody": _SECTION, "tfoot": _SECTION, "tr": _ROW, "td": _CELL, "th": _CELL}
+_LEVELS = {
+    "table": _TABLE, "thead": _SECTION, "tbody": _SECTION, "tfoot": _SECTION, "tr": _ROW, "td": _CELL, "th": _CELL
+}
 
 # From the HTML standard: the elements without content, and the widest span of a cell.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())

@@ -134,7 +134,9 @@ def _begin_load(change: Change, records: DataFrame, order: Sequence[str]) -> Num
     """Add the new cities, and put the records that cannot become museums in the quarantine."""
     require_columns(records, [*order, *RECORD_TYPES], "Loading")
     position, reason = F.to_json(F.struct(*order)), loading.skip_reason()
-    skipped = records.where(reason.isNotNull()).select(position.alias("position"), reason.alias("reason"), *RECORD_TYPES)
+    skipped = records.where(reason.isNotNull()).select(
+        position.alias("position"), reason.alias("reason"), *RECORD_TYPES
+    )
     cities, _ = side_by_side(
         change.store.spark,
         lambda: _add_cities(change, records, order),

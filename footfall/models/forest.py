@@ -17,9 +17,10 @@ from footfall.operators.frames import shuffle_partitions
 from footfall.operators.joins import join_dimension
 from footfall.operators.loading import MUSEUM_KEY
 from footfall.sources.scratch import materialize
-from footfall.sources.tables import write_table
+from footfall.sources.store import TableStore
 
 _UNKNOWN = -1.0
+_SCHEMAS = {"levels": "country string, level double"}
 
 
 def museum_histories(features: DataFrame) -> DataFrame:
@@ -75,12 +76,16 @@ class AttendanceForest:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "AttendanceForest":
-        levels = spark.read.schema("country string, level double").parquet(f"{location}/levels")
-        return cls(RandomForestRegressionModel.load(f"{location}/trees"), levels)
+        saved = TableStore(spark, location, _SCHEMAS).begin()
+        return cls(RandomForestRegressionModel.load(f"{location}/{saved.notes['trees']}"), saved.read("levels"))
 
     def save(self, location: str) -> None:
-        self.trees.write().overwrite().save(f"{location}/trees")
-        write_table(self.levels, f"{location}/levels")
+        """Replace the forest at ``location``. If this fails, the previous one is still there."""
+        change = TableStore(self.levels.sparkSession, location, _SCHEMAS).begin()
+        change.notes["trees"] = change.new_folder("trees")
+        self.trees.save(f"{location}/{change.notes['trees']}")
+        change.replace("levels", self.levels)
+        change.commit()
 
     def predict(self, histories: DataFrame) -> DataFrame:
         """The ``prediction`` for each museum and year. That year's own count plays no part in it."""

@@ -1,29 +1,14 @@
-"""Urban areas around places: by distance, and by the compound names that list places together."""
+"""Urban areas, as far as the compound city names of the listings reveal them."""
 
-import math
-from itertools import product
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import places
 from footfall.operators.components import with_component
 from footfall.operators.enrichment import CITY, MATCH_KEY
-from footfall.operators.frames import union_all
 from footfall.operators.joins import join_dimension
-from footfall.operators.ordering import number_rows
 from footfall.sources.scratch import materialize
 
-EARTH_RADIUS_KM = 6371.0
-METRO_RADIUS_KM = 20.0
-
-# A cube with more sites than this is split instead of being compared site by site.
-SITES_PER_CUBE = 32
-
-_AXES = ("x", "y", "z")
-_SITE = ("latitude", "longitude")
-_TOTALS = ("n_places", "metro_population", "core")
-
 
 def named_together(parts: DataFrame) -> DataFrame:
     """Group the places that compound city names link, directly or through chains of any length.
@@ -44,100 +29,3 @@ def named_together(parts: DataFrame) -> DataFrame:
     )
     grouped = join_dimension(members.select(*MATCH_KEY, "component"), groups, ["component"])
     return grouped.drop("component")
-
-
-def surroundings(
-    gazetteer: DataFrame, radius_km: float = METRO_RADIUS_KM, sites_per_cube: int = SITES_PER_CUBE
-) -> DataFrame:
-    """For each populated place, the number, population and largest of the places within the radius.
-
-    Places become points on the unit sphere, where the date line and the poles are nothing special, and
-    places at one point are totalled into one site. Space is cut into cubes, and each site probes those
-    within its reach. A sparse cube is searched site by site. A crowded one counts as a whole if it lies
-    wholly within reach, and is otherwise probed again at half the size. The result is exact, and a dense
-    area never yields all its pairs.
-    """
-    located = gazetteer.where(
-        (F.col("population") > 0) & F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
-    )
-    sites = _sites(located)
-    reach = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
-    side = 2.001 * reach
-    corners = (_cube(side, offsets) for offsets in product((-reach, reach), repeat=3))
-    probes = sites.select(
-        "site", F.struct(*_AXES).alias("origin"), F.explode(F.array_distinct(F.array(*corners))).alias("cube")
-    )
-
-    members, reached = sites.select(*_AXES, *_TOTALS), []
-    while True:
-        members = members.withColumn("cube", _cube(side))
-        crowded = materialize(_crowded_cubes(members, side, sites_per_cube), "cubes")
-        sparse = join_dimension(members, crowded.select("cube"), ["cube"], "left_anti")
-        reached.append(_sites_in_reach(probes, sparse, reach))
-        if crowded.isEmpty():
-            break
-        visits = _cubes_in_reach(probes, crowded, reach)
-        reached.append(visits.where("wholly").select("site", *_TOTALS))
-        partial = materialize(visits.where(~F.col("wholly")).select("site", "origin", "cube"), "probes")
-        halved = join_dimension(partial, crowded.select("cube", "halves"), ["cube"])
-        probes = halved.select("site", "origin", F.explode("halves").alias("cube"))
-        members = join_dimension(members, partial.select("cube").distinct(), ["cube"], "left_semi")
-        members, side = materialize(members, "sites"), side / 2
-
-    totals = materialize(union_all(reached).groupBy("site").agg(*_totals()), "areas")
-    areas = join_dimension(totals, sites.select("core", "core_place_id"), ["core"])
-    placed = join_dimension(located.select("place_id", *_SITE), areas.join(sites.select("site", *_SITE), "site"), _SITE)
-    return placed.select("place_id", "n_places", "metro_population", "core_place_id")
-
-
-def _sites(located: DataFrame) -> DataFrame:
-    """Sites are numbered from the one with the largest place, so an area's core is simply its lowest number."""
-    sites = located.groupBy(*_SITE).agg(
-        F.count("*").alias("n_places"),
-        F.sum("population").alias("metro_population"),
-        F.min(F.struct((-F.col("population")).alias("smallness"), F.col("place_id").alias("core_place_id"))).alias("core"),
-    )
-    numbered = number_rows(sites.select("*", "core.*").drop("core"), ["smallness", "core_place_id"], "site").rows
-    latitude, longitude = F.radians("latitude"), F.radians("longitude")
-    point = (F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude))
-    return numbered.withColumns({"core": F.col("site"), **dict(zip(_AXES, point))})
-
-
-def _totals() -> list[Column]:
-    return [fold(name).alias(name) for fold, name in zip((F.sum, F.sum, F.min), _TOTALS)]
-
-
-def _cube(side: float, offsets: tuple[float, ...] = (0.0, 0.0, 0.0)) -> Column:
-    return F.struct(*(F.floor((F.col(axis) + offset) / side).alias(axis) for axis, offset in zip(_AXES, offsets)))
-
-
-def _crowded_cubes(members: DataFrame, side: float, sites_per_cube: int) -> DataFrame:
-    """The crowded cubes with their totals, the box around their sites, and their occupied half-size cubes."""
-    cubes = members.groupBy("cube").agg(
-        F.count("*").alias("n_sites"),
-        *_totals(),
-        F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("low"),
-        F.struct(*(F.max(axis).alias(axis) for axis in _AXES)).alias("high"),
-        F.collect_set(_cube(side / 2)).alias("halves"),
-    )
-    return cubes.where(F.col("n_sites") > sites_per_cube)
-
-
-def _sites_in_reach(probes: DataFrame, sparse: DataFrame, reach: float) -> DataFrame:
-    cubes = sparse.groupBy("cube").agg(F.collect_list(F.struct(*_AXES, *_TOTALS)).alias("sites"))
-    pairs = join_dimension(probes, cubes, ["cube"]).select("site", "origin", F.inline("sites"))
-    distance = _length(F.col(axis) - F.col("origin")[axis] for axis in _AXES)
-    return pairs.where(distance <= reach).select("site", *_TOTALS)
-
-
-def _cubes_in_reach(probes: DataFrame, crowded: DataFrame, reach: float) -> DataFrame:
-    origin, low, high = F.col("origin"), F.col("low"), F.col("high")
-    gaps = [(low[axis] - origin[axis], origin[axis] - high[axis]) for axis in _AXES]
-    nearest = _length(F.greatest(*gap, F.lit(0.0)) for gap in gaps)
-    farthest = _length(F.least(*gap) for gap in gaps)
-    visits = join_dimension(probes, crowded.drop("halves"), ["cube"]).where(nearest <= reach)
-    return visits.select("site", "origin", "cube", *_TOTALS, (farthest <= reach).alias("wholly"))
-
-
-def _length(components) -> Column:
-    return F.sqrt(sum(component * component for component in components))

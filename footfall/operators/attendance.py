@@ -26,7 +26,9 @@ def museum_listing(museums: DataFrame, cities: DataFrame) -> DataFrame:
 def city_holdings(museums: DataFrame, cities: DataFrame) -> DataFrame:
     """Every city with the number of its museum rows, their visitors and their highest id."""
     held = museums.groupBy("city_id").agg(
-        F.count("*").alias("museum_rows"), F.sum("visitors_count").alias("visitors"), F.max("id").alias("last_museum_id")
+        F.count("*").alias("museum_rows"),
+        F.sum("visitors_count").alias("visitors"),
+        F.max("id").alias("last_museum_id"),
     )
     joined = cities.withColumnRenamed("id", "city_id").join(held, "city_id", "left")
     return joined.fillna({"museum_rows": 0, "visitors": 0})

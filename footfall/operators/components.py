@@ -50,7 +50,8 @@ def _choose_leaders(edges: DataFrame, seed: int, edges_per_batch: int) -> DataFr
     """Each node's leader. If all batches agree on every node's leader, no edge joins two leaders."""
     ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in "ab"))
     proposals = ranked.mapInArrow(
-        lambda batches: map(_local_leaders, _regroup(batches, edges_per_batch)), "node bigint, leader bigint, rank bigint"
+        lambda batches: map(_local_leaders, _regroup(batches, edges_per_batch)),
+        "node bigint, leader bigint, rank bigint",
     )
     return proposals.groupBy("node").agg(
         F.min_by("leader", "rank").alias("leader"), (F.min("rank") == F.max("rank")).alias("unanimous")

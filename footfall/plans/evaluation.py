@@ -82,8 +82,8 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the newest model's full evaluation, and return its metrics."""
-    saved_models = read_table(spark, data_dir, "saved_models")
-    return evaluate_model(features(spark, data_dir, "museum_id"), saved_models, scratch_path(spark, "evaluation")).metrics
+    saved_models, output_dir = read_table(spark, data_dir, "saved_models"), scratch_path(spark, "evaluation")
+    return evaluate_model(features(spark, data_dir, "museum_id"), saved_models, output_dir).metrics
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +93,6 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish how many visitors a museum would draw in each gazetteer place, and return the table."""
-    return publish_place_scores(*read_tables(spark, data_dir, "gazetteer", "saved_models"), scratch_path(spark, "scores"))
+    return publish_place_scores(
+        *read_tables(spark, data_dir, "gazetteer", "saved_models"), scratch_path(spark, "scores")
+    )

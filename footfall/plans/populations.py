@@ -8,8 +8,9 @@ from footfall.functions import places
 from footfall.jobs.listings import report_enrichment
 from footfall.jobs.services import PopulationCache
 from footfall.operators import enrichment, geocoding
-from footfall.operators.areas import named_together, surroundings
+from footfall.operators.areas import named_together
 from footfall.operators.enrichment import CITY, LOOKUP_KEY
+from footfall.operators.nearby import surroundings
 from footfall.operators.spelling import nearest_places
 from footfall.plans.inputs import cleaned_listings, place_lookup
 from footfall.sources.scratch import scratch_path

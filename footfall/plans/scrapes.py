@@ -13,7 +13,9 @@ from footfall.sources.tables import read_table
 
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's headers as printed and in their normal form."""
-    return _tables(spark, data_dir).select("table_id", "headers", normalize_headers(F.col("headers")).alias("normalized"))
+    return _tables(spark, data_dir).select(
+        "table_id", "headers", normalize_headers(F.col("headers")).alias("normalized")
+    )
 
 
 def resolve_visitor_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +26,16 @@ def resolve_visitor_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per table and standard column that it lacks."""
-    return map_headers(_tables(spark, data_dir)).select("table_id", F.explode("missing_columns").alias("missing_column"))
+    return map_headers(_tables(spark, data_dir)).select(
+        "table_id", F.explode("missing_columns").alias("missing_column")
+    )
 
 
 def header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each table has its name, city, country and attendance, and whether it can be cleaned."""
-    return map_headers(_tables(spark, data_dir)).select("table_id", "normalized", *POSITIONS, "missing_columns", "status")
+    return map_headers(_tables(spark, data_dir)).select(
+        "table_id", "normalized", *POSITIONS, "missing_columns", "status"
+    )
 
 
 def select_canonical(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,9 @@ def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and highest id of both tables after initialising a warehouse that exists, which keeps its rows."""
     tables = warehouse_copy(spark, data_dir).create().begin()
     return union_all(
-        tables.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), F.max("id").alias("last_id"))
+        tables.read(name).agg(
+            F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), F.max("id").alias("last_id")
+        )
         for name in ("cities", "museums")
     )
 

@@ -18,6 +18,7 @@ from footfall.functions.text import null_if_missing
 from footfall.operators.frames import use_all_cores, with_columns_once
 from footfall.operators.joins import join_dimension
 from footfall.operators.ordering import OrderedGroups
+from footfall.sources.files import Folder
 from footfall.sources.scratch import materialize
 
 RECORD_TYPES = {
@@ -55,6 +56,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
     Everything reads back unchanged, except that the empty string becomes null.
     """
+    Folder(rows.sparkSession, path).require_replaceable()
     rows.write.mode("overwrite").options(
         **_DIALECT,
         ignoreLeadingWhiteSpace=False,
@@ -71,7 +73,10 @@ def count_records(spark: SparkSession, path: str) -> int:
 
 
 def read_csv_folder(
-    spark: SparkSession, path: str, extra_columns: Mapping[str, str] | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    path: str,
+    extra_columns: Mapping[str, str] | None = None,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> Delivery:
     """``parse_csv_files`` for a folder. A file's path is its ``file_id``, and so gives the load order.
 
@@ -92,7 +97,9 @@ def read_csv_folder(
     # Spark lists the files of zero bytes but never reads them.
     listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
     unread = listed.select(_file_id(F.col("path"))).subtract(spark.read.format("binaryFile").load(path).select(file_id))
-    return delivery._replace(rejected_files=delivery.rejected_files.union(unread.withColumn("reason", F.lit(EMPTY_FILE))))
+    return delivery._replace(
+        rejected_files=delivery.rejected_files.union(unread.withColumn("reason", F.lit(EMPTY_FILE)))
+    )
 
 
 def parse_csv_files(files: DataFrame, extra_columns: Mapping[str, str] | None = None) -> Delivery:
@@ -122,7 +129,9 @@ def _split_whole(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
         is_closed=csv_text.quotes_are_closed(text),
         records=F.transform(csv_text.records(text), csv_text.fields),
     )
-    described = split.withColumns({"header": F.get("records", 0), "widest": F.array_max(F.transform("records", F.size))})
+    described = split.withColumns(
+        {"header": F.get("records", 0), "widest": F.array_max(F.transform("records", F.size))}
+    )
     readable = F.when(F.col("reason").isNull(), F.col("records"))
     return _judged(described, types).select(
         "file_id", "reason", "positions", F.posexplode_outer(readable).alias("record_no", "fields")
@@ -137,7 +146,9 @@ def _join_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     files = ordered.rows.groupBy("file_id").agg((F.sum(quotes) % 2 == 0).alias("is_closed"))
 
     starts_record = (F.col("quotes_so_far") - quotes) % 2 == 0
-    filled = ordered.with_columns(quotes_so_far=ordered.running_sum(quotes)).where(~(starts_record & line.isin("", "\r")))
+    filled = ordered.with_columns(quotes_so_far=ordered.running_sum(quotes)).where(
+        ~(starts_record & line.isin("", "\r"))
+    )
     numbered = filled.with_columns(starts=filled.running_sum(starts_record.cast("int"))).rows
     # An open quote would make the rest of its file one record, so such files go before lines are gathered.
     closed = join_dimension(numbered, materialize(files.where("is_closed").select("file_id"), "files"), ["file_id"])
@@ -165,7 +176,9 @@ def _judged(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
         .when(F.size(missing) > 0, F.concat(F.lit("MISSING_COLUMNS: "), F.array_join(missing, ", ")))
         .when(F.col("widest") > F.size("header"), "RECORD_LONGER_THAN_HEADER")
     )
-    positions = F.transform(literal_array(types, "string"), lambda name: F.array_position("header", name).cast("int") - 1)
+    positions = F.transform(
+        literal_array(types, "string"), lambda name: F.array_position("header", name).cast("int") - 1
+    )
     named = files.withColumn("header", F.transform("header", csv_text.unquote))
     return with_columns_once(named, reason=reason, positions=positions)
 

@@ -1,5 +1,6 @@
 """Small control files on any file system that the Spark session can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,16 @@ class Folder:
         entries = self._fs.listStatus(self._to_path(self.child(name))) if self.has(name) else []
         return [entry.getPath().getName() for entry in entries]
 
+    def require_replaceable(self) -> None:
+        """Refuse a path that holds anything but the output of a Spark write, which replacing it would destroy."""
+
+        def count(pattern: str) -> int:
+            return len(self._fs.globStatus(self._to_path(f"{literal}/{pattern}")) or [])
+
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+        if self._fs.isFile(self._to_path(self.path)) or count("*") > count("{part-*,.*.crc,_SUCCESS,_temporary}"):
+            raise FileExistsError(f"{self.path} holds other files than an earlier result, so it is not replaced")
+
     def read(self, name: str) -> str:
         stream = self._fs.open(self._to_path(self.child(name)))
         try:

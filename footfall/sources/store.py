@@ -78,7 +78,7 @@ class Change:
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add the table's columns of ``rows`` to it, and return the reader of just those rows."""
-        folder = f"{table}/{self.version + 1:08d}-{uuid.uuid4().hex}"
+        folder = self.new_folder(table)
         rows.to(StructType.fromDDL(self.store.schemas[table])).write.parquet(self.store.folder.child(folder))
         self.folders.setdefault(table, []).append(folder)
         return self._scan(table, [folder])
@@ -88,6 +88,10 @@ class Change:
         self.folders[table] = []
         return self.append(table, rows)
 
+    def new_folder(self, kind: str) -> str:
+        """An unused folder name, relative to the store's location."""
+        return f"{kind}/{self.version + 1:08d}-{uuid.uuid4().hex}"
+
     def commit(self) -> None:
         state = {"tables": self.folders, "notes": self.notes}
         self.store.folder.publish(_version_file(self.version + 1), json.dumps(state, indent=1))

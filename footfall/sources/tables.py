@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.sources.files import Folder
 from footfall.sources.schemas import SCHEMAS
 from footfall.sources.store import TableStore
 
@@ -18,6 +19,7 @@ def open_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a result as Parquet in place of an earlier one, and return its reader."""
+    Folder(rows.sparkSession, path).require_replaceable()
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

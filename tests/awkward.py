@@ -118,10 +118,13 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
 
     def museum(id_):
         count = pick([*counts, *(rng.randrange(5_000_000) for _ in range(12))])
-        return id_, pick(NAMES[:-1]), count, rng.randrange(2020, 2025), pick([largest_city, pick(city_ids), pick(city_ids + [-99])])
+        return id_, pick(NAMES[:-1]), count, rng.randrange(2020, 2025), pick(
+            [largest_city, pick(city_ids), pick(city_ids + [-99])]
+        )
 
     def record(id_):
-        return id_, id_ // 40, moment(), pick(NAMES), *place(), pick([*counts, None]), pick([2023, 2024, 2024, None]), population()
+        figure = pick([*counts, None]), pick([2023, 2024, 2024, None])
+        return id_, id_ // 40, moment(), pick(NAMES), *place(), *figure, population()
 
     def reply(id_):
         asked = pick([*PLACES, "Alba", " alba"]), pick(COUNTRIES[:-1])

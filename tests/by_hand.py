@@ -182,7 +182,9 @@ def csv_records(files):
     records = []
     for file_id, _, text in files:
         try:
-            header, *lines = filter(None, csv.reader(io.StringIO((text or "").removeprefix("\N{BOM}"), ""), strict=True))
+            header, *lines = filter(
+                None, csv.reader(io.StringIO((text or "").removeprefix("\N{BOM}"), ""), strict=True)
+            )
         except (csv.Error, ValueError):
             continue
         if set(columns) - {"population"} <= set(header) and all(len(line) <= len(header) for line in lines):

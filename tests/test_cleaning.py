@@ -90,7 +90,9 @@ def test_kept_and_rejected_rows_are_written_apart_and_replaced(spark, tmp_path):
 
 
 def test_unusable_and_incomplete_tables_are_reported(spark, tmp_path):
-    headers = [["Name", "City", "Country", "Visitors"], ["Name", "Town", "Land", "Visitors"], ["Name", "City", "Country"]]
+    headers = [
+        ["Name", "City", "Country", "Visitors"], ["Name", "Town", "Land", "Visitors"], ["Name", "City", "Country"]
+    ]
     tables = [(i, "P", at(0), names, [["N", "C", "K", "2 million"]]) for i, names in enumerate(headers)]
     cleaned = clean_and_report_tables(frame(spark, tables, "scraped_tables"), str(tmp_path))
     assert_same_rows(cleaned, [(0, 0, "N", "C", "K", 2_000_000, 2024), (1, 0, "N", None, None, 2_000_000, 2024)])

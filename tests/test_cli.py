@@ -17,7 +17,9 @@ def footfall(line: str) -> int:
 
 def test_from_titles_to_an_evaluated_model(spark, tmp_path, monkeypatch):
     page = payload(table(*((f"Museum {i}", f"City {i}", "Avaria", f"{i} million") for i in range(1, 12))))
-    places = write_tables(tmp_path / "in", gazetteer=[(i, f"City {i}", "Avaria", 1000 * i, 0.0, 0.0) for i in range(12)])
+    places = write_tables(
+        tmp_path / "in", gazetteer=[(i, f"City {i}", "Avaria", 1000 * i, 0.0, 0.0) for i in range(12)]
+    )
     (tmp_path / "titles.txt").write_text("Most_visited\n\n")
     monkeypatch.setattr(cli, "Http", lambda user_agent: lambda url: (200, page))
 

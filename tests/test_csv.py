@@ -89,13 +89,30 @@ def test_numbers_are_truncated_exactly(spark):
     rng = random.Random(5)
     texts = {
         *("9223372036854775807.9", "9223372036854775808", "-9223372036854775808", "2147483648", "-2147483648.5"),
-        *("0.99999999999999999999", "1e400", "0e400", "1e-400", "0" * 30 + "7", "inf", "NaN", "1d", "0x1", "1_0", "1\n"),
-        *("".join(rng.choices(["0", "1", "95", ".", "e", "E-", "+", "-", " "], k=rng.randrange(7))) for _ in range(4000)),
+        *(
+            "0.99999999999999999999",
+            "1e400",
+            "0e400",
+            "1e-400",
+            "0" * 30 + "7",
+            "inf",
+            "NaN",
+            "1d",
+            "0x1",
+            "1_0",
+            "1\n",
+        ),
+        *(
+            "".join(rng.choices(["0", "1", "95", ".", "e", "E-", "+", "-", " "], k=rng.randrange(7)))
+            for _ in range(4000)
+        ),
     }
     numbers = frame(spark, [(text,) for text in texts], "text string").select(
         "text", whole_number(F.col("text"), "bigint"), whole_number(F.col("text"), "int")
     )
-    assert_same_rows(numbers, [(text, by_hand.whole_number(text, 64), by_hand.whole_number(text, 32)) for text in texts])
+    assert_same_rows(
+        numbers, [(text, by_hand.whole_number(text, 64), by_hand.whole_number(text, 32)) for text in texts]
+    )
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, phases=["generate"], suppress_health_check=list(HealthCheck))
@@ -121,6 +138,16 @@ def test_every_short_mix_of_special_characters_reads_back(spark, tmp_path):
     assert_same_rows(write_csv(frame(spark, rows, "a string, number int, b string"), f"{tmp_path}/out"), rows)
 
 
+@pytest.mark.parametrize("target", ["mine [1]", "mine [1]/notes.txt"])
+def test_other_files_are_never_replaced(spark, tmp_path, target):
+    notes = tmp_path / "mine [1]" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), f"{tmp_path}/{target}")
+    assert notes.read_text() == "keep"
+
+
 def test_the_written_format(spark, tmp_path):
     rows = frame(spark, [(1, ' "a", b', "c\\ ", None), (2, "", "x\ny", 3)], "id int, a string, b string, n bigint")
     write_csv(rows.coalesce(1), f"{tmp_path}/out")

@@ -54,7 +54,9 @@ def test_cities_resolve_to_their_largest_known_part(spark, either_scale, lookup)
     assert_same_rows(enrichment.resolve_cities(frame(spark, [row[:2] for row in RESOLVED], CITY), lookup), RESOLVED)
 
 
-@pytest.mark.parametrize(("aliases", "population"), [([], None), ([AliasRule(("LUG",), (), "Lyon", "France")], 500_000)])
+@pytest.mark.parametrize(
+    ("aliases", "population"), [([], None), ([AliasRule(("LUG",), (), "Lyon", "France")], 500_000)]
+)
 def test_alias_rules_are_a_setting(spark, lookup, aliases, population):
     enriched = enrichment.enrich(frame(spark, [("Lugdunum", "Gaul")], CITY), lookup, aliases)
     assert tuples(enriched.rows) == [("Lugdunum", "Gaul", population)]
@@ -111,9 +113,8 @@ def test_failures_are_retried_and_no_key_is_asked_more_than_needed(spark, tmp_pa
 def test_attempts_and_wait_are_settings(spark, tmp_path):
     policy = CallPolicy(attempts=2, wait_seconds=1.5, concurrency=1)
     service = geocoding.resolver_service(scripted_resolver(tmp_path), policy)
-    assert tuples(geocoding.look_up(frame(spark, [("no-no-yes", "K")], CITY), service, policy).drop("city", "country")) == [
-        (2, "FETCH_ERROR", None)
-    ]
+    results = geocoding.look_up(frame(spark, [("no-no-yes", "K")], CITY), service, policy)
+    assert tuples(results.select("attempts", "status", "population")) == [(2, "FETCH_ERROR", None)]
     first, second = calls_in(tmp_path)["no-no-yes"]
     assert second - first >= 1.5
 
@@ -195,14 +196,23 @@ def test_replayed_fetches_end_at_the_first_final_response(spark, data_root):
 
 def test_later_replies_merge_into_the_cache(spark, tmp_path):
     def replies(*rows):
-        return frame(spark, [(i, city, "K", at(hour), ok, None, n) for i, city, hour, ok, n in rows], "geocoder_replies")
+        return frame(
+            spark, [(i, city, "K", at(hour), ok, None, n) for i, city, hour, ok, n in rows], "geocoder_replies"
+        )
 
     cache = PopulationCache(spark, str(tmp_path))
     cache.merge(replies((1, "Alba", 10, True, 100), (2, "Brno", 9, True, 200), (3, "Eger", 0, True, 300)))
     cache.merge(replies((4, " ALBA", 5, True, 1), (5, "Brno", 730, False, 2), (6, "eger", 20, True, 0)))
     cache.merge(replies((1, "Alba", 10, True, 100)))
-    needed = frame(spark, [(city, "k") for city in ("Alba", "Brno", "Eger", "Fano")], "lookup_city string, lookup_country string")
+    needed = frame(
+        spark, [(city, "k") for city in ("Alba", "Brno", "Eger", "Fano")], "lookup_city string, lookup_country string"
+    )
     assert_same_rows(
         cache.states(needed).drop("country_key"),
-        [("alba", "HIT", at(10), 100), ("brno", "STALE", at(9), 200), ("eger", "HIT", at(20), None), ("fano", "MISS", None, None)],
+        [
+            ("alba", "HIT", at(10), 100),
+            ("brno", "STALE", at(9), 200),
+            ("eger", "HIT", at(20), None),
+            ("fano", "MISS", None, None),
+        ],
     )

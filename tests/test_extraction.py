@@ -55,7 +55,8 @@ def test_payloads_are_classified_and_unwrapped(spark):
     unwrapped = extraction.unwrap_payloads(frame(spark, rows, "http_status int, payload string"))
     assert [by_hand.unwrap(200, text)[0] for text in PAYLOADS] == list(PAYLOADS.values())
     assert_same_rows(
-        unwrapped.select("http_status", "payload", "fetch_status", "html"), [(*row, *by_hand.unwrap(*row)) for row in rows]
+        unwrapped.select("http_status", "payload", "fetch_status", "html"),
+        [(*row, *by_hand.unwrap(*row)) for row in rows],
     )
 
 
@@ -85,7 +86,9 @@ MARKUP = {
 
 def test_markup_becomes_headers_and_a_rectangular_body(spark):
     found = extraction.all_tables(html_frame(spark, *MARKUP)).select("response_id", "table_idx", "headers", "body")
-    expected = [(page, index, *layout) for page, layouts in enumerate(MARKUP.values()) for index, layout in enumerate(layouts)]
+    expected = [
+        (page, index, *layout) for page, layouts in enumerate(MARKUP.values()) for index, layout in enumerate(layouts)
+    ]
     assert_same_rows(found, expected)
 
 
@@ -95,7 +98,9 @@ def test_rendered_tables_read_back_unchanged(spark):
     def texts(n):
         return ["".join(rng.choices("a<>&\"'/=;#é🏛-!", k=rng.randrange(8))) for _ in range(n)]
 
-    layouts = [(texts(width), [texts(width) for _ in range(rng.randrange(5))]) for width in rng.choices(range(1, 6), k=200)]
+    layouts = [
+        (texts(width), [texts(width) for _ in range(rng.randrange(5))]) for width in rng.choices(range(1, 6), k=200)
+    ]
     documents = [table(*(map(escape, row) for row in body), headers=map(escape, headers)) for headers, body in layouts]
     found = extraction.all_tables(html_frame(spark, *documents)).select("response_id", "headers", "body")
     assert_same_rows(found, [(page, *layout) for page, layout in enumerate(layouts)])
@@ -106,7 +111,11 @@ def test_no_tag_soup_fails_the_job(spark, recover):
     rng = random.Random(2)
     tags = "table thead tbody tfoot caption tr td th div span br style".split()
     pieces = [
-        *(f"<{tag}{attributes}>" for tag in tags for attributes in ("", "", " style=display:none", " rowspan=3 colspan=2")),
+        *(
+            f"<{tag}{attributes}>"
+            for tag in tags
+            for attributes in ("", "", " style=display:none", " rowspan=3 colspan=2")
+        ),
         *(f"</{tag}>" for tag in tags),
         *("text", "<", "<!--", "-->", '<td a="', "&#xD800;", "<td colspan=" + "9" * 17 + ">"),
     ]
@@ -122,7 +131,9 @@ def test_the_first_match_wins_else_the_first_of_the_largest(spark):
     documents = [
         table(SALT, KITES, headers=plain) + table() + table(SALT),
         "<p>Visitors in 2024</p>" + table(SALT, headers=plain) + table(SALT, KITES, headers=plain) * 2,
-        table(headers=["Visitors in <b>2024</b>"]) + table(headers=["visitors in 2024"]) + table(["x"], headers=["name"]),
+        table(headers=["Visitors in <b>2024</b>"])
+        + table(headers=["visitors in 2024"])
+        + table(["x"], headers=["name"]),
         "<p>Nothing</p>",
     ]
     assert_same_rows(
@@ -171,7 +182,11 @@ def test_damaged_markup_is_recovered(spark):
     responses = [response(page, html) for page, html in enumerate([*damaged, sound])]
     assert_same_rows(
         extraction.recover_listings(frame(spark, responses, "api_responses")),
-        [(page, i, *row, damage) for page, damage in enumerate(damaged.values()) for i, row in enumerate([SALT, KITES])],
+        [
+            (page, i, *row, damage)
+            for page, damage in enumerate(damaged.values())
+            for i, row in enumerate([SALT, KITES])
+        ],
     )
 
 
@@ -204,7 +219,14 @@ def test_sample_choices_and_cells(spark, sample):
     folder, _, tables = sample
     chosen = [(page, by_hand.choose(found), *found[by_hand.choose(found)]) for page, found in tables.items() if found]
     choices = [
-        (page, index, "MATCH" if matched else "LARGEST", len(body), len(headers), [h for h in HEADERS[:2] if h not in headers])
+        (
+            page,
+            index,
+            "MATCH" if matched else "LARGEST",
+            len(body),
+            len(headers),
+            [h for h in HEADERS[:2] if h not in headers],
+        )
         for page, index, matched, headers, body in chosen
     ]
     cells = [
@@ -235,6 +257,8 @@ def test_sample_recovery_adds_rows_of_failed_responses_only(spark, sample):
     assert recovered and all(row.damage[0] == status[row.response_id] != "OK" for row in recovered)
 
 
-@pytest.mark.parametrize("query", [pages.html_tables, pages.page_outcomes, pages.broken_html_recovery, pages.live_page_fetch])
+@pytest.mark.parametrize(
+    "query", [pages.html_tables, pages.page_outcomes, pages.broken_html_recovery, pages.live_page_fetch]
+)
 def test_no_responses_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path)).isEmpty()

@@ -63,7 +63,9 @@ def test_etl_writes_the_csv_and_accounts_for_everything_else(spark, responses, l
     assert tuples(result.first_records) == RECORDS[:5]
     wanted = {"failed_responses": 2, "rows_read": 8, "after_year_filter": 7, "after_threshold": 6, "missing_rows": 3}
     assert result.counts.items() >= wanted.items()
-    problems = spark.read.parquet(f"{tmp_path}/out/page_problems").select("response_id", "failed_stage", "missing_columns")
+    problems = spark.read.parquet(f"{tmp_path}/out/page_problems").select(
+        "response_id", "failed_stage", "missing_columns"
+    )
     assert_same_rows(problems, [(4, None, ["name", "city", "country"]), (5, "extract", None), (6, "fetch", None)])
 
     rerun = run_etl(responses, lookup, f"{tmp_path}/out", ListingRules(min_visitors=5_000_000))

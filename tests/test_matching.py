@@ -5,8 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from footfall.operators.areas import surroundings
 from footfall.operators.components import connected_components
+from footfall.operators.nearby import surroundings
 from footfall.operators.spelling import SHORT_NAME, duplicate_groups, nearest_places
 from tests.support import assert_same_rows, frame, tuples
 
@@ -74,7 +74,10 @@ def test_no_link_of_one_edit_is_missed(spark, either_scale):
         for b in museums
         if a < b and a[4] == b[4] and abs(len(a[1]) - len(b[1])) <= 1 and edit_distance(a[1], b[1]) <= 1
     ]
-    expected = [(row[0], min(group)[0], len({member[1] for member in group})) for row, group in groups_of(museums, links).items()]
+    expected = [
+        (row[0], min(group)[0], len({member[1] for member in group}))
+        for row, group in groups_of(museums, links).items()
+    ]
     assert_same_rows(duplicate_groups(frame(spark, museums, "museums")), expected)
 
 
@@ -91,8 +94,8 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark, edges_per_bat
     assert set(map(frozenset, labelled.values())) == set(map(frozenset, expected.values()))
 
 
-@pytest.mark.parametrize("sites_per_cube", [4, 1000])
-def test_surroundings_in_dense_areas_at_the_poles_and_on_the_date_line(spark, sites_per_cube):
+@pytest.mark.parametrize("entries_per_box", [4, 32])
+def test_surroundings_in_dense_areas_at_the_poles_and_on_the_date_line(spark, entries_per_box):
     rng = np.random.default_rng(11)
     spots = np.concatenate(
         [
@@ -110,4 +113,6 @@ def test_surroundings_in_dense_areas_at_the_poles_and_on_the_date_line(spark, si
     near = 2 * 6371 * np.arcsin(np.sqrt(np.minimum(haversine, 1))) <= 20
     expected = np.column_stack([range(len(spots)), near.sum(1), near @ populations, (near * populations).argmax(1)])
     places = [(i, None, None, int(populations[i]), *spot) for i, spot in enumerate(spots.tolist())]
-    assert_same_rows(surroundings(frame(spark, places, "gazetteer"), sites_per_cube=sites_per_cube), expected.tolist())
+    assert_same_rows(
+        surroundings(frame(spark, places, "gazetteer"), entries_per_box=entries_per_box), expected.tolist()
+    )

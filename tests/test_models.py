@@ -31,7 +31,11 @@ FIVE_POINTS = [(100_000, 10_000), (200_000, 19_000), (300_000, 31_000), (400_000
 
 
 def points(spark, pairs):
-    return frame(spark, [(i, *pair) for i, pair in enumerate(pairs)], "museum_id bigint, population bigint, visitors_count bigint")
+    return frame(
+        spark,
+        [(i, *pair) for i, pair in enumerate(pairs)],
+        "museum_id bigint, population bigint, visitors_count bigint",
+    )
 
 
 def one_museum_per_city(spark, pairs):
@@ -77,7 +81,8 @@ def test_degenerate_lines(spark, pairs, expected):
 def test_grades(spark):
     grades = {0.81: "Good", 0.8: "Moderate", 0.5: "Low", 0.2: "Terrible", 0.0: "Terrible"}
     grades |= dict.fromkeys([-0.01, None, math.nan], "CATASTROPHIC :(")
-    assert tuples(frame(spark, [(r2,) for r2 in grades], "r2 double").select(grade(F.col("r2")))) == list(zip(grades.values()))
+    graded = frame(spark, [(r2,) for r2 in grades], "r2 double").select(grade(F.col("r2")))
+    assert [verdict for (verdict,) in tuples(graded)] == list(grades.values())
 
 
 @pytest.mark.parametrize(("pairs", "r2"), [([(1, 5)], None), ([(5, 5), (5, 5)], 1.0), ([(5, 5), (6, 5)], 0.0)])
@@ -87,7 +92,9 @@ def test_r2_without_variation_in_the_target(spark, pairs, r2):
 
 def test_predictions_are_clamped_and_rounded_half_to_even(spark):
     scored = score(points(spark, [(0, 1), (7, 1), (9, 1)]), SavedModel(1, Line(-1.0, 0.5)))
-    assert tuples(plots.actual_against_predicted(scored).select("predicted_visitors", "residual")) == [(0, 1.0), (2, -1.5), (4, -2.5)]
+    assert tuples(plots.actual_against_predicted(scored).select("predicted_visitors", "residual")) == [
+        (0, 1.0), (2, -1.5), (4, -2.5)
+    ]
     too_large = score(points(spark, [(0, 1)]), SavedModel(1, Line(2.0**63, 0.0)))
     assert plots.actual_against_predicted(too_large).first().predicted_visitors is None
 
@@ -115,7 +122,9 @@ def test_the_split_is_exact_even_and_independent_of_layout(spark, tables):
     split = training.train_test_split(spark, folder)
     is_test = split.orderBy("museum_id").toArrow()["split_name"].to_numpy() == "test"
     assert len(is_test) == len(rows) and is_test.sum() == math.ceil(len(rows) / 5)
-    for part in [*np.array_split(is_test, 10), *(is_test[rows.visitors_year == year] for year in set(rows.visitors_year))]:
+    for part in [
+        *np.array_split(is_test, 10), *(is_test[rows.visitors_year == year] for year in set(rows.visitors_year))
+    ]:
         assert abs(part.mean() - 0.2) <= 2 / math.sqrt(len(part))
     reshuffled = features(spark, folder, "museum_id").repartition(7, "visitors_count")
     assert_same_rows(split_features(reshuffled), split)
@@ -135,7 +144,9 @@ def test_training_fits_on_one_part_and_scores_on_the_other(spark, tables):
     intercept, slope = least_squares(x[~test], y[~test])
     r2 = float(1 - np.mean((y - intercept - slope * x)[test] ** 2) / y[test].var())
     n_train, n_test = int((~test).sum()), int(test.sum())
-    assert_same_rows(training.train_visitor_model(spark, folder).drop("grade"), [(n_train, n_test, intercept, slope, r2)])
+    assert_same_rows(
+        training.train_visitor_model(spark, folder).drop("grade"), [(n_train, n_test, intercept, slope, r2)]
+    )
     assert_same_rows(training.ols_fit(spark, folder).drop("r2"), [(n_train, intercept, slope)])
     assert_same_rows(training.holdout_r2(spark, folder), [(n_test, r2)])
     assert_same_rows(training.model_roundtrip(spark, folder), [(1, intercept, slope, n_train)])
@@ -186,7 +197,9 @@ def test_polynomials(spark, tables):
     for degree in (1, 2, 3):
         curve = np.polynomial.Polynomial.fit(x / 1e6, y, degree)
         mse = float(np.mean((y - curve(x / 1e6)) ** 2))
-        expected.append((degree, *curve.convert().coef.tolist(), *[None] * (3 - degree), math.sqrt(mse), 1 - mse / y.var()))
+        expected.append(
+            (degree, *curve.convert().coef.tolist(), *[None] * (3 - degree), math.sqrt(mse), 1 - mse / y.var())
+        )
     assert_same_rows(training.polynomial_fit(spark, folder), expected)
 
 
@@ -195,7 +208,10 @@ def test_polynomials(spark, tables):
     [
         ([(5, 1), (5, 2)], []),
         ([(0, 1), (0, 3), (10**6, 6)], [(1, 2.0, 4.0, None, None, math.sqrt(2 / 3), 16 / 19)]),
-        ([(0, 4), (10**6, 4), (3 * 10**6, 4)], [(1, 4.0, 0.0, None, None, 0.0, 1.0), (2, 4.0, 0.0, 0.0, None, 0.0, 1.0)]),
+        (
+            [(0, 4), (10**6, 4), (3 * 10**6, 4)],
+            [(1, 4.0, 0.0, None, None, 0.0, 1.0), (2, 4.0, 0.0, 0.0, None, 0.0, 1.0)],
+        ),
     ],
 )
 def test_polynomials_need_enough_distinct_populations(spark, pairs, expected):
@@ -252,7 +268,9 @@ def test_quantile_lines_match_exhaustive_search_on_odd_points(spark, pairs):
     x, y = np.array(pairs, float).T
     slopes = {0.0, *((b[1] - a[1]) / (b[0] - a[0]) for a, b in combinations(pairs, 2) if a[0] != b[0])}
     for fit in robust.quantile_lines(points(spark, pairs)).collect():
-        best = min(quantile_loss(y - y0 - slope * (x - x0), fit.percentile / 100) for slope in slopes for x0, y0 in pairs)
+        best = min(
+            quantile_loss(y - y0 - slope * (x - x0), fit.percentile / 100) for slope in slopes for x0, y0 in pairs
+        )
         assert fit.mean_loss == pytest.approx(best, rel=1e-8, abs=1e-9)
 
 
@@ -282,7 +300,9 @@ def test_a_point_that_alone_sets_the_slope_is_not_reported_as_influential(spark)
 
 def test_a_dominant_city_leaves_no_trace_in_its_own_line(spark):
     def own_line(population, count):
-        lines = diagnostics.leave_city_out(*one_museum_per_city(spark, [(population, count), (7, 10), (8, 13), (9, 16)]))
+        lines = diagnostics.leave_city_out(
+            *one_museum_per_city(spark, [(population, count), (7, 10), (8, 13), (9, 16)])
+        )
         return tuples(lines.where("city_id = 0").select("intercept", "slope"))
 
     assert own_line(5, 5) == own_line(10**15, 10**18) == [(-11.0, 3.0)]
@@ -369,7 +389,9 @@ def test_the_sample_is_sized_weighted_even_and_repeatable(spark, tables):
     sizes = rows.groupby("country").museum_id.transform("size")
     rows = rows.assign(n=sizes, position=(rows.groupby("country").cumcount() + 0.5) / sizes)
     drawn = sample.toArrow().to_pandas().merge(rows)
-    assert drawn.museum_id.is_unique and drawn.groupby("country").size().equals(rows.groupby("country").size().clip(upper=100))
+    assert drawn.museum_id.is_unique and drawn.groupby("country").size().equals(
+        rows.groupby("country").size().clip(upper=100)
+    )
     assert np.allclose(drawn.weight, drawn.n / drawn.n.clip(upper=100))
     assert abs(drawn.position.mean() - 0.5) < 1.5 / math.sqrt(len(drawn))
     assert_same_rows(sample_by_country(features(spark, folder, "museum_id", "country").repartition(7)), sample)

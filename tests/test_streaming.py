@@ -95,7 +95,9 @@ def test_a_streamed_load_equals_one_batch_load(spark, awkward_dir, deliver):
 
 def test_only_a_newer_good_response_replaces_a_page(spark, tmp_path, deliver):
     def page(response_id, hour, *names, title="Page", status=200):
-        return response(response_id, table(*((name, "Alba", "Avaria", "2 million") for name in names)), title, hour, status)
+        return response(
+            response_id, table(*((name, "Alba", "Avaria", "2 million") for name in names)), title, hour, status
+        )
 
     lookup = gazetteer_lookup(frame(spark, [(1, "Alba", "Avaria", 100, 0.0, 0.0)], "gazetteer"))
     newest = page(3, 5, "New", "New")
@@ -111,7 +113,9 @@ def test_only_a_newer_good_response_replaces_a_page(spark, tmp_path, deliver):
         job.current().select("page_title", "row_idx", "response_id", "name", "population"),
         [("Page", 0, 3, "New", 100), ("Page", 1, 3, "New", 100), ("Other", 0, 2, "Other", 100)],
     )
-    assert_same_rows(job.store.read("page_problems").select("response_id", "failed_stage"), [(4, "fetch"), (6, "extract")])
+    assert_same_rows(
+        job.store.read("page_problems").select("response_id", "failed_stage"), [(4, "fetch"), (6, "extract")]
+    )
 
 
 def test_sample_pages(spark, data_root):

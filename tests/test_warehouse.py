@@ -126,7 +126,9 @@ def test_a_late_delivery_does_not_undo_a_newer_count_of_an_earlier_merge(spark,
 
 
 def test_a_stopped_merge_or_backfill_leaves_the_tables_readable(spark, warehouse, monkeypatch):
-    lookup = gazetteer_lookup(frame(spark, [(i, row[1], "Avaria", 33, 0.0, 0.0) for i, row in enumerate(CITIES)], "gazetteer"))
+    lookup = gazetteer_lookup(
+        frame(spark, [(i, row[1], "Avaria", 33, 0.0, 0.0) for i, row in enumerate(CITIES)], "gazetteer")
+    )
     with monkeypatch.context() as patch:
         patch.setattr(Change, "commit", crash)
         for job, source in ((load.merge_records, delivery(spark, RECORDS)), (load.backfill_populations, lookup)):
@@ -168,7 +170,9 @@ def test_a_repeated_database_task_stores_no_row_twice(spark, tmp_path):
             super().append(table, rows)
 
     database = RepeatsItsFirstTask.from_session(spark)
-    export_warehouse(frame(spark, LOADED_CITIES, "cities"), frame(spark, MUSEUMS[:1], "museums"), database, str(tmp_path))
+    export_warehouse(
+        frame(spark, LOADED_CITIES, "cities"), frame(spark, MUSEUMS[:1], "museums"), database, str(tmp_path)
+    )
     assert_holds(database, LOADED_CITIES, MUSEUMS[:1])
 
 
