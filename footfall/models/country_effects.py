@@ -10,11 +10,14 @@ are needed however many countries there are.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.models.regression import moments, pool, with_line
+from footfall.models.features import X
+from footfall.models.regression import line_of, moments, pool, with_line
+from footfall.models.scoring import not_below_zero
 from footfall.operators.frames import summary_table
+from footfall.operators.joins import join_dimension
 from footfall.sources.scratch import materialize
 
 PENALTIES = (0.00001, 0.0001, 0.001, 0.01, 0.1, 1.0)
@@ -54,6 +57,13 @@ def tune_country_effects(features: DataFrame, penalties: Sequence[float] = PENAL
     return Tuning(summary_table(features.sparkSession, scores, schema), model)
 
 
+def predict_with_offsets(places: DataFrame, line: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Add a saved model's non-negative ``prediction`` to rows with a country and a population."""
+    fitted = line_of(line.first()).at(F.col(X)) + F.coalesce("offset", F.lit(0.0))
+    joined = join_dimension(places, offsets, ["country"], "left")
+    return joined.select(*places.columns, not_below_zero(fitted).alias("prediction"))
+
+
 def _fit_all(cells: DataFrame, sizes: dict[int, int], penalties: Sequence[float]) -> tuple[DataFrame, DataFrame]:
     """The line and the offsets for each penalty, with each fold held out and with none."""
     training_rows = {fold: sum(sizes.values()) - sizes.get(fold, 0) for fold in (_NO_FOLD, *sizes)}
@@ -85,5 +95,5 @@ def _held_out_rmse(cells: DataFrame, lines: DataFrame, offsets: DataFrame) -> Da
     return predicted.groupBy("penalty").agg(F.sqrt(F.sum(squared_error) / F.sum("n")))
 
 
-def _mean_residual():
+def _mean_residual() -> Column:
     return F.col("mean_y") - F.col("intercept") - F.col("slope") * F.col("mean_x")

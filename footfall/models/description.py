@@ -47,8 +47,9 @@ def profile(features: DataFrame) -> DataFrame:
         lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
         return lower + (upper - lower) * (position - F.floor(position))
 
+    values = features.unpivot([], list(FEATURE_COLUMNS), "column_name", "value").dropna()
     quartiles = (
-        cumulative_counts(features.unpivot([], list(FEATURE_COLUMNS), "column_name", "value"), ["column_name"], "value")
+        cumulative_counts(values, ["column_name"], "value")
         .groupBy("column_name")
         .agg(*(quantile(share).alias(name) for name, share in QUARTILES.items()))
     )

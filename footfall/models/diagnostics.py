@@ -74,7 +74,7 @@ def leave_city_out(museums: DataFrame, cities: DataFrame) -> DataFrame:
         slope,
         not_below_zero(mean_y + slope * (F.col(X) - mean_x)).alias("prediction"),
     )
-    held_out = join_dimension(museums.select("city_id", Y), lines, ["city_id"])
+    held_out = join_dimension(museums.select("city_id", Y), lines, ["city_id"], counted_in="n")
     return held_out.groupBy(*lines.columns).agg(F.avg(F.abs(F.col(Y) - F.col("prediction"))).alias("mae"))
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from footfall.config import Holdout
 from footfall.functions.columns import all_present
+from footfall.operators.frames import fits_broadcast
 from footfall.operators.joins import join_dimension
 from footfall.operators.ordering import top_per_group
+from footfall.sources.scratch import materialize
 
 X, Y = "population", "visitors_count"
 FEATURE_COLUMNS = (X, Y)
@@ -19,13 +21,18 @@ _HISTOGRAM_BITS = 12
 _FEW_ENOUGH_TO_SORT = 100_000
 
 
-def model_features(museums: DataFrame, cities: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """``population`` and ``visitors_count``, after the ``keep`` columns, such as ``museum_id`` or ``country``."""
+def model_features(museums: DataFrame, cities: DataFrame, keep: Sequence[str] = (), reused: bool = False) -> DataFrame:
+    """``population`` and ``visitors_count``, after the ``keep`` columns, such as ``museum_id`` or ``country``.
+
+    Features that will be ``reused`` are written down if their join takes a shuffle. Repeating a broadcast
+    join is cheaper than that.
+    """
     wanted = {*keep, *FEATURE_COLUMNS, "city_id"}
     museums = museums.withColumnRenamed("id", "museum_id").where(all_present([Y]))
     cities = cities.withColumnsRenamed({"id": "city_id", "name": "city"}).where(all_present([X]))
     museums, cities = (table.select(*(c for c in table.columns if c in wanted)) for table in (museums, cities))
-    return join_dimension(museums, cities, ["city_id"]).select(*keep, *FEATURE_COLUMNS)
+    features = join_dimension(museums, cities, ["city_id"]).select(*keep, *FEATURE_COLUMNS)
+    return materialize(features, "features") if reused and not fits_broadcast(cities) else features
 
 
 def draw(seed: int) -> Column:

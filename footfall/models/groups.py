@@ -6,11 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.config import ALIAS_RULES, AliasRule
+from footfall.functions.columns import all_present
 from footfall.models.features import X, Y
-from footfall.models.regression import fit_lines, lines_of, moments, pool, with_line
+from footfall.models.regression import (
+    TARGET_MOMENTS,
+    at_one_x,
+    fit_lines,
+    lines_of,
+    moments,
+    pool,
+    target_moments,
+    with_line,
+)
 from footfall.models.scoring import grade, not_below_zero
 from footfall.operators.attendance import city_years
-from footfall.operators.enrichment import CITY, PlaceLookup, resolve_cities
+from footfall.operators.enrichment import (
+    CITY,
+    LOOKUP_KEY,
+    MATCH_KEY,
+    PlaceLookup,
+    lookup_keys,
+    match_keys,
+    resolve_cities,
+)
+from footfall.operators.joins import join_dimension
+from footfall.operators.nearby import surroundings
+from footfall.operators.ordering import first_per_key
 from footfall.sources.scratch import materialize
 
 MIN_YEARS_FOR_TREND = 3
@@ -35,18 +56,29 @@ def listing_line(cleaned: DataFrame, lookup: PlaceLookup, aliases: Sequence[Alia
     The rows of a city share their population. So they are summarised per city before the lookup, and the
     listings are read once and never joined or shuffled themselves.
     """
-    per_city = cleaned.groupBy(*CITY).agg(
-        F.count("*").alias("n"),
-        F.avg(Y).alias("mean_y"),
-        F.regr_syy(Y, Y).alias("syy"),
-        F.min(Y).alias("min_y"),
-        F.max(Y).alias("max_y"),
-    )
-    found = resolve_cities(per_city, lookup, aliases).where(F.col(X).isNotNull())
-    parts = materialize(found.select(X, *per_city.drop(*CITY).columns), "cities").withColumns(
-        {"mean_x": F.col(X).cast("double"), "min_x": F.col(X), "max_x": F.col(X), "sxx": F.lit(0), "sxy": F.lit(0)}
+    cities = resolve_cities(cleaned.groupBy(*CITY).agg(*target_moments()), lookup, aliases)
+    found = cities.where(F.col(X).isNotNull()).select(X, *TARGET_MOMENTS)
+    return lines_of(pool(at_one_x(materialize(found, "cities"), F.col(X))))
+
+
+def proper_against_metro(cleaned: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Two lines through the same listing rows: on their city's own population and on that of its surroundings.
+
+    A city is the gazetteer place that enrichment takes its population from. Without coordinates it is left out.
+    """
+    places = gazetteer.where(all_present(CITY) & (F.col(X) > 0)).select(
+        *match_keys(*CITY), (-F.col(X)).alias("smallness"), "place_id"
     )
-    return lines_of(pool(parts))
+    largest_first = ["smallness", "place_id"]
+    cities = cleaned.where(all_present(CITY)).groupBy(*CITY).agg(*target_moments())
+    parts = lookup_keys(cities).select(*cities.columns, *match_keys(*LOOKUP_KEY))
+    found = join_dimension(parts, first_per_key(places, MATCH_KEY, largest_first), MATCH_KEY, costly_facts=True)
+    chosen = first_per_key(found.drop(*MATCH_KEY), CITY, largest_first)
+    areas = surroundings(gazetteer).select("place_id", "metro_population")
+    located = materialize(join_dimension(chosen.drop(*CITY), areas, ["place_id"], costly_facts=True), "cities")
+    predictors = [(-F.col("smallness")).alias("city_population"), F.col("metro_population")]
+    both = located.unpivot(list(TARGET_MOMENTS), predictors, "predictor", X)
+    return lines_of(pool(at_one_x(both, F.col(X)), ["predictor"]), ["predictor"])
 
 
 def next_year_forecast(museums: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from footfall.models.features import X, Y
 
 MIN_POINTS = 2
+TARGET_MOMENTS = ("n", "mean_y", "syy", "min_y", "max_y")
 
 # Below this share of the total, the unexplained variation is lost in the rounding of the moments.
 _NEARLY_PERFECT = 1e-6
@@ -30,22 +31,29 @@ class Line(NamedTuple):
         return f"{Y} = {self.intercept:.2f} {self.slope:+.6g} * {X}"
 
 
+def target_moments(y: str = Y) -> list[Column]:
+    """The part of ``moments`` that does not involve x."""
+    aggregates = (F.count("*"), F.avg(y), F.regr_syy(y, y), F.min(y), F.max(y))
+    return [aggregate.alias(name) for aggregate, name in zip(aggregates, TARGET_MOMENTS)]
+
+
 def moments(x: str = X, y: str = Y) -> list[Column]:
     """The aggregates from which ``with_line`` derives a fit. Neither column may be null."""
     return [
-        F.count("*").alias("n"),
+        *target_moments(y),
         F.avg(x).alias("mean_x"),
-        F.avg(y).alias("mean_y"),
         F.regr_sxx(y, x).alias("sxx"),
         F.regr_sxy(y, x).alias("sxy"),
-        F.regr_syy(y, x).alias("syy"),
         F.min(x).alias("min_x"),
         F.max(x).alias("max_x"),
-        F.min(y).alias("min_y"),
-        F.max(y).alias("max_y"),
     ]
 
 
+def at_one_x(groups: DataFrame, x: Column) -> DataFrame:
+    """Complete the ``target_moments`` of groups whose points all share one ``x``."""
+    return groups.withColumns({"mean_x": x.cast("double"), "min_x": x, "max_x": x, "sxx": F.lit(0), "sxy": F.lit(0)})
+
+
 def pool(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Combine rows of ``moments``, weighted by ``n``, into one per group. ``parts`` is read twice."""
     n = F.col("n")

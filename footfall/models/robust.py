@@ -27,7 +27,10 @@ PERCENTILES = (10, 50, 90)
 
 # The search ends once the loss is provably within this share of the smallest possible.
 TOLERANCE = 1e-9
-MAX_PASSES = 60
+MAX_PASSES = 100
+
+# How far from the polygon's centre trials lie, relative to its size. About a dozen passes are typical with this.
+_TRIAL_SPREAD = 0.3
 
 _FIT_SCHEMA = "n bigint, intercept double, slope double, mean_loss double"
 
@@ -162,19 +165,22 @@ class _Search:
             self.best, self.best_loss = trial, loss
 
     def next_trials(self) -> list[np.ndarray]:
-        """Cut the polygon down, and return its centre with two rings around it. Nothing once the search is done."""
-        floor = 0.0
-        for trial, loss, gradient in self.tangents:
-            self.corners = _clip(self.corners, loss - self.best_loss + (self.corners - trial) @ gradient)
+        """Cut the polygon down, and return its centre and two points along each main axis; nothing once done."""
+        for tangent in self.tangents:
+            self.corners = _clip(self.corners, self._at_corners(*tangent) - self.best_loss)
         if len(self.corners) < 3:
             return []
-        for trial, loss, gradient in self.tangents:
-            floor = max(floor, loss + ((self.corners - trial) @ gradient).min())
-        if floor >= self.best_loss * (1 - TOLERANCE):
+        least_possible = max([0.0, *(self._at_corners(*tangent).min() for tangent in self.tangents)])
+        if least_possible >= self.best_loss * (1 - TOLERANCE):
             return []
         centre = self.corners.mean(axis=0)
-        spokes = (self.corners - centre)[np.unique(np.arange(6) * len(self.corners) // 6)]
-        return [centre, *(centre + 0.4 * spokes), *(centre + 0.08 * spokes)]
+        _, spread, axes = np.linalg.svd((self.corners - centre) / math.sqrt(len(self.corners)), full_matrices=False)
+        steps = _TRIAL_SPREAD * spread[:, None] * axes
+        return [centre, *(centre + steps), *(centre - steps)]
+
+    def _at_corners(self, trial: np.ndarray, loss: float, gradient: np.ndarray) -> np.ndarray:
+        """A tangent plane's values, which by convexity lie below the loss."""
+        return loss + (self.corners - trial) @ gradient
 
 
 def _clip(corners: np.ndarray, excess: np.ndarray) -> np.ndarray:

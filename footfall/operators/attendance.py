@@ -1,6 +1,6 @@
 """Attendance reports on the warehouse: totals, top lists and rankings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.places import positive
@@ -102,3 +102,22 @@ def world_ranking(museums: DataFrame) -> DataFrame:
         "previous_rank",
         growth.alias("growth"),
     )
+
+
+def implausible_counts(museums: DataFrame, factor: float = 5, min_years: int = 3) -> DataFrame:
+    """The counts that are more than ``factor`` times above or below the median year of their own museum.
+
+    Such a jump is usually a digit too many or too few. Years with a count of 0 are closures and play no part.
+    """
+    opened = museums.where(F.col("visitors_count") > 0)
+    # With one row per year, a museum's window is no longer than the calendar.
+    years = first_per_key(opened, MUSEUM_KEY, ["id"])
+    museum = Window.partitionBy("city_id", "name")
+    compared = years.withColumns(
+        {"n_years": F.count("*").over(museum), "usual_count": F.median("visitors_count").over(museum)}
+    )
+    count, usual = F.col("visitors_count"), F.col("usual_count")
+    jumps = (count > usual * float(factor)) | (usual > count * float(factor))
+    return compared.where((F.col("n_years") >= min_years) & jumps).select(
+        F.col("id").alias("museum_id"), "name", "city_id", "visitors_year", count, usual, (count / usual).alias("ratio")
+    )

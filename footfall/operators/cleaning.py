@@ -58,8 +58,8 @@ def screen_rows(rows: DataFrame, rules: ListingRules = ListingRules()) -> DataFr
 
 def kept_rows(screened: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The rows that passed ``screen_rows``, with a tidied city. Name and country stay as printed."""
-    kept = screened.where(F.col("reason").isNull()).select(*keep, *CLEANED_COLUMNS)
-    return kept.withColumn("city", tidy(F.col("city")))
+    kept = screened.where(F.col("reason").isNull()).withColumnRenamed("city", "_printed")
+    return with_columns_once(kept, city=tidy(F.col("_printed"))).select(*keep, *CLEANED_COLUMNS)
 
 
 def clean_rows(rows: DataFrame, rules: ListingRules = ListingRules(), keep: Sequence[str] = ()) -> DataFrame:

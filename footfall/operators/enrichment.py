@@ -15,7 +15,7 @@ from footfall.functions import places
 from footfall.functions.columns import all_present, total
 from footfall.functions.text import match_key
 from footfall.operators.frames import require_columns
-from footfall.operators.joins import join_dimension
+from footfall.operators.joins import join_dimension, narrow_to
 from footfall.sources.scratch import materialize
 
 CITY = ("city", "country")
@@ -84,7 +84,8 @@ def gazetteer_lookup(gazetteer: DataFrame) -> PlaceLookup:
 
     def lookup(keys: DataFrame) -> DataFrame:
         wanted = keys.select("*", *match_keys(*LOOKUP_KEY))
-        found = join_dimension(wanted, gazetteer_index(gazetteer), MATCH_KEY, "left", costly_facts=True)
+        index = narrow_to(gazetteer_index(gazetteer), wanted.select(*MATCH_KEY))
+        found = join_dimension(wanted, index, MATCH_KEY, "left", costly_facts=True)
         status = places.lookup_status(F.col("n_matches").isNotNull(), F.col("population"))
         return found.withColumn("status", status).fillna({"n_matches": 0})
 
@@ -99,9 +100,7 @@ def resolve_cities(
     The status is null where city or country is, since there is nothing to look up.
     """
     # Parts without a population sort last, so a lone failed part still supplies its own status.
-    part = F.struct(
-        -F.coalesce("population", F.lit(0)), "part_no", "status", "population", "lookup_city"
-    )
+    part = F.struct(-F.coalesce("population", F.lit(0)), "part_no", "status", "population", "lookup_city")
     grouped = (
         lookup(lookup_keys(cities, aliases))
         .groupBy(*cities.columns)
@@ -133,9 +132,10 @@ def enrich(
     aliases: Sequence[AliasRule] = ALIAS_RULES,
     add: Sequence[str] = ("population",),
 ) -> Enriched:
-    """Add the ``add`` columns of ``resolve_cities`` to every row. No row is lost or repeated."""
+    """Set the ``add`` columns of ``resolve_cities`` on every row. No row is lost or repeated."""
+    rows = rows.drop(*add)
     cities = materialize(resolve_cities(count_by_city(rows), lookup, aliases), "cities")
-    joined = join_dimension(rows, cities.select(*CITY, *add), CITY, "left")
+    joined = join_dimension(rows, cities.select(*CITY, "n_rows", *add), CITY, "left", counted_in="n_rows")
     return Enriched(joined.select(*rows.columns, *add), cities)
 
 

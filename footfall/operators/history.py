@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.config import ListingRules
 from footfall.functions.columns import all_present
+from footfall.functions.places import positive
 from footfall.operators.cleaning import clean_rows
 from footfall.operators.headers import OK, TEXT_COLUMNS, listing_rows, map_headers
 from footfall.operators.ordering import OrderedGroups, last_per_key
@@ -74,6 +75,19 @@ def entry_changes(tables: DataFrame, rules: ListingRules = ListingRules()) -> Da
     )
 
 
+def fill_population_gaps(records: DataFrame) -> DataFrame:
+    """Each distinct record without a population, with the one last delivered for its city before it, if any.
+
+    ``known_since`` is when that figure was exported. Later deliveries are never used.
+    """
+    city, order = ("city", "country"), ("exported_at", "row_ord")
+    named = records.where(all_present(city)).select(*city, *order, positive(F.col("population")).alias("population"))
+    timeline = OrderedGroups.of(named.distinct(), city, order)
+    known = F.when(F.col("population").isNotNull(), F.struct("population", F.col("exported_at").alias("known_since")))
+    filled = timeline.with_columns(last_known=timeline.latest(known)).rows
+    return filled.where(F.col("population").isNull()).select("row_ord", *city, "last_known.*")
+
+
 def population_periods(records: DataFrame) -> DataFrame:
     """One row per unbroken run of equal population of a city, valid until the next run starts."""
     city, population = ("city", "country"), F.col("population")

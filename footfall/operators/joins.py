@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,32 +16,24 @@ MIN_HOT_SHARE = 0.001
 SALTS_PER_PARTITION = 16
 
 
-def has_frequent_key(rows: DataFrame, keys: Sequence[str], share: float) -> Column:
-    """A condition that holds for every key with more than ``share`` of the rows, and for a few others.
-
-    It takes one pass with ``1 / share`` counters per task, and no more key hashes than that are fetched.
-    """
-    # The casts make an int in another table hash like the bigint it joins to.
-    typed = (f"try_cast(`{key}` AS {kind})" for key, kind in rows.select(*keys).dtypes)
-    key_hash = f"xxhash64({', '.join(typed)})"
-    hashes = rows.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], share).first()[0]
-    return F.expr(f"{key_hash} IN ({', '.join(map(str, hashes))})") if hashes else F.lit(False)
-
-
 def join_dimension(
     facts: DataFrame,
     dimension: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     *,
+    counted_in: str | None = None,
     costly_facts: bool = False,
 ) -> DataFrame:
     """Join ``facts`` to a table with one row per key, or a few. ``how`` is inner or a kind of left join.
 
     A dimension within the session's broadcast limit is left to Spark, which broadcasts it. Otherwise
     both sides are shuffled. The facts of each hot key are then salted over all partitions, and only
-    those keys' dimension rows are repeated to meet them. Finding the hot keys takes a pass over the
-    facts; with ``costly_facts`` they are written down first instead of being computed twice.
+    those keys' dimension rows are repeated to meet them.
+
+    Finding the hot keys takes a pass over the facts, unless ``counted_in`` names a dimension column that
+    holds each key's number of facts. With ``costly_facts``, the facts are written down for that pass
+    instead of being computed twice.
     """
     keys = list(keys)
     if fits_broadcast(dimension):
@@ -48,8 +41,13 @@ def join_dimension(
     if costly_facts:
         facts = materialize(facts, "facts")
     partitions = shuffle_partitions(facts)
-    salts = SALTS_PER_PARTITION * partitions
-    is_hot = has_frequent_key(facts, keys, max(0.5 / partitions, MIN_HOT_SHARE))
+    share, salts = max(0.5 / partitions, MIN_HOT_SHARE), SALTS_PER_PARTITION * partitions
+    if counted_in:
+        largest = dimension.orderBy(F.desc(counted_in)).limit(math.ceil(1 / share))
+        key_hash = _key_hash(facts, keys)
+        is_hot = _is_among(key_hash, [row[0] for row in largest.selectExpr(key_hash).collect()])
+    else:
+        is_hot = has_frequent_key(facts, keys, share)
     # The partition number separates exact copies. Unlike a random salt, it is the same in a retried task.
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
     salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
@@ -63,6 +61,25 @@ def narrow_to(stored: DataFrame, wanted: DataFrame) -> DataFrame:
 
     A small delivery is then compared with a large table by scanning that table, not by shuffling it.
     """
-    if fits_broadcast(wanted) and not fits_broadcast(stored):
-        return stored.join(wanted, wanted.columns, "left_semi")
-    return stored
+    if fits_broadcast(stored) or not fits_broadcast(wanted):
+        return stored
+    return stored.join(wanted, wanted.columns, "left_semi")
+
+
+def has_frequent_key(rows: DataFrame, keys: Sequence[str], share: float) -> Column:
+    """A condition that holds for every key with more than ``share`` of the rows, and for a few others.
+
+    It takes one pass with ``1 / share`` counters per task, and no more key hashes than that are fetched.
+    """
+    key_hash = _key_hash(rows, keys)
+    return _is_among(key_hash, rows.selectExpr(f"{key_hash} AS hash").freqItems(["hash"], share).first()[0])
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
+    """The casts make an int in another table hash like the bigint it joins to."""
+    typed = (f"try_cast(`{key}` AS {kind})" for key, kind in rows.select(*keys).dtypes)
+    return f"xxhash64({', '.join(typed)})"
+
+
+def _is_among(key_hash: str, hashes: Sequence[int]) -> Column:
+    return F.expr(f"{key_hash} IN ({', '.join(map(str, hashes))})") if hashes else F.lit(False)

@@ -100,6 +100,7 @@ class OrderedGroups:
     """
 
     ranges: DataFrame
+    n_ranges: int
     groups: Sequence[str]
     order: Sequence[str]
 
@@ -107,7 +108,8 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """``order`` must have no ties within a group."""
         ranges = rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
-        return cls(materialize(ranges, "ordered"), groups, order)
+        written = materialize(ranges, "ordered")
+        return cls(written, len(written.inputFiles()), groups, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -135,9 +137,12 @@ class OrderedGroups:
             name: spec.fold(spec.value).over(_frame(stretch, self.order, spec.backward, spec.inclusive))
             for name, spec in columns.items()
         }
-        rows = self.ranges.withColumns(within_range)
-        if len(self.ranges.inputFiles()) > 1:
-            rows = self._add_other_ranges(rows, columns)
+        if self.n_ranges > 1:
+            # Hashing would put several ranges of a large group into one task and leave others idle.
+            one_per_task = self.ranges.repartitionById(self.n_ranges, "_range")
+            rows = self._add_other_ranges(one_per_task.withColumns(within_range), columns)
+        else:
+            rows = self.ranges.withColumns(within_range)
         results = {name: spec.finish(F.col(name)) for name, spec in columns.items()}
         return replace(self, ranges=rows.withColumns(results))
 

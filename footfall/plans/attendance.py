@@ -40,6 +40,11 @@ def visitor_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return next_year_forecast(read_table(spark, data_dir, "museums"))
 
 
+def suspect_visitor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored counts that are probably mistyped, being over five times off their museum's usual year."""
+    return attendance.implausible_counts(read_table(spark, data_dir, "museums"))
+
+
 def museum_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that are one museum under different spellings, which exact keys let through."""
     return duplicate_groups(read_table(spark, data_dir, "museums"))

@@ -49,6 +49,14 @@ SELECT city_id, name, count(DISTINCT visitors_year)::INTEGER AS n_years, max(vis
 FROM museums GROUP BY city_id, name HAVING n_years >= 3
 """
 
+SUSPECT_VISITOR_COUNTS = """
+WITH years AS (SELECT DISTINCT ON (city_id, name, visitors_year) * FROM museums WHERE visitors_count > 0 ORDER BY id),
+usual AS (SELECT city_id, name, median(visitors_count) AS usual_count FROM years GROUP BY ALL HAVING count(*) >= 3)
+SELECT id AS museum_id, name, city_id, visitors_year, visitors_count, usual_count, visitors_count / usual_count AS ratio
+FROM years JOIN usual USING (city_id, name)
+WHERE greatest(visitors_count, usual_count) > 5 * least(visitors_count, usual_count)
+"""
+
 MUSEUM_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE named AS (
     SELECT *, min(id) OVER (PARTITION BY city_id, plain) AS node

@@ -17,7 +17,7 @@ def feature_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type, count, mean, spread and exact quartiles of each feature column."""
-    return description.profile(features(spark, data_dir))
+    return description.profile(features(spark, data_dir, reused=True))
 
 
 def feature_describe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +42,12 @@ def padded_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scatter plot as counts on a grid of 100 by 100."""
-    return plots.density_grid(features(spark, data_dir))
+    return plots.density_grid(features(spark, data_dir, reused=True))
 
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 100 random features of each country, weighted, few enough to plot."""
-    return sample_by_country(features(spark, data_dir, "museum_id", "country"))
+    return sample_by_country(features(spark, data_dir, "museum_id", "country", reused=True))
 
 
 def predict_clamped(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,8 +28,8 @@ def warehouse_copy(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, "warehouse")).create(*read_tables(spark, data_dir, "cities", "museums"))
 
 
-def features(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    return model_features(*read_tables(spark, data_dir, "museums", "cities"), keep)
+def features(spark: SparkSession, data_dir: str, *keep: str, reused: bool = False) -> DataFrame:
+    return model_features(*read_tables(spark, data_dir, "museums", "cities"), keep, reused)
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> SavedModel | None:

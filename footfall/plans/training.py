@@ -15,6 +15,7 @@ from footfall.operators.frames import summary_table
 from footfall.plans.inputs import cleaned_listings, features, place_lookup, read_tables
 from footfall.sources.model_store import ModelStore
 from footfall.sources.scratch import scratch_path
+from footfall.sources.tables import read_table
 
 
 def raw_population_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +23,11 @@ def raw_population_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.listing_line(cleaned_listings(spark, data_dir), place_lookup(spark, data_dir))
 
 
+def metro_population_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the population within 20 km predicts the listings' attendance better than the city's own."""
+    return groups.proper_against_metro(cleaned_listings(spark, data_dir), read_table(spark, data_dir, "gazetteer"))
+
+
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population and visitors of every museum row whose city has a population."""
     return features(spark, data_dir)
@@ -29,7 +35,7 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features, split repeatably into four fifths for training and one for testing."""
-    return split_features(features(spark, data_dir, "museum_id"))
+    return split_features(features(spark, data_dir, "museum_id", reused=True))
 
 
 def train_visitor_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +111,7 @@ def tree_visitor_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def influential_museums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The museum rows that pull the population line the most."""
-    return diagnostics.influential_points(features(spark, data_dir, "museum_id"))
+    return diagnostics.influential_points(features(spark, data_dir, "museum_id", reused=True))
 
 
 def leave_city_out_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,4 +121,4 @@ def leave_city_out_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_slope_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population slope with a standard error and a 95% interval from 200 resamples."""
-    return diagnostics.slope_interval(features(spark, data_dir, "museum_id"))
+    return diagnostics.slope_interval(features(spark, data_dir, "museum_id", reused=True))

@@ -1,12 +1,25 @@
 """The fits that have a closed form, stated in SQL."""
 
-from footfall.plans.inputs_sql import FEATURES, LINE, LINE_AND_R2, graded
-from footfall.plans.populations_sql import ENRICH_MUSEUMS
+from footfall.plans.inputs_sql import CLEANED_LISTINGS, FEATURES, LINE, LINE_AND_R2, folded, graded
+from footfall.plans.populations_sql import CITY_LOOKUP_KEYS, ENRICH_MUSEUMS, METRO_POPULATION
 
 RAW_POPULATION_FIT = f"""
 SELECT count(*) AS n, {LINE_AND_R2} FROM ({ENRICH_MUSEUMS}) WHERE population IS NOT NULL HAVING n >= 2
 """
 
+METRO_POPULATION_FIT = f"""
+WITH chosen AS (
+    SELECT DISTINCT ON (k.city, k.country) k.city, k.country, place_id, g.population AS city_population
+    FROM ({CITY_LOOKUP_KEYS}) k JOIN gazetteer g
+      ON {folded("g.city")} = {folded("lookup_city")} AND {folded("g.country")} = {folded("lookup_country")}
+    WHERE g.population > 0 ORDER BY g.population DESC, place_id),
+points AS (
+    SELECT visitors_count, unnest(['city_population', 'metro_population']) AS predictor,
+           unnest([city_population, metro_population]) AS population
+    FROM ({CLEANED_LISTINGS}) JOIN chosen USING (city, country) JOIN ({METRO_POPULATION}) USING (place_id))
+SELECT predictor, count(*) AS n, {LINE_AND_R2} FROM points GROUP BY predictor HAVING n >= 2
+"""
+
 MODEL_FEATURES = f"SELECT population, visitors_count FROM ({FEATURES})"
 
 R2_GRADE = f"""

@@ -13,7 +13,7 @@ from footfall.operators import loading
 from footfall.operators.attendance import city_holdings
 from footfall.operators.constraints import RULES, count_violations
 from footfall.operators.frames import summary_table, union_all
-from footfall.operators.history import population_periods
+from footfall.operators.history import fill_population_gaps, population_periods
 from footfall.plans.inputs import place_lookup, read_tables, warehouse_copy
 from footfall.sources.csv import RECORD_TYPES, parse_csv_files, write_csv
 from footfall.sources.database import Database
@@ -135,6 +135,11 @@ def city_population_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return population_periods(read_table(spark, data_dir, "enriched_rows"))
 
 
+def population_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each delivered row without a population, the one that was last known for its city at that time."""
+    return fill_population_gaps(read_table(spark, data_dir, "enriched_rows"))
+
+
 def refresh_warehouse_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse straight from page responses, retrain the model, and return the added museums."""
     return refresh_warehouse(

@@ -131,6 +131,15 @@ SELECT city, country, (row_number() OVER timeline)::INTEGER AS version_no, popul
 FROM starts WINDOW timeline AS (PARTITION BY city, country ORDER BY exported_at)
 """
 
+POPULATION_AS_OF = """
+SELECT DISTINCT ON (gap.row_ord) gap.row_ord, gap.city, gap.country, known.population, known.exported_at AS known_since
+FROM enriched_rows gap LEFT JOIN enriched_rows known
+  ON known.city = gap.city AND known.country = gap.country AND known.population > 0
+ AND (known.exported_at, known.row_ord) < (gap.exported_at, gap.row_ord)
+WHERE gap.city IS NOT NULL AND gap.country IS NOT NULL AND coalesce(gap.population, 0) <= 0
+ORDER BY known.exported_at DESC, known.row_ord DESC
+"""
+
 WAREHOUSE_DATABASE_COPY = """
 SELECT m.id AS museum_id, m.name, visitors_count, visitors_year, city_id, c.name AS city, country, population
 FROM museums m JOIN cities c ON c.id = m.city_id

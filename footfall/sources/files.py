@@ -50,6 +50,7 @@ class Folder:
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._to_path(self.child(name))):
+            self._fs.delete(draft, False)
             raise FileExistsError(self.child(name))
 
 

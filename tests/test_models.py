@@ -330,6 +330,11 @@ def test_country_effects_match_ridge_regression_on_dummy_columns(spark, tables,
     saved = TableStore(spark, str(tmp_path), country_effects.MODEL_SCHEMAS)
     assert_same_rows(saved.read("line"), [(best, intercept, slope / 1e6)])
     assert_same_rows(saved.read("offsets"), zip(countries, offsets), tolerance=1e-6)
+    places = frame(spark, [(countries[0], 10**6), ("Unseen", 10**6)], "country string, population bigint")
+    assert_same_rows(
+        country_effects.predict_with_offsets(places, saved.read("line"), saved.read("offsets")).drop("population"),
+        [(countries[0], max(0.0, intercept + slope + offsets[0])), ("Unseen", max(0.0, intercept + slope))],
+    )
 
 
 def test_the_bootstrap_agrees_with_the_sandwich_error_and_repeats(spark, tables):
