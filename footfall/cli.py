@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.config import CallPolicy, Holdout, ListingRules
@@ -97,31 +98,31 @@ def merge(spark: SparkSession, options: Options) -> None:
 
 def backfill(spark: SparkSession, options: Options) -> None:
     """Look up the stored cities that have no population."""
-    backfill_populations(Warehouse(spark, options.warehouse), _lookup(spark, options))
+    backfill_populations(_existing_warehouse(spark, options), _lookup(spark, options))
 
 
 def compact(spark: SparkSession, options: Options) -> None:
     """Gather the warehouse's tables after many small loads, and list the folders no longer in use."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _existing_warehouse(spark, options)
     warehouse.compact()
     print(*warehouse.unused_folders(), sep="\n")
 
 
 def export(spark: SparkSession, options: Options) -> None:
     """Copy the warehouse to a relational database."""
-    tables = Warehouse(spark, options.warehouse).begin()
+    tables = _existing_warehouse(spark, options).begin()
     export_warehouse(tables.read("cities"), tables.read("museums"), Database(spark, options.jdbc_url), options.output)
 
 
 def train(spark: SparkSession, options: Options) -> None:
     """Train the population line on the warehouse and save it."""
-    warehouse, models = Warehouse(spark, options.warehouse), ModelStore(spark, options.model)
+    warehouse, models = _existing_warehouse(spark, options), ModelStore(spark, options.model)
     _require_saved(train_from_warehouse(warehouse, models, _holdout(options)))
 
 
 def evaluate(spark: SparkSession, options: Options) -> None:
     """Write the saved model's metrics, the feature profile and the data for its plots."""
-    tables = Warehouse(spark, options.warehouse).begin()
+    tables = _existing_warehouse(spark, options).begin()
     features = model_features(tables.read("museums"), tables.read("cities"), ["museum_id"])
     result = evaluate_model(features, open_table(spark, options.model, "saved_models"), options.output)
     if result.skipped:
@@ -238,7 +239,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("footfall").setLevel(logging.INFO)
     try:
         options.run(build_session(), options)
-    except (JobFailed, StageFailed) as failure:
+    except (JobFailed, StageFailed, AnalysisException, FileExistsError, ValueError) as failure:
         log.error("%s", failure)
         return 1
     return 0
@@ -326,6 +327,13 @@ def _query_options(parser: Parser) -> None:
         sub.add_argument("--output", metavar="PATH", help="write the result as Parquet to this new folder")
 
 
+def _existing_warehouse(spark: SparkSession, options: Options) -> Warehouse:
+    warehouse = Warehouse(spark, options.warehouse)
+    if not warehouse.version():
+        raise JobFailed(f"There is no warehouse at {options.warehouse}")
+    return warehouse
+
+
 def _responses(spark: SparkSession, options: Options) -> DataFrame:
     return open_table(spark, options.responses, "api_responses")
 

@@ -21,6 +21,10 @@ def quotes_are_closed(text: Column) -> Column:
     return F.concat(text, F.lit("\n")).rlike(rf"\A(?:{_RECORD}\r?\n)*+\z")
 
 
+def count_quotes(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+
+
 def records(text: Column) -> Column:
     """The records of a file, without line ends and empty lines. Quoted line breaks stay in their record."""
     lines = F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(rf"\G({_RECORD})\r?\n"), 1)

@@ -33,7 +33,7 @@ def whole_number(text: Column, data_type: str) -> Column:
     The exponent moves the point among the written digits, so no precision is lost to floating point.
     """
     sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in (1, 2, 3, 4))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
     shift = F.when(exponent == "", 0.0).otherwise(exponent.cast("double")) - F.length(fraction)
     width = F.least(F.greatest(F.length(digits) + shift, F.lit(0)), F.lit(BIGINT_DIGITS + 1))
     integer = F.when(text.rlike(_PLAIN), F.substring_index(text, ".", 1)).when(

@@ -5,13 +5,13 @@ import logging
 from pyspark.sql import DataFrame
 
 from footfall.config import Holdout, ListingRules
+from footfall.files import Folder
 from footfall.functions.columns import total
 from footfall.jobs.etl import CSV_FOLDER, run_etl
 from footfall.jobs.load import load_etl_output
 from footfall.jobs.train import train_from_warehouse
 from footfall.operators.enrichment import PlaceLookup
 from footfall.sources.csv import count_records
-from footfall.sources.files import Folder
 from footfall.sources.model_store import ModelStore
 from footfall.sources.warehouse import Warehouse
 

@@ -16,8 +16,8 @@ from footfall.operators.cleaning import FUNNEL_COLUMNS, kept_rows
 from footfall.operators.enrichment import PlaceLookup, enrich
 from footfall.operators.extraction import page_problems, screen_pages, summarize_pages
 from footfall.operators.headers import OK, TEXT_COLUMNS
+from footfall.scratch import materialize
 from footfall.sources.csv import write_csv
-from footfall.sources.scratch import materialize
 from footfall.sources.tables import write_table
 
 log = logging.getLogger(__name__)

@@ -13,7 +13,7 @@ from footfall.models.description import profile
 from footfall.models.features import FEATURE_COLUMNS
 from footfall.models.scoring import newest_model, overall_metrics, score, score_gazetteer
 from footfall.operators.frames import require_columns
-from footfall.sources.scratch import cached
+from footfall.scratch import cached
 from footfall.sources.tables import write_table
 
 log = logging.getLogger(__name__)

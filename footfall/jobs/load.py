@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from footfall.jobs.etl import CSV_FOLDER, RECORD_ORDER
 from footfall.jobs.parallel import side_by_side
 from footfall.operators import constraints, loading
+from footfall.operators.csv_files import FILE_ORDER
 from footfall.operators.enrichment import PlaceLookup, resolve_cities
 from footfall.operators.frames import require_columns
 from footfall.operators.ordering import Numbered
-from footfall.sources.csv import FILE_ORDER, RECORD_TYPES, Delivery, read_csv_folder
-from footfall.sources.scratch import materialize
+from footfall.scratch import materialize
+from footfall.sources.csv import Delivery, read_csv_folder
+from footfall.sources.schemas import RECORD_TYPES
 from footfall.sources.store import Change
 from footfall.sources.tables import write_table
 from footfall.sources.warehouse import Warehouse

@@ -13,8 +13,8 @@ from footfall.jobs.train import TrainingResult, train_line
 from footfall.operators.attendance import museum_listing
 from footfall.operators.enrichment import PlaceLookup
 from footfall.operators.loading import with_city
+from footfall.scratch import materialize
 from footfall.sources.model_store import ModelStore
-from footfall.sources.scratch import materialize
 from footfall.sources.warehouse import Warehouse
 
 

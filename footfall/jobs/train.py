@@ -18,8 +18,8 @@ from footfall.models.scoring import error_metrics, grade, newest_model, not_belo
 from footfall.operators.frames import empty_table
 from footfall.operators.joins import join_dimension
 from footfall.operators.loading import MUSEUM_KEY
+from footfall.scratch import cached, materialize
 from footfall.sources.model_store import ModelStore
-from footfall.sources.scratch import cached, materialize
 from footfall.sources.store import TableStore
 from footfall.sources.warehouse import Warehouse
 

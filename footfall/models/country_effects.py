@@ -18,7 +18,7 @@ from footfall.models.regression import line_of, moments, pool, with_line
 from footfall.models.scoring import not_below_zero
 from footfall.operators.frames import summary_table
 from footfall.operators.joins import join_dimension
-from footfall.sources.scratch import materialize
+from footfall.scratch import materialize
 
 PENALTIES = (0.00001, 0.0001, 0.001, 0.01, 0.1, 1.0)
 FOLDS = 5
@@ -75,11 +75,9 @@ def _fit_all(cells: DataFrame, sizes: dict[int, int], penalties: Sequence[float]
         "penalty", F.explode(F.lit([float(penalty) for penalty in penalties]))
     )
     fitted = with_line(pool(countries.withColumn("n", n * damping / (n + damping)), _MODEL))
-    lines = summary_table(
-        cells.sparkSession,
-        [row.asDict() for row in fitted.select(*_MODEL, "intercept", "slope").collect()],
-        "held_out int, penalty double, intercept double, slope double",
-    )
+    # There is one line per fold and penalty, whatever the data.
+    rows = [row.asDict() for row in fitted.select(*_MODEL, "intercept", "slope").collect()]
+    lines = F.broadcast(summary_table(cells.sparkSession, rows, f"held_out int, {MODEL_SCHEMAS['line']}"))
     offset = n / (n + damping) * _mean_residual()
     return lines, countries.join(lines, _MODEL).select(*_MODEL, "country", offset.alias("offset"))
 

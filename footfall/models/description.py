@@ -7,7 +7,7 @@ from footfall.models.features import FEATURE_COLUMNS, X, Y
 from footfall.operators.frames import summary_table
 from footfall.operators.joins import join_dimension
 from footfall.operators.ordering import cumulative_counts
-from footfall.sources.scratch import materialize
+from footfall.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 TAIL_PERCENTILES = (1, 25, 50, 75, 99)

@@ -11,7 +11,7 @@ from footfall.models.regression import MIN_POINTS, fit_summary, residual, square
 from footfall.models.scoring import not_below_zero
 from footfall.operators.frames import empty_table
 from footfall.operators.joins import join_dimension
-from footfall.sources.scratch import materialize
+from footfall.scratch import materialize
 
 # A leverage of exactly 1 comes out of floating point at least this close to it.
 _FULL_LEVERAGE = 1 - 1e-12

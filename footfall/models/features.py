@@ -12,7 +12,7 @@ from footfall.functions.columns import all_present
 from footfall.operators.frames import fits_broadcast
 from footfall.operators.joins import join_dimension
 from footfall.operators.ordering import top_per_group
-from footfall.sources.scratch import materialize
+from footfall.scratch import materialize
 
 X, Y = "population", "visitors_count"
 FEATURE_COLUMNS = (X, Y)

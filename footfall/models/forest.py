@@ -1,109 +1,122 @@
 """A random forest that predicts attendance from city size, country and the museum's own earlier counts.
 
-It works on logarithms, where a count typed ten times too large is a moderate error. It learns the step
-from a baseline: the museum's latest earlier count, or its country's level if it has none.
+It works on a museum's standing: its log count minus that year's mean log count. A count typed ten times too
+large is then a moderate error, and a year that was bad for everyone says nothing about one museum. The forest
+learns the step from a baseline, which is the museum's latest standing, or its country's if it has none.
 """
 
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.models.features import X, Y
-from footfall.models.scoring import not_below_zero
 from footfall.operators.frames import shuffle_partitions
 from footfall.operators.joins import join_dimension
 from footfall.operators.loading import MUSEUM_KEY
-from footfall.sources.scratch import materialize
+from footfall.scratch import cached, materialize
 from footfall.sources.store import TableStore
 
-_UNKNOWN = -1.0
-_SCHEMAS = {"levels": "country string, level double"}
+# Stands for a missing input. It lies below every real one, so a single split sets it apart.
+_UNKNOWN = -100.0
+
+_SCHEMAS = {"countries": "country string, country_standing double"}
 
 
 def museum_histories(features: DataFrame) -> DataFrame:
-    """One row per museum and year, with its ``log_count`` and what was known from the years before.
+    """One row per museum and year: its ``standing``, null if it had no visitors, and what was known before.
 
     Repeated rows are averaged first, so the window holds no more rows than there are years.
     """
-    years = features.groupBy(*MUSEUM_KEY, "country", X).agg(
-        F.avg(F.log1p(F.greatest(Y, F.lit(0)))).alias("log_count")
-    )
+    log_count = _repeatable_mean(F.log(F.when(F.col(Y) > 0, F.col(Y))))
+    years = features.groupBy("visitors_year").agg(log_count.alias("year_level"))
+    museums = features.groupBy(*MUSEUM_KEY, "country", X).agg(log_count.alias("log_count"))
+    levelled = join_dimension(museums, materialize(years, "years"), ["visitors_year"])
+
     by_year = Window.partitionBy("city_id", "name").orderBy("visitors_year")
-    open_years = F.when(F.col("log_count") > 0, F.col("log_count"))
-    return years.withColumns(
+    before = by_year.rowsBetween(Window.unboundedPreceding, -1)
+    return levelled.withColumn("standing", F.col("log_count") - F.col("year_level")).withColumns(
         {
-            "previous": F.lag("log_count").over(by_year),
+            "previous": F.lag("standing").over(by_year),
             "years_since": F.col("visitors_year").cast("double") - F.lag("visitors_year").over(by_year),
-            "usual": F.avg(open_years).over(by_year.rowsBetween(Window.unboundedPreceding, -1)),
+            "usual": F.avg("standing").over(before),
         }
     )
 
 
 @dataclass(frozen=True)
 class AttendanceForest:
-    """The forest, and the mean ``level`` of each country, with that of the world under a null country.
+    """The forest, each country's mean standing, and the last training year's level, which is assumed to last.
 
-    A level stands in for the country's name, so any number of countries fit and unseen ones have a value.
+    A country enters through its standing, so any number of countries fit and an unseen one is average.
     """
 
     trees: RandomForestRegressionModel
-    levels: DataFrame
+    countries: DataFrame
+    year_level: float | None
 
     @classmethod
-    def fit(cls, histories: DataFrame, n_trees: int = 10, depth: int = 6, seed: int = 42) -> "AttendanceForest":
-        levels = histories.rollup("country").agg(F.round(F.avg("log_count"), 6).alias("level"))
-        levels = materialize(levels, "levels")
-        # Bagging draws by position, so a fixed layout makes the forest repeatable.
-        examples = (
-            _with_inputs(histories, levels)
-            .repartition(shuffle_partitions(histories), *MUSEUM_KEY)
-            .sortWithinPartitions(*MUSEUM_KEY)
-            .select("features", (F.col("log_count") - F.col("baseline")).alias("label"))
-        )
+    def fit(cls, histories: DataFrame, n_trees: int = 10, depth: int = 5, seed: int = 42) -> "AttendanceForest":
+        countries = histories.groupBy("country").agg(_repeatable_mean(F.col("standing")).alias("country_standing"))
+        countries = materialize(countries, "countries")
+        year_level = histories.dropna(subset="year_level").agg(F.max_by("year_level", "visitors_year")).first()[0]
         forest = RandomForestRegressor(
             numTrees=n_trees,
             maxDepth=depth,
-            maxBins=128,
-            minInstancesPerNode=3,
+            maxBins=256,
+            minInstancesPerNode=5,
             featureSubsetStrategy="all",
             predictionCol="step",
             seed=seed,
         )
-        return cls(forest.fit(examples), levels)
+        # Bagging draws by position, so a fixed layout makes the forest repeatable.
+        examples = (
+            _with_inputs(histories, countries)
+            .repartition(shuffle_partitions(histories), *MUSEUM_KEY)
+            .sortWithinPartitions(*MUSEUM_KEY)
+            .select("features", F.coalesce(F.col("standing") - F.col("baseline"), F.lit(0.0)).alias("label"))
+        )
+        with cached(examples):
+            return cls(forest.fit(examples), countries, year_level)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "AttendanceForest":
         saved = TableStore(spark, location, _SCHEMAS).begin()
-        return cls(RandomForestRegressionModel.load(f"{location}/{saved.notes['trees']}"), saved.read("levels"))
+        trees = RandomForestRegressionModel.load(f"{location}/{saved.notes['trees']}")
+        return cls(trees, saved.read("countries"), saved.notes["year_level"])
 
     def save(self, location: str) -> None:
         """Replace the forest at ``location``. If this fails, the previous one is still there."""
-        change = TableStore(self.levels.sparkSession, location, _SCHEMAS).begin()
-        change.notes["trees"] = change.new_folder("trees")
+        change = TableStore(self.countries.sparkSession, location, _SCHEMAS).begin()
+        change.notes.update(trees=change.new_folder("trees"), year_level=self.year_level)
         self.trees.save(f"{location}/{change.notes['trees']}")
-        change.replace("levels", self.levels)
+        change.replace("countries", self.countries)
         change.commit()
 
     def predict(self, histories: DataFrame) -> DataFrame:
-        """The ``prediction`` for each museum and year. That year's own count plays no part in it."""
-        stepped = self.trees.transform(_with_inputs(histories.drop("log_count"), self.levels))
-        visitors = not_below_zero(F.expm1(F.col("baseline") + F.col("step")))
+        """The ``prediction`` for each museum and year. No count of that year plays a part in it."""
+        earlier = histories.drop("log_count", "year_level", "standing")
+        stepped = self.trees.transform(_with_inputs(earlier, self.countries))
+        visitors = F.coalesce(F.exp(F.col("baseline") + F.col("step") + self.year_level), F.lit(0.0))
         return stepped.select(*MUSEUM_KEY, visitors.alias("prediction"))
 
 
-def _with_inputs(histories: DataFrame, levels: DataFrame) -> DataFrame:
-    world_level = levels.where(F.col("country").isNull()).first().level
-    level, previous = F.coalesce("level", F.lit(world_level)), F.col("previous")
-    baseline = F.coalesce(F.when(previous > 0, previous), "usual", level)
+def _with_inputs(histories: DataFrame, countries: DataFrame) -> DataFrame:
+    country = F.coalesce("country_standing", F.lit(0.0))
+    baseline = F.coalesce("previous", "usual", country)
     inputs = F.array(
         F.col(X).cast("double"),
-        level,
-        F.coalesce(previous, F.lit(_UNKNOWN)),
+        country,
+        F.coalesce("previous", F.lit(_UNKNOWN)),
         F.coalesce("years_since", F.lit(_UNKNOWN)),
         baseline - F.coalesce("usual", baseline),
     )
-    joined = join_dimension(histories, levels, ["country"], "left")
+    joined = join_dimension(histories, countries, ["country"], "left")
     return joined.withColumns({"baseline": baseline, "features": array_to_vector(inputs)})
+
+
+def _repeatable_mean(value: Column) -> Column:
+    """A mean without the last digits, which depend on the order of summation."""
+    return F.bround(F.avg(value), 10)

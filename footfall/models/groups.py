@@ -32,7 +32,7 @@ from footfall.operators.enrichment import (
 from footfall.operators.joins import join_dimension
 from footfall.operators.nearby import surroundings
 from footfall.operators.ordering import first_per_key
-from footfall.sources.scratch import materialize
+from footfall.scratch import materialize
 
 MIN_YEARS_FOR_TREND = 3
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.models.features import X, Y
 from footfall.operators.frames import summary_table
-from footfall.sources.scratch import cached
+from footfall.scratch import cached
 
 POPULATION_UNIT = 1_000_000
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from footfall.models.features import X, Y
+from footfall.operators.joins import join_dimension
 
 MIN_POINTS = 2
 TARGET_MOMENTS = ("n", "mean_y", "syy", "min_y", "max_y")
@@ -59,7 +60,7 @@ def pool(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     n = F.col("n")
     centre = F.struct(*((F.sum(n * F.col(f"mean_{axis}")) / F.sum(n)).alias(axis) for axis in "xy"))
     centres = parts.groupBy(*by).agg(centre.alias("centre"))
-    centred = parts.join(centres, list(by)) if by else parts.withColumn("centre", centres.scalar())
+    centred = join_dimension(parts, centres, by) if by else parts.withColumn("centre", centres.scalar())
     dx, dy = (F.col(f"mean_{axis}") - F.col("centre")[axis] for axis in "xy")
     return centred.groupBy(*by).agg(
         F.sum(n).alias("n"),

@@ -18,7 +18,7 @@ from footfall.functions.columns import literal_array
 from footfall.models.features import FEATURE_COLUMNS, X
 from footfall.models.regression import MIN_POINTS, fit_summary, residual, squared_error
 from footfall.operators.frames import summary_table
-from footfall.sources.scratch import cached
+from footfall.scratch import cached
 
 log = logging.getLogger(__name__)
 

@@ -7,7 +7,7 @@ from footfall.functions import places
 from footfall.operators.components import with_component
 from footfall.operators.enrichment import CITY, MATCH_KEY
 from footfall.operators.joins import join_dimension
-from footfall.sources.scratch import materialize
+from footfall.scratch import materialize
 
 
 def named_together(parts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from footfall.functions.text import null_if_empty
 from footfall.operators.joins import join_dimension
 from footfall.operators.loading import MUSEUM_KEY, with_city
 from footfall.operators.ordering import cumulative_counts, first_per_key, top_per_group
-from footfall.sources.scratch import materialize
+from footfall.scratch import materialize
 
 
 def museum_listing(museums: DataFrame, cities: DataFrame) -> DataFrame:

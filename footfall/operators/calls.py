@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from footfall.config import CallPolicy
 from footfall.operators.frames import union_all
 from footfall.operators.ordering import top_per_group
-from footfall.sources.scratch import materialize
+from footfall.scratch import materialize
 
 # This module travels with the job, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,6 +4,7 @@ Each distinct (city, country) is resolved once: alias rules and comma splitting
 and the most populous of them stands for the city. Where populations come from is the caller's choice.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -14,9 +15,10 @@ from footfall.config import ALIAS_RULES, AliasRule
 from footfall.functions import places
 from footfall.functions.columns import all_present, total
 from footfall.functions.text import match_key
-from footfall.operators.frames import require_columns
 from footfall.operators.joins import join_dimension, narrow_to
-from footfall.sources.scratch import materialize
+from footfall.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 CITY = ("city", "country")
 LOOKUP_KEY = ("lookup_city", "lookup_country")
@@ -122,7 +124,6 @@ def resolve_cities(
 
 def count_by_city(rows: DataFrame) -> DataFrame:
     """``n_rows`` per (city, country), nulls included."""
-    require_columns(rows, CITY, "Enrichment")
     return rows.groupBy(*CITY).agg(F.count("*").alias("n_rows"))
 
 
@@ -132,10 +133,17 @@ def enrich(
     aliases: Sequence[AliasRule] = ALIAS_RULES,
     add: Sequence[str] = ("population",),
 ) -> Enriched:
-    """Set the ``add`` columns of ``resolve_cities`` on every row. No row is lost or repeated."""
+    """Set the ``add`` columns of ``resolve_cities`` on every row. No row is lost or repeated.
+
+    Rows without a city or a country column are reported, and treated as if it were null.
+    """
     rows = rows.drop(*add)
-    cities = materialize(resolve_cities(count_by_city(rows), lookup, aliases), "cities")
-    joined = join_dimension(rows, cities.select(*CITY, "n_rows", *add), CITY, "left", counted_in="n_rows")
+    absent = [name for name in CITY if name not in rows.columns]
+    if absent:
+        log.error("No population can be looked up without the columns %s", absent)
+    keyed = rows.select("*", *(F.lit(None).cast("string").alias(name) for name in absent))
+    cities = materialize(resolve_cities(count_by_city(keyed), lookup, aliases), "cities")
+    joined = join_dimension(keyed, cities.select(*CITY, "n_rows", *add), CITY, "left", counted_in="n_rows")
     return Enriched(joined.select(*rows.columns, *add), cities)
 
 

@@ -1,19 +1,22 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.frames import fits_broadcast, shuffle_partitions
-from footfall.sources.scratch import materialize
+from footfall.scratch import materialize
 
 # Keys below this share of the rows are never salted, which bounds the list of hot keys at 1,000.
 MIN_HOT_SHARE = 0.001
 
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
-SALTS_PER_PARTITION = 16
+SALTS_PER_PARTITION = 32
+
+# With this many counters per key sought, the sketch errs by less than a fifth of the share sought.
+_COUNTERS_PER_KEY = 20
 
 
 def join_dimension(
@@ -27,8 +30,8 @@ def join_dimension(
 ) -> DataFrame:
     """Join ``facts`` to a table with one row per key, or a few. ``how`` is inner or a kind of left join.
 
-    A dimension within the session's broadcast limit is left to Spark, which broadcasts it. Otherwise
-    both sides are shuffled. The facts of each hot key are then salted over all partitions, and only
+    A dimension within the session's broadcast limit is left to Spark, which broadcasts it. Otherwise both
+    sides are shuffled. The facts of each hot key are then salted in proportion to its share, and only
     those keys' dimension rows are repeated to meet them.
 
     Finding the hot keys takes a pass over the facts, unless ``counted_in`` names a dimension column that
@@ -40,19 +43,16 @@ def join_dimension(
         return facts.join(dimension, keys, how)
     if costly_facts:
         facts = materialize(facts, "facts")
-    partitions = shuffle_partitions(facts)
-    share, salts = max(0.5 / partitions, MIN_HOT_SHARE), SALTS_PER_PARTITION * partitions
-    if counted_in:
-        largest = dimension.orderBy(F.desc(counted_in)).limit(math.ceil(1 / share))
-        key_hash = _key_hash(facts, keys)
-        is_hot = _is_among(key_hash, [row[0] for row in largest.selectExpr(key_hash).collect()])
-    else:
-        is_hot = has_frequent_key(facts, keys, share)
-    # The partition number separates exact copies. Unlike a random salt, it is the same in a retried task.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
-    salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    repeated = dimension.withColumn("_salt", F.explode(every_salt))
+    partitions, key_hash = shuffle_partitions(facts), _key_hash(facts, keys)
+    least = max(0.25 / partitions, MIN_HOT_SHARE)
+    hot = _known_shares(dimension, key_hash, counted_in, least) if counted_in else _shares(facts, key_hash, least)
+    if not hot:
+        return facts.join(dimension, keys, how)
+
+    n_salts = {key: math.ceil(share * partitions * SALTS_PER_PARTITION) for key, share in hot.items()}
+    salts = _per_key(key_hash, n_salts, otherwise=1)
+    salted = facts.withColumn("_salt", F.pmod(_row_hash(facts), salts))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -67,12 +67,22 @@ def narrow_to(stored: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def has_frequent_key(rows: DataFrame, keys: Sequence[str], share: float) -> Column:
-    """A condition that holds for every key with more than ``share`` of the rows, and for a few others.
-
-    It takes one pass with ``1 / share`` counters per task, and no more key hashes than that are fetched.
-    """
+    """A condition that holds for every key with at least ``share`` of the rows, and for some just below it."""
     key_hash = _key_hash(rows, keys)
-    return _is_among(key_hash, rows.selectExpr(f"{key_hash} AS hash").freqItems(["hash"], share).first()[0])
+    return _per_key(key_hash, dict.fromkeys(_shares(rows, key_hash, share / 2), True), otherwise=False)
+
+
+def _shares(rows: DataFrame, key_hash: str, least: float) -> dict[int, float]:
+    """The estimated shares from ``least`` up, largest first, by one pass of a fixed-size sketch."""
+    k = math.ceil(1 / least)
+    total, top = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {k}, {k * _COUNTERS_PER_KEY})").first()
+    return {key: n / total for key, n in top if n >= least * total}
+
+
+def _known_shares(counts: DataFrame, key_hash: str, column: str, least: float) -> dict[int, float]:
+    total = counts.agg(F.sum(column)).first()[0] or 0
+    top = counts.where(F.col(column) >= max(least * total, 1)).selectExpr(column, key_hash).collect()
+    return {key: n / total for n, key in sorted(top, reverse=True)}
 
 
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
@@ -81,5 +91,19 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(typed)})"
 
 
-def _is_among(key_hash: str, hashes: Sequence[int]) -> Column:
-    return F.expr(f"{key_hash} IN ({', '.join(map(str, hashes))})") if hashes else F.lit(False)
+def _per_key(key_hash: str, values: Mapping[int, int | bool], otherwise: int | bool) -> Column:
+    """Spark searches a map entry by entry, so a set test spares all unlisted keys that search."""
+    if not values:
+        return F.lit(otherwise)
+    listed = ", ".join(f"{key}L" for key in values)
+    entries = ", ".join(f"{key}L, {value}" for key, value in values.items())
+    return F.expr(f"if({key_hash} IN ({listed}), map({entries})[{key_hash}], {otherwise})")
+
+
+def _row_hash(facts: DataFrame) -> Column:
+    """A hash that a retried task reproduces, which a random number or one from computed doubles might not.
+
+    The partition number separates exact copies.
+    """
+    exact = (name for name, kind in facts.dtypes if kind in ("bigint", "int", "string", "timestamp"))
+    return F.hash(F.spark_partition_id(), *exact)

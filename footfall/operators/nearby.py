@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from footfall.operators.frames import union_all
 from footfall.operators.joins import join_dimension
 from footfall.operators.ordering import OrderedGroups, number_rows
-from footfall.sources.scratch import materialize
+from footfall.scratch import materialize
 
 EARTH_RADIUS_KM = 6371.0
 METRO_RADIUS_KM = 20.0

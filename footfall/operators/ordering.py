@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import literal_array
 from footfall.operators.frames import other_columns
-from footfall.sources.scratch import materialize
+from footfall.scratch import materialize
 
 # monotonically_increasing_id() holds a row's position within its partition in the lower 33 bits.
 _POSITION_MASK = 2**33 - 1

@@ -17,7 +17,7 @@ from footfall.operators.enrichment import CITY, LOOKUP_KEY, MATCH_KEY, match_key
 from footfall.operators.frames import shuffle_partitions, union_all
 from footfall.operators.joins import join_dimension
 from footfall.operators.ordering import first_per_key
-from footfall.sources.scratch import materialize
+from footfall.scratch import materialize
 
 MAX_EDITS = 2
 

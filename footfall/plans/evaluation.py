@@ -6,7 +6,7 @@ from footfall.jobs.evaluate import evaluate_model, publish_place_scores
 from footfall.models import description, plots, scoring
 from footfall.models.features import sample_by_country
 from footfall.plans.inputs import features, read_tables, scored_features
-from footfall.sources.scratch import scratch_path
+from footfall.scratch import scratch_path
 from footfall.sources.tables import read_table
 
 

@@ -6,7 +6,7 @@ from footfall.models.features import model_features
 from footfall.models.scoring import SavedModel, newest_model, score
 from footfall.operators.cleaning import clean_rows
 from footfall.operators.enrichment import PlaceLookup, gazetteer_lookup
-from footfall.sources.scratch import scratch_path
+from footfall.scratch import scratch_path
 from footfall.sources.tables import read_table
 from footfall.sources.warehouse import Warehouse
 

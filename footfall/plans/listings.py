@@ -8,7 +8,7 @@ from footfall.functions.text import tidy
 from footfall.jobs.listings import split_listings
 from footfall.operators import cleaning, profiling
 from footfall.plans.inputs import cleaned_listings
-from footfall.sources.scratch import scratch_path
+from footfall.scratch import scratch_path
 from footfall.sources.tables import read_table
 
 

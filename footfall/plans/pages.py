@@ -10,7 +10,7 @@ from footfall.operators import extraction
 from footfall.operators.fetching import replayed_service
 from footfall.operators.history import fetch_history
 from footfall.plans.inputs import place_lookup
-from footfall.sources.scratch import scratch_path
+from footfall.scratch import scratch_path
 from footfall.sources.tables import read_table
 
 

@@ -13,7 +13,7 @@ from footfall.operators.enrichment import CITY, LOOKUP_KEY
 from footfall.operators.nearby import surroundings
 from footfall.operators.spelling import nearest_places
 from footfall.plans.inputs import cleaned_listings, place_lookup
-from footfall.sources.scratch import scratch_path
+from footfall.scratch import scratch_path
 from footfall.sources.tables import read_table
 
 _REPLAY = CallPolicy(wait_seconds=0)

@@ -7,7 +7,7 @@ from footfall.functions.headers import normalize_headers
 from footfall.jobs.listings import clean_and_report_tables
 from footfall.operators.headers import LISTING_COLUMNS, POSITIONS, listing_rows, map_headers
 from footfall.operators.history import entry_changes, header_changes
-from footfall.sources.scratch import scratch_path
+from footfall.scratch import scratch_path
 from footfall.sources.tables import read_table
 
 

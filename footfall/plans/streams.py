@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.loading import with_city
 from footfall.plans.inputs import place_lookup, saved_model, warehouse_copy
-from footfall.sources.scratch import scratch_path
+from footfall.scratch import scratch_path
 from footfall.sources.tables import read_table
 from footfall.streaming.base import StreamJob
 from footfall.streaming.listings import LatestListings, PageMuseums

@@ -13,8 +13,8 @@ from footfall.models.regression import fit_lines
 from footfall.models.scoring import grade
 from footfall.operators.frames import summary_table
 from footfall.plans.inputs import cleaned_listings, features, place_lookup, read_tables
+from footfall.scratch import scratch_path
 from footfall.sources.model_store import ModelStore
-from footfall.sources.scratch import scratch_path
 from footfall.sources.tables import read_table
 
 

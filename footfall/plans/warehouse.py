@@ -15,10 +15,11 @@ from footfall.operators.constraints import RULES, count_violations
 from footfall.operators.frames import summary_table, union_all
 from footfall.operators.history import fill_population_gaps, population_periods
 from footfall.plans.inputs import place_lookup, read_tables, warehouse_copy
-from footfall.sources.csv import RECORD_TYPES, parse_csv_files, write_csv
+from footfall.scratch import materialize, scratch_path
+from footfall.sources.csv import parse_csv_files, write_csv
 from footfall.sources.database import Database
 from footfall.sources.model_store import ModelStore
-from footfall.sources.scratch import materialize, scratch_path
+from footfall.sources.schemas import RECORD_TYPES
 from footfall.sources.tables import read_table
 from footfall.sources.warehouse import Warehouse
 

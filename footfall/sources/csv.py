@@ -11,26 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions import csv_text
-from footfall.functions.columns import literal_array
-from footfall.functions.numbers import whole_number
-from footfall.functions.text import null_if_missing
-from footfall.operators.frames import use_all_cores, with_columns_once
-from footfall.operators.joins import join_dimension
-from footfall.operators.ordering import OrderedGroups
-from footfall.sources.files import Folder
-from footfall.sources.scratch import materialize
-
-RECORD_TYPES = {
-    "name": "string",
-    "city": "string",
-    "country": "string",
-    "visitors_count": "bigint",
-    "visitors_year": "int",
-    "population": "bigint",
-}
-OPTIONAL_COLUMN = "population"
-FILE_ORDER = ("file_id", "record_no")
+from footfall.files import Folder
+from footfall.operators.csv_files import EMPTY_FILE, parse_lines, parse_whole_files
+from footfall.operators.frames import use_all_cores
+from footfall.scratch import materialize
+from footfall.sources.schemas import RECORD_TYPES
 
 # Quoted line breaks keep Spark's CSV reader from splitting a file, so written files are kept small.
 RECORDS_PER_FILE = 100_000
@@ -38,8 +23,6 @@ RECORDS_PER_FILE = 100_000
 # Delivered files up to this size are parsed as one value, which takes no shuffle.
 WHOLE_FILE_BYTES = 32 * 2**20
 
-EMPTY_FILE = "EMPTY_FILE"
-
 # Left to its default, the second escape character is NUL, which the reader would then drop from the text.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
@@ -72,43 +55,39 @@ def count_records(spark: SparkSession, path: str) -> int:
     return spark.read.schema("first_field string").options(**_DIALECT, multiLine=True).csv(path).count()
 
 
+def parse_csv_files(files: DataFrame) -> Delivery:
+    """Read a table of delivered files (``file_id``, ``csv_text``), whatever the order of their columns."""
+    return _delivery(parse_whole_files(use_all_cores(files.select("file_id", "csv_text"), "file_id"), RECORD_TYPES))
+
+
 def read_csv_folder(
     spark: SparkSession,
     path: str,
     extra_columns: Mapping[str, str] | None = None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> Delivery:
-    """``parse_csv_files`` for a folder. A file's path is its ``file_id``, and so gives the load order.
+    """Read a folder of delivered files. A file's path is its ``file_id``, and so gives the load order.
 
-    Files above ``whole_file_bytes`` are read in parallel splits. In those, every quote must belong to a
-    quoted field.
+    ``extra_columns`` maps further required columns to their types. Files above ``whole_file_bytes`` are read
+    in parallel splits. In those, every quote must belong to a quoted field.
     """
     types = {**RECORD_TYPES, **(extra_columns or {})}
     file_id, is_small = _file_id(F.col("_metadata.file_path")), F.col("_metadata.file_size") <= whole_file_bytes
-    files = spark.read.text(path, wholetext=True)
-    parsed = _typed(_split_whole(files.where(is_small).select(file_id, F.col("value").alias("csv_text")), types), types)
-
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
-    lines = spark.read.text(path, lineSep="\n").where(~is_small).select(file_id, position.alias("position"), "value")
-    if not lines.isEmpty():
-        parsed = parsed.unionByName(_typed(_join_lines(lines, types), types))
-    delivery = _delivery(parsed)
-
-    # Spark lists the files of zero bytes but never reads them.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    unread = listed.select(_file_id(F.col("path"))).subtract(spark.read.format("binaryFile").load(path).select(file_id))
-    return delivery._replace(
-        rejected_files=delivery.rejected_files.union(unread.withColumn("reason", F.lit(EMPTY_FILE)))
-    )
+    files = spark.read.text(path, wholetext=True).where(is_small).select(file_id, F.col("value").alias("csv_text"))
+    parsed = parse_whole_files(files, types).unionByName(_files_of_no_bytes(spark, path), allowMissingColumns=True)
 
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("number"))
+    lines = spark.read.text(path, lineSep="\n").where(~is_small)
+    lines = lines.select(file_id, position.alias("position"), F.col("value").alias("line"))
+    return _delivery(parsed if lines.isEmpty() else parsed.unionByName(parse_lines(lines, types)))
 
-def parse_csv_files(files: DataFrame, extra_columns: Mapping[str, str] | None = None) -> Delivery:
-    """Parse a table of delivered files (``file_id``, ``csv_text``), each under its own header.
 
-    A file is taken whole or not at all. ``extra_columns`` maps further required columns to their types.
-    """
-    types = {**RECORD_TYPES, **(extra_columns or {})}
-    return _delivery(_typed(_split_whole(use_all_cores(files.select("file_id", "csv_text"), "file_id"), types), types))
+def _files_of_no_bytes(spark: SparkSession, path: str) -> DataFrame:
+    """Spark lists these but never reads them, so they would go unreported."""
+    files = spark.read.format("binaryFile").load(path)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    unread = listed.select(_file_id(F.col("path"))).subtract(files.select(_file_id(F.col("_metadata.file_path"))))
+    return unread.withColumn("reason", F.lit(EMPTY_FILE))
 
 
 def _file_id(path: Column) -> Column:
@@ -119,78 +98,3 @@ def _file_id(path: Column) -> Column:
 def _delivery(parsed: DataFrame) -> Delivery:
     parsed, rejected = materialize(parsed, "csv"), F.col("reason").isNotNull()
     return Delivery(parsed.where(~rejected).drop("reason"), parsed.where(rejected).select("file_id", "reason"))
-
-
-def _split_whole(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """One row per record with its ``fields``, or one per rejected file, from files that fit in a value."""
-    text = F.col("csv_text")
-    split = with_columns_once(
-        files.withColumn("csv_text", csv_text.without_byte_order_mark(text)),
-        is_closed=csv_text.quotes_are_closed(text),
-        records=F.transform(csv_text.records(text), csv_text.fields),
-    )
-    described = split.withColumns(
-        {"header": F.get("records", 0), "widest": F.array_max(F.transform("records", F.size))}
-    )
-    readable = F.when(F.col("reason").isNull(), F.col("records"))
-    return _judged(described, types).select(
-        "file_id", "reason", "positions", F.posexplode_outer(readable).alias("record_no", "fields")
-    )
-
-
-def _join_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """The same from single lines. A line starts a record if an even number of quotes comes before it."""
-    line = F.col("value")
-    quotes = F.length(line) - F.length(F.replace(line, F.lit('"')))
-    ordered = OrderedGroups.of(lines, ["file_id"], ["position"])
-    files = ordered.rows.groupBy("file_id").agg((F.sum(quotes) % 2 == 0).alias("is_closed"))
-
-    starts_record = (F.col("quotes_so_far") - quotes) % 2 == 0
-    filled = ordered.with_columns(quotes_so_far=ordered.running_sum(quotes)).where(
-        ~(starts_record & line.isin("", "\r"))
-    )
-    numbered = filled.with_columns(starts=filled.running_sum(starts_record.cast("int"))).rows
-    # An open quote would make the rest of its file one record, so such files go before lines are gathered.
-    closed = join_dimension(numbered, materialize(files.where("is_closed").select("file_id"), "files"), ["file_id"])
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("position", line)))["value"], "\n")
-    records = closed.groupBy("file_id", (F.col("starts") - 1).alias("record_no")).agg(
-        csv_text.fields(F.regexp_replace(text, r"\r\z", "")).alias("fields")
-    )
-    records = materialize(records, "records")
-
-    shapes = records.groupBy("file_id").agg(
-        F.min_by("fields", "record_no").alias("header"), F.max(F.size("fields")).alias("widest")
-    )
-    judged = _judged(files.join(shapes, "file_id", "left"), types).select("file_id", "reason", "positions")
-    judged, rejected = materialize(judged, "files"), F.col("reason").isNotNull()
-    readable = join_dimension(records, judged.where(~rejected), ["file_id"])
-    return readable.unionByName(judged.where(rejected), allowMissingColumns=True)
-
-
-def _judged(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Add the ``positions`` of the wanted columns in each file's header, and the ``reason`` to reject it."""
-    missing = F.array_except(literal_array([name for name in types if name != OPTIONAL_COLUMN], "string"), "header")
-    reason = (
-        F.when(~F.col("is_closed"), "ENDS_INSIDE_QUOTES")
-        .when(F.col("header").isNull(), EMPTY_FILE)
-        .when(F.size(missing) > 0, F.concat(F.lit("MISSING_COLUMNS: "), F.array_join(missing, ", ")))
-        .when(F.col("widest") > F.size("header"), "RECORD_LONGER_THAN_HEADER")
-    )
-    positions = F.transform(
-        literal_array(types, "string"), lambda name: F.array_position("header", name).cast("int") - 1
-    )
-    named = files.withColumn("header", F.transform("header", csv_text.unquote))
-    return with_columns_once(named, reason=reason, positions=positions)
-
-
-def _typed(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Turn ``fields`` into typed columns. The header, which is record 0, goes; rows of rejected files stay."""
-    kept = (*FILE_ORDER, "reason")
-    picked = rows.where(~F.col("record_no").eqNullSafe(0)).select(
-        *kept, *(F.get("fields", F.get("positions", index)).alias(name) for index, name in enumerate(types))
-    )
-    values = {
-        name: null_if_missing(F.col(name)) if kind == "string" else whole_number(F.col(name), kind)
-        for name, kind in types.items()
-    }
-    return picked.withColumns({name: csv_text.unquote(F.col(name)) for name in types}).withColumns(values)

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.sources.scratch import runs_in_one_process, scratch_path
+from footfall.scratch import runs_in_one_process, scratch_path
 
 URL_SETTING = "spark.footfall.jdbc.url"
 

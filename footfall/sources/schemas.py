@@ -1,31 +1,47 @@
 """The schemas of the input tables."""
 
-RECORD_SCHEMA = (
-    "name string, city string, country string, visitors_count bigint, visitors_year int, population bigint"
-)
+# An enriched museum record, as extraction delivers it and the warehouse takes it.
+RECORD_TYPES = {
+    "name": "string",
+    "city": "string",
+    "country": "string",
+    "visitors_count": "bigint",
+    "visitors_year": "int",
+    "population": "bigint",
+}
+RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RECORD_TYPES.items())
 
 SCHEMAS = {
+    # One reply of the wiki's page API per fetch. The status is null if none came.
     "api_responses": (
         "response_id bigint, page_title string, fetched_at timestamp, http_status int, payload string"
     ),
+    # Listings already cut out of their pages, each under its own headers.
     "scraped_tables": (
         "table_id bigint, page_title string, scraped_at timestamp, headers array<string>, "
         "body array<array<string>>"
     ),
+    # Listing rows as printed, in the order of ``row_ord``.
     "raw_museums": (
         "row_ord bigint, page_title string, scraped_at timestamp, name string, city string, "
         "country string, visitors string"
     ),
+    # Known places, with the population of the city proper and coordinates in degrees.
     "gazetteer": (
         "place_id bigint, city string, country string, population bigint, latitude double, longitude double"
     ),
+    # The log of the population service. ``ok`` is null if the call raised. Rows may be repeated.
     "geocoder_replies": (
         "reply_id bigint, city string, country string, replied_at timestamp, ok boolean, "
         "reply_text string, population bigint"
     ),
+    # Delivered CSV files, whole, in the order of ``file_id``.
     "csv_files": "file_id bigint, exported_at timestamp, csv_text string",
+    # Typed records waiting to be loaded, in the order of ``row_ord``. Rows may be repeated.
     "enriched_rows": f"row_ord bigint, batch_id bigint, exported_at timestamp, {RECORD_SCHEMA}",
+    # The warehouse: cities, and one museum row per year.
     "cities": "id bigint, name string, country string, population bigint",
     "museums": "id bigint, name string, visitors_count bigint, visitors_year int, city_id bigint",
+    # Lines of visitors on population. The highest id is the newest.
     "saved_models": "model_id bigint, saved_at timestamp, intercept double, slope double",
 }

@@ -14,8 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from footfall.files import Folder
 from footfall.operators.frames import empty_table
-from footfall.sources.files import Folder
 
 
 class TableStore:

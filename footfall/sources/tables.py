@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.sources.files import Folder
+from footfall.files import Folder
 from footfall.sources.schemas import SCHEMAS
 from footfall.sources.store import TableStore
 

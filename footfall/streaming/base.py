@@ -5,11 +5,13 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.scratch import runs_in_one_process, scratch_scope
 from footfall.sources.schemas import SCHEMAS
-from footfall.sources.scratch import scratch_scope
 from footfall.sources.store import Change, TableStore
 
 # Late rows are never dropped, so state has no end. It is kept on disk, and only its changes are uploaded.
@@ -58,7 +60,11 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(self._commit_once)
         )
-        with _defaults(spark, STATE_SETTINGS):
+        settings = dict(STATE_SETTINGS)
+        if runs_in_one_process(spark):
+            # Each shuffle partition is a state store of its own, and Spark's default of 200 chokes one machine.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with _defaults(spark, settings):
             return writer.start()
 
     def catch_up(self, inbox: str) -> None:
@@ -79,6 +85,20 @@ class StreamJob(ABC):
         change.commit()
 
 
+def first_copies(arrivals: DataFrame, id_column: str) -> DataFrame:
+    """The first row of each id, however late its copies come.
+
+    Streaming deduplication shuffles every row as it is. So each task first drops the copies within its own
+    Arrow batches, or a row that is delivered very often would swamp the one task that holds its id.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
+
+    return arrivals.mapInArrow(thin_out, arrivals.schema).dropDuplicates([id_column])
+
+
 def add_updates(change: Change, table: str, updates: DataFrame, current: Callable[[DataFrame], DataFrame]) -> None:
     """Append to a table whose readers apply ``current``, so that a delivery does not rewrite all of it."""
     change.append(table, updates)

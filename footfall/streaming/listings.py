@@ -17,8 +17,8 @@ from footfall.operators.extraction import PAGE_COLUMNS, page_problems, screen_pa
 from footfall.operators.headers import TEXT_COLUMNS
 from footfall.operators.history import FETCH_ORDER, PAGE
 from footfall.operators.ordering import last_per_key
+from footfall.scratch import materialize
 from footfall.sources.schemas import RECORD_SCHEMA
-from footfall.sources.scratch import materialize
 from footfall.sources.store import Change, TableStore
 from footfall.streaming.base import StreamJob, add_updates
 

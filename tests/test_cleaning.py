@@ -60,10 +60,12 @@ def test_year_and_threshold_are_settings(spark):
 
 
 def test_a_flat_table_is_read_under_its_own_headers(spark):
-    table = frame(spark, [(7, "x", 2_825_000, "Louvre", "Paris[1]")], "a int, b string, c bigint, d string, e string")
+    table = frame(
+        spark, [(7, "x", 2_825_000, "Salt Museum", "Alba[1]")], "a int, b string, c bigint, d string, e string"
+    )
     table = table.toDF("file_name", "No. of `rooms`", "visitors_in_2024", "Museum Name", "  City  ")
     cleaned = clean_rows(standardize_columns(table, keep=["file_name"]), keep=["file_name"])
-    assert tuples(cleaned) == [(7, "Louvre", "Paris", None, 2_825_000, 2024)]
+    assert tuples(cleaned) == [(7, "Salt Museum", "Alba", None, 2_825_000, 2024)]
 
 
 @pytest.mark.parametrize(

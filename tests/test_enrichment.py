@@ -9,7 +9,6 @@ from footfall.config import AliasRule, CallPolicy
 from footfall.jobs.listings import report_enrichment
 from footfall.jobs.services import PopulationCache, ResponseArchive
 from footfall.operators import enrichment, fetching, geocoding
-from footfall.operators.frames import MissingColumnsError
 from footfall.plans.pages import live_page_fetch
 from footfall.sources.web import PlaceSearch, WikiClient
 from tests.support import assert_same_rows, at, frame, stored_rows, tuples
@@ -72,9 +71,9 @@ def test_every_row_stays_and_the_gaps_are_reported(spark, lookup, tmp_path):
     )
 
 
-def test_enrichment_needs_its_key_columns(spark, lookup):
-    with pytest.raises(MissingColumnsError, match="country"):
-        enrichment.enrich(frame(spark, [], "city string"), lookup)
+def test_an_absent_key_column_is_reported_and_gives_no_population(spark, lookup, caplog):
+    assert tuples(enrichment.enrich(frame(spark, [("Lyon",)], "city string"), lookup).rows) == [("Lyon", None)]
+    assert "['country']" in caplog.text
 
 
 def scripted_resolver(folder: Path):
