@@ -108,7 +108,7 @@ def merge_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     Returns all museums as written, with their ``change_type``.
     """
     change = warehouse.create().begin()
-    _begin_load(change, records, loading.LOAD_ORDER)
+    cities = _begin_load(change, records, loading.LOAD_ORDER)
     counts = loading.latest_counts(records, change.read("cities"), change.read("latest_counts"))
     added, latest = side_by_side(
         warehouse.spark,
@@ -118,6 +118,7 @@ def merge_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     before = change.read("museums")
     after = change.replace("museums", loading.apply_counts(loading.plus(before, added.rows), latest))
     change.commit()
+    log.info("Merged the latest counts, adding %d cities and %d museums", cities.size, added.size)
     return loading.with_change_type(after, before)
 
 

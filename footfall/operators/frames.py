@@ -64,12 +64,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
     """Spread a small input by a unique key before heavy work on each row.
 
-    An input with a file split for every core is left alone, so large tables are never shuffled for this.
+    An input with a file or a split for every core is left alone, so large tables are never shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * _sql_settings(rows).filesMaxPartitionBytes():
-        return rows
-    return rows.repartition(cores, *key)
+    splits = max(len(rows._jdf.inputFiles()), estimated_bytes(rows) // _sql_settings(rows).filesMaxPartitionBytes())
+    return rows if splits >= cores else rows.repartition(cores, *key)
 
 
 def _sql_settings(rows: DataFrame):

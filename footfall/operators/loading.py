@@ -13,6 +13,7 @@ from footfall.functions.columns import all_present
 from footfall.operators.frames import other_columns
 from footfall.operators.joins import join_dimension, narrow_to
 from footfall.operators.ordering import Numbered, first_per_key, last_per_key, number_rows
+from footfall.scratch import materialize
 
 CITY_KEY = ("name", "country")
 MUSEUM_KEY = ("city_id", "visitors_year", "name")
@@ -71,28 +72,27 @@ def plus(stored: DataFrame, added: DataFrame) -> DataFrame:
 
 def batch_counts(records: DataFrame, cities: DataFrame, museums: DataFrame) -> DataFrame:
     """Account for every distinct record per ``batch_id``, as one load of them all would treat it."""
-    records = records.select(*LOAD_ORDER, "batch_id", *_PLACE, *_FIGURE, "population")
-    order = (*LOAD_ORDER, "batch_id")
-    added_cities = new_cities(records, cities, order).rows
-    linked = with_city_id(records, plus(cities, added_cities), order)
-
-    # A stored row has no row_ord, so it comes before every delivered one and its count is the one kept.
-    known = _named_by(museums, records).select(*MUSEUM_KEY, "id", "visitors_count")
-    claims = linked.drop("batch_id").unionByName(known, allowMissingColumns=True)
-    kept = first_per_key(claims, MUSEUM_KEY, ("row_ord", "id")).select(
-        *MUSEUM_KEY, F.col("row_ord").alias("adding_row"), F.col("visitors_count").alias("kept_count")
+    row = (*LOAD_ORDER, "batch_id")
+    added_cities = new_cities(records, cities, row).rows
+    valid = materialize(with_city_id(records, plus(cities, added_cities), row).distinct(), "records")
+    stored = first_per_key(_named_by(museums, records), MUSEUM_KEY, ["id"])
+    delivered = first_per_key(valid.drop("batch_id"), MUSEUM_KEY, LOAD_ORDER)
+    kept = delivered.join(stored.withColumnRenamed("visitors_count", "stored_count"), list(MUSEUM_KEY), "left").select(
+        *MUSEUM_KEY,
+        F.when(F.col("id").isNull(), F.col("row_ord")).alias("adding_row"),
+        F.coalesce("stored_count", "visitors_count").alias("kept_count"),
     )
     fate = (
         F.when(F.col("row_ord") == F.col("adding_row"), "museums_added")
         .when(F.col("visitors_count") == F.col("kept_count"), "rows_same")
         .otherwise("rows_changed")
     )
+    invalid = records.where(skip_reason().isNotNull()).select(*row).distinct()
     events = (
-        join_dimension(linked, kept, MUSEUM_KEY)
-        .select(*order, fate.alias("event"))
-        .union(records.where(skip_reason().isNotNull()).select(*order, F.lit("rows_invalid")))
-        .union(added_cities.select(*order, F.lit("cities_added")))
-        .distinct()
+        join_dimension(valid, kept, MUSEUM_KEY)
+        .select("batch_id", fate.alias("event"))
+        .union(invalid.select("batch_id", F.lit("rows_invalid")))
+        .union(added_cities.select("batch_id", F.lit("cities_added")))
     )
     kinds = ("rows_invalid", "cities_added", "museums_added", "rows_same", "rows_changed")
     return events.groupBy("batch_id").agg(

@@ -54,24 +54,23 @@ def duplicate_groups(museums: DataFrame) -> DataFrame:
 
     Each row gets its group's lowest id as ``entity_id``, and the group's number of distinct spellings.
     """
-    rows = museums.select("id", "city_id", plain_form(F.col("name")).alias("plain"))
-    spellings = museums.groupBy("city_id", "name").agg(F.min("id").alias("id"))
-    names = spellings.groupBy("city_id", plain_form(F.col("name")).alias("plain")).agg(
-        F.min("id").alias("node"), F.count("*").alias("spellings")
-    )
-    names = materialize(names, "names")
-    labelled = materialize(with_component(names, _single_edit_links(names)), "labelled")
+    spelling, name = ["city_id", "name"], ["city_id", "plain"]
+    spellings = museums.groupBy(*spelling).agg(F.min("id").alias("node"), F.count("*").alias("n_rows"))
+    spellings = materialize(spellings.withColumn("plain", plain_form(F.col("name"))), "spellings")
+    names = spellings.groupBy(*name).agg(F.min("node").alias("node"), F.count("*").alias("spellings"))
+    labelled = materialize(with_component(names, _single_edit_links(names)), "names")
     groups = labelled.groupBy("component").agg(
         F.min("node").alias("entity_id"), F.sum("spellings").alias("n_spellings")
     )
-    grouped = join_dimension(rows, labelled.select("city_id", "plain", "component"), ["city_id", "plain"])
-    return join_dimension(grouped.select("id", "component"), groups, ["component"], costly_facts=True).select(
-        F.col("id").alias("museum_id"), "entity_id", "n_spellings"
-    )
+    by_name = join_dimension(spellings.drop("node"), labelled.drop("node"), name, counted_in="spellings")
+    grouped = join_dimension(by_name.drop("plain"), groups, ["component"], counted_in="n_spellings")
+    by_spelling = materialize(grouped.select(*spelling, "n_rows", "entity_id", "n_spellings"), "spellings")
+    rows = join_dimension(museums.select("id", *spelling), by_spelling, spelling, counted_in="n_rows")
+    return rows.select(F.col("id").alias("museum_id"), "entity_id", "n_spellings")
 
 
 def _single_edit_links(names: DataFrame) -> DataFrame:
-    """Edges that connect all names of a city that are one edit apart, as stars rather than as pairs.
+    """Edges that connect all names of a city that are one edit apart, as stars and chains rather than as pairs.
 
     Among the names with one remainder, those cut at the same position differ by a replacement, and all
     differ by an insertion from the one that is the remainder itself. Their number is bounded by the
@@ -83,8 +82,9 @@ def _single_edit_links(names: DataFrame) -> DataFrame:
     remainders = cuts.withColumn("remainder", _delete(F.col("plain"), F.col("cut"))).select(
         "node", "cut", *_fingerprint("city_id", "remainder")
     )
-    uncut = F.min(F.when(F.col("cut") == _UNCUT, F.col("node"))).over(Window.partitionBy(*_KEY))
-    cut_alike = F.min("node").over(Window.partitionBy(*_KEY, "cut"))
+    alike = Window.partitionBy(*_KEY).orderBy("cut", "node")
+    uncut = F.min(F.when(F.col("cut") == _UNCUT, F.col("node"))).over(alike.rowsBetween(Window.unboundedPreceding, 0))
+    cut_alike = F.when(F.lag("cut").over(alike) == F.col("cut"), F.lag("node").over(alike))
     links = remainders.select(F.col("node").alias("a"), F.coalesce(uncut, cut_alike).alias("b"))
     return links.where(F.col("a") != F.col("b"))
 
@@ -118,7 +118,7 @@ def _with_keys(names: DataFrame, *keep: str) -> DataFrame:
 
 
 def _fingerprint(*columns: str) -> list[Column]:
-    """A 128-bit hash, which no two of even 10^15 values will share."""
+    """A 128-bit hash, so that even among 10^15 values a collision is a one-in-a-billion event."""
     return [F.xxhash64(F.lit(seed), *columns).alias(half) for seed, half in enumerate(_KEY)]
 
 

@@ -51,11 +51,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a series of passes. Lost parts are computed again."""
-    rows = rows.persist()
+    kept_by_caller = rows.is_cached
     try:
-        yield rows
+        yield rows if kept_by_caller else rows.persist()
     finally:
-        rows.unpersist()
+        if not kept_by_caller:
+            rows.unpersist()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -18,7 +18,7 @@ from footfall.scratch import materialize
 from footfall.sources.schemas import RECORD_TYPES
 
 # Quoted line breaks keep Spark's CSV reader from splitting a file, so written files are kept small.
-RECORDS_PER_FILE = 100_000
+RECORDS_PER_FILE = 250_000
 
 # Delivered files up to this size are parsed as one value, which takes no shuffle.
 WHOLE_FILE_BYTES = 32 * 2**20
