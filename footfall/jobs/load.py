@@ -17,6 +17,7 @@ from footfall.operators import constraints, loading
 from footfall.operators.csv_files import FILE_ORDER
 from footfall.operators.enrichment import PlaceLookup, resolve_cities
 from footfall.operators.frames import require_columns
+from footfall.operators.joins import narrow_to
 from footfall.operators.ordering import Numbered
 from footfall.scratch import materialize
 from footfall.sources.csv import Delivery, read_csv_folder
@@ -165,5 +166,6 @@ def _checked_new_museums(change: Change, records: DataFrame, order: Sequence[str
 
 
 def _quarantine(change: Change, table: str, rows: DataFrame) -> None:
-    """Add the rows that the quarantine does not hold yet."""
-    change.append(table, rows.distinct().subtract(change.read(table)))
+    """Add the rows that the quarantine does not hold yet. Their first column says where they came from."""
+    held = narrow_to(change.read(table), rows.select(rows.columns[0]))
+    change.append(table, rows.distinct().subtract(held))

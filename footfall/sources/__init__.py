@@ -1 +1 @@
-"""Readers and writers: input tables, CSV, the warehouse, databases, web services and scratch space."""
+"""Readers and writers: input tables, CSV, the warehouse, databases and web services."""
