@@ -38,6 +38,8 @@ class Tuning(NamedTuple):
 
 def tune_country_effects(features: DataFrame, penalties: Sequence[float] = PENALTIES, folds: int = FOLDS) -> Tuning:
     """Cross-validate positive ``penalties``. Folds are whole cities, so none is predicted from its own rows."""
+    if min(penalties) <= 0:
+        raise ValueError("Penalties must be positive, or the offsets cannot be told from the intercept")
     cells = features.groupBy(F.pmod("city_id", F.lit(folds)).cast("int").alias("fold"), "country").agg(*moments())
     cells = materialize(cells, "folds")
     sizes = dict(cells.groupBy("fold").agg(F.sum("n")).collect())

@@ -40,6 +40,8 @@ def surroundings(
     gazetteer: DataFrame, radius_km: float = METRO_RADIUS_KM, entries_per_box: int = ENTRIES_PER_BOX
 ) -> DataFrame:
     """For each populated place, the number, the population and the largest of the places within the radius."""
+    if radius_km <= 0 or entries_per_box < 2:
+        raise ValueError("The radius must be positive, and a box must hold at least two entries")
     reach = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
     side = 2.001 * reach
     places = _ranked_points(gazetteer)

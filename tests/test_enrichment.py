@@ -1,6 +1,8 @@
+import io
 import json
 import time
 from pathlib import Path
+from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
@@ -10,7 +12,7 @@ from footfall.jobs.listings import report_enrichment
 from footfall.jobs.services import PopulationCache, ResponseArchive
 from footfall.operators import enrichment, fetching, geocoding
 from footfall.plans.pages import live_page_fetch
-from footfall.sources.web import PlaceSearch, WikiClient
+from footfall.sources.web import Http, PlaceSearch, WikiClient
 from tests.support import assert_same_rows, at, frame, stored_rows, tuples
 
 CITY = "city string, country string"
@@ -157,6 +159,15 @@ def test_the_place_search_sends_free_text_and_reads_the_best_match(spark):
     )
 
 
+def test_the_http_transport_names_itself_and_returns_a_refusal_as_a_reply(monkeypatch):
+    def refuse(request, timeout):
+        assert (request.get_header("User-agent"), timeout) == ("tests", 5)
+        raise HTTPError(request.full_url, 429, "Too Many Requests", {}, io.BytesIO("später".encode()))
+
+    monkeypatch.setattr("footfall.sources.web.urlopen", refuse)
+    assert Http("tests", timeout_seconds=5)("https://wiki.invalid/api") == (429, "später")
+
+
 def test_fetched_pages_and_failures_are_archived_under_new_ids(spark, tmp_path):
     def transport(url):
         query = {name: value for name, [value] in parse_qs(urlsplit(url).query).items()}

@@ -116,3 +116,9 @@ def test_surroundings_in_dense_areas_at_the_poles_and_on_the_date_line(spark, en
     assert_same_rows(
         surroundings(frame(spark, places, "gazetteer"), entries_per_box=entries_per_box), expected.tolist()
     )
+
+
+@pytest.mark.parametrize("setting", [{"radius_km": 0}, {"entries_per_box": 1}])
+def test_impossible_search_settings_are_refused(spark, setting):
+    with pytest.raises(ValueError):
+        surroundings(frame(spark, [], "gazetteer"), **setting)

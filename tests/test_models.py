@@ -337,6 +337,11 @@ def test_country_effects_match_ridge_regression_on_dummy_columns(spark, tables,
     )
 
 
+def test_country_effects_need_positive_penalties(spark):
+    with pytest.raises(ValueError, match="positive"):
+        country_effects.tune_country_effects(points(spark, FIVE_POINTS), penalties=[0.1, 0.0])
+
+
 def test_the_bootstrap_agrees_with_the_sandwich_error_and_repeats(spark, tables):
     folder, _, x, y = tables
     intercept, slope = least_squares(x, y)
