@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
@@ -37,15 +38,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once, as a scratch table, and return its reader.
+def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
+    """Compute ``rows`` once, as a scratch table, and return its reader. ``options`` go to the Parquet writer.
 
     This cuts the lineage as a checkpoint does. Unlike a checkpoint, the table can be read column by
     column, and it tells the optimizer its true size.
     """
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write(rows, scratch_path(rows.sparkSession, label), options)
+
+
+def materialize_result(spark: SparkSession, label: str, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Keep what ``steps`` returns as a scratch table, and remove the scratch tables made on the way."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        return _write(steps(), path, {})
 
 
 @contextmanager
@@ -63,6 +69,20 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def _write(rows: DataFrame, path: str, options: dict[str, str]) -> DataFrame:
+    """Nothing reads the shuffle files behind a written table again, so they go, unless the session says otherwise."""
+    settings = rows.sparkSession.conf
+    undecided = settings.get(_FREE_SHUFFLES_SETTING, None) is None
+    try:
+        if undecided:
+            settings.set(_FREE_SHUFFLES_SETTING, True)
+        rows.write.options(**options).parquet(path)
+    finally:
+        if undecided:
+            settings.unset(_FREE_SHUFFLES_SETTING)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
