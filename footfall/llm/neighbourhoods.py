@@ -7,7 +7,7 @@ set to the *hub* of that key, the lowest-numbered set that has it. Any two simil
 and a group of near copies, however many keys it shares, meets in only a few.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,18 +39,20 @@ class _HotKeys:
     hubs: np.ndarray
 
 
-def hub_members(entries: DataFrame) -> DataFrame:
+def hub_members(entries: DataFrame, keyed: Callable[[float], DataFrame]) -> DataFrame:
     """The distinct pairs of a ``hub`` and the ``number`` of a set that goes there.
 
-    ``entries`` has ``entry``, ``spare``, ``n_keys`` and ``keys`` (well-mixed 64-bit integers, as bytes). Rows
-    may be repeated. Should two sets have the same number, both go to the hubs of either.
+    ``entries`` has ``entry``, ``spare`` and ``n_keys``. ``keyed`` computes a given fraction of them with their ``keys``
+    (well-mixed 64-bit integers, as bytes), which are too bulky to store. Rows may be repeated. Should two sets
+    have the same number, both go to the hubs of either.
     """
     n_keys, n_tasks = entries.agg(total("n_keys")).first()[0], shuffle_partitions(entries)
     n_buckets = n_tasks * (1 + n_keys // (KEYS_PER_BUCKET * n_tasks))
     fraction = min(1.0, _SAMPLED_PER_BUCKET * n_buckets / max(n_keys, 1))
-    hot = share(entries.sparkSession, _find_hot_keys(entries, fraction))
-    parcels = entries.select("entry", "keys").mapInArrow(
-        lambda batches: (_deal(batch, n_buckets, hot.value) for batch in batches), "bucket int, tags binary, entries binary"
+    hot = share(entries.sparkSession, _find_hot_keys(keyed(fraction), fraction))
+    parcels = keyed(1.0).mapInArrow(
+        lambda batches: (_deal(batch, n_buckets, hot.value) for batch in batches),
+        "bucket int, tags binary, entries binary",
     )
     shared = (
         parcels.repartitionById(n_tasks, "bucket")
@@ -66,7 +68,7 @@ def hub_members(entries: DataFrame) -> DataFrame:
     return by_key.union(by_band).select("hub", F.shiftright("entry", BAND_BITS).alias("number")).distinct()
 
 
-def _find_hot_keys(entries: DataFrame, fraction: float) -> _HotKeys:
+def _find_hot_keys(sampled: DataFrame, fraction: float) -> _HotKeys:
     """Any order of keys finds all similar sets, so these estimates affect only the amount of work."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +76,7 @@ def _find_hot_keys(entries: DataFrame, fraction: float) -> _HotKeys:
             keys = Ragged.from_binary(batch["keys"], np.int64)
             yield pa.record_batch({"key": keys.values, "entry": batch["entry"].take(keys.owners)})
 
-    sample = entries.select("entry", "keys").sample(fraction, seed=0).mapInArrow(listed, "key bigint, entry bigint")
+    sample = sampled.mapInArrow(listed, "key bigint, entry bigint")
     counted = sample.groupBy("key").agg(F.count("*").alias("n"), F.shiftright(F.min("entry"), BAND_BITS).alias("hub"))
     hottest = counted.where(F.col("n") >= _HOT_IN_SAMPLE).orderBy(F.desc("n"), "key").limit(MAX_HOT_KEYS)
     keys, counts, hubs = (column.to_numpy() for column in hottest.toArrow().sort_by("key").columns)
@@ -107,7 +109,8 @@ def _deal(batch: pa.RecordBatch, n_buckets: int, hot: _HotKeys) -> pa.RecordBatc
 
 def _count(bucket: pa.Table, hot: _HotKeys) -> pa.Table:
     """Per ``entry``, the number ``n`` of its keys in this bucket with the same ``hub`` and ``holders``, if over one."""
-    tags, entries = Ragged.from_binary(bucket["tags"], np.uint32).values, Ragged.from_binary(bucket["entries"], np.int64).values
+    tags = Ragged.from_binary(bucket["tags"], np.uint32).values
+    entries = Ragged.from_binary(bucket["entries"], np.int64).values
     is_hot = bucket["bucket"][0].as_py() < 0
     order = _sorting_order(tags)
     if not is_hot:

@@ -8,10 +8,12 @@ proportion to its size and yields one edge per member.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged, mix, ranges, slices
@@ -27,7 +29,7 @@ TILE_WEIGHT, _SET_WEIGHT = 500_000, 250
 
 _SUMMARIES = (
     "doc_id bigint, variant bigint, size bigint, number bigint, check bigint, "
-    "entries array<struct<entry bigint, spare bigint, n_keys bigint>>, keys array<binary>"
+    "entries array<struct<entry bigint, spare bigint, n_keys bigint>>"
 )
 _DIGEST = ("number", "check")
 
@@ -36,7 +38,7 @@ DifferenceBound = Callable[[int, np.ndarray], np.ndarray]
 
 
 class JoinMethod(ABC):
-    """How to find the sets whose Jaccard similarity reaches ``threshold``. Band ``b`` holds the sizes up to ``2**b``."""
+    """How to find the sets whose Jaccard similarity reaches ``threshold``. Band b has the sizes up to 2**b."""
 
     def __init__(self, threshold: float):
         if not 0 < threshold <= 1:
@@ -71,21 +73,23 @@ def group_similar(docs: DataFrame, method: JoinMethod, tile_weight: int = TILE_W
     same id have each other's links.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    spread = for_python(texts, "doc_id")
+
+    def keyed(fraction: float) -> DataFrame:
+        chosen = spread.where(F.col("doc_id").isNotNull()).select("text").sample(fraction, seed=0)
+        return chosen.mapInArrow(partial(_list_keys, method=method), "entry bigint, keys binary")
 
     def steps() -> DataFrame:
-        named = for_python(texts, "doc_id").select("doc_id", identity()[1], "text")
-        summaries = materialize(
-            named.mapInArrow(lambda batches: _summarise(batches, method), _SUMMARIES), "summaries", compression="none"
-        )
+        named = spread.select("doc_id", identity()[1], "text")
+        summaries = materialize(named.mapInArrow(partial(_summarise, method=method), _SUMMARIES), "summaries")
         linkable = summaries.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
         first = F.min("doc_id").alias("id"), F.min_by("variant", "doc_id").alias("variant")
         originals = materialize(linkable.groupBy(*_DIGEST, "size").agg(*first, F.count("*").alias("n")), "originals")
         copied = join_dimension(linkable.select("doc_id", *_DIGEST), originals.where("n > 1"), _DIGEST, counted_in="n")
         copies = copied.select(F.col("id").alias("a"), F.col("doc_id").alias("b")).where("a != b")
 
-        entries = linkable.select("keys", F.posexplode("entries")).select("col.*", F.get("keys", "pos").alias("keys"))
-        members = hub_members(entries).join(originals, "number").select("hub", *IDENTITY, "size")
-        links = _link_members(materialize(members, "members"), texts, method, tile_weight)
+        members = hub_members(linkable.select(F.inline("entries")), keyed).join(originals, "number")
+        links = _link_members(_merge_hubs(members), texts, method, tile_weight)
         labels = smallest_reachable(materialize(copies, "copies").union(links)).withColumnRenamed("node", "doc_id")
         labelled = join_dimension(summaries.select("doc_id", "size"), labels, ["doc_id"], "left")
         return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
@@ -93,31 +97,56 @@ def group_similar(docs: DataFrame, method: JoinMethod, tile_weight: int = TILE_W
     return materialize_result(docs.sparkSession, "groups", steps)
 
 
+class _Entries(NamedTuple):
+    """Some texts' sets, each entered in its own band and in those of the larger sets it could be similar to."""
+
+    sizes: np.ndarray
+    digests: list[np.ndarray]
+    numbers: Ragged
+    keys: Ragged
+    spare: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, method: JoinMethod) -> "_Entries":
+        sets = method.sets(texts)
+        scrambled = mix(sets.values)
+        number, check = (Ragged(values, sets.bounds).sums() for values in (scrambled, mix(scrambled)))
+        number = (number >> (BAND_BITS + 1)).view(np.int64)
+        own_band, last_band = _band(sets.sizes), _band(method.largest_partner(sets.sizes))
+        bands = Ragged.of_sizes(ranges(own_band, last_band - own_band + 1), last_band - own_band + 1)
+        numbers = Ragged(number[bands.owners] << BAND_BITS | bands.values, bands.bounds)
+        keys, spare = method.keys(sets.take(bands.owners), bands.values)
+        return cls(sets.sizes, [number, check.view(np.int64)], numbers, keys, spare)
+
+
 def _summarise(batches: Iterator[pa.RecordBatch], method: JoinMethod) -> Iterator[pa.RecordBatch]:
-    """Each set's digest, and its entries: in its own band, and in those of the larger sets it could be similar to."""
     for batch in batches:
         for part in slices(batch["text"]):
-            sets = method.sets(batch["text"][part])
-            scrambled = mix(sets.values)
-            number, check = (Ragged(values, sets.bounds).sums() for values in (scrambled, mix(scrambled)))
-            number = (number >> (BAND_BITS + 1)).view(np.int64)
-            own_band, last_band = _band(sets.sizes), _band(method.largest_partner(sets.sizes))
-            bands = Ragged.of_sizes(ranges(own_band, last_band - own_band + 1), last_band - own_band + 1)
-            keys, spare = method.keys(sets.take(bands.owners), bands.values)
-            entries = [number[bands.owners] << BAND_BITS | bands.values, spare, keys.sizes]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"][part],
-                    "variant": batch["variant"][part],
-                    "size": sets.sizes,
-                    "number": number,
-                    "check": check.view(np.int64),
-                    "entries": pa.ListArray.from_arrays(
-                        bands.bounds, pa.StructArray.from_arrays(entries, ["entry", "spare", "n_keys"])
-                    ),
-                    "keys": pa.ListArray.from_arrays(bands.bounds, keys.to_binary()),
-                }
-            )
+            made = _Entries.of(batch["text"][part], method)
+            fields = made.numbers.values, made.spare, made.keys.sizes
+            entries = pa.StructArray.from_arrays(fields, ["entry", "spare", "n_keys"])
+            per_set = pa.ListArray.from_arrays(made.numbers.bounds, entries)
+            columns = [batch["doc_id"][part], batch["variant"][part], made.sizes, *made.digests, per_set]
+            yield pa.record_batch(columns, ["doc_id", "variant", "size", *_DIGEST, "entries"])
+
+
+def _list_keys(batches: Iterator[pa.RecordBatch], method: JoinMethod) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch["text"]):
+            made = _Entries.of(batch["text"][part], method)
+            yield pa.record_batch({"entry": made.numbers.values, "keys": made.keys.to_binary()})
+
+
+def _merge_hubs(members: DataFrame) -> DataFrame:
+    """Let each hub join the lowest one that any of its members is in, so that a group's sets travel only once.
+
+    This is done once and not repeated, which would chain unrelated sets into one huge hub.
+    """
+    lowest = F.min("hub").over(Window.partitionBy("number")).alias("lowest")
+    members = materialize(members.select("hub", lowest, *IDENTITY, "size"), "members")
+    merged = members.groupBy("hub").agg(F.min("lowest").alias("merged"), F.count("*").alias("n")).where("n > 1")
+    moved = join_dimension(members, materialize(merged, "hubs"), ["hub"], counted_in="n")
+    return materialize(moved.select(F.col("merged").alias("hub"), *IDENTITY, "size").distinct(), "members")
 
 
 def _band(sizes: np.ndarray) -> np.ndarray:
@@ -137,14 +166,16 @@ def _link_members(members: DataFrame, texts: DataFrame, method: JoinMethod, tile
 
     def compare(placed: DataFrame) -> DataFrame:
         loaded = placed.join(sets, "id").select("hub", "low", "high", "tile", "id", "component", "set")
-        found = loaded.groupBy("hub", "low", "high").applyInArrow(lambda rows: _compare(rows, method), "a bigint, b bigint")
-        return materialize(found, "links")
+        tasks = loaded.groupBy("hub", "low", "high")
+        return materialize(tasks.applyInArrow(lambda rows: _compare(rows, method), "a bigint, b bigint"), "links")
 
     hubs = members.groupBy("hub").agg(F.count("*").alias("n"), n_tiles(weight).alias("n_tiles")).where("n > 1")
     members = materialize(join_dimension(members, materialize(hubs, "hubs"), ["hub"], counted_in="n"), "members")
     wanted = attach(texts, materialize(members.select(*IDENTITY, "size").distinct(), "wanted"), "wanted", "inner")
     to_set = text_function(lambda column: method.sets(column).to_binary(), "binary")
-    sets = materialize(wanted.select(F.col("doc_id").alias("id"), to_set("text").alias("set")), "sets", compression="none")
+    sets = materialize(
+        wanted.select(F.col("doc_id").alias("id"), to_set("text").alias("set")), "sets", compression="none"
+    )
 
     tilings = members.withColumn("tiling", F.explode(F.sequence(F.lit(0), (F.col("n_tiles") > 1).cast("int"))))
     tile = F.col("tiling") * F.col("n_tiles") + tile_of("n_tiles", "tiling", "id")
