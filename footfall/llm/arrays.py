@@ -81,7 +81,7 @@ class Ragged(NamedTuple):
 
 
 class Words(NamedTuple):
-    """The words of some texts, as byte ranges of ``data``. Text ``i`` has those from ``bounds[i]`` to the next bound."""
+    """The words of some texts, as byte ranges of ``data``. ``bounds`` divides them among the texts."""
 
     data: np.ndarray
     starts: np.ndarray

@@ -89,7 +89,9 @@ def read_tagged_turns(text: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(said)) for role, said in turns]
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = TURN_TAGS, part_bytes: int = PART_BYTES) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = TURN_TAGS, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """Render the rows (``conv_id``, ``turn``, ``role``, ``text``) of each conversation, in the order of ``turn``.
 
     A conversation gives one row. One of more than ``part_bytes`` gives several, cut between turns, whose texts
@@ -106,11 +108,10 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = TURN_TAGS, p
         raise ValueError("part_bytes must be positive")
     template.compile()
     limit_batches(turns)
-    conv_id = F.col("conv_id").cast("bigint")
+    key = F.coalesce(F.col("conv_id").cast("bigint").cast("string"), F.lit("")).alias("key")
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    rows = turns.select(
-        F.coalesce(conv_id.cast("string"), F.lit("")).alias("key"), F.isnull("turn").alias("unnumbered"), "turn", role, text
-    ).withColumn("size", (F.octet_length("role") + F.octet_length("text").cast("bigint") + _TURN_BYTES))
+    size = F.octet_length("role") + F.octet_length("text").cast("bigint") + _TURN_BYTES
+    rows = turns.select(key, F.isnull("turn").alias("unnumbered"), "turn", role, text).withColumn("size", size)
     parts = _divide(rows, part_bytes).groupBy("key", "part").agg(
         F.coalesce(F.min("index"), F.lit(0)).alias("first_turn"),
         F.coalesce(F.max("n_turns"), F.count("*")).alias("n_turns"),
@@ -131,7 +132,8 @@ def _divide(rows: DataFrame, part_bytes: int) -> DataFrame:
     if long.isEmpty():
         return rows.withColumns(as_whole)
 
-    distinct = join_dimension(rows, long, ["key"], counted_in="n_turns").groupBy("key", "n_turns", "size", *_ORDER).count()
+    long_rows = join_dimension(rows, long, ["key"], counted_in="n_turns")
+    distinct = long_rows.groupBy("key", "n_turns", "size", *_ORDER).count()
     # A row that is repeated very often is listed once for every part that its copies fill.
     per_part = F.greatest(F.floor(part_bytes / size), F.lit(1))
     listed = distinct.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.col("count") - 1, per_part)))
@@ -150,6 +152,7 @@ def _render(batches: Iterator[pa.RecordBatch], template: ChatTemplate) -> Iterat
         rows = []
         for conv_id, first, n_turns, *lists in zip(*(column.to_pylist() for column in batch.columns)):
             said = [(role, text) for role, text, copies in zip(*lists) for _ in range(copies)]
-            output = program.render([Turn(*turn, at, at == 0, at == n_turns - 1) for at, turn in enumerate(said, first)])
+            turns = [Turn(*turn, at, at == 0, at == n_turns - 1) for at, turn in enumerate(said, first)]
+            output = program.render(turns)
             rows.append((conv_id, first, len(said), "".join(output.parts), output.spans))
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_FORMATTED)))

@@ -87,7 +87,9 @@ class Pivots:
         return pa.ListArray.from_arrays(self.n_nearest * np.arange(len(embeddings) + 1), nearest.ravel())
 
 
-def link_near_duplicates(vectors: DataFrame, threshold: float = 0.98, index: IndexSettings = IndexSettings()) -> DataFrame:
+def link_near_duplicates(
+    vectors: DataFrame, threshold: float = 0.98, index: IndexSettings = IndexSettings()
+) -> DataFrame:
     """Link the rows (``vec_id``, ``embedding``, ``label``) with equal labels and a cosine of at least ``threshold``.
 
     Cosines are computed in double precision. No pair below the threshold is linked, and equal vectors always
@@ -109,8 +111,10 @@ def link_near_duplicates(vectors: DataFrame, threshold: float = 0.98, index: Ind
     rows = vectors.select(F.col("vec_id").cast("bigint"), "label", "embedding", *digests)
 
     def steps() -> DataFrame:
-        first = F.min("vec_id").alias("id"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("label", "embedding"))
-        distinct = materialize(rows.dropna(subset=_DIGEST).groupBy(*_DIGEST).agg(*first), "vectors")
+        content = (F.first(name).alias(name) for name in ("label", "embedding"))
+        by_content = rows.dropna(subset=_DIGEST).groupBy(*_DIGEST)
+        distinct = by_content.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), *content)
+        distinct = materialize(distinct, "vectors")
         found = materialize(_search(_describe(distinct, threshold, index), distinct, threshold, index), "found")
         partners = found.groupBy(*_DIGEST).agg(F.sum("n_links").alias("n_links"))
         n_links = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
@@ -118,7 +122,8 @@ def link_near_duplicates(vectors: DataFrame, threshold: float = 0.98, index: Ind
         counted = join_dimension(rows.select("vec_id", *_DIGEST), counts, _DIGEST, "left", costly_facts=True)
         counted = materialize(counted.select("vec_id", "id", "n_links"), "counted")
         edges = found.select("a", "b").union(counted.select("id", "vec_id")).where("a != b")
-        labelled = join_dimension(counted, smallest_reachable(edges).withColumnRenamed("node", "vec_id"), ["vec_id"], "left")
+        labels = smallest_reachable(edges).withColumnRenamed("node", "vec_id")
+        labelled = join_dimension(counted, labels, ["vec_id"], "left")
         component = F.coalesce("component_id", "vec_id")
         return labelled.select(
             "vec_id",
@@ -175,7 +180,8 @@ def _postings(described: DataFrame, index: IndexSettings) -> DataFrame:
     rows, settled = described.withColumns(start), []
     for depth in range(1, index.n_shared + 1):
         places = F.sequence(F.col("last") + 1, F.lit(index.n_nearest - index.n_shared + depth - 1))
-        rows = rows.withColumn("last", F.explode(places)).withColumn("prefix", F.array_append("prefix", F.get("pivots", "last")))
+        longer = F.array_append("prefix", F.get("pivots", "last"))
+        rows = rows.withColumn("last", F.explode(places)).withColumn("prefix", longer)
         # Sizes are matched by a hash of the list. Were two lists to share one, they would only be cut finer.
         rows = rows.withColumn("list", F.xxhash64(*_LIST))
         sizes = materialize(rows.groupBy("list").count().where("count > 1"), "lists")
@@ -189,7 +195,9 @@ def _postings(described: DataFrame, index: IndexSettings) -> DataFrame:
     return union_all([*settled, sized]).withColumn("n_tiles", F.ceil(F.col("count") / index.tile_rows))
 
 
-def _verify(members: pa.StructArray, prefix: list[int], low: int, high: int, threshold: float, n_shared: int) -> pa.RecordBatch:
+def _verify(
+    members: pa.StructArray, prefix: list[int], low: int, high: int, threshold: float, n_shared: int
+) -> pa.RecordBatch:
     """Count the links that this list is responsible for, within one tile or between two."""
     hashes, checks, ids, copies, tiles = (column.to_numpy() for column in members.flatten()[:5])
     pivots, vectors = (column.flatten().to_numpy().reshape(len(members), -1) for column in members.flatten()[5:])

@@ -34,7 +34,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     starts, ends = F.col(cuts)["spans"]["start"], F.col(cuts)["spans"]["end"]
     # Spans are sorted by start and so by end. The lines between one span's end and the next one's start stay.
     previous_ends = F.array_prepend(ends, 0)
-    newly_covered = F.zip_with(ends, F.zip_with(starts, previous_ends, lambda a, b: F.greatest(a, b)), lambda a, b: a - b)
+    first_new_lines = F.zip_with(starts, previous_ends, lambda start, covered: F.greatest(start, covered))
+    newly_covered = F.zip_with(ends, first_new_lines, lambda end, first: end - first)
     n_removed = F.aggregate(F.array_compact(newly_covered), F.lit(0).cast("bigint"), lambda total, n: total + n)
     kept = let(_lines(), lambda lines: _lines_between(lines, previous_ends, F.array_append(starts, F.size(lines))))
     results = {

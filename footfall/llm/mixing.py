@@ -140,7 +140,9 @@ def _targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFrame:
     target = F.least(weight * level, cap.cast("double"))
     tokens = F.round(target).cast("bigint")
     passes = F.when(size > 0, F.call_function("div", tokens, size)).otherwise(0)
-    return sources.withColumns({"budget": F.lit(budget), "target": target, "passes": passes, "rest": tokens - passes * size})
+    return sources.withColumns(
+        {"budget": F.lit(budget), "target": target, "passes": passes, "rest": tokens - passes * size}
+    )
 
 
 def _thresholds(measured: DataFrame, targets: DataFrame) -> DataFrame:
@@ -170,4 +172,5 @@ def _histogram(rows: DataFrame, bucket: Column) -> DataFrame:
         F.sum("size").alias("tokens"), F.min("draw").alias("lowest"), F.max("draw").alias("highest")
     )
     running = F.sum("tokens").over(Window.partitionBy("key", "parent").orderBy("bucket"))
-    return counted.withColumn("parent", F.shiftright("bucket", BUCKET_BITS)).withColumn("below", running - F.col("tokens"))
+    parent = F.shiftright("bucket", BUCKET_BITS)
+    return counted.withColumn("parent", parent).withColumn("below", running - F.col("tokens"))

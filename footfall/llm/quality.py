@@ -121,14 +121,16 @@ def term_frequencies(texts: pa.Array) -> np.ndarray:
         cells = owners * n_terms + ((hashed >> 32) * n_terms >> 32).view(np.int64)
         return np.bincount(cells, minlength=len(texts) * n_terms).reshape(-1, n_terms)
 
-    first, middle, last = (_KINDS[words.data[at]] for at in (words.starts, (words.starts + words.ends) // 2, words.ends - 1))
+    places = words.starts, (words.starts + words.ends) // 2, words.ends - 1
+    first, middle, last = (_KINDS[words.data[at]] for at in places)
     length_class = np.minimum((words.ends - words.starts) // 4, 4).view(np.uint64)
     shapes = mix(first << 24 | middle << 16 | last << 8 | length_class)
     trigrams = gram_hashes(hashes, 3)
     repeated_trigrams = trigrams.sizes - trigrams.distinct().sizes
     repeated_words = np.bincount(owners[~starts_run(hashes.values, owners)], minlength=len(texts))
     repetition = _REPETITION_WEIGHT * np.column_stack([repeated_trigrams, repeated_words])
-    length = _LENGTH_WEIGHT * n_words[:, None] * np.eye(LENGTH_TERMS)[np.minimum(np.frexp(n_words)[1], LENGTH_TERMS - 1)]
+    magnitude = np.minimum(np.frexp(n_words)[1], LENGTH_TERMS - 1)
+    length = _LENGTH_WEIGHT * n_words[:, None] * np.eye(LENGTH_TERMS)[magnitude]
     counts = np.hstack([counted(hashes.values, WORD_TERMS), counted(shapes, SHAPE_TERMS), length, repetition])
     return np.sqrt(counts / np.maximum(n_words, 1)[:, None]).astype(np.float32)
 

@@ -87,7 +87,8 @@ class SpotMatcher(JoinMethod):
     def keys(self, sets: Ragged, bands: np.ndarray) -> tuple[Ragged, np.ndarray]:
         """A set that must share ``n`` signatures with a partner can leave out any ``n - 1``."""
         must_share = -(-sets.sizes * self.threshold.numerator // self.threshold.denominator)
-        return Ragged(mix(sets.values + np.repeat(bands.view(np.uint64) * GOLDEN, sets.sizes)), sets.bounds), must_share - 1
+        in_band = mix(sets.values + np.repeat(bands.view(np.uint64) * GOLDEN, sets.sizes))
+        return Ragged(in_band, sets.bounds), must_share - 1
 
     def difference_bound(self, sets: Ragged) -> DifferenceBound:
         _, signature, n_holders = np.unique(sets.values, return_inverse=True, return_counts=True)
@@ -108,7 +109,8 @@ def fingerprint(text: Column | str, rules: SpotRules = SpotRules()) -> Column:
 
 def likeness(one: Column | str, other: Column | str) -> Column:
     """The Jaccard similarity of two fingerprints. Null counts as empty, and two empty ones are alike."""
-    return text_function(lambda left, right: pa.array(_jaccard(_from_hex(left), _from_hex(right))), "double")(one, other)
+    compare = text_function(lambda left, right: pa.array(_jaccard(_from_hex(left), _from_hex(right))), "double")
+    return compare(one, other)
 
 
 def compare_texts(docs: DataFrame, rules: SpotRules = SpotRules(), **others: Column | str) -> DataFrame:

@@ -63,7 +63,8 @@ def remove_repeated_substrings(
     name, text = free_name(docs, "cut"), F.col("text").cast("binary")
     found = F.col(name)["spans"]
     cut = text_function(cut_spans, "kept binary, spans array<struct<start bigint, end bigint>>")
-    marked = attach(docs, spans, name).withColumn(name, cut(F.when(found.isNotNull(), text), found["start"], found["end"]))
+    affected_text = F.when(found.isNotNull(), text)
+    marked = attach(docs, spans, name).withColumn(name, cut(affected_text, found["start"], found["end"]))
     results = {"kept": F.coalesce(F.col(name)["kept"], text, F.lit(b"")), "removed": F.coalesce(found, F.array())}
     return marked.withColumns(results).drop(name)
 
@@ -71,7 +72,9 @@ def remove_repeated_substrings(
 def _find_spans(docs: DataFrame, length: int, suffixes_per_range: int) -> DataFrame:
     """Per document that has any, its repeated ``spans``, which may overlap."""
     texts = for_python(docs.select("doc_id", "text"), "doc_id")
-    segments = texts.select(*identity(), F.lit(0).cast("bigint").alias("start"), F.col("text").cast("binary").alias("data"))
+    segments = texts.select(
+        *identity(), F.lit(0).cast("bigint").alias("start"), F.col("text").cast("binary").alias("data")
+    )
     spans, reach = [], max(1, length * 7 // 8)
     while True:
         found = materialize(_sort(segments, _Sampling(length, reach), suffixes_per_range), "repeats")
@@ -121,7 +124,7 @@ class _Sampling:
         return self.length - self.reach + 1
 
     def contexts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[_Contexts]:
-        """The contexts of all segments, in lots of bounded size even if one text is huge or has an anchor at every byte."""
+        """The contexts of all segments, in lots of bounded size however many anchors one text has."""
         per_lot = max(1, 4 * _RUN_BYTES // (self.length + self.reach))
         for batch in batches:
             for part in slices(batch["data"], min(_RUN_BYTES, per_lot * self.reach)):
@@ -192,7 +195,9 @@ def _make_runs(batches: Iterator[pa.RecordBatch], sampling: _Sampling, ranges: _
             yield _rows(_SEGMENT, places[hot], [lead_ins[one] + suffixes[one] for one in hot])
         bounds = run_bounds(targets[order])
         members = (order[start:end].tolist() for start, end in pairwise(bounds))
-        runs = [Run.of([suffixes[i] for i in run], [lead_ins[i] for i in run], places[run, :3]).encode() for run in members]
+        runs = [
+            Run.of([suffixes[i] for i in run], [lead_ins[i] for i in run], places[run, :3]).encode() for run in members
+        ]
         yield _rows(_RUN, np.zeros((len(runs), 4), np.int64), runs, targets[order[bounds[:-1]]])
 
 
@@ -235,7 +240,9 @@ def _equal_cores(merged: Iterable[tuple[int, int, int]], core: int) -> Iterator[
         yield group
 
 
-def _rows(kind: int, places: np.ndarray, data: list[bytes] | None = None, ranges: np.ndarray | None = None) -> pa.RecordBatch:
+def _rows(
+    kind: int, places: np.ndarray, data: list[bytes] | None = None, ranges: np.ndarray | None = None
+) -> pa.RecordBatch:
     """Rows to exchange. Those without a range are spread over all tasks by their document."""
     if ranges is None:
         ranges = -1 - (mix(places[:, 0].view(np.uint64) ^ places[:, 1].view(np.uint64)) >> 34).view(np.int64)

@@ -115,7 +115,8 @@ def compile_template(source: str, variables: Mapping[str, Any], escape: Callable
     if len(loops) != 1:
         raise TemplateError("A template needs exactly one loop over the messages, outside all other tags")
     outside, inside = _Compiler(variables, escape, {}), _Compiler(variables, escape, _FIELDS)
-    return Program(outside.block(nodes[: loops[0]]), inside.block(nodes[loops[0]].body), outside.block(nodes[loops[0] + 1 :]))
+    [loop] = loops
+    return Program(outside.block(nodes[:loop]), inside.block(nodes[loop].body), outside.block(nodes[loop + 1 :]))
 
 
 def _tokens(source: str) -> Iterator[tuple[str, str]]:
@@ -154,8 +155,11 @@ def _parse_until(tokens: Iterator[tuple[str, str]], *closers: str) -> tuple[list
 
 def _parse_if(tokens: Iterator[tuple[str, str]], condition: str) -> Node:
     body, closer, argument = _parse_until(tokens, "elif", "else", "endif")
-    otherwise = _parse_until(tokens, "endif")[0] if closer == "else" else []
-    return Node("if", _parse_expression(condition), body, [_parse_if(tokens, argument)] if closer == "elif" else otherwise)
+    if closer == "elif":
+        otherwise = [_parse_if(tokens, argument)]
+    else:
+        otherwise = _parse_until(tokens, "endif")[0] if closer == "else" else []
+    return Node("if", _parse_expression(condition), body, otherwise)
 
 
 def _parse_expression(source: str) -> ast.expr:
@@ -228,7 +232,8 @@ class _Compiler:
             case ast.IfExp(test, body, otherwise):
                 return _choice(self.expression(test), self.expression(body), self.expression(otherwise))
             case ast.BoolOp(sign, [first, *others]):
-                left, right = self.expression(first), self.expression(ast.BoolOp(sign, others) if others[1:] else others[0])
+                rest = ast.BoolOp(sign, others) if len(others) > 1 else others[0]
+                left, right = self.expression(first), self.expression(rest)
                 return _choice(left, right, left) if isinstance(sign, ast.And) else _choice(left, left, right)
         raise TemplateError(f"{ast.unparse(node)!r} is not available here")
 

@@ -19,6 +19,7 @@ REMEMBERED_BYTES = 2**26
 
 _WORDS_PER_CALL = 256
 _BREAKS, _MARKS = b" \n", b".,"
+_AFFIXES = ("continuing_subword_prefix", "end_of_word_suffix")
 
 
 def default_tokenizer_path() -> str:
@@ -58,12 +59,13 @@ class Encoder:
         new_words = words.take(unknown)
         new_ids = self._encode_words(Ragged.from_binary(new_words, np.uint8)).to_binary()
         if self._known.nbytes < REMEMBERED_BYTES:
-            self._known = pa.concat_tables([self._known, pa.table({"word": new_words, "ids": new_ids})]).combine_chunks()
+            learnt = pa.table({"word": new_words, "ids": new_ids})
+            self._known = pa.concat_tables([self._known, learnt]).combine_chunks()
         ids = Ragged.from_binary(pa.chunked_array([*known_ids.chunks, new_ids]), np.uint32)
         return ids.take(np.argsort(np.concatenate([known, unknown])))
 
     def _encode_words(self, words: Ragged) -> Ragged:
-        """Neighbours that cannot merge are encoded in one call, and their ids told apart by the bytes they stand for."""
+        """Words that cannot merge share a call, and their ids are told apart by the bytes that they stand for."""
         apart = ~_ends_word(words.values)[words.bounds]
         apart[::_WORDS_PER_CALL] = True
         ids = self._encode(Ragged(words.values, words.bounds[apart])).values
@@ -85,7 +87,7 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
     """The bytes of text behind each id, if the tokenizer is byte-level and splits where ``_ends_word`` does."""
     splitter, model, added = definition.get("pre_tokenizer") or {}, definition["model"], definition["added_tokens"]
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    alters_text = definition.get("normalizer") or model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    alters_text = definition.get("normalizer") or any(map(model.get, _AFFIXES))
     spans_words = any(
         set(token["content"].encode()) & set(_BREAKS + _MARKS) or token["lstrip"] or token["rstrip"] for token in added
     )

@@ -7,7 +7,7 @@ where they lie, without a join or a shuffle. Everything here runs in Spark's own
 """
 
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,7 +35,7 @@ class Cascade:
 
     @classmethod
     def of(cls, listed: DataFrame, universe: DataFrame, n_universe: int) -> "Cascade":
-        """Both tables have one column, ``key``. ``n_universe`` is at least the number of distinct keys in ``universe``."""
+        """Both tables have one column, ``key``. ``n_universe`` is a bound on the distinct keys of ``universe``."""
         n_listed = listed.count()
         # The first level lets about as many wrong keys pass as there are listed ones, whatever the corpus.
         error_rate = min(max(n_listed, 1) / max(n_universe, 1), _LEVEL_ERROR_RATE)
@@ -57,7 +57,8 @@ class Cascade:
             return F.coalesce(*fails, F.lit(len(self.levels) % 2 == 1))
 
         with_words = rows.withColumn(name, F.array(*(level.table.scalar() for level in self.levels)))
-        return with_words.withColumn(name, let(F.col(name), lambda words: F.filter(keys, lambda key: is_listed(words, key))))
+        listed = let(F.col(name), lambda words: F.filter(keys, lambda key: is_listed(words, key)))
+        return with_words.withColumn(name, listed)
 
 
 def url_host(url: Column | str) -> Column:
@@ -103,7 +104,9 @@ def judge_urls(
         own_rules = listed.where(_is_in_turn(F.col("key"), turn, n_cascades)).select("key")
         cascade = Cascade.of(own_rules, pages.select(F.explode(keys).alias("key")), n_universe)
         fitting, better = free_name(judged, "fitting"), free_name(judged, "best")
-        longest = F.array_max(F.transform(fitting, lambda key: F.struct(F.length(key).alias("length"), key.alias("key"))))
+        longest = F.array_max(
+            F.transform(fitting, lambda key: F.struct(F.length(key).alias("length"), key.alias("key")))
+        )
         matched = cascade.with_listed(judged, fitting, keys)
         judged, best = with_columns_once(matched, **{better: F.greatest(best, longest)}).drop(fitting, best), better
     key = F.col(best)["key"]
