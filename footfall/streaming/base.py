@@ -5,8 +5,6 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +25,9 @@ STATE_SETTINGS = {
 # A table of updates is rewritten to its current rows once it consists of this many deliveries.
 MAX_UPDATE_FOLDERS = 16
 
+# A backlog is worked off in micro-batches of about this size, so a stop loses the work of one at most.
+MAX_BATCH_BYTES = 2**33
+
 _starting = Lock()
 
 
@@ -51,12 +52,12 @@ class StreamJob(ABC):
     def write(self, change: Change, batch: DataFrame) -> None:
         """Write one micro-batch of ``transform``'s output."""
 
-    def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
+    def start(self, inbox: str, interval: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES) -> StreamingQuery:
         """Look for new files every ``interval``, or else take those that are there and end."""
         spark = self.store.spark
-        arrivals = spark.readStream.schema(SCHEMAS[self.source_table]).parquet(inbox)
+        reader = spark.readStream.schema(SCHEMAS[self.source_table]).option("maxBytesPerTrigger", max_batch_bytes)
         writer = (
-            self.transform(arrivals)
+            self.transform(reader.parquet(inbox))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.store.folder.child(f"_checkpoints/{type(self).__name__}"))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
@@ -87,20 +88,6 @@ class StreamJob(ABC):
         change.commit()
 
 
-def first_copies(arrivals: DataFrame, id_column: str) -> DataFrame:
-    """The first row of each id, however late its copies come.
-
-    Streaming deduplication shuffles every row as it is. So each task first drops the copies within its own
-    Arrow batches, or a row that is delivered very often would swamp the one task that holds its id.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
-
-    return arrivals.mapInArrow(thin_out, arrivals.schema).dropDuplicates([id_column])
-
-
 def add_updates(change: Change, table: str, updates: DataFrame, current: Callable[[DataFrame], DataFrame]) -> None:
     """Append to a table whose readers apply ``current``, so that a delivery does not rewrite all of it."""
     change.append(table, updates)

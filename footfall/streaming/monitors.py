@@ -14,7 +14,7 @@ from footfall.operators.frames import other_columns
 from footfall.operators.geocoding import hourly_health
 from footfall.scratch import materialize
 from footfall.sources.store import Change, TableStore
-from footfall.streaming.base import StreamJob, add_updates, first_copies
+from footfall.streaming.base import StreamJob, add_updates
 
 
 class LookupHealth(StreamJob):
@@ -31,7 +31,7 @@ class LookupHealth(StreamJob):
         super().__init__(TableStore(spark, location, {"hours": schema}))
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return hourly_health(first_copies(arrivals.select("reply_id", "replied_at", "ok", X), "reply_id"))
+        return hourly_health(arrivals.select("reply_id", "replied_at", "ok", X).dropDuplicates(["reply_id"]))
 
     def write(self, change: Change, batch: DataFrame) -> None:
         change.replace("hours", batch)
@@ -51,7 +51,7 @@ class RunningFit(StreamJob):
         super().__init__(TableStore(spark, location, {"lines": schema}))
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        points = first_copies(arrivals.select("row_ord", "visitors_year", X, Y).dropna(), "row_ord")
+        points = arrivals.select("row_ord", "visitors_year", X, Y).dropna().dropDuplicates(["row_ord"])
         return fit_lines(points, ["visitors_year"])
 
     def write(self, change: Change, batch: DataFrame) -> None:
@@ -77,7 +77,7 @@ class ModelMonitor(StreamJob):
         self.model = model
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return first_copies(arrivals.select("row_ord", "exported_at", X, Y), "row_ord")
+        return arrivals.select("row_ord", "exported_at", X, Y).dropDuplicates(["row_ord"])
 
     def write(self, change: Change, batch: DataFrame) -> None:
         rows, error = score(materialize(batch, "rows"), self.model), F.col("residual")

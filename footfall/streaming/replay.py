@@ -1,7 +1,5 @@
 """Feeding stored history to a streaming job, to backfill it or to try it out."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +11,12 @@ def replay(history: DataFrame, arrival: str, job: StreamJob, inbox: str, deliver
 
     The job is started anew for each delivery and takes up from its checkpoint, as a scheduled run does.
     """
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = history.agg(F.percentile_approx(arrival, shares)).first()[0] or []
-    for after, end in pairwise([None, *sorted(set(ends))]):
-        undelivered = history if after is None else history.where(F.col(arrival) > after)
-        undelivered.where(F.col(arrival) <= end).write.mode("append").parquet(inbox)
+    position = F.col(arrival)
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts = history.agg(F.percentile_approx(position, shares)).first()[0] if shares else None
+    # The cuts are estimates. Counting those that a row lies beyond gives every row a delivery, however they round.
+    cuts = sorted(set(cuts or []))
+    delivery = sum((F.when(position > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    for number in range(len(cuts) + 1):
+        history.where(delivery == number).write.mode("append").parquet(inbox)
         job.catch_up(inbox)
