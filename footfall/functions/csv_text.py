@@ -21,8 +21,10 @@ def quotes_are_closed(text: Column) -> Column:
     return F.concat(text, F.lit("\n")).rlike(rf"\A(?:{_RECORD}\r?\n)*+\z")
 
 
-def count_quotes(text: Column) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a quoted field is open at the end of a line, given whether one was at its start."""
+    text = F.concat(F.lit('"'), line) if starts_inside else line
+    return F.when(line.contains('"'), ~quotes_are_closed(text)).otherwise(starts_inside)
 
 
 def records(text: Column) -> Column:

@@ -5,6 +5,7 @@ row per rejected file, with its ``file_id`` and a ``reason``.
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,9 +42,9 @@ def parse_whole_files(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def parse_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Parse files of any size from their lines (``file_id``, ``position``, ``line``), spread over many tasks."""
-    ordered = OrderedGroups.of(lines, ["file_id"], ["position"])
-    quotes = csv_text.count_quotes(F.col("line"))
-    files = materialize(ordered.rows.groupBy("file_id").agg((F.sum(quotes) % 2 == 0).alias("is_closed")), "files")
+    ordered = _with_quote_state(lines)
+    is_closed = ~F.max_by("ends_inside", "position")
+    files = materialize(ordered.rows.groupBy("file_id").agg(is_closed.alias("is_closed")), "files")
 
     # An open quote would make the rest of its file one record, so such files go before lines are gathered.
     closed = join_dimension(_with_record_no(ordered), files.where("is_closed"), ["file_id"], "left_semi")
@@ -60,12 +61,31 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return _typed(readable.unionByName(judged.where(rejected), allowMissingColumns=True), types)
 
 
+def _with_quote_state(lines: DataFrame) -> OrderedGroups:
+    """Tell for each line whether it ``starts_inside`` and ``ends_inside`` a quoted field.
+
+    A line is read for both ways in which it could start. If both end alike it fixes the state, and otherwise it
+    keeps or flips it. So the state anywhere is that of the last fixing line, changed by the flips since.
+    """
+    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
+    endings = {
+        "from_outside": csv_text.ends_inside_quotes(F.col("line"), starts_inside=False),
+        "from_inside": csv_text.ends_inside_quotes(F.col("line"), starts_inside=True),
+    }
+    ordered = OrderedGroups.of(lines.withColumns(endings), ["file_id"], ["position"])
+    flip = (from_outside & ~from_inside).cast("int")
+    counted = ordered.with_columns(flips=ordered.running_sum(flip))
+    fixed = F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips"))
+    anchored = counted.with_columns(fixed=replace(counted.latest(fixed), inclusive=False))
+    starts_inside = (F.coalesce("fixed", F.lit(0)) + F.col("flips") - flip) % 2 == 1
+    state = {"starts_inside": starts_inside, "ends_inside": F.when(starts_inside, from_inside).otherwise(from_outside)}
+    return replace(anchored, ranges=materialize(anchored.ranges.withColumns(state), "lines"))
+
+
 def _with_record_no(lines: OrderedGroups) -> DataFrame:
-    """A line starts a record if an even number of quotes comes before it, unless it is empty."""
-    quotes = csv_text.count_quotes(F.col("line"))
-    starts_record = (F.col("quotes_so_far") - quotes) % 2 == 0
-    counted = lines.with_columns(quotes_so_far=lines.running_sum(quotes))
-    filled = counted.where(~(starts_record & F.col("line").isin("", "\r")))
+    """A line that starts outside quotes starts a record, unless it is empty."""
+    starts_record = ~F.col("starts_inside")
+    filled = lines.where(~(starts_record & F.col("line").isin("", "\r")))
     numbered = filled.with_columns(starts=filled.running_sum(starts_record.cast("int")))
     return numbered.rows.select("file_id", "position", "line", (F.col("starts") - 1).alias("record_no"))
 

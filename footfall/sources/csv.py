@@ -7,7 +7,6 @@ inner quotes doubled, and null is an empty field.
 from collections.abc import Mapping
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +68,7 @@ def read_csv_folder(
     """Read a folder of delivered files. A file's path is its ``file_id``, and so gives the load order.
 
     ``extra_columns`` maps further required columns to their types. Files above ``whole_file_bytes`` are read
-    in parallel splits. In those, every quote must belong to a quoted field.
+    in parallel splits, by the same rules and with the same result.
     """
     types = {**RECORD_TYPES, **(extra_columns or {})}
     file_id, is_small = _file_id(F.col("_metadata.file_path")), F.col("_metadata.file_size") <= whole_file_bytes
@@ -83,10 +82,12 @@ def read_csv_folder(
 
 
 def _files_of_no_bytes(spark: SparkSession, path: str) -> DataFrame:
-    """Spark lists these but never reads them, so they would go unreported."""
-    files = spark.read.format("binaryFile").load(path)
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    unread = listed.select(_file_id(F.col("path"))).subtract(files.select(_file_id(F.col("_metadata.file_path"))))
+    """Spark lists these but never reads them, so they would go unreported. Its listing stays in the JVM."""
+    files, jvm = spark.read.format("binaryFile").load(path), spark._jvm
+    names = jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toList()
+    strings = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+    listed = DataFrame(strings.toDF(), spark)
+    unread = listed.select(_file_id(F.col("value"))).subtract(files.select(_file_id(F.col("_metadata.file_path"))))
     return unread.withColumn("reason", F.lit(EMPTY_FILE))
 
 

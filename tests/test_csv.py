@@ -23,6 +23,7 @@ FILES = {
     f'\N{BOM}{HEADER}\r\n\r\n"Ink, ""Paper""\r\nand\\",Alba, Avaria ,81310.0,2024,1.7e+06\r\n\nNA,"",x': None,
     '\nvisitors_year,"city",extra,name,country,visitors_count,name\n2020,Brno,e,first,K,unknown,second\n': None,
     f'{HEADER}\n5" Nails,A,K,1,2,3\n': None,
+    f'{HEADER}\n5" Nails,A\nBetween,"A\n""B"""\n7" Discs,A\n': None,
     f"{HEADER}\n": None,
     f'{HEADER}\nA,B,C,1,2,3\n"Cut, off': "ENDS_INSIDE_QUOTES",
     f"{HEADER}\nA,B,C,1,2,3\nA,B,C,1,2,3,\n": "RECORD_LONGER_THAN_HEADER",
@@ -36,6 +37,9 @@ RECORDS = [
     (0, 2, None, None, "x", None, None, None),
     (1, 1, "first", "Brno", "K", None, 2020, None),
     (2, 1, '5" Nails', "A", "K", 1, 2, 3),
+    (3, 1, '5" Nails', "A", None, None, None, None),
+    (3, 2, "Between", 'A\n"B"', None, None, None, None),
+    (3, 3, '7" Discs', "A", None, None, None, None),
 ]
 
 
@@ -56,6 +60,11 @@ def random_files(n):
         yield text.getvalue()[: rng.choice([None, None, rng.randrange(200)])]
 
 
+def stray_quotes(n):
+    rng = random.Random(5)
+    return (f"{HEADER}\n" + "".join(rng.choices(['"', '"', "a", ",", "\n", "\r\n"], k=40)) for _ in range(n))
+
+
 def test_files_are_read_whole_or_rejected_with_a_reason(spark):
     delivery = parse_csv_files(file_table(spark, FILES))
     assert_same_rows(delivery.records, RECORDS)
@@ -64,7 +73,7 @@ def test_files_are_read_whole_or_rejected_with_a_reason(spark):
 
 @pytest.mark.parametrize("whole_file_bytes", [10**6, 150, 0], ids=["whole", "mixed", "in splits"])
 def test_a_folder_reads_like_the_table(spark, large_cluster, tmp_path, whole_file_bytes):
-    texts = [text for text in FILES if text is not None and "Nails" not in text] + list(random_files(25))
+    texts = [text for text in FILES if text is not None] + [*random_files(25), *stray_quotes(25)]
     for file_id, text in enumerate(texts):
         (tmp_path / f"{file_id}.é 50%.csv").write_bytes(text.encode())
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "0"}):
