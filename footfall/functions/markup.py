@@ -21,59 +21,89 @@ from footfall.functions.text import WHITE_SPACE
 # This module travels with the job, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TABLES = pa.list_(
-    pa.struct(
-        {
-            "matched": pa.bool_(),
-            "n_header_rows": pa.int32(),
-            "n_cols": pa.int32(),
-            "rows": pa.list_(pa.list_(pa.string())),
-            "repairs": pa.list_(pa.string()),
-        }
-    )
+_LAYOUT = pa.struct(
+    {
+        "matched": pa.bool_(),
+        "n_header_rows": pa.int32(),
+        "n_cols": pa.int32(),
+        "rows": pa.list_(pa.list_(pa.string())),
+        "repairs": pa.list_(pa.string()),
+    }
 )
+_PAGE = pa.struct({"tables": pa.list_(_LAYOUT), "failure": pa.string()})
+
+# The tables of a page are one value, of which a task holds several copies. A cell takes some bytes besides its text.
+MAX_PAGE_BYTES, _CELL_BYTES = 2**29, 32
 
 _TABLE, _SECTION, _ROW, _CELL, _INLINE = range(5)
 _LEVELS = {
     "table": _TABLE, "thead": _SECTION, "tbody": _SECTION, "tfoot": _SECTION, "tr": _ROW, "td": _CELL, "th": _CELL
 }
 
-# From the HTML standard: the elements without content, and the widest span of a cell.
+# From the HTML standard: the elements without content, and those whose end tag may be left out with the
+# start tags that then end them.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_MAX_COLSPAN = 1000
+_ENDED_BY = {
+    "p": (
+        "address article aside blockquote dd details dialog div dl dt fieldset figcaption figure footer form "
+        "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section table ul"
+    ).split(),
+    "li": ["li"],
+    **dict.fromkeys(["dt", "dd"], ["dt", "dd"]),
+    **dict.fromkeys(["rt", "rp"], ["rt", "rp"]),
+    **dict.fromkeys(["caption", "colgroup"], ["colgroup"]),
+    "option": ["option", "optgroup", "hr"],
+    "optgroup": ["optgroup", "hr"],
+    "head": ["body"],
+}
 
-# A comment, style sheet or declaration, or else a tag with the groups: closing slash, name, attributes.
+# A comment, style sheet or declaration, or else a tag with the groups: closing slash, name, the name again if
+# the element holds raw text, attributes, and that raw text.
 _TOKEN = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|style(?=[\s>]).*?(?:</style\s*>|\Z)|[!?][^>]*+>?"""
-    r"""|(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""",
+    r"""|(/)?((script|textarea|title)(?=[\s>])|[a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?+"""
+    r"""(?(1)|(?(3)(?:(?<=/>)|(.*?)(?=</\3[\s/>]|\Z)))))""",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
+_DECIMAL_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _SPAN = re.compile(r"\s*\+?0*([1-9][0-9]{0,17})\s*")
 _GAP = re.compile(f"[{WHITE_SPACE}]{{2,}}|[\r\n]")
 
 
+class _PageTooLarge(Exception):
+    """Spans or nesting blow a page's tables up beyond what can be held."""
+
+
 def html_tables(html: Column, pattern: str, recover: bool = False) -> Column:
-    """The visible tables with cells on a page, in the order of their start tags.
+    """The visible ``tables`` with cells on a page, in the order of their start tags, or its ``failure``.
 
     Each has its ``rows`` of cell texts with spans written out, header rows first and footer rows last,
     and is ``matched`` if one piece of text inside it matches ``pattern``. ``repairs`` names the damage
     that was worked around. With ``recover``, cells outside any table form one, and a row in which the
-    page breaks off is left out, because its last number may be cut. A page that cannot be decoded at all
-    has no tables.
+    page breaks off is left out, because its last number may be cut. A page whose tables would take more
+    than ``MAX_PAGE_BYTES`` when written out has none, and a failure that says so.
     """
     search = re.compile(pattern).search
 
-    def read_page(page: pa.Scalar) -> list[dict]:
+    def read_page(page: pa.Scalar) -> dict:
+        room = MAX_PAGE_BYTES
+
+        def claim(n_bytes: int) -> None:
+            nonlocal room
+            if (room := room - n_bytes) < 0:
+                raise _PageTooLarge
+
         try:
-            layouts = (table.layout(search) for table in _read_tables(page.as_py() or "", recover))
-            return [layout for layout in layouts if layout["n_cols"]]
-        except (ValueError, MemoryError):
-            return []
+            layouts = [table.layout(search) for table in _read_tables(page.as_py() or "", recover, claim)]
+        except _PageTooLarge:
+            return {"tables": [], "failure": f"TOO_LARGE: its tables would take over {MAX_PAGE_BYTES} bytes"}
+        return {"tables": [layout for layout in layouts if layout["n_cols"]]}
 
-    @F.arrow_udf(from_arrow_type(_TABLES))
+    @F.arrow_udf(from_arrow_type(_PAGE))
     def read_pages(pages: pa.Array) -> pa.Array:
-        return pa.array(map(read_page, pages), _TABLES)
+        return pa.array(map(read_page, pages), _PAGE)
 
     return read_pages(html)
 
@@ -81,8 +111,8 @@ def html_tables(html: Column, pattern: str, recover: bool = False) -> Column:
 class _Table:
     """A table being read. It shares the page's list of texts, so a cell includes the tables nested in it."""
 
-    def __init__(self, texts: list[str], *repairs: str):
-        self.texts, self.start, self.end, self.repairs = texts, len(texts), None, set(repairs)
+    def __init__(self, texts: list[str], claim: Callable[[int], None], *repairs: str):
+        self.texts, self.claim, self.start, self.end, self.repairs = texts, claim, len(texts), None, set(repairs)
         self.sections = {"thead": [], "tbody": [], "tfoot": []}
         self.rows, self.open_level, self.open_cell = self.sections["tbody"], _TABLE, None
 
@@ -95,6 +125,7 @@ class _Table:
         if self.open_level == _CELL:
             kind, cell_attributes, start = self.open_cell
             text = _GAP.sub(" ", "".join(self.texts[start:]).strip(WHITE_SPACE))
+            self.claim(len(text))
             self.rows[-1].append((kind, cell_attributes, text))
         if level == _TABLE:
             self.end = len(self.texts)
@@ -120,7 +151,7 @@ class _Table:
     def layout(self, search: Callable) -> dict:
         head, body, foot = self.sections.values()
         header = head or list(takewhile(lambda cells: all(kind == "th" for kind, _, _ in cells), body))
-        rows = _write_out_spans(head + body + foot)
+        rows = _write_out_spans(head + body + foot, self.claim)
         return {
             "matched": any(map(search, self.texts[self.start : self.end])),
             "n_header_rows": len(header),
@@ -130,76 +161,90 @@ class _Table:
         }
 
 
-def _read_tables(html: str, recover: bool) -> list[_Table]:
+def _read_tables(html: str, recover: bool, claim: Callable[[int], None]) -> list[_Table]:
     texts, tables, nested = [""], [], []
     for closing, tag, attributes, text in _visible_tags(html):
         if tag == "table" and not closing:
             if nested and nested[-1].open_level < _CELL:
                 nested.pop().break_off(drop_open_row=False)
-            tables.append(_Table(texts))
+            tables.append(_Table(texts, claim))
             nested.append(tables[-1])
         elif tag in _LEVELS:
             if recover and not nested and not closing:
-                tables.append(_Table(texts, "STRAY_CELLS"))
+                tables.append(_Table(texts, claim, "STRAY_CELLS"))
                 nested.append(tables[-1])
             if nested:
                 (nested.pop() if tag == "table" else nested[-1]).take(closing, tag, attributes)
         elif tag == "br":
             texts.append("\n")
-        texts.append(unescape(text) if tag else texts.pop() + unescape(text))
+        texts.append(text if tag else texts.pop() + text)
     for table in nested:
         table.break_off(drop_open_row=recover)
     return tables
 
 
 def _visible_tags(html: str) -> Iterator[tuple[bool, str, str, str]]:
-    """(closing, tag, attributes, text after it). The tag is empty where a comment or hidden element was."""
-    parts = iter(_TOKEN.split(html)[1:])
-    hidden, inner_tables, inner_namesakes = None, 0, 0
-    for slash, tag, attributes, text in zip(parts, parts, parts, parts):
+    """(closing, tag, attributes, decoded text after it). The tag is empty where a comment or hidden element was."""
+    parts, hidden = iter(_TOKEN.split(html)[1:]), []
+    for closing, tag, _, attributes, raw_text, text in zip(*[parts] * 6):
         tag, attributes = (tag.lower(), attributes.lower()) if tag else ("", "")
-        if hidden:
-            step = -1 if slash else 1
-            if tag == "table":
-                inner_tables += step
-                has_ended = inner_tables < 0
-            elif tag in _LEVELS:
-                has_ended = not inner_tables and _LEVELS[tag] <= _LEVELS.get(hidden, _INLINE)
-            else:
-                inner_namesakes += step * (tag == hidden)
-                has_ended = inner_namesakes < 0
-            if not has_ended:
-                continue
-            if slash and tag == hidden:
-                tag = ""
-            hidden, inner_tables, inner_namesakes = None, 0, 0
-        if "style" in attributes and "display:none" in "".join(_attribute(attributes, "style").split()):
-            if tag not in _VOID_TAGS:
-                hidden = tag
-                continue
+        if hidden and _end_elements(hidden, bool(closing), tag):
             tag = ""
-        yield slash == "/", tag, attributes, text
-
-
-def _write_out_spans(rows: list[list[tuple]]) -> list[list[str]]:
+        if hidden or "style" in attributes and "display:none" in "".join(_attribute(attributes, "style").split()):
+            if tag and not closing and tag not in _VOID_TAGS and not _SELF_CLOSING.search(attributes):
+                hidden.append(tag)
+            tag = ""
+        if not hidden:
+            text = raw_text if raw_text and tag == "script" else _decode(raw_text or text)
+            yield bool(closing), tag, attributes, text
+
+
+def _end_elements(open_tags: list[str], closing: bool, tag: str) -> bool:
+    """Remove the open elements that a tag ends, innermost first. True if it is the end tag of one of them."""
+    is_table_part = tag in _LEVELS and (closing or tag != "table")
+    while open_tags:
+        name = open_tags.pop()
+        if closing and name == tag:
+            return True
+        if is_table_part or name in _LEVELS:
+            is_ended = is_table_part and _LEVELS[tag] <= _LEVELS.get(name, _INLINE)
+        elif closing:
+            is_ended = name in _ENDED_BY or tag in open_tags
+        else:
+            is_ended = tag in _ENDED_BY.get(name, ())
+        if not is_ended:
+            open_tags.append(name)
+            break
+    return False
+
+
+def _write_out_spans(rows: list[list[tuple]], claim: Callable[[int], None]) -> list[list[str]]:
     """Put each cell in the first free column of its row, and copy it over its spans."""
-    slots = [{} for _ in rows]
+    slots: list[list[str | None]] = [[] for _ in rows]
     for top, cells in enumerate(rows):
-        left = 0
+        own, left = slots[top], 0
         for _, attributes, text in cells:
-            while left in slots[top]:
+            while left < len(own) and own[left] is not None:
                 left += 1
-            slots[top][left] = text
+            own[left : left + 1] = [text]
             if "span" in attributes:
-                columns = range(left, left + min(_span(attributes, "colspan"), _MAX_COLSPAN))
+                right = left + _span(attributes, "colspan")
                 for row in slots[top : top + _span(attributes, "rowspan")]:
-                    row.update({column: text for column in columns if column not in row})
-    return [[row.get(column, "") for column in range(max(row, default=-1) + 1)] for row in slots]
+                    claim((right - left) * len(text) + max(right - len(row), 0) * _CELL_BYTES)
+                    row += [None] * (right - len(row))
+                    row[left:right] = [text if held is None else held for held in row[left:right]]
+    claim(len(slots) * max(map(len, slots), default=0) * _CELL_BYTES)
+    return [[text or "" for text in row] for row in slots]
+
+
+def _decode(text: str) -> str:
+    """Eight digits already lie beyond Unicode, and Python refuses to convert some thousands."""
+    return unescape(_DECIMAL_ENTITY.sub(r"&#\1", text)) if "&" in text else text
 
 
 def _attribute(attributes: str, wanted: str) -> str:
     values = ("".join(value) for name, *value in _ATTRIBUTE.findall(attributes) if name == wanted)
-    return unescape(next(values, ""))
+    return _decode(next(values, ""))
 
 
 def _span(attributes: str, name: str) -> int:

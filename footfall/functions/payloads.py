@@ -6,37 +6,48 @@ from pyspark.sql import functions as F
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
     "columnNameOfCorruptRecord": "mismatch",
 }
 
 # The inside of the page's JSON string, as far as it goes, without half an escape at a cut end.
 _PAGE_STRING = r'"text"\s*:\s*(?:\{\s*"\*"\s*:\s*)?"((?:[^"\\]++|\\u[0-9a-fA-F]{4}|\\[^u])*+)'
 
+# A JSON string: group 1 if it is a key, and else its two quotes.
+_KEY_OR_VALUE = r'("(?:[^"\\]++|\\.)*+"\s*+:)|(")(?:[^"\\]++|\\.)*+(")'
+
 
 def is_complete_json(payload: Column) -> Column:
     """True if the text is exactly one JSON value.
 
-    Spark stops reading after the first value and overlooks what follows. So the text is put in an array
-    with its own hash after it, and is whole only if the hash comes back as the second and last element.
+    Spark stops reading after the first value and overlooks what follows. So the text is put in an object, once
+    as the content of an array and once as a member's value, which only a single value can both be. It is whole
+    if the parser then gets as far as its hash, which ends the object.
     """
-    marker = F.xxhash64(payload).cast("string")
-    wrapped = F.concat(F.lit("["), payload, F.lit(","), marker, F.lit("]"))
-    return F.slice(F.from_json(wrapped, "array<string>", _STRICT), 2, 2).eqNullSafe(F.array(marker))
+    marker = F.xxhash64(payload)
+    parts = '{"items":[', payload, '],"value":', payload, ',"marker":', marker.cast("string"), "}"
+    return F.from_json(F.concat(*map(F.lit, parts)), "marker bigint", _STRICT)["marker"].eqNullSafe(marker)
 
 
 def parse_reply(payload: Column) -> Column:
-    """The payload as a struct for ``page_text``. A variant keeps the string "5" apart from the number."""
-    return F.from_json(payload, "parse struct<text:struct<`*`:variant>>, mismatch string", _STRICT)
+    """The payload as a struct for ``page_text``."""
+    return F.from_json(payload, "parse struct<text:struct<`*`:string>>, mismatch string", _STRICT)
+
 
+def page_text(payload: Column, reply: Column) -> Column:
+    """The page in a parsed reply; null unless the path ends in a string. Of repeated keys the last counts.
 
-def page_text(reply: Column) -> Column:
-    """The page in a parsed reply; null unless the path ends in a string. Of repeated keys the last counts."""
+    Spark hands over any other value as its JSON text, and a repeated key of another type leaves the earlier value
+    in place. Where either is possible, the path is followed again with all strings emptied.
+    """
     page = reply["parse"]["text"].getField("*")
-    # A repeated key of another type leaves the earlier value in the struct, and only flags a mismatch.
-    last_value = _member(_member(_member(reply["mismatch"], "parse"), "text"), "*")
-    stands = reply["mismatch"].isNull() | last_value.isNotNull()
-    return F.when((F.schema_of_variant(page) == "STRING") & stands, page.cast("string"))
+    emptied = F.regexp_replace(payload, _KEY_OR_VALUE, "$1$2$3")
+    is_string = (
+        F.when(reply["mismatch"].isNotNull(), _member(_member(_member(emptied, "parse"), "text"), "*") == "")
+        .when(F.left(page, F.lit(1)).rlike(r"[-\[{0-9tf]"), parse_reply(emptied)["parse"]["text"].getField("*") == "")
+        .otherwise(True)
+    )
+    return F.when(page.isNotNull() & is_string, page)
 
 
 def salvaged_text(payload: Column) -> Column:

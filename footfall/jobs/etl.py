@@ -83,6 +83,7 @@ def run_etl(
 
 
 def _report_pages(pages: DataFrame, report_dir: str) -> dict[str, int]:
+    pages = materialize(pages, "outcomes")
     write_table(page_problems(pages), f"{report_dir}/page_problems")
     funnel = pages.agg(
         F.count("*").alias("responses"),

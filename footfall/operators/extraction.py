@@ -38,7 +38,7 @@ def unwrap_payloads(responses: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     return (
-        with_columns_once(parsed, html=page_text(F.col("_reply")))
+        with_columns_once(parsed, html=page_text(payload, F.col("_reply")))
         .withColumns({"fetch_status": status, "html": F.when(status == OK, html)})
         .drop("_whole", "_reply")
     )
@@ -52,14 +52,15 @@ def fetched_pages(responses: DataFrame) -> DataFrame:
 
 def all_tables(pages: DataFrame, rules: ListingRules = ListingRules()) -> DataFrame:
     """One row per table in each page's ``html``: ``table_idx``, ``matched``, ``headers`` and ``body``."""
-    tables = F.posexplode(html_tables(F.col("html"), rules.table_regex)).alias("table_idx", "_table")
+    tables = F.posexplode(html_tables(F.col("html"), rules.table_regex)["tables"]).alias("table_idx", "_table")
     return _spell_out(pages.select(*other_columns(pages, "html"), tables))
 
 
 def choose_table(pages: DataFrame, rules: ListingRules = ListingRules(), recover: bool = False) -> DataFrame:
     """Each page with its listing: the first table that matches the pattern, else the one with most cells.
 
-    A page without tables stays, with a null ``table_idx``.
+    A page without tables stays, with a null ``table_idx``. So does one that could not be laid out, whose
+    ``parse_failure`` says why.
     """
 
     def preference(table: Column, index: Column) -> Column:
@@ -67,11 +68,11 @@ def choose_table(pages: DataFrame, rules: ListingRules = ListingRules(), recover
         return F.struct(~table["matched"], F.when(~table["matched"], -cells), index.alias("index"))
 
     chosen = (
-        with_columns_once(pages, _tables=html_tables(F.col("html"), rules.table_regex, recover))
-        .withColumn("table_idx", F.array_min(F.transform("_tables", preference))["index"])
-        .withColumn("_table", F.get("_tables", F.col("table_idx")))
+        with_columns_once(pages, _page=html_tables(F.col("html"), rules.table_regex, recover))
+        .withColumn("table_idx", F.array_min(F.transform("_page.tables", preference))["index"])
+        .withColumns({"_table": F.get("_page.tables", F.col("table_idx")), "parse_failure": F.col("_page.failure")})
     )
-    return _spell_out(chosen.drop("html", "_tables"))
+    return _spell_out(chosen.drop("html", "_page"))
 
 
 def describe_choice(chosen: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def screen_pages(responses: DataFrame, rules: ListingRules = ListingRules()) ->
 def summarize_pages(screened: DataFrame) -> DataFrame:
     """One row per response of ``screen_pages``: its ``outcome``, the ``failed_stage`` and its funnel."""
     pages = screened.groupBy(
-        *PAGE_COLUMNS, "fetch_status", "status", "missing_columns", "rows_extracted"
+        *PAGE_COLUMNS, "fetch_status", "parse_failure", "status", "missing_columns", "rows_extracted"
     ).agg(*funnel_counts(F.col("row_idx").isNotNull()))
     outcome = (
         F.when(F.col("fetch_status") != OK, "FETCH_FAILED")
@@ -135,7 +136,7 @@ def summarize_pages(screened: DataFrame) -> DataFrame:
 def page_problems(summaries: DataFrame) -> DataFrame:
     """The responses that failed, and those whose listing was read but lacks a standard column."""
     problems = summaries.where((F.col("outcome") != OK) | (F.size("missing_columns") > 0))
-    return problems.select(*PAGE_COLUMNS, "outcome", "failed_stage", "fetch_status", "missing_columns")
+    return problems.select(*PAGE_COLUMNS, "outcome", "failed_stage", "fetch_status", "missing_columns", "parse_failure")
 
 
 def recover_listings(responses: DataFrame, rules: ListingRules = ListingRules()) -> DataFrame:
