@@ -69,6 +69,5 @@ def publish_place_scores(gazetteer: DataFrame, saved_models: DataFrame, table_di
     if model is None:
         log.warning("No place is scored: there is no usable saved model")
         return scores
-    scores.write.option("partitionOverwriteMode", "dynamic").parquet(table_dir, "overwrite", partitionBy="model_id")
-    written = gazetteer.sparkSession.read.schema(scores.schema).parquet(table_dir)
-    return written.where(F.col("model_id") == model.model_id).select(*scores.columns)
+    written = write_table(scores.drop("model_id"), f"{table_dir}/model_id={model.model_id}")
+    return written.withColumn("model_id", F.lit(model.model_id).cast("bigint")).select(*scores.columns)

@@ -1,6 +1,6 @@
 """Statistics of the features themselves: profile, quantiles and correlation."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.models.features import FEATURE_COLUMNS, X, Y
@@ -15,6 +15,9 @@ TAIL_PERCENTILES = (1, 25, 50, 75, 99)
 # The sketch behind approximate percentiles misplaces a value by at most 1 / accuracy of the rows.
 SKETCH_ACCURACY = 5_000
 
+# The sketch holds doubles, which tell integers apart only up to here.
+_LAST_EXACT = 2**53 - 1
+
 _STATISTICS = (
     "column_name string, data_type string, n bigint, mean_value double, std_dev double, "
     "min_value bigint, max_value bigint"
@@ -72,11 +75,31 @@ def approximate_percentiles(features: DataFrame) -> DataFrame:
         *(F.percentile_approx(name, shares, SKETCH_ACCURACY).alias(name) for name in FEATURE_COLUMNS),
     )
     labelled = F.map_from_arrays(F.lit(list(TAIL_PERCENTILES)), "estimates")
-    return (
+    estimates = (
         sketched.unpivot(["visitors_year", "n"], list(FEATURE_COLUMNS), "column_name", "estimates")
         .select("*", F.explode(labelled).alias("percentile", "estimate"))
         .select("visitors_year", "column_name", "percentile", "n", "estimate")
     )
+    estimates, is_exact = materialize(estimates, "estimates"), F.col("estimate").between(-_LAST_EXACT, _LAST_EXACT)
+    if estimates.where(~is_exact).isEmpty():
+        return estimates
+    return estimates.where(is_exact).unionByName(_as_stored_values(estimates.where(~is_exact), features))
+
+
+def _as_stored_values(estimates: DataFrame, features: DataFrame) -> DataFrame:
+    """Replace each rounded estimate by the value of the right rank among those that round to it."""
+    keys = estimates.drop("estimate").columns
+    year, value, estimate = F.col("visitors_year").cast("string"), F.col("value"), F.col("estimate").cast("double")
+    values = features.unpivot("visitors_year", list(FEATURE_COLUMNS), "column_name", "value").select(
+        F.explode(F.array(year, F.lit("all"))).alias("years"), "column_name", "value"
+    )
+    joined = join_dimension(values, estimates.withColumn("years", F.nvl(year, F.lit("all"))), ["years", "column_name"])
+    # All lower values count as one null, which leaves at most 2,048 rows to an estimate.
+    alike = F.when(value.cast("double") == estimate, value).alias("value")
+    counts = joined.where(value.cast("double") <= estimate).groupBy(*keys, alike).count()
+    ranked = counts.withColumn("rank", F.sum("count").over(Window.partitionBy(*keys).orderBy("value")))
+    is_high_enough = 100 * F.col("rank") >= F.col("percentile") * F.col("n")
+    return ranked.groupBy(*keys).agg(F.coalesce(F.min(F.when(is_high_enough, value)), F.max(value)).alias("estimate"))
 
 
 def yearly_correlation(features: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """How far the population line can be trusted: influence, validation on unseen cities, and resampling."""
 
 import math
-from itertools import accumulate
+from dataclasses import replace
+from itertools import accumulate, batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +10,13 @@ from pyspark.sql import functions as F
 from footfall.models.features import X, Y, draw
 from footfall.models.regression import MIN_POINTS, fit_summary, residual, squared_error
 from footfall.models.scoring import not_below_zero
-from footfall.operators.frames import empty_table
+from footfall.operators.frames import empty_table, union_all
 from footfall.operators.joins import join_dimension
+from footfall.operators.ordering import OrderedGroups
 from footfall.scratch import materialize
 
 # A leverage of exactly 1 comes out of floating point at least this close to it.
 _FULL_LEVERAGE = 1 - 1e-12
-_DECIMAL_LIMIT = 1e37
 
 
 def influential_points(features: DataFrame) -> DataFrame:
@@ -40,40 +41,38 @@ def influential_points(features: DataFrame) -> DataFrame:
 def leave_city_out(museums: DataFrame, cities: DataFrame) -> DataFrame:
     """For each city, the line fitted on all the others and its mean absolute error on that city.
 
-    Nothing is refitted: a city's sums are subtracted from the totals. They are exact decimals wherever
-    38 digits suffice, so even a dominant city leaves no trace in its own line.
+    Nothing is refitted, and nothing is subtracted from a total: each city's line comes from the sums over the
+    cities before it and those after it. So even a dominant city leaves no trace in its own line.
     """
     counted = museums.groupBy("city_id").agg(F.count("*").alias("n"), F.sum(F.col(Y).cast("decimal(19)")).alias(Y))
     populated = cities.where(F.col(X).isNotNull()).select(F.col("id").alias("city_id"), X)
     per_city = materialize(counted.join(populated, "city_id"), "cities")
 
-    magnitudes = per_city.agg(*(F.sum(F.abs(term)) for term in _power_sums("double"))).first()
-    number = "decimal(38)" if max(value or 0 for value in magnitudes) < _DECIMAL_LIMIT else "double"
-    own = _power_sums(number)
-    totals = per_city.agg(*map(F.sum, own)).first()
-    others = per_city.select(
-        "city_id",
-        "n",
-        X,
-        *((F.lit(total).cast(number) - term).alias(f"_{i}") for i, (total, term) in enumerate(zip(totals, own))),
+    # Populations are measured from that of the largest other city, which keeps the sums of squares well conditioned.
+    largest = per_city.orderBy(F.desc("n"), "city_id").take(2)
+    if len(largest) < 2:
+        schema = "city_id bigint, n bigint, intercept double, slope double, prediction double, mae double"
+        return empty_table(museums.sparkSession, schema)
+    is_largest = F.col("city_id") == largest[0].city_id
+    others = union_all(
+        [
+            _sums_around(per_city, largest[0][X]).where(~is_largest),
+            _sums_without(per_city.where(is_largest), per_city.where(~is_largest), largest[1][X]),
+        ]
     )
 
-    # Centring on the whole part of the mean keeps the large terms exact. Only the remainder is divided.
-    n, sum_x, sum_y, sum_xx, sum_xy = (F.col(f"_{i}") for i in range(len(own)))
-    mean_x, mean_y = (total.cast("double") / n.cast("double") for total in (sum_x, sum_y))
-    centre = F.rint(mean_x).cast(number)
-    rest = sum_x - centre * n
-    sxx = (sum_xx - centre * (sum_x + rest)).cast("double") - rest.cast("double") ** 2 / n.cast("double")
-    sxy = (sum_xy - centre * sum_y).cast("double") - rest.cast("double") * mean_y
-    slope = F.col("slope")
+    n, sum_d, sum_y, sum_dd, sum_dy = (F.col("sums")[term] for term in range(5))
+    mean_d, mean_y, slope = sum_d / n, sum_y / n, F.col("slope")
+    sxx, sxy = sum_dd - sum_d * mean_d, sum_dy - sum_d * mean_y
     lines = others.where(n >= MIN_POINTS).withColumn("slope", F.when(sxx > 0, sxy / sxx).otherwise(0.0))
     lines = lines.select(
         "city_id",
         "n",
-        (mean_y - slope * mean_x).alias("intercept"),
+        (mean_y - slope * (F.col("centre") + mean_d)).alias("intercept"),
         slope,
-        not_below_zero(mean_y + slope * (F.col(X) - mean_x)).alias("prediction"),
+        not_below_zero(mean_y + slope * (_distance(F.col("centre")) - mean_d)).alias("prediction"),
     )
+    lines = materialize(lines, "lines")
     held_out = join_dimension(museums.select("city_id", Y), lines, ["city_id"], counted_in="n")
     return held_out.groupBy(*lines.columns).agg(F.avg(F.abs(F.col(Y) - F.col("prediction"))).alias("mae"))
 
@@ -114,10 +113,31 @@ def slope_interval(features: DataFrame, resamples: int = 200, seed: int = 42) ->
     )
 
 
-def _power_sums(number: str) -> list[Column]:
-    """A city's share of n, Σx, Σy, Σx² and Σxy, in the given number type."""
-    n, x, sum_y = (F.col(name).cast(number) for name in ("n", X, Y))
-    return [n, n * x, sum_y, n * x * x, x * sum_y]
+def _sums_around(per_city: DataFrame, centre: int) -> DataFrame:
+    """Add to each city the ``sums`` of the cities before and after it, and their ``centre``."""
+    ordered = OrderedGroups.of(per_city, [], ["city_id"])
+    sides = {
+        f"{side}_{number}": replace(ordered.running_sum(term), inclusive=False, backward=side == "after")
+        for number, term in enumerate(_power_sums(centre))
+        for side in ("before", "after")
+    }
+    sums = F.array(*(F.zeroifnull(before) + F.zeroifnull(after) for before, after in batched(sides, 2)))
+    return ordered.with_columns(**sides).rows.withColumns({"sums": sums, "centre": F.lit(centre)}).drop(*sides)
+
+
+def _sums_without(city: DataFrame, others: DataFrame, centre: int) -> DataFrame:
+    sums = others.agg(F.array(*map(F.sum, _power_sums(centre))))
+    return city.withColumns({"sums": sums.scalar(), "centre": F.lit(centre)})
+
+
+def _power_sums(centre: int) -> list[Column]:
+    """A city's share of n, Σd, Σy, Σd² and Σdy, where d is its population less ``centre``."""
+    n, d, sum_y = F.col("n").cast("double"), _distance(F.lit(centre)), F.col(Y).cast("double")
+    return [n, n * d, sum_y, n * d * d, d * sum_y]
+
+
+def _distance(centre: Column) -> Column:
+    return (F.col(X).cast("decimal(20)") - centre).cast("double")
 
 
 def _poisson(uniform: Column, largest: int = 12) -> Column:

@@ -5,7 +5,6 @@ features sums the loss and its gradient at a few trial lines. Each gradient rule
 and the polygon that remains yields both the next trials and a proven bound on the distance to the optimum.
 """
 
-import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -20,14 +19,13 @@ from footfall.models.regression import MIN_POINTS, fit_summary, residual, square
 from footfall.operators.frames import summary_table
 from footfall.scratch import cached
 
-log = logging.getLogger(__name__)
-
 HUBER_DELTA = 1_000_000
 PERCENTILES = (10, 50, 90)
 
 # The search ends once the loss is provably within this share of the smallest possible.
+# One that has not after so many passes fails, rather than return an unproven line.
 TOLERANCE = 1e-9
-MAX_PASSES = 100
+MAX_PASSES = 300
 
 # How far from the polygon's centre trials lie, relative to its size. About a dozen passes are typical with this.
 _TRIAL_SPREAD = 0.3
@@ -116,7 +114,7 @@ def _minimize(features: DataFrame, loss: Loss, parameters: Sequence[float]) -> l
             for (search, trial), result in zip(trials, _evaluate(points, loss, trials)):
                 search.record(trial, result.loss, np.array([result.by_shift, result.by_tilt]))
         else:
-            log.warning("The fit did not reach its tolerance in %d passes", MAX_PASSES)
+            raise ArithmeticError(f"The fit did not reach its tolerance in {MAX_PASSES} passes")
 
     fits = []
     for search in searches:

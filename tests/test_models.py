@@ -14,6 +14,7 @@ from footfall.config import Holdout
 from footfall.jobs.evaluate import evaluate_model, publish_place_scores
 from footfall.jobs.train import train_country_effects, train_forest, train_line
 from footfall.models import country_effects, diagnostics, plots, robust
+from footfall.models.description import approximate_percentiles
 from footfall.models.features import lowest_share_cutoff, sample_by_country, split_features
 from footfall.models.polynomial import polynomial_curves
 from footfall.models.regression import Line, fit_lines
@@ -188,7 +189,8 @@ def test_scoring_places_replaces_only_that_models_predictions(spark, tmp_path):
         models = frame(spark, [(model_id, at(0), 0.0, slope)], "saved_models")
         publish_place_scores(frame(spark, [(7, "Alba", "K", 10, 0.0, 0.0)], "gazetteer"), models, str(tmp_path))
     assert_same_rows(spark.read.parquet(str(tmp_path)).select("model_id", "predicted_visitors"), [(1, 10), (2, 30)])
-    assert publish_place_scores(frame(spark, [], "gazetteer"), models, f"{tmp_path}/none").isEmpty()
+    assert publish_place_scores(frame(spark, [], "gazetteer"), models, str(tmp_path)).isEmpty()
+    assert tuples(spark.read.parquet(str(tmp_path)).select("model_id")) == [(1,)]
 
 
 def test_polynomials(spark, tables):
@@ -299,14 +301,36 @@ def test_a_point_that_alone_sets_the_slope_is_not_reported_as_influential(spark)
 
 
 def test_a_dominant_city_leaves_no_trace_in_its_own_line(spark):
-    def own_line(population, count):
-        lines = diagnostics.leave_city_out(
-            *one_museum_per_city(spark, [(population, count), (7, 10), (8, 13), (9, 16)])
-        )
-        return tuples(lines.where("city_id = 0").select("intercept", "slope"))
+    def own_line(city_id, own):
+        pairs = [(7, 10), (8, 13), (9, 16)]
+        pairs.insert(city_id, own)
+        lines = diagnostics.leave_city_out(*one_museum_per_city(spark, pairs))
+        return tuples(lines.where(F.col("city_id") == city_id).select("intercept", "slope"))
+
+    for own in [(5, 5), (4 * 10**18, 10**18), (2**63 - 1, 2**63 - 1)]:
+        assert_same_rows(own_line(0, own) + own_line(2, own), [(-11.0, 3.0)] * 2, tolerance=1e-12)
+
+
+def test_approximate_percentiles_of_huge_values_are_stored_values_of_the_right_rank(spark):
+    rows = [(2024, 2**53 + 1, 2**60 + rank) for rank in range(1, 101)]
+    estimates = approximate_percentiles(
+        frame(spark, rows, "visitors_year int, population bigint, visitors_count bigint")
+    )
+    assert_same_rows(
+        estimates,
+        [
+            (year, column, percentile, 100, value)
+            for year in (2024, None)
+            for percentile in (1, 25, 50, 75, 99)
+            for column, value in (("population", 2**53 + 1), ("visitors_count", 2**60 + percentile))
+        ],
+    )
+
 
-    assert own_line(5, 5) == own_line(10**15, 10**18) == [(-11.0, 3.0)]
-    assert len(own_line(2**63 - 1, 2**63 - 1)) == 1
+def test_a_robust_fit_fails_rather_than_return_an_unproven_line(spark, monkeypatch):
+    monkeypatch.setattr(robust, "MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="tolerance"):
+        robust.quantile_lines(points(spark, FIVE_POINTS))
 
 
 def test_country_effects_match_ridge_regression_on_dummy_columns(spark, tables, tmp_path):
