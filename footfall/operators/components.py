@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_dimension
-from footfall.scratch import materialize
+from footfall.scratch import materialize, scratch_scope
 
 # This module travels with the job, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,16 +28,21 @@ EDGES_PER_BATCH = 1_000_000
 
 def connected_components(edges: DataFrame, edges_per_batch: int = EDGES_PER_BATCH) -> DataFrame:
     """Label the ends of ``edges`` (``a``, ``b``): one row per ``node``, whose ``component`` is one of its nodes."""
-    labels = None
+    spark, labels, earlier = edges.sparkSession, None, None
     for seed in count():
-        leaders = materialize(_choose_leaders(edges, seed, edges_per_batch), "leaders")
-        steps = leaders.select("node", "leader")
-        labels = steps if labels is None else materialize(_follow(labels, "leader", steps), "labels")
-        if leaders.where(~F.col("unanimous")).isEmpty():
+        with scratch_scope(spark, keep=True) as tables:
+            leaders = materialize(_choose_leaders(edges, seed, edges_per_batch), "leaders")
+            steps = leaders.select("node", "leader")
+            labels = steps if labels is None else materialize(_follow(labels, "leader", steps), "labels")
+            if not (is_done := leaders.where(~F.col("unanimous")).isEmpty()):
+                between_leaders = _follow(_follow(edges, "a", steps), "b", steps).where(F.col("a") != F.col("b"))
+                ends = between_leaders.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                edges = materialize(ends.distinct(), "edges")
+        if earlier:
+            earlier.remove()
+        if is_done:
             return labels.withColumnRenamed("leader", "component")
-        between_leaders = _follow(_follow(edges, "a", steps), "b", steps).where(F.col("a") != F.col("b"))
-        ends = between_leaders.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = materialize(ends.distinct(), "edges")
+        earlier = tables
 
 
 def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -1,32 +1,32 @@
 """Exact totals of the places within a radius of each place, without forming the pairs of a dense area.
 
-Places become points on the unit sphere, where the date line and the poles are nothing special. Space is cut
-into cubes, and each place visits the few cubes within its reach. The places of a cube are sorted along a
-space-filling curve and packed into boxes of a fixed size, those into larger boxes, and so on. A box that lies
-wholly within reach counts with its totals, one out of reach is skipped, and only the boxes on the rim of the
-circle are opened. However many places share a cube or a point, no group is larger than one box.
+Places become points on the unit sphere, where the date line and the poles are nothing special. Places at the same
+point count as one. Space is cut into cubes, whose points are sorted along a space-filling curve and packed into
+leaves of a fixed size, those into larger boxes, and so on. Then box is walked against box: two that lie wholly
+within reach of each other count with their totals, two out of reach are dropped, and the others are opened.
+Points are compared only within the pairs of leaves that remain, inside the task that holds the pair.
 """
 
 import math
 from collections.abc import Iterable
-from itertools import count, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.frames import union_all
+from footfall.operators.frames import shuffle_partitions, union_all
 from footfall.operators.joins import join_dimension
 from footfall.operators.ordering import OrderedGroups, number_rows
 from footfall.scratch import materialize
 
 EARTH_RADIUS_KM = 6371.0
 METRO_RADIUS_KM = 20.0
-ENTRIES_PER_BOX = 32
+POINTS_PER_LEAF = 128
+BOXES_PER_BOX = 8
 
 _AXES = ("x", "y", "z")
 _CUBE = tuple(f"cube_{axis}" for axis in _AXES)
 
-# A box is named by its cube, its level and its index there. The outermost box of a cube is (0, 0).
+# A box is named by its cube, its level, which is 0 for a leaf, and its index there.
 _BOX = (*_CUBE, "level", "index")
 
 # What a box knows of its content, and how that adds up. ``core`` is the rank of its largest place.
@@ -37,30 +37,25 @@ _CURVE_BITS = 20
 
 
 def surroundings(
-    gazetteer: DataFrame, radius_km: float = METRO_RADIUS_KM, entries_per_box: int = ENTRIES_PER_BOX
+    gazetteer: DataFrame, radius_km: float = METRO_RADIUS_KM, points_per_leaf: int = POINTS_PER_LEAF
 ) -> DataFrame:
     """For each populated place, the number, the population and the largest of the places within the radius."""
-    if radius_km <= 0 or entries_per_box < 2:
-        raise ValueError("The radius must be positive, and a box must hold at least two entries")
+    if radius_km <= 0 or points_per_leaf < 1:
+        raise ValueError("The radius and the size of a leaf must be positive")
     reach = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
-    side = 2.001 * reach
+    side = 2 * reach
     places = _ranked_points(gazetteer)
-    levels = _pack(places, side, entries_per_box)
+    own = {"n_places": F.lit(1), "metro_population": -F.col("smallness")}
+    leaves = _leaves(places.withColumns(own).groupBy(*_AXES).agg(*_add_up(_TOTALS)), side, points_per_leaf)
+    levels = _stack(leaves)
+    pairs = _walk(union_all(levels), side, reach)
+    gains = _pass_down(pairs.where("wholly"), leaves, len(levels))
+    gains = gains.union(_compare(pairs.where("NOT wholly"), leaves, reach))
+    areas = gains.groupBy("point").agg(*_add_up(_TOTALS))
 
-    corners = (F.struct(*_cube(side, offsets)) for offsets in product((-reach, reach), repeat=3))
-    cubes = places.select("place_id", *_AXES, F.inline(F.array_distinct(F.array(*corners))))
-    visits = [cubes.withColumns({"level": F.lit(0), "index": F.lit(0).cast("bigint")})]
-    gaps = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in _AXES]
-    partly = _length(F.greatest(*gap, F.lit(0.0)) for gap in gaps) <= reach
-    wholly = _length(F.least(*gap) for gap in gaps) <= reach
-    for _ in levels[1:]:
-        on_the_rim = _open(visits[-1], union_all(levels[1:])).where(partly & ~wholly)
-        visits.append(materialize(on_the_rim.select("place_id", *_AXES, *_BOX), "visits"))
-
-    reached = _open(union_all(visits), union_all(levels)).where(wholly)
-    areas = reached.groupBy("place_id").agg(*_add_up(_TOTALS))
-    cores = places.select("core", F.col("place_id").alias("core_place_id"))
-    return join_dimension(areas, cores, ["core"], costly_facts=True).drop("core")
+    located = materialize(areas.join(places.select(F.col("core").alias("point"), *_AXES), "point"), "areas")
+    named = join_dimension(located, places.select("core", F.col("place_id").alias("core_place_id")), ["core"])
+    return join_dimension(places.select("place_id", *_AXES), named, _AXES).drop(*_AXES, "point", "core")
 
 
 def _ranked_points(gazetteer: DataFrame) -> DataFrame:
@@ -79,42 +74,96 @@ def _ranked_points(gazetteer: DataFrame) -> DataFrame:
     return number_rows(points, ["smallness", "place_id"], "core").rows
 
 
-def _pack(places: DataFrame, side: float, entries_per_box: int) -> list[DataFrame]:
-    """The boxes of each level with their ``entries``, innermost first. A place is an entry without extent."""
-    placed = places.select("*", *_cube(side), _curve_position(side).alias("curve"))
-    along_curve = OrderedGroups.of(placed, _CUBE, ["curve", "place_id"])
-    entries = along_curve.with_columns(position=along_curve.running_sum(F.lit(1))).rows.withColumns(
-        {
-            "level": F.lit(0),
-            "index": F.col("position") - 1,
-            "n_places": F.lit(1).cast("bigint"),
-            "metro_population": -F.col("smallness"),
-            **{name: F.col(name[-1]) for name in _EXTENT},
-        }
+def _leaves(points: DataFrame, side: float, points_per_leaf: int) -> DataFrame:
+    """The innermost boxes, each with its ``points``. A point is known by its ``core``."""
+    cube = (F.floor(F.col(axis) / side).alias(name) for axis, name in zip(_AXES, _CUBE))
+    placed = points.select("*", *cube, _curve_position(side).alias("curve"))
+    along_curve = OrderedGroups.of(placed, _CUBE, ["curve", "core"])
+    numbered = along_curve.with_columns(position=along_curve.running_sum(F.lit(1))).rows
+    leaves = (
+        numbered.withColumns({name: F.col(name[-1]) for name in _EXTENT})
+        .groupBy(*_CUBE, F.lit(0).alias("level"), F.expr(f"(position - 1) div {points_per_leaf}").alias("index"))
+        .agg(F.collect_list(F.struct(*_AXES, *_TOTALS)).alias("points"), *_add_up(_TOTALS | _EXTENT))
     )
-    content = F.collect_list(F.struct("level", "index", *_TOTALS, *_EXTENT)).alias("entries")
-    is_outermost = (F.col("index") == 0) & (F.size("entries") < entries_per_box)
-    levels = []
-    for level in count(1):
-        boxes = (
-            entries.groupBy(*_CUBE, F.expr(f"index div {entries_per_box}").alias("index"))
-            .agg(content, *_add_up(_TOTALS | _EXTENT))
-            .withColumn("level", F.when(is_outermost, 0).otherwise(level))
-        )
-        boxes = materialize(boxes, "boxes")
-        levels.append(boxes.select(*_BOX, "entries"))
-        entries = boxes.where(F.col("level") > 0).drop("entries")
-        if entries.isEmpty():
+    return materialize(leaves.withColumn("box", F.struct(*_BOX)), "leaves")
+
+
+def _stack(leaves: DataFrame) -> list[DataFrame]:
+    """The boxes of each level, each with its ``summary`` and those of its ``parts``. A leaf is its own only part."""
+    summary = F.struct(F.struct(*_BOX).alias("box"), *_TOTALS, *_EXTENT).alias("summary")
+    boxes, levels = leaves.withColumn("parts", F.array(summary)), []
+    while True:
+        divided = boxes.where(F.col("index") == 1).select(*_CUBE, F.lit(True).alias("has_parent"))
+        marked = join_dimension(boxes, divided, _CUBE, "left")
+        levels.append(marked.select(summary, "parts", F.col("has_parent").isNull().alias("is_outermost")))
+        if divided.isEmpty():
             return levels
-
-
-def _open(visits: DataFrame, boxes: DataFrame) -> DataFrame:
-    """One row per visit and entry of the visited box."""
-    return join_dimension(visits, boxes, _BOX, "left").select("place_id", *_AXES, *_CUBE, F.inline("entries"))
-
-
-def _cube(side: float, offsets: tuple[float, ...] = (0.0, 0.0, 0.0)) -> list[Column]:
-    return [F.floor((F.col(axis) + offset) / side).alias(name) for axis, offset, name in zip(_AXES, offsets, _CUBE)]
+        parent = (F.col("level") + 1).alias("level"), F.expr(f"index div {BOXES_PER_BOX}").alias("index")
+        content = F.collect_list(summary).alias("parts"), *_add_up(_TOTALS | _EXTENT)
+        boxes = materialize(marked.where("has_parent").groupBy(*_CUBE, *parent).agg(*content), "boxes")
+
+
+def _walk(boxes: DataFrame, side: float, reach: float) -> DataFrame:
+    """Pairs of an ``own`` and an ``other`` box, with the other's totals, that cover every two points within reach once.
+
+    A pair is either ``wholly`` within reach, or is one of two leaves.
+    """
+    boxes = materialize(boxes, "boxes")
+    outermost = boxes.where("is_outermost")
+    pairs = outermost.select(F.col("summary").alias("own"))
+    for axis, name in zip(_AXES, _CUBE):
+        low, high = F.col(f"own.low_{axis}") - reach, F.col(f"own.high_{axis}") + reach
+        pairs = pairs.withColumn(name, F.explode(F.sequence(F.floor(low / side), F.floor(high / side))))
+    pairs = pairs.join(outermost.select("summary.box.*", F.col("summary").alias("other")), list(_CUBE))
+
+    own_extent = [(F.col(f"own.low_{axis}"), F.col(f"own.high_{axis}")) for axis in _AXES]
+    partly, wholly = _within_reach(own_extent, F.col("other"), reach)
+    is_settled = F.col("wholly") | (F.col("own.level") + F.col("other.level") == 0)
+    kept = F.col("own.box").alias("own"), F.col("other.box").alias("other"), *(f"other.{name}" for name in _TOTALS)
+    settled = []
+    while True:
+        judged = materialize(pairs.where(partly).select(*kept, wholly.alias("wholly")), "pairs")
+        settled.append(judged.where(is_settled))
+        pairs = judged.where(~is_settled).select("own", "other")
+        if pairs.isEmpty():
+            return union_all(settled)
+        for end in ("own", "other"):
+            opened = pairs.join(boxes.select(F.col("summary.box").alias(end), "parts"), end)
+            pairs = opened.withColumn(end, F.explode("parts")).drop("parts")
+
+
+def _pass_down(pairs: DataFrame, leaves: DataFrame, n_levels: int) -> DataFrame:
+    """What each ``point`` gains from the boxes that lie wholly within reach of a box around it."""
+    gained = pairs.groupBy("own").agg(*_add_up(_TOTALS))
+    enclosing = (_name(F.lit(level), F.expr(f"index div {BOXES_PER_BOX**level}")) for level in range(n_levels))
+    inherited = join_dimension(leaves.select("box", F.explode(F.array(*enclosing)).alias("own")), gained, ["own"])
+    by_leaf = inherited.groupBy("box").agg(*_add_up(_TOTALS)).join(leaves.select("box", "points"), "box")
+    return by_leaf.select(F.explode("points.core").alias("point"), *_TOTALS)
+
+
+def _compare(pairs: DataFrame, leaves: DataFrame, reach: float) -> DataFrame:
+    """What each ``point`` reaches in the other leaf of a pair. Only a leaf on the rim of its circle is gone through."""
+    others = leaves.select(F.col("box").alias("other"), F.struct("points", *_TOTALS, *_EXTENT).alias("leaf"))
+    loaded = pairs.select("own", "other").join(others, "other").repartition(shuffle_partitions(pairs), "own")
+    both = loaded.join(leaves.select(F.col("box").alias("own"), "points"), "own")
+    visits = both.select("leaf", F.explode("points").alias("own"))
+    own = [F.col("own")[axis] for axis in _AXES]
+    partly, wholly = _within_reach(list(zip(own, own)), F.col("leaf"), reach)
+    as_one_point = F.array(F.struct(*(f"own.{axis}" for axis in _AXES), *(f"leaf.{name}" for name in _TOTALS)))
+    met = visits.where(partly).select("own", F.inline(F.when(wholly, as_one_point).otherwise(F.col("leaf.points"))))
+    is_near = _length(F.col(axis) - here for axis, here in zip(_AXES, own)) <= reach
+    return met.where(is_near).select(F.col("own.core").alias("point"), *_TOTALS)
+
+
+def _within_reach(extent: list[tuple[Column, Column]], box: Column, reach: float) -> tuple[Column, Column]:
+    """Whether some, and whether all, of a box lies within reach of some, or all, of an extent."""
+    gaps = [(box[f"low_{axis}"] - high, low - box[f"high_{axis}"]) for axis, (low, high) in zip(_AXES, extent)]
+    nearest, farthest = _length(F.greatest(*gap, F.lit(0.0)) for gap in gaps), _length(F.least(*gap) for gap in gaps)
+    return nearest <= reach, farthest <= reach
+
+
+def _name(level: Column, index: Column) -> Column:
+    return F.struct(*_CUBE, level.alias("level"), index.alias("index"))
 
 
 def _curve_position(side: float) -> Column:

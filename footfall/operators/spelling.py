@@ -14,17 +14,21 @@ from footfall.functions.columns import all_present, literal_array
 from footfall.functions.text import match_key, plain_form
 from footfall.operators.components import with_component
 from footfall.operators.enrichment import CITY, LOOKUP_KEY, MATCH_KEY, match_keys
-from footfall.operators.frames import shuffle_partitions, union_all
+from footfall.operators.frames import shuffle_partitions
 from footfall.operators.joins import join_dimension
 from footfall.operators.ordering import first_per_key
 from footfall.scratch import materialize
 
 MAX_EDITS = 2
 
-# A name has about length^2 / 2 remainders, so names longer than this use the keys of ``_long_name_keys``.
+# A name has about length^2 / 2 remainders, so names longer than this first try the few keys of ``_long_name_keys``.
 SHORT_NAME = 32
 _CHARACTER_CLASSES = 8
 
+# A long name has 70 such keys, and comparing a pair costs as much as several remainders. So a key is crowded
+# once its pairs exceed this share of its names' remainders.
+_PAIRS_PER_REMAINDER = 1 / 500
+
 _UNCUT = 0
 _KEY = ["high", "low"]
 _PREFERENCE = ("smallness", "place_id")
@@ -41,7 +45,8 @@ def nearest_places(missed: DataFrame, gazetteer: DataFrame) -> DataFrame:
     populated = gazetteer.where(all_present(CITY) & (F.col("population") > 0))
     offered = populated.select(*match_keys(*CITY), (-F.col("population")).alias("smallness"), "place_id")
 
-    candidates = materialize(_candidates(asked, first_per_key(offered, MATCH_KEY, _PREFERENCE)), "candidates")
+    offered = materialize(first_per_key(offered, MATCH_KEY, _PREFERENCE), "offered")
+    candidates = materialize(_candidates(asked, offered), "candidates")
     stored = populated.select("place_id", F.col("city").alias("matched_city"), "population")
     compared = join_dimension(candidates, stored, ["place_id"]).join(asked, "asked_id").drop("asked_id")
     near = compared.withColumn("edits", F.levenshtein("city_key", match_key(F.col("matched_city")), MAX_EDITS))
@@ -90,31 +95,59 @@ def _single_edit_links(names: DataFrame) -> DataFrame:
 
 
 def _candidates(asked: DataFrame, offered: DataFrame) -> DataFrame:
-    """The places worth comparing with each asked name. Only numbers pass through this, the largest shuffle."""
-    offers = _with_keys(offered, *_PREFERENCE)
-    probes = _with_keys(asked, "asked_id").drop("route")
+    """The places worth comparing with each asked name.
+
+    Long names are paired through their coarse keys. Those of a crowded key, as many names with one stem are,
+    go by their remainders like the short ones. Either way the work on a name is bounded by its length.
+    """
+    length = F.length("city_key")
+    both = asked.unionByName(offered, allowMissingColumns=True)
+    long = _spread(both.where(length > SHORT_NAME), *MATCH_KEY)
+    keyed = long.select("*", F.explode(_long_name_keys(F.col("city_key"))).alias("coarse")).select(
+        *_fingerprint("country_key", "coarse"), "asked_id", *_PREFERENCE, (length**2 / 2).alias("n_remainders")
+    )
+    keyed = materialize(keyed, "keys")
+    n_pairs = F.count("asked_id") * F.count("place_id").cast("double")
+    is_crowded = n_pairs > _PAIRS_PER_REMAINDER * F.sum("n_remainders")
+    sizes = keyed.groupBy(*_KEY).agg(F.count("*").alias("n"), n_pairs.alias("n_pairs"), is_crowded.alias("is_crowded"))
+    meeting = join_dimension(keyed, materialize(sizes.where("n_pairs > 0"), "sizes"), _KEY, counted_in="n")
+
+    def side(member: str, crowded: bool) -> DataFrame:
+        return meeting.where((F.col("is_crowded") == crowded) & F.col(member).isNotNull())
+
+    def by_remainder(names: DataFrame, member: str) -> DataFrame:
+        is_short = length <= SHORT_NAME + MAX_EDITS
+        crowded = names.where(~is_short).join(side(member, crowded=True).select(member), member, "left_semi")
+        return names.where(is_short).unionByName(crowded)
+
+    pairs = side("asked_id", crowded=False).select(*_KEY, "asked_id")
+    pairs = join_dimension(pairs, side("place_id", crowded=False).select(*_KEY, *_PREFERENCE), _KEY).drop(*_KEY)
+    return _equal_remainders(by_remainder(asked, "asked_id"), by_remainder(offered, "place_id")).union(pairs).distinct()
+
+
+def _equal_remainders(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    """The asked names and places that share a remainder. Only numbers pass through this, the largest shuffle."""
+    offers = _remainders(offered, *_PREFERENCE)
+    probes = _remainders(asked, "asked_id").drop("route")
     # Size estimates overlook the growth from exploding keys. The hints keep Spark from broadcasting them.
     wanted = offers.join(probes.select(*_KEY).hint("shuffle_merge"), _KEY, "left_semi")
     # Names that lose the same positions to leave the same remainder are interchangeable on that route, so
     # the best one stands for all. This bounds the partners of a key even among two-letter names.
     best = first_per_key(wanted, [*_KEY, "route"], _PREFERENCE)
-    return probes.hint("shuffle_merge").join(best, _KEY).select("asked_id", *_PREFERENCE).distinct()
+    return probes.hint("shuffle_merge").join(best, _KEY).select("asked_id", *_PREFERENCE)
 
 
-def _with_keys(names: DataFrame, *keep: str) -> DataFrame:
-    """One row per name in ``city_key`` and join key. Names of a country within two edits share a key."""
+def _remainders(names: DataFrame, *keep: str) -> DataFrame:
+    """One row per name in ``city_key`` and way to delete up to two characters, its ``route``, keyed by what remains."""
     name, first, second = F.col("city_key"), F.col("first"), F.col("second")
-    short = (
-        _spread(names.where(F.length(name) <= SHORT_NAME + MAX_EDITS), *MATCH_KEY)
+    return (
+        _spread(names, *MATCH_KEY)
         .withColumn("second", F.explode(F.sequence(F.lit(_UNCUT), F.length(name))))
         .withColumn("shorter", _delete(name, second))
         .withColumn("first", F.explode(F.sequence(F.lit(_UNCUT), F.greatest(second - 1, F.lit(_UNCUT)))))
-        .withColumns({"remainder": _delete(F.col("shorter"), first), "route": first * 2 * SHORT_NAME + second})
-    )
-    long = names.where(F.length(name) > SHORT_NAME).select(
-        "*", F.explode(_long_name_keys(name)).alias("remainder"), F.xxhash64(name).alias("route")
+        .withColumns({"remainder": _delete(F.col("shorter"), first), "route": first * 2**32 + second})
+        .select(*_fingerprint("country_key", "remainder"), "route", *keep)
     )
-    return union_all(keys.select(*_fingerprint("country_key", "remainder"), "route", *keep) for keys in (short, long))
 
 
 def _fingerprint(*columns: str) -> list[Column]:

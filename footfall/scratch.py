@@ -27,15 +27,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made within when it ends, so that a long-running job does not pile them up."""
-    folder = TemporaryFolder(spark, _application_folder(spark).path)
+def scratch_scope(spark: SparkSession, keep: bool = False) -> Iterator[TemporaryFolder]:
+    """Remove the scratch tables made within when it ends, so that a long-running job does not pile them up.
+
+    With ``keep`` they stay until the caller removes the folder that this yields, or the enclosing scope ends.
+    """
+    folder = TemporaryFolder(spark, (_scope_folder.get() or _application_folder(spark)).path)
     outer = _scope_folder.set(folder)
     try:
-        yield
+        yield folder
     finally:
         _scope_folder.reset(outer)
-        folder.remove()
+        if not keep:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """Near matches in text and in space, and connected groups, against comparing all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from footfall.operators import nearby, spelling
 from footfall.operators.components import connected_components
 from footfall.operators.nearby import surroundings
 from footfall.operators.spelling import SHORT_NAME, duplicate_groups, nearest_places
+from footfall.scratch import materialize
 from tests.support import assert_same_rows, frame, tuples
 
 LETTERS = "abcdefgé東🏛"
@@ -42,6 +45,45 @@ def groups_of(nodes, edges) -> dict:
     return group
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The rows of the searches' scratch tables, by label."""
+    sizes = Counter()
+
+    def counting(rows, label):
+        table = materialize(rows, label)
+        sizes[label] += table.count()
+        return table
+
+    for module in (nearby, spelling):
+        monkeypatch.setattr(module, "materialize", counting)
+    return sizes
+
+
+def test_long_names_with_one_stem_give_few_candidates(spark, written):
+    rng = random.Random(3)
+    names = ["sankt johann an der unteren saale " + "".join(rng.choices("abcdefghijklmnop", k=9)) for _ in range(400)]
+    asked = {misspelt(rng, name, 2): place_id for place_id, name in enumerate(names)}
+    places = frame(spark, [(place_id, name, "K", 1, 0.0, 0.0) for place_id, name in enumerate(names)], "gazetteer")
+    missed = frame(spark, [(name, "K") for name in asked], "lookup_city string, lookup_country string")
+    assert_same_rows(nearest_places(missed, places).select("lookup_city", "place_id"), asked.items())
+    assert written["candidates"] < 3 * len(names)
+
+
+def test_a_dense_area_writes_fewer_pairs_than_it_has_places(spark, written):
+    spots = np.random.default_rng(4).uniform((48.0, 2.0), (48.18, 2.38), (6000, 2))
+    lat, lon = np.radians(spots).T
+    haversines = (
+        np.sin((lat - a) / 2) ** 2 + np.cos(lat) * np.cos(a) * np.sin((lon - o) / 2) ** 2 for a, o in zip(lat, lon)
+    )
+    expected = [int((haversine <= np.sin(10 / 6371) ** 2).sum()) for haversine in haversines]
+    areas = surroundings(
+        frame(spark, [(i, None, None, 1, *spot) for i, spot in enumerate(spots.tolist())], "gazetteer")
+    )
+    assert_same_rows(areas.select("place_id", "n_places"), enumerate(expected))
+    assert written["pairs"] < len(spots) / 2
+
+
 def test_no_place_within_two_edits_is_missed(spark, either_scale):
     rng = random.Random(8)
     names = stems(rng)
@@ -94,8 +136,8 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark, edges_per_bat
     assert set(map(frozenset, labelled.values())) == set(map(frozenset, expected.values()))
 
 
-@pytest.mark.parametrize("entries_per_box", [4, 32])
-def test_surroundings_in_dense_areas_at_the_poles_and_on_the_date_line(spark, entries_per_box):
+@pytest.mark.parametrize("points_per_leaf", [2, 128])
+def test_surroundings_in_dense_areas_at_the_poles_and_on_the_date_line(spark, points_per_leaf):
     rng = np.random.default_rng(11)
     spots = np.concatenate(
         [
@@ -114,11 +156,11 @@ def test_surroundings_in_dense_areas_at_the_poles_and_on_the_date_line(spark, en
     expected = np.column_stack([range(len(spots)), near.sum(1), near @ populations, (near * populations).argmax(1)])
     places = [(i, None, None, int(populations[i]), *spot) for i, spot in enumerate(spots.tolist())]
     assert_same_rows(
-        surroundings(frame(spark, places, "gazetteer"), entries_per_box=entries_per_box), expected.tolist()
+        surroundings(frame(spark, places, "gazetteer"), points_per_leaf=points_per_leaf), expected.tolist()
     )
 
 
-@pytest.mark.parametrize("setting", [{"radius_km": 0}, {"entries_per_box": 1}])
+@pytest.mark.parametrize("setting", [{"radius_km": 0}, {"points_per_leaf": 0}])
 def test_impossible_search_settings_are_refused(spark, setting):
     with pytest.raises(ValueError):
         surroundings(frame(spark, [], "gazetteer"), **setting)
