@@ -44,16 +44,18 @@ class CallPolicy:
     """How a web service is called.
 
     Attributes:
-        attempts: Calls per key in all, the first included.
+        attempts: Calls per key in all, the first included. Those refused for quota do not count.
         wait_seconds: Pause before failed keys are asked again.
         concurrency: Calls in flight at once, over the whole cluster.
         calls_per_hour: The service's quota, if it has one. Calls are spaced out to stay within it.
+        quota_wait_seconds: Pause of a connection that was refused for quota all the same.
     """
 
     attempts: int = 3
     wait_seconds: float = 1.0
     concurrency: int = 8
     calls_per_hour: float | None = None
+    quota_wait_seconds: float = 60.0
 
     def __post_init__(self) -> None:
         if self.attempts < 1 or self.concurrency < 1:

@@ -1,21 +1,41 @@
-"""Jobs that keep what the web services answered: page responses and the population cache."""
+"""Jobs that keep what the web services answered: page responses, searches and the population cache."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.config import CallPolicy
+from footfall.functions.columns import total
+from footfall.functions.places import FETCH_ERROR
 from footfall.operators.calls import Service
+from footfall.operators.enrichment import CITY, distinct_cities, lookup_keys, resolve_cities
 from footfall.operators.fetching import fetch_pages
-from footfall.operators.geocoding import CACHE_SCHEMA, cache_states, merge_into_cache
+from footfall.operators.geocoding import CACHE_SCHEMA, cache_states, merge_into_cache, search_places, searched_lookup
+from footfall.scratch import materialize
 from footfall.sources.schemas import SCHEMAS
 from footfall.sources.store import TableStore
+from footfall.sources.tables import write_table
+
+
+def search_cities(rows: DataFrame, service: Service, report_dir: str, policy: CallPolicy = CallPolicy()) -> DataFrame:
+    """Resolve each distinct city of ``rows`` through a free-text search, with the ``n_calls`` of its searches.
+
+    ``failed_searches`` in ``report_dir`` lists the searches that were given up, each with its last message.
+    """
+    cities = materialize(distinct_cities(rows), "cities")
+    searches = materialize(search_places(lookup_keys(cities), service, policy), "searches")
+    failed = searches.where(F.col("status") == FETCH_ERROR).select("query", "n_calls", "message")
+    write_table(failed, f"{report_dir}/failed_searches")
+    lookup = searched_lookup(searches)
+    own_searches = lookup(lookup_keys(cities)).select(*CITY, "query", "n_calls").distinct()
+    calls = own_searches.groupBy(*CITY).agg(total("n_calls").alias("n_calls"))
+    return resolve_cities(cities, lookup).join(calls, list(CITY))
 
 
 class ResponseArchive(TableStore):
     """All page responses fetched so far, in the form that extraction reads."""
 
     def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, {"api_responses": f"{SCHEMAS['api_responses']}, attempts int"})
+        super().__init__(spark, location, {"api_responses": f"{SCHEMAS['api_responses']}, attempts int, error string"})
 
     def responses(self) -> DataFrame:
         return self.read("api_responses")

@@ -9,60 +9,78 @@ of a pass repeats its own calls, which must therefore be safe to repeat.
 import sys
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import count
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from footfall.config import CallPolicy
-from footfall.operators.frames import union_all
+from footfall.operators.frames import other_columns, union_all
+from footfall.operators.joins import join_dimension
 from footfall.operators.ordering import top_per_group
 from footfall.scratch import materialize
 
 # This module travels with the job, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Given distinct keys and the number of the attempt, from 1, returns each key with its reply.
+# Given distinct keys and the number of the pass, from 1, returns each key with its reply. ``over_quota`` tells
+# whether the call was refused for quota, ``n_calls`` how many calls the reply stands for, and ``error`` why none came.
 Service = Callable[[DataFrame, int], DataFrame]
 
 # Replies that a task holds before it hands them to Spark. A reply may be a whole web page.
 _REPLIES_PER_BATCH = 64
 
+# A key's attempts and calls so far, which travel with it through the service.
+_TALLY = ("_attempts", "_calls")
+
+
+class QuotaExceeded(Exception):
+    """Raised by a call that the service turned down because the account's quota is used up."""
+
 
 def call_with_retries(keys: DataFrame, service: Service, is_final: Column, policy: CallPolicy) -> DataFrame:
-    """Each key with its first reply that ``is_final``, else its last one, and the number of ``attempts``."""
-    is_final = is_final.eqNullSafe(True)
-    finished, pending = [], keys
-    for attempt in range(1, policy.attempts + 1):
-        replies = materialize(service(pending, attempt), "replies").withColumn("attempts", F.lit(attempt))
-        pending = replies.where(~is_final).select(*keys.columns)
-        if attempt == policy.attempts or pending.isEmpty():
-            finished.append(replies)
-            break
-        finished.append(replies.where(is_final))
+    """Each key with its first reply that ``is_final``, else its last one, its ``attempts`` and all its ``n_calls``.
+
+    A refusal for quota is no attempt, and is always followed by another call.
+    """
+    over_quota = F.col("over_quota")
+    is_finished = ~over_quota & (is_final.eqNullSafe(True) | (F.col("attempts") == policy.attempts))
+    counts = {"attempts": F.col("_attempts") + (~over_quota).cast("int"), "n_calls": F.col("_calls") + F.col("n_calls")}
+    finished, pending = [], keys.withColumns(dict.fromkeys(_TALLY, F.lit(0)))
+    for number in count(1):
+        replies = materialize(service(pending, number).withColumns(counts).drop(*_TALLY), "replies")
+        finished.append(replies.where(is_finished).drop("over_quota"))
+        pending = replies.where(~is_finished).select(*keys.columns, *counts).toDF(*keys.columns, *_TALLY)
+        if pending.isEmpty():
+            return union_all(finished)
         time.sleep(policy.wait_seconds)
-    return union_all(finished)
 
 
 def live_service(call: Callable[..., Mapping], reply_schema: str, policy: CallPolicy) -> Service:
     """A service that runs ``call(*key)`` on the executors, in ``policy.concurrency`` tasks.
 
     ``call`` returns the fields of ``reply_schema``. If it raises or returns something else, they are null
-    and the column ``error`` says why; the other keys are not affected.
+    and the column ``error`` says why; the other keys are not affected. After ``QuotaExceeded`` its task pauses.
     """
     pause = 3600 * policy.concurrency / policy.calls_per_hour if policy.calls_per_hour else 0
+    quota_wait = policy.quota_wait_seconds
 
-    def service(keys: DataFrame, attempt: int) -> DataFrame:
+    def service(keys: DataFrame, number: int) -> DataFrame:
         schema = StructType(keys.schema.fields + StructType.fromDDL(f"{reply_schema}, error string").fields)
+        schema, names = schema.add("over_quota", "boolean"), other_columns(keys, *_TALLY)
         arrow_schema = to_arrow_schema(schema)
 
         def ask(key: dict) -> pa.RecordBatch:
             started = time.monotonic()
             try:
-                reply = pa.RecordBatch.from_pylist([{**call(*key.values()), **key}], arrow_schema)
+                reply = pa.RecordBatch.from_pylist([{**call(*map(key.get, names)), **key}], arrow_schema)
+            except QuotaExceeded:
+                reply = pa.RecordBatch.from_pylist([{**key, "over_quota": True}], arrow_schema)
+                time.sleep(quota_wait)
             except Exception as error:
                 reply = pa.RecordBatch.from_pylist([{**key, "error": repr(error)}], arrow_schema)
             time.sleep(max(0, started + pause - time.monotonic()))
@@ -73,19 +91,41 @@ def live_service(call: Callable[..., Mapping], reply_schema: str, policy: CallPo
                 for start in range(0, len(batch), _REPLIES_PER_BATCH):
                     yield pa.concat_batches(map(ask, batch.slice(start, _REPLIES_PER_BATCH).to_pylist()))
 
-        return keys.repartition(policy.concurrency, *keys.columns).mapInArrow(ask_all, schema)
+        replies = keys.repartition(policy.concurrency, *names).mapInArrow(ask_all, schema)
+        return replies.fillna({"over_quota": False}).withColumn("n_calls", F.lit(1).cast("bigint"))
 
     return service
 
 
-def recorded_service(log: DataFrame, keys: Sequence[str], order: Sequence[str], policy: CallPolicy) -> Service:
-    """A service that answers attempt n with the key's n-th logged reply, and with nulls if there is none.
+def recorded_service(
+    log: DataFrame, keys: Sequence[str], order: Sequence[str], policy: CallPolicy, over_quota: Column | None = None
+) -> Service:
+    """A service that gives each key its logged replies in turn, and an error once none is left.
 
-    This replays a past run, or tries another policy on it, without a network.
+    This replays a past run, or tries another policy on it, without a network. Consecutive replies that are
+    ``over_quota`` come as one, so the passes are at most twice the attempts however long the log is.
     """
-    replies = materialize(top_per_group(log, keys, order, policy.attempts, "_attempt"), "recorded")
-
-    def service(pending: DataFrame, attempt: int) -> DataFrame:
-        return pending.join(replies.where(F.col("_attempt") == attempt).drop("_attempt"), list(keys), "left")
+    answers = log if over_quota is None else log.where(~over_quota.eqNullSafe(True))
+    answers = top_per_group(answers, keys, order, policy.attempts, "_pass")
+    replies = materialize(answers.withColumn("n_calls", F.lit(1).cast("bigint")), "recorded")
+    replies = replies.withColumn("over_quota", F.lit(False))
+    if over_quota is not None:
+        replies = materialize(_with_refusals(replies, log.where(over_quota), keys, order), "recorded")
+
+    def service(pending: DataFrame, number: int) -> DataFrame:
+        answered = pending.join(replies.where(F.col("_pass") == number), list(keys), "left")
+        error = F.when(F.col("_pass").isNull(), "No reply is recorded")
+        return answered.withColumn("error", error).fillna({"over_quota": False, "n_calls": 1}).drop("_pass")
 
     return service
+
+
+def _with_refusals(answers: DataFrame, refusals: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Put one row for each run of refusals between a key's few ``answers``, and number the passes anew."""
+    moment = F.struct(*order)
+    moments = answers.groupBy(*keys).agg(F.collect_list(moment).alias("_moments"))
+    n_earlier = F.zeroifnull(F.array_size(F.filter("_moments", lambda answered: answered < moment)))
+    runs = join_dimension(refusals, moments, keys, "left").groupBy(*keys, n_earlier.alias("_pass"))
+    refused = runs.agg(F.count("*").alias("n_calls"), F.lit(True).alias("over_quota"))
+    in_turn = Window.partitionBy(*keys).orderBy("_pass", "over_quota")
+    return answers.unionByName(refused, allowMissingColumns=True).withColumn("_pass", F.row_number().over(in_turn))

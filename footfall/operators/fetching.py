@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.config import CallPolicy
-from footfall.operators.calls import Service, call_with_retries, live_service, recorded_service
-from footfall.operators.history import FETCH_ORDER, PAGE
+from footfall.operators.calls import Service, call_with_retries, live_service
+from footfall.operators.history import PAGE
 from footfall.operators.ordering import number_rows
 
 TOO_MANY_REQUESTS = 429
@@ -20,14 +20,7 @@ PageClient = Callable[[str], Mapping]
 def client_service(client: PageClient, policy: CallPolicy = CallPolicy()) -> Service:
     """A page service that calls ``client`` on the executors, and stamps replies with the start of their pass."""
     service = live_service(client, "http_status int, payload string", policy)
-    return lambda titles, attempt: service(titles, attempt).withColumn("fetched_at", F.current_timestamp())
-
-
-def replayed_service(responses: DataFrame, policy: CallPolicy) -> Service:
-    """A page service that answers from stored responses. A call that finds none left fails at the log's end."""
-    service = recorded_service(responses, PAGE, FETCH_ORDER, policy)
-    fetched_at = F.coalesce("fetched_at", responses.agg(F.max("fetched_at")).scalar())
-    return lambda titles, attempt: service(titles, attempt).withColumn("fetched_at", fetched_at)
+    return lambda titles, number: service(titles, number).withColumn("fetched_at", F.current_timestamp())
 
 
 def fetch_pages(
@@ -35,12 +28,14 @@ def fetch_pages(
 ) -> DataFrame:
     """One response per distinct ``page_title``, failures included, numbered on from ``last_id``.
 
-    Lost connections, throttling and server errors are retried. Any other reply is kept as it is.
+    Lost connections, throttling and server errors are retried. Any other reply is kept as it is. Where none
+    came, ``error`` says why.
     """
     status = F.col("http_status")
     is_final = (status < FIRST_SERVER_ERROR) & (status != TOO_MANY_REQUESTS)
     replies = call_with_retries(titles.select(*PAGE).dropna().distinct(), service, is_final, policy)
     ids = number_rows(replies.select(*PAGE), PAGE, "position").rows
+    response_id = (F.col("position") + last_id).alias("response_id")
     return replies.join(ids, list(PAGE)).select(
-        (F.col("position") + last_id).alias("response_id"), *PAGE, "fetched_at", status, "payload", "attempts"
+        response_id, *PAGE, "fetched_at", status, "payload", "attempts", "error"
     )

@@ -2,59 +2,91 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.config import CallPolicy
 from footfall.functions import places
+from footfall.functions.text import trim
 from footfall.functions.times import SECONDS_PER_HOUR, utc_hour
 from footfall.operators.calls import Service, call_with_retries, live_service, recorded_service
 from footfall.operators.enrichment import CITY, LOOKUP_KEY, MATCH_KEY, PlaceLookup, match_keys
 from footfall.operators.joins import join_dimension
 from footfall.operators.ordering import last_per_key
+from footfall.scratch import materialize
 
 REPLY_ORDER = ("replied_at", "reply_id")
 CACHE_SCHEMA = "city_key string, country_key string, replied_at timestamp, reply_id bigint, population bigint"
 CACHE_MAX_AGE_HOURS = 720
 MIN_CALLS_FOR_OUTAGE = 5
 
-# Given a city and a country, returns ``ok`` (whether the place was found) and ``population``. It may raise.
-Resolver = Callable[[str, str], Mapping]
+_REPLY = ("ok", "population", "reply_text")
+
+# What the search log says for a call that was refused because the quota was spent.
+QUOTA_REFUSAL = "quota used up"
+
+# Given a city and a country, or the text of a search, returns ``ok`` (whether the place was found), ``population``
+# and optionally ``reply_text``. It may raise, and raises ``QuotaExceeded`` when it is refused for quota.
+Resolver = Callable[..., Mapping]
 
 
 def resolver_service(resolver: Resolver, policy: CallPolicy = CallPolicy()) -> Service:
     """A population service that calls ``resolver`` on the executors."""
-    return live_service(resolver, "ok boolean, population bigint", policy)
+    return live_service(resolver, "ok boolean, population bigint, reply_text string", policy)
 
 
 def replayed_service(replies: DataFrame, policy: CallPolicy) -> Service:
     """A population service that answers from a log of earlier replies. Copies of a reply count once."""
-    log = replies.select(*CITY, *REPLY_ORDER, "ok", "population").distinct()
+    log = replies.select(*CITY, *REPLY_ORDER, *_REPLY).distinct()
     return recorded_service(log, CITY, REPLY_ORDER, policy)
 
 
+def replayed_search(replies: DataFrame, policy: CallPolicy) -> Service:
+    """A free-text search that answers from a log of earlier searches. Copies of a reply count once."""
+    log = materialize(replies.select(F.lower("query").alias("query"), *REPLY_ORDER, *_REPLY).distinct(), "searches")
+    return recorded_service(log, ["query"], REPLY_ORDER, policy, ~F.col("ok") & (F.col("reply_text") == QUOTA_REFUSAL))
+
+
 def look_up(cities: DataFrame, service: Service, policy: CallPolicy = CallPolicy()) -> DataFrame:
     """Ask for each distinct (city, country), and give its ``attempts``, ``status`` and ``population``.
 
-    Refusals and errors are retried. A place that was found is not, even if it has no population.
+    Failures are retried, and ``message`` tells of the last. A place that was found is not, even if it has no
+    population.
     """
-    ok, population = F.col("ok"), F.col("population")
-    return call_with_retries(cities.select(*CITY).distinct(), service, ok, policy).select(
-        *CITY,
-        "attempts",
-        places.lookup_status(ok, population).alias("status"),
-        places.found_population(ok, population).alias("population"),
-    )
+    return _outcomes(cities.select(*CITY).distinct(), service, policy).drop("n_calls")
+
+
+def search_text() -> Column:
+    """What is searched for a lookup key, as ``query``. Keys that differ only in case and padding share a search."""
+    city, country = (trim(F.col(name)) for name in LOOKUP_KEY)
+    return F.lower(F.concat(city, F.lit(", "), country)).alias("query")
+
+
+def search_places(keys: DataFrame, service: Service, policy: CallPolicy = CallPolicy()) -> DataFrame:
+    """Make each distinct search that the lookup keys need: as ``look_up``, by ``query``, and with its ``n_calls``."""
+    return _outcomes(keys.select(search_text()).dropna().distinct(), service, policy)
+
+
+def searched_lookup(searches: DataFrame) -> PlaceLookup:
+    """Let enrichment use the results of ``search_places``."""
+    return lambda keys: join_dimension(keys.select("*", search_text()), searches, ["query"], "left")
 
 
 def service_lookup(service: Service, policy: CallPolicy = CallPolicy()) -> PlaceLookup:
-    """Let enrichment use a service instead of a gazetteer. Each place is asked for once."""
+    """Let enrichment use a free-text search instead of a gazetteer. Each place is searched for once."""
+    return lambda keys: searched_lookup(search_places(keys, service, policy))(keys)
 
-    def lookup(keys: DataFrame) -> DataFrame:
-        results = look_up(keys.select(*LOOKUP_KEY).dropna().toDF(*CITY), service, policy)
-        return join_dimension(keys, results.withColumnsRenamed(dict(zip(CITY, LOOKUP_KEY))), LOOKUP_KEY, "left")
 
-    return lookup
+def _outcomes(keys: DataFrame, service: Service, policy: CallPolicy) -> DataFrame:
+    ok, population = F.col("ok"), F.col("population")
+    return call_with_retries(keys, service, ok, policy).select(
+        *keys.columns,
+        "attempts",
+        places.lookup_status(ok, population).alias("status"),
+        places.found_population(ok, population).alias("population"),
+        F.when(~ok.eqNullSafe(True), F.coalesce("error", "reply_text")).alias("message"),
+        "n_calls",
+    )
 
 
 def merge_into_cache(cache: DataFrame, replies: DataFrame) -> DataFrame:

@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.config import CallPolicy
 from footfall.jobs.etl import run_etl
-from footfall.jobs.services import ResponseArchive
 from footfall.operators import extraction
-from footfall.operators.fetching import replayed_service
+from footfall.operators.frames import union_all
 from footfall.operators.history import fetch_history
 from footfall.plans.inputs import place_lookup
 from footfall.scratch import scratch_path
@@ -42,8 +40,14 @@ def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broken_html_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listing rows that can be saved from cut payloads and damaged markup, with the damage named."""
-    return extraction.recover_listings(_responses(spark, data_dir))
+    """The listing rows that can be saved from cut payloads and damaged markup, with the damage named.
+
+    ``source`` names the table that a response is from, since each numbers its own.
+    """
+    return union_all(
+        extraction.recover_listings(read_table(spark, data_dir, source)).withColumn("source", F.lit(source))
+        for source in ("api_responses", "damaged_responses")
+    )
 
 
 def etl_pages_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,16 +55,6 @@ def etl_pages_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_etl(_responses(spark, data_dir), place_lookup(spark, data_dir), scratch_path(spark, "etl")).records
 
 
-def live_page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch every known page title, with retries, into an archive of responses, and return the archive.
-
-    The stored responses answer in place of the wiki here. ``footfall fetch`` runs the same job on the network.
-    """
-    responses, policy = _responses(spark, data_dir), CallPolicy(wait_seconds=0)
-    archive = ResponseArchive(spark, scratch_path(spark, "responses"))
-    return archive.fetch(responses, replayed_service(responses, policy), policy)
-
-
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "api_responses")
 

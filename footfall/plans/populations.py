@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.config import CallPolicy
 from footfall.functions import places
 from footfall.jobs.listings import report_enrichment
-from footfall.jobs.services import PopulationCache
+from footfall.jobs.services import PopulationCache, search_cities
 from footfall.operators import enrichment, geocoding
 from footfall.operators.areas import named_together
 from footfall.operators.enrichment import CITY, LOOKUP_KEY
@@ -104,16 +104,18 @@ def failures_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up every city of the reply log with up to three calls, answered from that log."""
     replies = _replies(spark, data_dir)
-    return geocoding.look_up(replies, geocoding.replayed_service(replies, _REPLAY), _REPLAY)
+    return geocoding.look_up(replies, geocoding.replayed_service(replies, _REPLAY), _REPLAY).drop("message")
 
 
 def live_population_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve the listings' cities through the place search service instead of the gazetteer.
+    """Resolve the cities of the listings and of the requests through the free-text place search.
 
-    The reply log answers in place of the service here. ``footfall etl --search-account`` uses the network.
+    The search log answers in place of the service here. ``footfall search`` runs the same job on the network.
     """
-    lookup = geocoding.service_lookup(geocoding.replayed_service(_replies(spark, data_dir), _REPLAY), _REPLAY)
-    return enrichment.resolve_cities(distinct_city_keys(spark, data_dir), lookup)
+    requests = read_table(spark, data_dir, "city_requests")
+    wanted = cleaned_listings(spark, data_dir).select(*CITY).union(requests.select(*CITY))
+    service = geocoding.replayed_search(read_table(spark, data_dir, "search_replies"), _REPLAY)
+    return search_cities(wanted, service, scratch_path(spark, "reports"), _REPLAY)
 
 
 def lookup_cache_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

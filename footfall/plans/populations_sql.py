@@ -17,7 +17,7 @@ def _aliased(cities: str) -> str:
     """
 
 
-def _lookup_keys(cities: str) -> str:
+def lookup_keys(cities: str) -> str:
     return f"""
     SELECT city, country, part_no::INTEGER AS part_no, parts[part_no] AS lookup_city, lookup_country, alias_rule
     FROM (SELECT *, unnest(generate_series(least(len(parts), 1), len(parts))) AS part_no
@@ -51,7 +51,7 @@ def _largest_part(keys: str, results: str) -> str:
 
 def resolved(cities: str) -> str:
     """The distinct (city, country) pairs of ``cities`` with what the gazetteer says of them."""
-    return _largest_part(_lookup_keys(cities), _in_gazetteer(_lookup_keys(cities)))
+    return _largest_part(lookup_keys(cities), _in_gazetteer(lookup_keys(cities)))
 
 
 DISTINCT_CITY_KEYS = f"""
@@ -62,7 +62,7 @@ CITY_ALIAS_RULES = _aliased(DISTINCT_CITY_KEYS)
 
 SPLIT_COMPOUND_CITY = f"SELECT *, {_parts('city')} AS parts FROM ({DISTINCT_CITY_KEYS})"
 
-CITY_LOOKUP_KEYS = _lookup_keys(DISTINCT_CITY_KEYS)
+CITY_LOOKUP_KEYS = lookup_keys(DISTINCT_CITY_KEYS)
 
 POPULATION_LOOKUP = _in_gazetteer(CITY_LOOKUP_KEYS)
 
@@ -167,13 +167,32 @@ SELECT city, country, coalesce(attempt, 3)::INTEGER AS attempts,
 FROM (SELECT DISTINCT city, country FROM geocoder_replies) LEFT JOIN endings USING (city, country)
 """
 
-_SEARCH_RESULTS = f"""
-SELECT lookup_city, lookup_country, coalesce(status, 'FETCH_ERROR') AS status, population
-FROM (SELECT DISTINCT lookup_city, lookup_country FROM ({CITY_LOOKUP_KEYS}))
-LEFT JOIN ({LOOKUP_WITH_RETRY}) ON city = lookup_city AND country = lookup_country
+_SEARCHED_CITIES = f"""
+{DISTINCT_CITY_KEYS} UNION SELECT city, country FROM city_requests WHERE city IS NOT NULL AND country IS NOT NULL
 """
 
-LIVE_POPULATION_SEARCH = _largest_part(CITY_LOOKUP_KEYS, _SEARCH_RESULTS)
+LIVE_POPULATION_SEARCH = f"""
+WITH keys AS (
+    SELECT *, lower({trimmed("lookup_city")} || ', ' || {trimmed("lookup_country")}) AS query
+    FROM ({lookup_keys(_SEARCHED_CITIES)})),
+calls AS (
+    SELECT *, row_number() OVER in_turn AS call_no,
+           count(*) FILTER (ok IS NULL OR NOT ok AND reply_text IS DISTINCT FROM 'quota used up')
+               OVER in_turn AS failures
+    FROM (SELECT DISTINCT * REPLACE (lower(query) AS query) FROM search_replies)
+    WINDOW in_turn AS (PARTITION BY query ORDER BY replied_at, reply_id)),
+endings AS (SELECT DISTINCT ON (query) * FROM calls WHERE ok OR failures = 3 ORDER BY call_no),
+unended AS (SELECT query, max(call_no) + 3 - max(failures) AS n_calls FROM calls GROUP BY query),
+results AS (
+    SELECT DISTINCT lookup_city, lookup_country, query, coalesce(call_no, n_calls, 3) AS n_calls,
+           CASE WHEN ok AND population > 0 THEN 'OK' WHEN ok THEN 'NO_DATA_FOR_CITY' ELSE 'FETCH_ERROR' END AS status,
+           if(ok AND population > 0, population, NULL) AS population
+    FROM keys LEFT JOIN endings USING (query) LEFT JOIN unended USING (query) WHERE query IS NOT NULL),
+spent AS (
+    SELECT city, country, coalesce(sum(n_calls), 0)::BIGINT AS n_calls
+    FROM (SELECT DISTINCT city, country, query, n_calls FROM keys LEFT JOIN results USING (query)) GROUP BY ALL)
+SELECT * FROM ({_largest_part("FROM keys", "FROM results")}) JOIN spent USING (city, country)
+"""
 
 LOOKUP_CACHE_REFRESH = f"""
 WITH needed AS (

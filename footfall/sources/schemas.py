@@ -11,11 +11,13 @@ RECORD_TYPES = {
 }
 RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RECORD_TYPES.items())
 
+_RESPONSE = "response_id bigint, page_title string, fetched_at timestamp, http_status int, payload string"
+
 SCHEMAS = {
     # One reply of the wiki's page API per fetch. The status is null if none came.
-    "api_responses": (
-        "response_id bigint, page_title string, fetched_at timestamp, http_status int, payload string"
-    ),
+    "api_responses": _RESPONSE,
+    # Replies for other pages, set apart because their markup is broken. They are numbered on their own.
+    "damaged_responses": _RESPONSE,
     # Listings already cut out of their pages, each under its own headers.
     "scraped_tables": (
         "table_id bigint, page_title string, scraped_at timestamp, headers array<string>, "
@@ -35,6 +37,12 @@ SCHEMAS = {
         "reply_id bigint, city string, country string, replied_at timestamp, ok boolean, "
         "reply_text string, population bigint"
     ),
+    # Further cities whose population is wanted, as other sources write them.
+    "city_requests": "request_id bigint, city string, country string",
+    # The log of the free-text place search, read as that of the population service.
+    "search_replies": (
+        "reply_id bigint, query string, replied_at timestamp, ok boolean, reply_text string, population bigint"
+    ),
     # Delivered CSV files, whole, in the order of ``file_id``.
     "csv_files": "file_id bigint, exported_at timestamp, csv_text string",
     # Typed records waiting to be loaded, in the order of ``row_ord``. Rows may be repeated.

@@ -4,18 +4,24 @@ import json
 import sys
 from collections.abc import Callable
 from dataclasses import dataclass
+from http import HTTPStatus
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
 from pyspark import cloudpickle
 
+from footfall.operators.calls import QuotaExceeded
+
 # This module travels with the job, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WIKI_API = "https://en.wikipedia.org/w/api.php"
 PLACE_SEARCH_API = "https://secure.geonames.org/searchJSON"
 
+# The codes with which the place search reports that the daily, hourly or weekly limit is reached.
+QUOTA_CODES = (18, 19, 20)
+
 # Gets a URL and returns the HTTP status and the body.
 Transport = Callable[[str], tuple[int, str]]
 
@@ -57,8 +63,15 @@ class PlaceSearch:
     api_url: str = PLACE_SEARCH_API
     transport: Transport = Http()
 
-    def __call__(self, city: str, country: str) -> dict:
-        query = urlencode({"q": f"{city}, {country}", "maxRows": 1, "username": self.account})
+    def __call__(self, *names: str) -> dict:
+        """Search for a place's names, such as city and country. ``reply_text`` says why nothing was found."""
+        query = urlencode({"q": ", ".join(names), "maxRows": 1, "username": self.account})
         status, body = self.transport(f"{self.api_url}?{query}")
-        matches = json.loads(body).get("geonames") if status == 200 else None
-        return {"ok": bool(matches), "population": matches[0].get("population") if matches else None}
+        reply = json.loads(body) if body.startswith("{") else {}
+        trouble = reply.get("status", {})
+        if status == HTTPStatus.TOO_MANY_REQUESTS or trouble.get("value") in QUOTA_CODES:
+            raise QuotaExceeded(trouble.get("message"))
+        if status == HTTPStatus.OK and reply.get("geonames"):
+            return {"ok": True, "population": reply["geonames"][0].get("population")}
+        reason = "No such place" if "geonames" in reply else f"HTTP status {status}"
+        return {"ok": False, "reply_text": trouble.get("message", reason)}

@@ -130,6 +130,12 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         asked = pick([*PLACES, "Alba", " alba"]), pick(COUNTRIES[:-1])
         return id_, *asked, moment(), pick([True, False, False, None]), pick(["said", None]), population()
 
+    def search(id_):
+        query = pick(["alba, avaria", "ALBA, Avaria", f"{pick(PLACES)}, {pick(COUNTRIES)}"])
+        return id_, query, moment(), pick(
+            [True, False, False, False, None]
+        ), pick([*["quota used up"] * 2, None]), population()
+
     known = [("Rome", "Italy"), ("london\t", "UNITED KINGDOM"), (None, "Avaria")]
     known += [(pick(PLACES), pick(COUNTRIES)) for _ in range(60)]
     return write_tables(
@@ -149,4 +155,6 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
             (BIG_ID + 1, at(3), float("nan"), 1.0),
             (BIG_ID + 2, at(3), 1.0, float("-inf")),
         ],
+        city_requests=[(id_, *place()) for id_ in ids(60)],
+        search_replies=with_copies([search(id_) for id_ in ids(500)]),
     )

@@ -9,11 +9,10 @@ import pytest
 
 from footfall.config import AliasRule, CallPolicy
 from footfall.jobs.listings import report_enrichment
-from footfall.jobs.services import PopulationCache, ResponseArchive
+from footfall.jobs.services import PopulationCache, ResponseArchive, search_cities
 from footfall.operators import enrichment, fetching, geocoding
-from footfall.plans.pages import live_page_fetch
 from footfall.sources.web import Http, PlaceSearch, WikiClient
-from tests.support import assert_same_rows, at, frame, stored_rows, tuples
+from tests.support import assert_same_rows, at, frame, tuples
 
 CITY = "city string, country string"
 NO_WAIT = CallPolicy(wait_seconds=0)
@@ -81,7 +80,8 @@ def test_an_absent_key_column_is_reported_and_gives_no_population(spark, lookup,
 def scripted_resolver(folder: Path):
     """A made-up service in which a city's name spells its replies. Every call is noted in ``folder``."""
 
-    def resolve(city, country):
+    def resolve(*names):
+        city = names[0].partition(",")[0]
         with open(folder / city, "a") as calls:
             print(time.time(), file=calls)
         reply = city.split("-")[len((folder / city).read_text().split()) - 1]
@@ -106,7 +106,7 @@ def test_failures_are_retried_and_no_key_is_asked_more_than_needed(spark, tmp_pa
     ]
     service = geocoding.resolver_service(scripted_resolver(tmp_path), NO_WAIT)
     results = geocoding.look_up(frame(spark, [row[:2] for row in expected] * 3, CITY), service, NO_WAIT)
-    assert_same_rows(results, expected)
+    assert_same_rows(results.drop("message"), expected)
     assert results.count() == len(expected)
     assert {city: len(times) for city, times in calls_in(tmp_path).items()} == {row[0]: row[2] for row in expected}
 
@@ -144,7 +144,7 @@ def test_the_place_search_sends_free_text_and_reads_the_best_match(spark):
             "St. Gallen, CH": (200, {"geonames": [{"population": 76_000}]}),
             "Hamlet, CH": (200, {"geonames": [{}]}),
             "Nowhere, CH": (200, {"geonames": []}),
-            "Late, CH": (200, {"status": {"message": "hourly limit reached"}}),
+            "Late, CH": (200, {"status": {"message": "database timeout", "value": 13}}),
             "Down, CH": (503, "busy"),
         }
         status, body = replies[query["q"][0]]
@@ -153,12 +153,38 @@ def test_the_place_search_sends_free_text_and_reads_the_best_match(spark):
     cities = frame(spark, [(city, "CH") for city in ("St. Gallen", "Hamlet", "Nowhere", "Late", "Down")], CITY)
     service = geocoding.resolver_service(PlaceSearch("someone", transport=transport), NO_WAIT)
     assert_same_rows(
-        geocoding.look_up(cities, service, NO_WAIT).select("city", "status", "population"),
-        [("St. Gallen", "OK", 76_000), ("Hamlet", "NO_DATA_FOR_CITY", None)]
-        + [(city, "FETCH_ERROR", None) for city in ("Nowhere", "Late", "Down")],
+        geocoding.look_up(cities, service, NO_WAIT).select("city", "status", "population", "message"),
+        [
+            ("St. Gallen", "OK", 76_000, None),
+            ("Hamlet", "NO_DATA_FOR_CITY", None, None),
+            ("Nowhere", "FETCH_ERROR", None, "No such place"),
+            ("Late", "FETCH_ERROR", None, "database timeout"),
+            ("Down", "FETCH_ERROR", None, "HTTP status 503"),
+        ],
     )
 
 
+def test_a_spent_quota_delays_searches_but_loses_none(spark, tmp_path):
+    calls = tmp_path / "calls"
+
+    # A made-up service that refuses its first eight calls.
+    def transport(url):
+        with open(calls, "a") as log:
+            print(time.time(), file=log)
+        if len(calls.read_text().split()) <= 8:
+            return 200, json.dumps({"status": {"message": "hourly limit reached", "value": 19}})
+        return 200, json.dumps({"geonames": [{"population": 7}] * ("alba" in url)})
+
+    policy = CallPolicy(wait_seconds=0, concurrency=1, quota_wait_seconds=0.2)
+    service = geocoding.resolver_service(PlaceSearch("someone", transport=transport), policy)
+    cities = frame(spark, [("Alba", "K"), (" ALBA", "k"), ("Nowhere", "K")], CITY)
+    resolved = search_cities(cities, service, str(tmp_path), policy).select("city", "population", "n_calls")
+    assert_same_rows(resolved, [("Alba", 7, 5), (" ALBA", 7, 5), ("Nowhere", None, 7)])
+    assert tuples(spark.read.parquet(f"{tmp_path}/failed_searches")) == [("nowhere, k", 7, "No such place")]
+    times = list(map(float, calls.read_text().split()))
+    assert len(times) == 12 and times[1] - times[0] >= 0.2
+
+
 def test_the_http_transport_names_itself_and_returns_a_refusal_as_a_reply(monkeypatch):
     def refuse(request, timeout):
         assert (request.get_header("User-agent"), timeout) == ("tests", 5)
@@ -180,7 +206,7 @@ def test_fetched_pages_and_failures_are_archived_under_new_ids(spark, tmp_path):
     for titles in (["Gone", "Art & Ink", "Busy", "Silent", "Gone", None], ["Art & Ink"]):
         archive.fetch(frame(spark, [(title,) for title in titles], "page_title string"), service, NO_WAIT)
     assert_same_rows(
-        archive.responses().dropna(subset="fetched_at").drop("fetched_at"),
+        archive.responses().dropna(subset="fetched_at").drop("fetched_at", "error"),
         [
             (1, "Art & Ink", 200, "reply to Art & Ink", 1),
             (2, "Busy", 429, "reply to Busy", 3),
@@ -189,19 +215,7 @@ def test_fetched_pages_and_failures_are_archived_under_new_ids(spark, tmp_path):
             (5, "Art & Ink", 200, "reply to Art & Ink", 1),
         ],
     )
-
-
-def test_replayed_fetches_end_at_the_first_final_response(spark, data_root):
-    folder, logged = str(data_root / "sf0.01"), {}
-    for _, title, _, *reply in sorted(stored_rows(folder, "api_responses"), key=lambda row: (row[2], row[0])):
-        logged.setdefault(title, []).append(reply)
-    expected = []
-    for response_id, (title, replies) in enumerate(sorted(logged.items()), start=1):
-        for attempts, (status, body) in enumerate([*replies, (None, None), (None, None)][:3], start=1):
-            if status is not None and status < 500 and status != 429:
-                break
-        expected.append((response_id, title, status, body, attempts))
-    assert_same_rows(live_page_fetch(spark, folder).dropna(subset="fetched_at").drop("fetched_at"), expected)
+    assert tuples(archive.responses().select("response_id", "error").dropna()) == [(4, "KeyError('Silent')")]
 
 
 def test_later_replies_merge_into_the_cache(spark, tmp_path):

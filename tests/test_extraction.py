@@ -28,6 +28,9 @@ PAYLOADS = {
     '{"parse":{"text":{"*":"first"}},"parse":5}': "NO_TEXT",
     '{"parse":{"text":{"*":"first"},"text":"plain"}}': "NO_TEXT",
     '{"parse":{"text":{"*":"first"}},"parse":{}}': "NO_TEXT",
+    '{"parse":{"text":{"*":"first"},"text":"{\\"*\\":\\"\\"}"}}': "NO_TEXT",
+    '{"parse":{"text":{"*":5,"*":"[5]"}}}': "OK",
+    '{"parse":{"text":{"*":"true","*":true}}}': "NO_TEXT",
     '{"parse":{"text":{"*":""}}}': "EMPTY",
     '{"parse":{"text":{"*":5}}}': "NO_TEXT",
     '{"parse":{"text":{"*":null}}}': "NO_TEXT",
@@ -42,6 +45,9 @@ PAYLOADS = {
     '{"parse":{"text":{"*":"a"}}} trailing': "BAD_JSON",
     "{},{}": "BAD_JSON",
     "1,2] x": "BAD_JSON",
+    '1,"a":2': "BAD_JSON",
+    '"open': "BAD_JSON",
+    "[1": "BAD_JSON",
     "{'parse':1}": "BAD_JSON",
     '{"a":NaN}': "BAD_JSON",
     "<html></html>": "BAD_JSON",
@@ -60,7 +66,45 @@ def test_payloads_are_classified_and_unwrapped(spark):
     )
 
 
+def test_no_depth_or_length_of_json_is_too_great(spark):
+    deep, digits = "[" * 50_000 + "]" * 50_000, "7" * 5000
+    cases = [
+        ('{"other":%s,"parse":{"text":{"*":"page"}}}' % deep, "OK", "page"),
+        ('{"parse":{"text":{"n":%s,"*":"12","other":%s}}}' % (digits, deep), "OK", "12"),
+        ('{"parse":{"text":{"*":%s}}}' % deep, "NO_TEXT", None),
+        ('{"parse":{"text":{"*":%s}}}' % digits, "NO_TEXT", None),
+        (deep[:-1], "BAD_JSON", None),
+    ]
+    responses = frame(
+        spark, [(n, 200, case[0]) for n, case in enumerate(cases)], "n int, http_status int, payload string"
+    )
+    unwrapped = extraction.unwrap_payloads(responses).select("n", "fetch_status", "html")
+    assert_same_rows(unwrapped, [(n, *case[1:]) for n, case in enumerate(cases)])
+
+
+# Each of these hides or holds something, and must leave the table after it as it is.
+BEFORE_A_TABLE = [
+    '<p style="display:none">a<p>b</p>',
+    '<p style="display:none">a',
+    '<div><p style="display:none"><b>a</b></div>',
+    '<ul><li style="display:none">a<li>b</ul>',
+    '<ul><li style="display:none"><ul><li><p>a<li><table><tr><td>x</table></ul></ul>',
+    '<dl><dt style="display:none">a<dd>b</dl>',
+    '<select><option style="display:none">a</select>',
+    '<svg><path style="display:none"/></svg>',
+    '<svg><g style="display:none"><g/><title/></g></svg>',
+    '<script>let t = "<table><tr><th>Visitors in 2024</table><!--"</SCRIPT >',
+    "<textarea><table><tr><td>x</table></textarea>",
+]
+
 MARKUP = {
+    **{f"{before}<table><tr><td>y</table>": [(["0"], [["y"]])] for before in BEFORE_A_TABLE},
+    '<table><caption style="display:none">c<tr><td><p style="display:none">a<p>b<td>c</table>': [
+        (["0", "1"], [["b", "c"]])
+    ],
+    "<table><tr><td><script>a<td>&amp;</script>!</table>": [(["0"], [["a<td>&amp;!"]])],
+    "<table><tr><td colspan=1500>a<td>b</table>": [(list(map(str, range(1501))), [["a"] * 1500 + ["b"]])],
+    f"<p>&#{'9' * 5000};<table><tr><td>&#{'0' * 5000}65;&#{'9' * 5000};</table>": [(["0"], [["A\ufffd"]])],
     "<p>No table here</p>": [],
     "<table></table><table><tr></tr></table>": [],
     "<table><tr><td>a<td>b<tr><td>c</table>": [(["0", "1"], [["a", "b"], ["c", ""]])],
@@ -92,6 +136,14 @@ def test_markup_becomes_headers_and_a_rectangular_body(spark):
     assert_same_rows(found, expected)
 
 
+def test_a_page_that_cannot_be_laid_out_is_reported_and_stops_no_other(spark):
+    responses = [response(1, table(SALT) + "<table><tr><td colspan=99999999999>a</table>"), response(2, table(SALT))]
+    summaries = extraction.summarize_pages(extraction.screen_pages(frame(spark, responses, "api_responses")))
+    [problem] = extraction.page_problems(summaries).collect()
+    assert (problem.response_id, problem.failed_stage) == (1, "extract")
+    assert problem.parse_failure.startswith("TOO_LARGE")
+
+
 def test_rendered_tables_read_back_unchanged(spark):
     rng = random.Random(1)
 
@@ -253,12 +305,18 @@ def test_sample_outcomes(spark, sample):
 def test_sample_recovery_adds_rows_of_failed_responses_only(spark, sample):
     folder, responses, _ = sample
     status = {row[0]: by_hand.unwrap(*row[3:])[0] for row in responses}
-    recovered = pages.broken_html_recovery(spark, folder).collect()
+    recovered = pages.broken_html_recovery(spark, folder).where("source = 'api_responses'").collect()
     assert recovered and all(row.damage[0] == status[row.response_id] != "OK" for row in recovered)
 
 
-@pytest.mark.parametrize(
-    "query", [pages.html_tables, pages.page_outcomes, pages.broken_html_recovery, pages.live_page_fetch]
-)
+def test_most_damaged_sample_pages_give_rows_with_a_count(spark, sample):
+    folder, _, _ = sample
+    recovered = pages.broken_html_recovery(spark, folder).where(
+        "source = 'damaged_responses' AND visitors RLIKE '[0-9]'"
+    )
+    assert recovered.select("response_id").distinct().count() > len(stored_rows(folder, "damaged_responses")) / 2
+
+
+@pytest.mark.parametrize("query", [pages.html_tables, pages.page_outcomes, pages.broken_html_recovery])
 def test_no_responses_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path)).isEmpty()
