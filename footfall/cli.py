@@ -11,23 +11,32 @@ from footfall.config import CallPolicy, Holdout, ListingRules
 from footfall.jobs.bootstrap import Bootstrap, StageFailed
 from footfall.jobs.etl import run_etl
 from footfall.jobs.evaluate import evaluate_model, publish_place_scores
-from footfall.jobs.export import export_warehouse
-from footfall.jobs.load import backfill_populations, load_delivery, load_etl_output, load_records, merge_records
+from footfall.jobs.export import export_warehouse, load_database
+from footfall.jobs.load import (
+    backfill_populations,
+    load_delivery,
+    load_etl_output,
+    load_records,
+    merge_cities,
+    merge_records,
+)
 from footfall.jobs.refresh import refresh_warehouse
-from footfall.jobs.services import ResponseArchive
+from footfall.jobs.services import ResponseArchive, search_cities
 from footfall.jobs.train import TrainingResult, train_from_warehouse
 from footfall.models.features import model_features
 from footfall.models.scoring import newest_model
 from footfall.operators.enrichment import PlaceLookup, gazetteer_lookup
 from footfall.operators.fetching import client_service
 from footfall.operators.geocoding import resolver_service, service_lookup
+from footfall.operators.requests import answer_requests
 from footfall.plans.catalog import named_queries
+from footfall.scratch import scratch_scope
 from footfall.session import build_session
 from footfall.sources.csv import parse_csv_files, read_csv_folder
 from footfall.sources.database import Database
 from footfall.sources.model_store import ModelStore
-from footfall.sources.tables import open_table
-from footfall.sources.warehouse import Warehouse
+from footfall.sources.tables import open_table, write_table
+from footfall.sources.warehouse import MAIN_TABLES, Warehouse
 from footfall.sources.web import WIKI_API, Http, PlaceSearch, WikiClient
 from footfall.streaming.base import StreamJob
 from footfall.streaming.listings import LatestListings, PageMuseums
@@ -48,6 +57,7 @@ PATHS = {
     "model": "location of the saved model",
     "output": "folder for results and reports",
     "records": "Parquet table of enriched rows",
+    "requests": "Parquet table with city and country, and for a lookup visitors_year",
     "responses": "Parquet table or archive of page responses",
     "titles": "text file with one page title per line",
     "warehouse": "location of the warehouse",
@@ -65,6 +75,14 @@ def fetch(spark: SparkSession, options: Options) -> None:
     ResponseArchive(spark, options.archive).fetch(titles, service, policy)
 
 
+def search(spark: SparkSession, options: Options) -> None:
+    """Find the population of cities through the GeoNames place search."""
+    policy = _policy(options)
+    service = resolver_service(PlaceSearch(options.search_account), policy)
+    resolved = search_cities(open_table(spark, options.requests, "city_requests"), service, options.output, policy)
+    write_table(resolved, f"{options.output}/cities")
+
+
 def etl(spark: SparkSession, options: Options) -> None:
     """Turn page responses into the enriched museum CSV."""
     result = run_etl(_responses(spark, options), _lookup(spark, options), options.output, _rules(options))
@@ -101,6 +119,17 @@ def backfill(spark: SparkSession, options: Options) -> None:
     backfill_populations(_existing_warehouse(spark, options), _lookup(spark, options))
 
 
+def unify(spark: SparkSession, options: Options) -> None:
+    """Merge the stored cities that are one place under different names."""
+    merge_cities(_existing_warehouse(spark, options), open_table(spark, options.gazetteer, "gazetteer"))
+
+
+def lookup(spark: SparkSession, options: Options) -> None:
+    """List the stored museums of each requested city, for one year or all."""
+    tables, requests = _existing_warehouse(spark, options).begin(), open_table(spark, options.requests, "enriched_rows")
+    write_table(answer_requests(requests, *map(tables.read, MAIN_TABLES)), options.output)
+
+
 def compact(spark: SparkSession, options: Options) -> None:
     """Gather the warehouse's tables after many small loads, and list the folders no longer in use."""
     warehouse = _existing_warehouse(spark, options)
@@ -114,6 +143,12 @@ def export(spark: SparkSession, options: Options) -> None:
     export_warehouse(tables.read("cities"), tables.read("museums"), Database(spark, options.jdbc_url), options.output)
 
 
+def load_jdbc(spark: SparkSession, options: Options) -> None:
+    """Add the new cities and museums of a delivery straight to a relational database."""
+    records = open_table(spark, options.records, "enriched_rows")
+    load_database(records, Database(spark, options.jdbc_url), options.output)
+
+
 def train(spark: SparkSession, options: Options) -> None:
     """Train the population line on the warehouse and save it."""
     warehouse, models = _existing_warehouse(spark, options), ModelStore(spark, options.model)
@@ -136,9 +171,9 @@ def score(spark: SparkSession, options: Options) -> None:
 
 
 def bootstrap(spark: SparkSession, options: Options) -> None:
-    """Extract, load and train, skipping the stages that are already finished."""
-    responses, lookup = _responses(spark, options), _lookup(spark, options)
-    Bootstrap(responses, lookup, options.location, _rules(options), _holdout(options)).start()
+    """Extract, load and train, skipping the stages whose output is still there."""
+    responses, places = _responses(spark, options), _lookup(spark, options)
+    Bootstrap(responses, places, options.location, _rules(options), _holdout(options)).start()
 
 
 def refresh(spark: SparkSession, options: Options) -> None:
@@ -211,13 +246,17 @@ def build_parser() -> Parser:
         return sub
 
     command(fetch, "titles archive", _wiki_options, _policy_options)
+    command(search, "requests output", _policy_options).add_argument("--search-account", required=True)
     command(etl, "responses output", _lookup_options, _rules_options)
     command(init, "warehouse", _seed_options)
     command(load, "warehouse", _delivery_options)
     command(merge, "warehouse records")
     command(backfill, "warehouse", _lookup_options)
+    command(unify, "warehouse gazetteer")
+    command(lookup, "warehouse requests output")
     command(compact, "warehouse")
     command(export, "warehouse output").add_argument("--jdbc-url", required=True)
+    command(load_jdbc, "records output").add_argument("--jdbc-url", required=True)
     command(train, "warehouse model", _holdout_options)
     command(evaluate, "warehouse model output")
     command(score, "gazetteer model output")
@@ -238,7 +277,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
     try:
-        options.run(build_session(), options)
+        spark = build_session()
+        with scratch_scope(spark):
+            options.run(spark, options)
     except (JobFailed, StageFailed, AnalysisException, FileExistsError, ValueError) as failure:
         log.error("%s", failure)
         return 1
@@ -272,10 +313,13 @@ def _policy_options(parser: Parser) -> None:
     calls.add_argument("--wait", type=float, default=CallPolicy.wait_seconds, help="seconds to a retry (%(default)s)")
     calls.add_argument("--concurrency", type=int, default=CallPolicy.concurrency, help="at once (%(default)s)")
     calls.add_argument("--calls-per-hour", type=float, help="the service's quota")
+    calls.add_argument(
+        "--quota-wait", type=float, default=CallPolicy.quota_wait_seconds, help="seconds after a refusal (%(default)s)"
+    )
 
 
 def _policy(options: Options) -> CallPolicy:
-    return CallPolicy(options.attempts, options.wait, options.concurrency, options.calls_per_hour)
+    return CallPolicy(options.attempts, options.wait, options.concurrency, options.calls_per_hour, options.quota_wait)
 
 
 def _lookup_options(parser: Parser) -> None:
@@ -329,7 +373,7 @@ def _query_options(parser: Parser) -> None:
 
 def _existing_warehouse(spark: SparkSession, options: Options) -> Warehouse:
     warehouse = Warehouse(spark, options.warehouse)
-    if not warehouse.version():
+    if not warehouse.holds(*MAIN_TABLES):
         raise JobFailed(f"There is no warehouse at {options.warehouse}")
     return warehouse
 

@@ -15,10 +15,20 @@ class Folder:
         self._fs = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> str:
-        return f"{self.path}/{name}"
+        """The path of ``name``. One that is a full URI already stays as it is."""
+        return name if re.match(r"[\w+.-]+:/", name) else f"{self.path}/{name}"
+
+    @property
+    def uri(self) -> str:
+        return self._fs.makeQualified(self._to_path(self.path)).toString()
 
     def has(self, name: str) -> bool:
-        return self._fs.exists(self._to_path(self.child(name)))
+        path = self._to_path(self.child(name))
+        return path.getFileSystem(self._fs.getConf()).exists(path)
+
+    def bytes_in(self, name: str) -> int:
+        path = self._to_path(self.child(name))
+        return path.getFileSystem(self._fs.getConf()).getContentSummary(path).getLength()
 
     def names_in(self, name: str) -> list[str]:
         entries = self._fs.listStatus(self._to_path(self.child(name))) if self.has(name) else []
@@ -63,6 +73,12 @@ class TemporaryFolder(Folder):
         self._fs.mkdirs(self._made)
         self._fs.deleteOnExit(self._made)
 
+    def remove_part(self, name: str) -> None:
+        """Remove something that was written into this folder."""
+        if not re.fullmatch(r"[\w-]+(/[\w-]+)*", name):
+            raise ValueError(f"{name!r} does not name a part of {self.path}")
+        self._fs.delete(self._to_path(self.child(name)), True)
+
     def remove(self) -> None:
         self._fs.cancelDeleteOnExit(self._made)
         self._fs.delete(self._made, True)

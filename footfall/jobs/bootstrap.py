@@ -1,4 +1,4 @@
-"""The start-up job: build the CSV, the warehouse and the model once, and skip what is already built."""
+"""The start-up job: build the CSV, the warehouse and the model once, and again whenever they are lost."""
 
 import logging
 
@@ -13,7 +13,8 @@ from footfall.jobs.train import train_from_warehouse
 from footfall.operators.enrichment import PlaceLookup
 from footfall.sources.csv import count_records
 from footfall.sources.model_store import ModelStore
-from footfall.sources.warehouse import Warehouse
+from footfall.sources.store import TableStore
+from footfall.sources.warehouse import MAIN_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +32,8 @@ class Bootstrap:
     """Three stages under one location, which hand over only through what they have written there.
 
     A stage is marked as finished after its output is complete. Output alone is no proof, since a stage
-    may have been stopped half-way or may rightly have written nothing.
+    may have been stopped half-way or may rightly have written nothing. Nor is the mark alone, since the output
+    may have been deleted: without the warehouse all stages run anew, and without the model the training does.
     """
 
     def __init__(
@@ -47,34 +49,42 @@ class Bootstrap:
         self.folder = Folder(self.spark, location)
         self.warehouse = Warehouse(self.spark, self.folder.child("warehouse"))
         self.models = ModelStore(self.spark, self.folder.child("model"))
+        self.progress = TableStore(self.spark, self.folder.child("_progress"), {})
 
     def start(self) -> dict[str, str]:
         """Run the unfinished stages in order, and tell for each stage whether it RAN or was SKIPPED."""
-        outcomes = {}
-        for stage, run in (("extract", self.extract), ("load", self.load), ("train", self.train)):
-            marker = f"_finished/{stage}"
-            outcomes[stage] = SKIPPED if self.folder.has(marker) else RAN
+        if not self.warehouse.holds(*MAIN_TABLES):
+            # The marks go first, so that a stop cannot leave them standing over an empty warehouse.
+            self._record({})
+            self.warehouse.start_over()
+        finished, outcomes = self.progress.begin().notes, {}
+        if finished.get("extract") and "load" not in finished and not self.folder.has(CSV_FOLDER):
+            del finished["extract"]
+        if finished.get("train") and not self.models.holds("saved_models"):
+            del finished["train"]
+        stages = {"extract": self.extract, "load": lambda: finished["extract"] and self.load(), "train": self.train}
+        for stage, run in stages.items():
+            outcomes[stage] = SKIPPED if stage in finished else RAN
             if outcomes[stage] == RAN:
                 try:
-                    run()
+                    finished[stage] = run()
                 except Exception as error:
                     raise StageFailed(f"The {stage} stage failed: {error}") from error
-                self.folder.publish(marker, "")
+                self._record(finished)
             log.info("Stage %s: %s", stage, outcomes[stage])
         return outcomes
 
-    def extract(self) -> None:
-        run_etl(self.responses, self.lookup, self.folder.path, self.rules)
+    def extract(self) -> bool:
+        return run_etl(self.responses, self.lookup, self.folder.path, self.rules).csv_path is not None
 
-    def load(self) -> None:
-        self.warehouse.create()
-        if self.folder.has(CSV_FOLDER):
-            load_etl_output(self.warehouse, self.folder.path)
+    def load(self) -> bool:
+        return load_etl_output(self.warehouse, self.folder.path).museums_added > 0
 
-    def train(self) -> None:
+    def train(self) -> bool:
         result = train_from_warehouse(self.warehouse, self.models, self.holdout)
         if result and result.save_error:
             raise OSError(result.save_error)
+        return result is not None
 
     def artifact_sizes(self) -> dict[str, int]:
         """The rows in each written artifact, or for the model the rows it was trained on; 0 if absent."""
@@ -85,3 +95,9 @@ class Bootstrap:
             "museums": tables.read("museums").count(),
             "model": self.models.saved_models().agg(total("n_train")).first()[0],
         }
+
+    def _record(self, finished: dict[str, bool]) -> None:
+        """Note the finished stages, each with whether it had anything to write."""
+        change = self.progress.begin()
+        change.notes = finished
+        change.commit()

@@ -1,4 +1,4 @@
-"""Changing the warehouse: insert-only loads, merges of corrected counts, and the population backfill.
+"""Changing the warehouse: insert-only loads, merges of counts and of cities, and the population backfill.
 
 Each job commits all of its tables at once. One that stops early has changed nothing that readers can
 see, and is simply run again.
@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from footfall.jobs.etl import CSV_FOLDER, RECORD_ORDER
 from footfall.jobs.parallel import side_by_side
-from footfall.operators import constraints, loading
+from footfall.operators import constraints, loading, merging
 from footfall.operators.csv_files import FILE_ORDER
 from footfall.operators.enrichment import PlaceLookup, resolve_cities
-from footfall.operators.frames import require_columns
+from footfall.operators.frames import require_columns, union_all
 from footfall.operators.joins import narrow_to
 from footfall.operators.ordering import Numbered
 from footfall.scratch import materialize
@@ -98,6 +98,7 @@ def write_load(
     museums = _checked_new_museums(change, records, order)
     if museums.size:
         change.append("museums", museums.rows)
+        change.gather("museums")
     log.info("Adding %d cities and %d museums", cities.size, museums.size)
     return LoadResult(cities.rows, museums.rows, cities.size, museums.size)
 
@@ -134,6 +135,28 @@ def backfill_populations(warehouse: Warehouse, lookup: PlaceLookup) -> DataFrame
     return written.join(resolved.select("id", "status"), "id", "left").fillna({"status": "KEPT"})
 
 
+def merge_cities(warehouse: Warehouse, gazetteer: DataFrame) -> DataFrame:
+    """Merge the cities that are one gazetteer place, and then the museums that come to share a key.
+
+    ``replaced_rows`` records each removed row with the id that stands for it. Merging again changes nothing.
+    Returns all museums as written, each with the ``n_records`` that this merge made into it.
+    """
+    change = warehouse.create().begin()
+    cities = materialize(merging.with_surviving_city(change.read("cities"), gazetteer), "cities")
+    museums = materialize(merging.with_surviving_museum(change.read("museums"), cities), "museums")
+    survives, judged = F.col("id") == F.col("replaced_by"), {"cities": cities, "museums": museums}
+    for table, rows in judged.items():
+        change.replace(table, rows.where(survives))
+    removed = (
+        rows.where(~survives).select(F.lit(table).alias("table_name"), "id", "replaced_by")
+        for table, rows in judged.items()
+    )
+    change.append("replaced_rows", union_all(removed))
+    change.commit()
+    counts = museums.where(survives & (F.col("n_records") > 1)).select("id", "n_records")
+    return change.read("museums").join(counts, "id", "left").fillna({"n_records": 1})
+
+
 def _begin_load(change: Change, records: DataFrame, order: Sequence[str]) -> Numbered:
     """Add the new cities, and put the records that cannot become museums in the quarantine."""
     require_columns(records, [*order, *RECORD_TYPES], "Loading")
@@ -154,6 +177,7 @@ def _add_cities(change: Change, records: DataFrame, order: Sequence[str]) -> Num
     if cities.size:
         constraints.enforce({"cities": cities.rows}, cities.rows)
         change.append("cities", cities.rows)
+        change.gather("cities")
     return cities
 
 
@@ -169,3 +193,4 @@ def _quarantine(change: Change, table: str, rows: DataFrame) -> None:
     """Add the rows that the quarantine does not hold yet. Their first column says where they came from."""
     held = narrow_to(change.read(table), rows.select(rows.columns[0]))
     change.append(table, rows.distinct().subtract(held))
+    change.gather(table)

@@ -19,6 +19,7 @@ CITY_KEY = ("name", "country")
 MUSEUM_KEY = ("city_id", "visitors_year", "name")
 LOAD_ORDER = ("row_ord",)
 EXPORT_ORDER = ("exported_at", "row_ord")
+MAX_LISTED_YEARS = 200
 
 _PLACE = ("city", "country")
 _FIGURE = ("name", "visitors_count", "visitors_year")
@@ -132,8 +133,18 @@ def with_city(museums: DataFrame, cities: DataFrame, how: str = "inner") -> Data
     return joined.select(*museums.columns, *other_columns(cities, "city_id"))
 
 
+def of_years(museums: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The museums of the years that ``wanted`` names, as a filter that skips the other years' files.
+
+    More than ``MAX_LISTED_YEARS`` are not listed, and all museums from the earliest of them on are kept.
+    """
+    year = F.col("visitors_year")
+    years = [row[0] for row in wanted.select(year).dropna().distinct().orderBy(year).take(MAX_LISTED_YEARS + 1)]
+    return museums.where(year.isin(years) if len(years) <= MAX_LISTED_YEARS else year >= years[0])
+
+
 def _named_by(museums: DataFrame, records: DataFrame) -> DataFrame:
-    return narrow_to(museums, records.select("name", "visitors_year"))
+    return narrow_to(of_years(museums, records), records.select("name", "visitors_year"))
 
 
 def _absent(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -7,8 +7,8 @@ from footfall.models.scoring import SavedModel, newest_model, score
 from footfall.operators.cleaning import clean_rows
 from footfall.operators.enrichment import PlaceLookup, gazetteer_lookup
 from footfall.scratch import scratch_path
-from footfall.sources.tables import read_table
-from footfall.sources.warehouse import Warehouse
+from footfall.sources.tables import read_table, table_or_path
+from footfall.sources.warehouse import MAIN_TABLES, Warehouse
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -23,9 +23,10 @@ def place_lookup(spark: SparkSession, data_dir: str) -> PlaceLookup:
     return gazetteer_lookup(read_table(spark, data_dir, "gazetteer"))
 
 
-def warehouse_copy(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse in scratch space that starts with the stored cities and museums."""
-    return Warehouse(spark, scratch_path(spark, "warehouse")).create(*read_tables(spark, data_dir, "cities", "museums"))
+def scratch_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse in scratch space on top of the stored cities and museums, which it only reads."""
+    tables = (table_or_path(spark, data_dir, name) for name in MAIN_TABLES)
+    return Warehouse(spark, scratch_path(spark, "warehouse")).create(*tables)
 
 
 def features(spark: SparkSession, data_dir: str, *keep: str, reused: bool = False) -> DataFrame:

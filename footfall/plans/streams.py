@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.loading import with_city
-from footfall.plans.inputs import place_lookup, saved_model, warehouse_copy
+from footfall.plans.inputs import place_lookup, saved_model, scratch_warehouse
 from footfall.scratch import scratch_path
 from footfall.sources.tables import read_table
 from footfall.streaming.base import StreamJob
@@ -30,7 +30,7 @@ def stream_latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The museums that loading delivery by delivery adds to the warehouse, with their cities."""
-    warehouse = warehouse_copy(spark, data_dir)
+    warehouse = scratch_warehouse(spark, data_dir)
     last_id = warehouse.read("museums").agg(F.max("id")).first()[0] or 0
     _feed(spark, data_dir, WarehouseLoader(warehouse), "row_ord")
     return with_city(warehouse.read("museums").where(F.col("id") > last_id), warehouse.read("cities"))

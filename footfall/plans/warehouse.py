@@ -5,23 +5,25 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.files import TemporaryFolder
 from footfall.jobs import load
 from footfall.jobs.bootstrap import ARTIFACT_STAGES, Bootstrap
-from footfall.jobs.export import export_warehouse
+from footfall.jobs.export import export_warehouse, load_database, read_back, seed_database
 from footfall.jobs.refresh import refresh_warehouse
 from footfall.operators import loading
 from footfall.operators.attendance import city_holdings
 from footfall.operators.constraints import RULES, count_violations
-from footfall.operators.frames import summary_table, union_all
+from footfall.operators.frames import other_columns, summary_table, union_all
 from footfall.operators.history import fill_population_gaps, population_periods
-from footfall.plans.inputs import place_lookup, read_tables, warehouse_copy
-from footfall.scratch import materialize, scratch_path
+from footfall.operators.requests import answer_requests
+from footfall.plans.inputs import place_lookup, read_tables, scratch_warehouse
+from footfall.scratch import scratch_path
 from footfall.sources.csv import parse_csv_files, write_csv
 from footfall.sources.database import Database
 from footfall.sources.model_store import ModelStore
 from footfall.sources.schemas import RECORD_TYPES
 from footfall.sources.tables import read_table
-from footfall.sources.warehouse import Warehouse
+from footfall.sources.warehouse import MAIN_TABLES, Warehouse
 
 _FIRST_ROW = {"row_ord": "first_row_ord"}
 
@@ -80,7 +82,7 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and highest id of both tables after initialising a warehouse that exists, which keeps its rows."""
-    tables = warehouse_copy(spark, data_dir).create().begin()
+    tables = scratch_warehouse(spark, data_dir).create().begin()
     return union_all(
         tables.read(name).agg(
             F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), F.max("id").alias("last_id")
@@ -91,7 +93,7 @@ def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the new cities to the stored ones, and return the table as written."""
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse")).create(read_table(spark, data_dir, "cities"))
+    warehouse = scratch_warehouse(spark, data_dir)
     change = warehouse.begin()
     change.append("cities", insert_new_cities(spark, data_dir))
     change.commit()
@@ -100,19 +102,19 @@ def table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The museums as read from a warehouse."""
-    return warehouse_copy(spark, data_dir).read("museums")
+    return scratch_warehouse(spark, data_dir).read("museums")
 
 
 def load_csv_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV files, and return every museum of the warehouse with its city, if it has one."""
-    warehouse = warehouse_copy(spark, data_dir)
+    warehouse = scratch_warehouse(spark, data_dir)
     load.load_delivery(warehouse, parse_csv_files(read_table(spark, data_dir, "csv_files")))
     return loading.with_city(warehouse.read("museums"), warehouse.read("cities"), "left")
 
 
 def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load between its two tables, start it again, and return what each city then holds."""
-    warehouse, records = warehouse_copy(spark, data_dir), read_table(spark, data_dir, "enriched_rows")
+    warehouse, records = scratch_warehouse(spark, data_dir), read_table(spark, data_dir, "enriched_rows")
     with suppress(load.LoadStopped):
         load.load_records(warehouse, records, should_stop=lambda: True)
     reopened = Warehouse(spark, warehouse.folder.path)
@@ -122,12 +124,12 @@ def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_visitor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered rows so that the latest count of each museum stands, and return all museums."""
-    return load.merge_records(warehouse_copy(spark, data_dir), read_table(spark, data_dir, "enriched_rows"))
+    return load.merge_records(scratch_warehouse(spark, data_dir), read_table(spark, data_dir, "enriched_rows"))
 
 
 def backfill_city_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in the missing populations of the stored cities from the gazetteer, and return all cities."""
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse")).create(read_table(spark, data_dir, "cities"))
+    warehouse = scratch_warehouse(spark, data_dir)
     return load.backfill_populations(warehouse, place_lookup(spark, data_dir))
 
 
@@ -146,7 +148,7 @@ def refresh_warehouse_from_pages(spark: SparkSession, data_dir: str) -> DataFram
     return refresh_warehouse(
         read_table(spark, data_dir, "api_responses"),
         place_lookup(spark, data_dir),
-        warehouse_copy(spark, data_dir),
+        scratch_warehouse(spark, data_dir),
         ModelStore(spark, scratch_path(spark, "model")),
         scratch_path(spark, "reports"),
     ).added
@@ -166,12 +168,47 @@ def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_table(spark, report, "run_no int, artifact string, outcome string, n_rows bigint")
 
 
+def rebuild_lost_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the start-up job, delete the two tables that it built, start it again, and return the rebuilt museums."""
+    responses, lookup = read_table(spark, data_dir, "api_responses"), place_lookup(spark, data_dir)
+    location = TemporaryFolder(spark, scratch_path(spark, "bootstrap"))
+    Bootstrap(responses, lookup, location.path).start()
+    for table in MAIN_TABLES:
+        location.remove_part(f"warehouse/{table}")
+    restarted = Bootstrap(responses, lookup, location.path)
+    restarted.start()
+    return loading.with_city(restarted.warehouse.read("museums"), restarted.warehouse.read("cities"))
+
+
 def warehouse_database_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy cities and museums to the session's database, and return each museum with its city from there."""
     database = Database.from_session(spark)
     export_warehouse(*read_tables(spark, data_dir, "cities", "museums"), database, scratch_path(spark, "reports"))
-    museums, cities = (materialize(database.read(table), table) for table in ("museums", "cities"))
-    return loading.with_city(museums, cities)
+    return loading.with_city(read_back(database, "museums"), read_back(database, "cities"))
+
+
+def load_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start the session's database from the stored tables, load the delivered rows into it, and return its museums."""
+    database, reports = Database.from_session(spark), scratch_path(spark, "reports")
+    seed_database(*read_tables(spark, data_dir, *MAIN_TABLES), database, reports)
+    loaded = load_database(read_table(spark, data_dir, "enriched_rows"), database, reports)
+    museums = loading.with_city(read_back(database, "museums"), read_back(database, "cities"))
+    return museums.withColumn("is_new", F.col("museum_id") > loaded.last_stored_id)
+
+
+def warehouse_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the warehouse by year and in key order, and list the museums of each city and year that was delivered."""
+    stored = read_tables(spark, data_dir, *MAIN_TABLES)
+    tables = Warehouse(spark, scratch_path(spark, "warehouse")).create(*stored).begin()
+    return answer_requests(read_table(spark, data_dir, "enriched_rows"), *map(tables.read, MAIN_TABLES))
+
+
+def merge_duplicate_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the stored cities that are one gazetteer place, and return each remaining museum with its city."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    museums = load.merge_cities(warehouse, read_table(spark, data_dir, "gazetteer"))
+    listed = loading.with_city(museums, warehouse.read("cities"), "left")
+    return listed.select(*other_columns(listed, "n_records"), "n_records")
 
 
 def _cities_after_load(spark: SparkSession, data_dir: str) -> DataFrame:

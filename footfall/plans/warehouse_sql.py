@@ -1,6 +1,7 @@
 """The queries on loading and maintaining the warehouse, stated in SQL."""
 
-from footfall.plans.populations_sql import resolved
+from footfall.plans.inputs_sql import folded
+from footfall.plans.populations_sql import lookup_keys, resolved
 
 CSV_SINK = """
 SELECT row_ord, nullif(name, '') AS name, nullif(city, '') AS city, nullif(country, '') AS country,
@@ -144,3 +145,31 @@ WAREHOUSE_DATABASE_COPY = """
 SELECT m.id AS museum_id, m.name, visitors_count, visitors_year, city_id, c.name AS city, country, population
 FROM museums m JOIN cities c ON c.id = m.city_id
 """
+
+WAREHOUSE_KEY_LOOKUP = """
+SELECT r.city, r.country, asked_year, museum_id, a.name, visitors_year, visitors_count, population
+FROM (SELECT DISTINCT city, country, visitors_year AS asked_year FROM enriched_rows
+      WHERE city IS NOT NULL AND country IS NOT NULL) r
+LEFT JOIN (SELECT m.id AS museum_id, m.name, visitors_year, visitors_count, c.name AS city, country, population
+           FROM museums m JOIN cities c ON c.id = city_id) a
+  ON a.city = r.city AND a.country = r.country AND visitors_year = coalesce(asked_year, visitors_year)
+"""
+
+MERGE_DUPLICATE_CITIES = f"""
+WITH places AS (
+    SELECT DISTINCT ON (k.city, k.country) k.city AS name, k.country, place_id, population AS place_population
+    FROM ({lookup_keys("SELECT name AS city, country FROM cities")}) k
+    JOIN gazetteer g
+      ON {folded("g.city")} = {folded("lookup_city")} AND {folded("g.country")} = {folded("lookup_country")}
+    WHERE population > 0 ORDER BY population DESC, place_id),
+judged AS (
+    SELECT id, name, country, coalesce(place_population, population) AS population,
+           if(place_id IS NULL, id, min(id) OVER (PARTITION BY place_id)) AS survivor
+    FROM cities LEFT JOIN places USING (name, country)),
+merged AS (
+    SELECT min(m.id) AS museum_id, m.name, arg_min(visitors_count, m.id) AS visitors_count, visitors_year,
+           coalesce(survivor, m.city_id) AS city_id, count(*) AS n_records
+    FROM museums m LEFT JOIN judged c ON c.id = m.city_id GROUP BY 2, 4, 5)
+SELECT m.* EXCLUDE (n_records), c.name AS city, country, population, n_records
+FROM merged m LEFT JOIN judged c ON c.id = city_id
+"""

@@ -2,13 +2,17 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from footfall.scratch import runs_in_one_process, scratch_path
+from footfall.scratch import materialize, runs_in_one_process, scratch_path
 
 URL_SETTING = "spark.footfall.jdbc.url"
 
+ROWS_PER_COMMIT = 250_000
+
 
 class Database:
     """Tables with a bigint ``id``, in the database at ``url``.
@@ -64,18 +68,34 @@ class Database:
             return catalog.getTables(None, connection.getSchema(), stored_name, None).next()
 
     def read(self, table: str) -> DataFrame:
-        """The table, read in parallel by ranges of its ids."""
-        bounds = f'(SELECT MIN("id") AS low, MAX("id") AS high FROM {table}) bounds'
-        low, high = self.spark.read.jdbc(self.url, bounds, properties=self.properties).first()
+        """The table, read in parallel by ranges of ids that hold equally many rows, whatever the gaps between them."""
+        step, cuts = -(-self._number(f"SELECT COUNT(*) FROM {table}") // self.connections), []
+        while step and len(cuts) < self.connections - 1:
+            rest = f'{table} WHERE "id" >= {cuts[-1]}' if cuts else table
+            cut = self._number(f'SELECT "id" FROM {rest} ORDER BY "id" OFFSET {step} ROWS FETCH FIRST 1 ROWS ONLY')
+            if cut is None:
+                break
+            cuts.append(cut)
+        ranges = [f'"id" BETWEEN {low} AND {high - 1}' for low, high in pairwise([-(2**63), *cuts, 2**63])]
         reader = self.spark.read.option("fetchsize", 10_000)
-        if low == high:
-            return reader.jdbc(self.url, table, properties=self.properties)
-        return reader.jdbc(self.url, table, "id", low, high, self.connections, properties=self.properties)
+        return reader.jdbc(self.url, table, predicates=ranges, properties=self.properties)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Insert rows. Each connection commits its own range of ids as one transaction."""
-        ranges = rows.repartitionByRange(self.connections, "id").sortWithinPartitions("id")
-        ranges.write.option("batchsize", 10_000).jdbc(self.url, table, "append", self.properties)
+        """Insert rows. Each range of about ``ROWS_PER_COMMIT`` ids is a transaction of its own."""
+        n_ranges = self.connections * -(-rows.count() // (ROWS_PER_COMMIT * self.connections))
+        if not n_ranges:
+            return
+        ranges = rows.repartitionByRange(n_ranges, "id")
+        ranged = materialize(ranges.withColumn("_range", F.spark_partition_id()), table)
+        for first in range(0, n_ranges, self.connections):
+            wave = ranged.where(F.col("_range").between(first, first + self.connections - 1))
+            wave = wave.repartitionById(self.connections, "_range").sortWithinPartitions("id").drop("_range")
+            wave.write.option("batchsize", 10_000).jdbc(self.url, table, "append", self.properties)
+
+    def _number(self, query: str) -> int | None:
+        with self._connect() as connection:
+            result = connection.createStatement().executeQuery(query)
+            return result.getLong(1) if result.next() else None
 
     @contextmanager
     def _connect(self) -> Iterator:

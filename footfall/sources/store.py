@@ -9,18 +9,31 @@ a time; one that finds itself overtaken fails when it commits.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from footfall.files import Folder
-from footfall.operators.frames import empty_table
+from footfall.operators.frames import empty_table, union_all
+
+# ``gather`` keeps a table within this many folders.
+MAX_FOLDERS = 12
+
+
+class Layout(NamedTuple):
+    """A table's files lie in subfolders by ``partition_by`` and are sorted by ``sort_by``, so lookups skip most."""
+
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
 
 
 class TableStore:
     """The tables named in ``schemas``, kept under one location."""
 
+    layouts: Mapping[str, Layout] = {}
+
     def __init__(self, spark: SparkSession, location: str, schemas: Mapping[str, str]):
         self.spark = spark
         self.schemas = schemas
@@ -42,6 +55,11 @@ class TableStore:
         """The table as last committed; empty if nothing was."""
         return self.begin().read(table)
 
+    def holds(self, *tables: str) -> bool:
+        """Whether the tables have been committed, and none of their folders has been deleted since."""
+        folders = self.begin().folders
+        return all(table in folders and all(map(self.folder.has, folders[table])) for table in tables)
+
     def compact(self) -> None:
         """Rewrite each table that many small additions have scattered into one folder."""
         change = self.begin()
@@ -79,7 +97,10 @@ class Change:
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add the table's columns of ``rows`` to it, and return the reader of just those rows."""
         folder = self.new_folder(table)
-        rows.to(StructType.fromDDL(self.store.schemas[table])).write.parquet(self.store.folder.child(folder))
+        rows = rows.to(StructType.fromDDL(self.store.schemas[table]))
+        partition_by, sort_by = self.store.layouts.get(table, Layout())
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by) if sort_by else rows
+        rows.write.partitionBy(*partition_by).parquet(self.store.folder.child(folder))
         self.folders.setdefault(table, []).append(folder)
         return self._scan(table, [folder])
 
@@ -88,6 +109,24 @@ class Change:
         self.folders[table] = []
         return self.append(table, rows)
 
+    def link(self, table: str, path: str) -> None:
+        """Add an existing Parquet file or folder to the table where it lies. It is only ever read."""
+        self.folders.setdefault(table, []).append(Folder(self.store.spark, path).uri)
+
+    def gather(self, table: str) -> None:
+        """If the table has too many folders, merge the newest.
+
+        An older one joins them only if it is no larger than they are together, so large folders are rarely rewritten.
+        """
+        folders = self.folders.get(table, [])
+        if len(folders) > MAX_FOLDERS:
+            merged = [folders.pop(), folders.pop()]
+            size = sum(map(self.store.folder.bytes_in, merged))
+            while folders and (older := self.store.folder.bytes_in(folders[-1])) <= size:
+                merged.append(folders.pop())
+                size += older
+            self.append(table, self._scan(table, merged))
+
     def new_folder(self, kind: str) -> str:
         """An unused folder name, relative to the store's location."""
         return f"{kind}/{self.version + 1:08d}-{uuid.uuid4().hex}"
@@ -101,7 +140,12 @@ class Change:
         spark, schema = self.store.spark, self.store.schemas[table]
         if not folders:
             return empty_table(spark, schema)
-        return spark.read.schema(schema).parquet(*map(self.store.folder.child, folders))
+        paths = list(map(self.store.folder.child, folders))
+        if not self.store.layouts.get(table, Layout()).partition_by:
+            return spark.read.schema(schema).parquet(*paths)
+        # One scan cannot discover partitions under several roots.
+        scans = (spark.read.schema(schema).parquet(path) for path in paths)
+        return union_all(scans).select(*StructType.fromDDL(schema).names)
 
 
 def _version_file(version: int) -> str:

@@ -12,6 +12,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _from_store(spark, data_dir, name) or _from_parquet(spark, f"{data_dir}/{name}.parquet", name)
 
 
+def table_or_path(spark: SparkSession, data_dir: str, name: str) -> DataFrame | str:
+    """What ``read_table`` reads: the path if it is plain Parquet, and else the rows."""
+    return _from_store(spark, data_dir, name) or f"{data_dir}/{name}.parquet"
+
+
 def open_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a Parquet file or folder as the input table ``name``, or take that table from a store at ``path``."""
     return _from_store(spark, path, name) or _from_parquet(spark, path, name)

@@ -1,5 +1,6 @@
 """The jobs from pages to CSV to warehouse, end to end."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -95,6 +96,21 @@ def test_bootstrap_stops_at_a_failure_resumes_there_and_then_rests(responses, lo
     assert set(bootstrap.Bootstrap(responses, lookup, str(tmp_path)).start().values()) == {"SKIPPED"}
     assert files_under(tmp_path) == before
 
+    before = files_under(tmp_path / "warehouse")
+    shutil.rmtree(tmp_path / "model")
+    assert job.start() == {"extract": "SKIPPED", "load": "SKIPPED", "train": "RAN"}
+    assert files_under(tmp_path / "warehouse") == before
+
+    shutil.rmtree(tmp_path / "warehouse" / "cities")
+    assert set(job.start().values()) == {"RAN"}
+    assert job.artifact_sizes() == {"csv": 6, "cities": 4, "museums": 4, "model": 2}
+
+
+def test_a_rebuilt_warehouse_equals_the_lost_one(spark, tmp_path):
+    rebuilt = warehouse.rebuild_lost_warehouse(spark, write_tables(tmp_path, api_responses=RESPONSES))
+    cities, museums, _ = by_hand.load(RECORDS, [], [])
+    assert_same_rows(rebuilt, [(*row, *cities[row[4] - 1][1:3], None) for row in museums])
+
 
 def test_bootstrap_without_rows_makes_empty_artifacts(spark, tmp_path):
     report = warehouse.bootstrap_warehouse(spark, write_tables(tmp_path)).drop("artifact")

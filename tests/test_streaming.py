@@ -6,19 +6,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from footfall.jobs.parallel import side_by_side
 from footfall.operators.enrichment import gazetteer_lookup
 from footfall.plans import streams, streams_sql, warehouse_sql
-from footfall.plans.inputs import saved_model, warehouse_copy
+from footfall.plans.catalog import named_queries
+from footfall.plans.inputs import saved_model, scratch_warehouse
 from footfall.sources.schemas import SCHEMAS
 from footfall.sources.store import Change
 from footfall.streaming import base
 from footfall.streaming.listings import LatestListings, PageMuseums
 from footfall.streaming.monitors import LookupHealth, ModelMonitor, RunningFit
+from footfall.streaming.replay import replay
 from footfall.streaming.warehouse import WarehouseLoader
 from tests import by_hand
 from tests.awkward import write_awkward_tables
 from tests.pages import response, table
-from tests.support import arrow_table, assert_same_rows, frame, run_sql, stored_rows, tuples
+from tests.support import arrow_table, assert_same_rows, at, frame, run_sql, stored_rows, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -85,7 +88,7 @@ def test_each_row_is_scored_once(spark, awkward_dir, tmp_path, deliver):
 
 def test_a_streamed_load_equals_one_batch_load(spark, awkward_dir, deliver):
     rows = sorted(set(stored_rows(awkward_dir, "enriched_rows")), key=lambda row: row[0])
-    warehouse = warehouse_copy(spark, awkward_dir)
+    warehouse = scratch_warehouse(spark, awkward_dir)
     deliver(WarehouseLoader(warehouse), [rows[:50], rows[20:200], rows])
     added = [row[:-1] for row in tuples(run_sql(warehouse_sql.INSERT_NEW_MUSEUMS, awkward_dir))]
     assert_same_rows(warehouse.read("cities"), run_sql(warehouse_sql.TABLE_SINK, awkward_dir))
@@ -118,6 +121,42 @@ def test_only_a_newer_good_response_replaces_a_page(spark, tmp_path, deliver):
     )
 
 
+@pytest.mark.parametrize("first_id", [2**60 + 1, 2**63 - 100, -(2**63)])
+def test_a_replay_delivers_every_row_once_whatever_the_ids(spark, tmp_path, first_id):
+    class Idle:
+        def catch_up(self, inbox):
+            pass
+
+    ids = [(first_id + n,) for n in range(100)] + [(None,)]
+    replay(frame(spark, ids, "id bigint"), "id", Idle(), f"{tmp_path}/inbox")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/inbox"), ids)
+
+
+def test_the_stream_queries_lose_no_row_with_large_ids(spark, tmp_path):
+    numbered = list(enumerate(range(2**60 + 1, 2**60 + 101)))
+    folder = write_tables(
+        tmp_path,
+        api_responses=[response(id_, table(("M", "A", "K", "2 million")), f"P{n}") for n, id_ in numbered],
+        raw_museums=[(id_, "P", at(0), f"M{n}", "A", "K", "2 million") for n, id_ in numbered],
+        geocoder_replies=[(id_, "A", "K", at(n), True, None, 5) for n, id_ in numbered],
+        enriched_rows=[(id_, 1, at(24 * n), f"M{n}", "A", "K", n, n // 2, n) for n, id_ in numbered],
+        saved_models=[(1, at(0), 0.0, 1.0)],
+    )
+    expected = {name: 100 for name in named_queries() if name.startswith("stream_")} | {"stream_running_fit": 50}
+    counts = side_by_side(spark, *(lambda name=name: named_queries()[name](spark, folder).count() for name in expected))
+    assert dict(zip(expected, counts)) == expected and len(expected) == 6
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for n in range(3):
+        rows = arrow_table([(n, "P", at(0), f"M{n}", "A", "K", "2 million")], SCHEMAS["raw_museums"])
+        pq.write_table(rows, tmp_path / "inbox" / f"{n}.parquet")
+    job = LatestListings(spark, f"{tmp_path}/out")
+    job.start(f"{tmp_path}/inbox", max_batch_bytes=1).awaitTermination()
+    assert job.store.version() == job.current().count() == 3
+
+
 def test_sample_pages(spark, data_root):
     folder = str(data_root / "sf0.01")
     responses = stored_rows(folder, "api_responses")

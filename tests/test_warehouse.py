@@ -1,17 +1,22 @@
+import re
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from footfall.jobs import load
+from footfall.jobs import export, load
 from footfall.jobs.export import export_warehouse
 from footfall.operators import loading
 from footfall.operators.constraints import ConstraintError
 from footfall.operators.enrichment import gazetteer_lookup
+from footfall.operators.requests import answer_requests
+from footfall.plans.inputs import scratch_warehouse
+from footfall.plans.warehouse import table_scan
 from footfall.sources.csv import parse_csv_files
 from footfall.sources.database import Database
 from footfall.sources.store import Change
 from footfall.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, at, frame, tuples
+from tests.support import assert_same_rows, at, frame, plan_of, tuples, write_tables
 
 CITIES = [(5, "Alba", "Avaria", None), (9, "Brno", "Avaria", 0)]
 MUSEUMS = [(40, "Salt", 100, 2024, 5), (41, "Orphan", 1, 2024, 777)]
@@ -37,13 +42,14 @@ def warehouse(spark, tmp_path):
 
 
 def assert_holds(warehouse, cities, museums):
-    assert_same_rows(warehouse.read("cities"), cities)
-    assert_same_rows(warehouse.read("museums"), museums)
+    assert_same_rows(warehouse.read("cities").drop("key_hash"), cities)
+    assert_same_rows(warehouse.read("museums").drop("key_hash"), museums)
 
 
 def test_a_new_warehouse_has_both_tables_and_numbers_from_one(spark, tmp_path):
     warehouse = Warehouse(spark, f"{tmp_path}/new").create()
-    assert spark.read.parquet(f"{tmp_path}/new/museums/*").columns == frame(spark, [], "museums").columns
+    assert warehouse.holds("cities", "museums")
+    assert warehouse.read("museums").dtypes == frame(spark, [], "museums").dtypes
     load.load_records(warehouse, delivery(spark, RECORDS[:1]))
     assert_holds(warehouse.create(), [(1, "Alba", "Avaria", 50)], [(1, "Salt", 999, 2024, 1)])
 
@@ -145,18 +151,101 @@ def test_the_database_gets_every_value_once_and_follows_changes(spark, tmp_path)
     museums = [(1, "O'Neil  ", 2**50, 2024, 2**62), (2**62, "Ink", 0, 2015, -3)]
     database = Database.from_session(spark)
 
-    def export():
+    def copy():
         stored = frame(spark, cities, "cities"), frame(spark, [*museums, MUSEUMS[1]], "museums")
         return export_warehouse(*stored, database, str(tmp_path))
 
-    assert [export(), export()] == [(2, 2, 1), (0, 0, 1)]
+    assert [copy(), copy()] == [(2, 2, 1), (0, 0, 1)]
     cities[0], museums[1] = (2**62, "", " Côte ", 12), (2**62, "Ink", 7, 2015, -3)
-    assert export() == (1, 1, 1)
+    assert copy() == (1, 1, 1)
     assert_holds(database, cities, museums)
     assert tuples(spark.read.parquet(f"{tmp_path}/museums_without_city").select("id")) == [(41,)]
-    for broken in ("(1, 'again', 1, 1, -3)", "(7, NULL, 1, 1, -3)", "(7, 'no city', 1, 1, 777)"):
+    for broken in ("1, 'again', 1, 1, -3", "7, NULL, 1, 1, -3", "7, 'no city', 1, 1, 777"):
         with pytest.raises(Py4JJavaError, match="IntegrityConstraintViolation"):
-            database.execute(f"INSERT INTO museums VALUES {broken}")
+            database.execute(f"INSERT INTO museums VALUES ({broken}, 'new key')")
+
+
+def test_the_database_refuses_a_second_row_of_a_key_and_a_stopped_load_is_completed(spark, tmp_path, monkeypatch):
+    database, reports = Database.from_session(spark), str(tmp_path)
+    records = delivery(spark, [*RECORDS, (7, "Ink ", "Eger", "Avaria", 1, 2024, None)])
+    export.seed_database(
+        frame(spark, [*CITIES, (6, *CITIES[0][1:])], "cities"), frame(spark, MUSEUMS, "museums"), database, reports
+    )
+    assert_same_rows(
+        spark.read.parquet(f"{reports}/left_out"), [("cities", 6, "DUPLICATE_KEY"), ("museums", 41, "NO_CITY")]
+    )
+
+    append = database.append
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(database, "append", lambda table, rows: append(table, rows) if table == "cities" else crash())
+        export.load_database(records, database, reports)
+    assert [export.load_database(records, database, reports)[:2] for _ in range(2)] == [(0, 3), (0, 0)]
+    added = [(41, "Ink", 6, 2024, 10), (42, "Ink", 8, 2024, 11), (43, "Ink ", 1, 2024, 10)]
+    assert_holds(database, LOADED_CITIES, [MUSEUMS[0], *added])
+    for table, row in (("cities", CITIES[0]), ("museums", added[0])):
+        with pytest.raises(Py4JJavaError, match="duplicate key"):
+            database.append(table, export._hashed(table, frame(spark, [(99, *row[1:])], table)))
+
+
+def test_database_reads_are_even_across_a_gap_in_the_ids_and_writes_come_in_bounded_commits(spark, monkeypatch):
+    monkeypatch.setattr("footfall.sources.database.ROWS_PER_COMMIT", 5)
+    database, ids = Database.from_session(spark), [(n,) for n in [-(2**63), *range(78), 2**63 - 1]]
+    database.execute('CREATE TABLE numbers ("id" BIGINT PRIMARY KEY)')
+    database.append("numbers", frame(spark, ids, "id bigint"))
+    assert_same_rows(database.read("numbers"), ids)
+    assert {row[1] for row in database.read("numbers").groupBy(F.spark_partition_id()).count().collect()} == {10}
+
+
+def test_a_warehouse_on_top_of_existing_files_copies_and_changes_none(spark, tmp_path):
+    folder = write_tables(tmp_path, cities=CITIES, museums=MUSEUMS)
+    before = {path: path.read_bytes() for path in tmp_path.iterdir()}
+    assert [path.rpartition("/")[2] for path in table_scan(spark, folder).inputFiles()] == ["museums.parquet"]
+    warehouse = scratch_warehouse(spark, folder)
+    assert warehouse.folder.names_in("") == ["_versions"]
+    load.load_records(warehouse, delivery(spark, RECORDS))
+    assert_holds(warehouse, LOADED_CITIES, LOADED_MUSEUMS)
+    assert {path: path.read_bytes() for path in tmp_path.iterdir()} == before
+
+
+def test_loads_and_lookups_read_no_other_year(spark, tmp_path):
+    museums = frame(spark, [*MUSEUMS, (1, "Old", 5, 2015, 5)], "museums")
+    warehouse = Warehouse(spark, str(tmp_path)).create(frame(spark, CITIES, "cities"), museums)
+    records = delivery(spark, RECORDS)
+    load.load_records(warehouse, records)
+    assert re.search(
+        r"PartitionFilters: \[[^]]*visitors_year#\d+ = 2024",
+        plan_of(loading.of_years(warehouse.read("museums"), records)),
+    )
+    # The other year's files are corrupted on purpose, so that reading them would fail.
+    for path in tmp_path.glob("museums/*/visitors_year=2015/*.parquet"):
+        path.write_bytes(b"unreadable")
+    answers = answer_requests(records, warehouse.read("cities"), warehouse.read("museums"))
+    assert_same_rows(answers.select("city", "museum_id"), [("Alba", 40), ("Eger", 42), ("eger", 43)])
+
+
+def test_many_small_loads_leave_few_folders_and_the_large_one_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("footfall.sources.store.MAX_FOLDERS", 2)
+    stored = spark.range(1, 50_000).selectExpr(
+        "id", "md5(string(id)) AS name", "1L visitors_count", "2024 visitors_year", "5L city_id"
+    )
+    warehouse = Warehouse(spark, str(tmp_path)).create(frame(spark, CITIES, "cities"), stored)
+    [large] = warehouse.begin().folders["museums"]
+    for n in range(3):
+        load.load_records(warehouse, delivery(spark, [(n, "New", f"City {n}", "K", 1, 2024, None)]))
+    folders = warehouse.begin().folders
+    assert max(map(len, folders.values())) == 2 and folders["museums"][0] == large
+    assert (warehouse.read("museums").count(), warehouse.read("cities").count()) == (50_002, 5)
+
+
+def test_merged_cities_are_recorded_and_merging_again_changes_nothing(spark, warehouse):
+    load.load_records(warehouse, delivery(spark, RECORDS))
+    gazetteer = frame(spark, [(1, "Eger", "Avaria", 33, 0.0, 0.0)], "gazetteer")
+    for n_records in (2, 1):
+        assert_same_rows(
+            load.merge_cities(warehouse, gazetteer).select("id", "n_records"), [(40, 1), (41, 1), (42, n_records)]
+        )
+        assert_holds(warehouse, [*CITIES, (10, "Eger", "Avaria", 33)], LOADED_MUSEUMS[:-1])
+        assert_same_rows(warehouse.read("replaced_rows"), [("cities", 11, 10), ("museums", 43, 42)])
 
 
 def test_a_repeated_database_task_stores_no_row_twice(spark, tmp_path):
