@@ -48,6 +48,16 @@ def attach(docs: DataFrame, facts: DataFrame, name: str, how: str = "left") -> D
     return joined.union(listed.filter(docs, doc_id, passing=False).withColumn(name, no_facts))
 
 
+def bounded_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
+    """The ``size`` rows whose distinct ``key`` has the lowest hash, or all if there are fewer.
+
+    All but about twice as many are ruled out first, or every task would send its own ``size`` rows to one.
+    """
+    draw = F.xxhash64(F.lit("sample"), *key)
+    fraction = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= fraction).orderBy(draw).limit(size)
+
+
 def for_python(rows: DataFrame, *key: str) -> DataFrame:
     """Prepare ``rows`` for Python workers: give every core some, and keep the batches small.
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.documents import limit_batches, share
+from footfall.llm.documents import bounded_sample, limit_batches, share
 from footfall.llm.graph import smallest_reachable
 from footfall.llm.tiles import meetings, tile_of
 from footfall.operators.frames import shuffle_partitions, union_all
@@ -142,7 +142,7 @@ def _is_usable() -> Column:
 
 def _describe(distinct: DataFrame, threshold: float, index: IndexSettings) -> DataFrame:
     """Each vector's digest, ``label``, ``dimension`` and nearest ``pivots``."""
-    sample = distinct.orderBy(*_DIGEST).select("embedding").limit(index.n_pivots).toArrow()["embedding"]
+    sample = bounded_sample(distinct, index.n_pivots, *_DIGEST).toArrow()["embedding"]
     pivots = share(distinct.sparkSession, Pivots.of(sample.combine_chunks(), threshold, index.n_nearest))
 
     @F.arrow_udf("array<int>")

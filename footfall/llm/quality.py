@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged, Words, byte_map, gram_hashes, mix, slices, starts_run
-from footfall.llm.documents import for_python, share, text_function
+from footfall.llm.documents import bounded_sample, for_python, share, text_function
+from footfall.scratch import materialize
 
 WORD_TERMS, SHAPE_TERMS, LENGTH_TERMS = 512, 494, 16
 N_TERMS = WORD_TERMS + SHAPE_TERMS + LENGTH_TERMS + 2
@@ -89,8 +90,8 @@ def fit_quality_model(
         raise ValueError("max_examples, n_dimensions and n_neighbours must be positive")
     texts = docs.select("doc_id", "text")
     known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.avg("label").alias("label"))
-    present = known.join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    present = materialize(known.join(docs.select("doc_id").distinct(), "doc_id"), "labelled")
+    chosen = bounded_sample(present, max_examples, "doc_id")
     examples = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     rarity = _rarity(for_python(texts, "doc_id"))
     terms = text_function(_packed_frequencies, "binary")("text")

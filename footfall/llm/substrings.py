@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import total
 from footfall.llm.arrays import GOLDEN, Ragged, mix, run_bounds, slices
-from footfall.llm.documents import IDENTITY, attach, for_python, identity, share, text_function
+from footfall.llm.documents import IDENTITY, attach, bounded_sample, for_python, identity, share, text_function
 from footfall.llm.suffix_anchors import Anchors, cut_spans, merge_spans, repeated_extents
 from footfall.llm.suffix_runs import Run, merge
 from footfall.operators.frames import free_name, shuffle_partitions, union_all
@@ -92,7 +92,9 @@ def _sort(segments: DataFrame, sampling: "_Sampling", suffixes_per_range: int) -
     draw = partial(sampling.draw_cores, one_in=max(1, range_size // _SAMPLES_PER_RANGE))
     sample = materialize(segments.mapInArrow(draw, "core binary, lot bigint"), "cores")
     ranges = share(segments.sparkSession, _Ranges.of(sample))
-    runs = segments.mapInArrow(lambda batches: _make_runs(batches, sampling, ranges.value), _ROWS)
+    # Equal contexts within a batch are settled at once, so a task that is run again must form the same batches.
+    in_order = segments.sortWithinPartitions(*IDENTITY, "start")
+    runs = in_order.mapInArrow(lambda batches: _make_runs(batches, sampling, ranges.value), _ROWS)
     arrived = runs.repartitionById(n_tasks, "range").sortWithinPartitions("range")
     return arrived.mapInArrow(partial(_merge_ranges, sampling=sampling), _ROWS)
 
@@ -159,7 +161,7 @@ class _Ranges:
         hot = counts.orderBy(F.desc("count"), "core").limit(MAX_HOT_CORES).toArrow()
         hot_cores = frozenset(hot["core"].to_pylist())
         n_ranges = 1 + (sample.count() - sum(hot["count"].to_pylist())) // _SAMPLES_PER_RANGE
-        drawn = sample.orderBy("lot").limit(MAX_SPLITTERS * _SAMPLES_PER_RANGE).toArrow()["core"].to_pylist()
+        drawn = bounded_sample(sample, MAX_SPLITTERS * _SAMPLES_PER_RANGE, "lot").toArrow()["core"].to_pylist()
         cores = sorted(core for core in drawn if core not in hot_cores)
         splitters = cores[_SAMPLES_PER_RANGE - 1 :: _SAMPLES_PER_RANGE]
         return cls(hot_cores, splitters, -(-n_ranges // (len(splitters) + 1)))
