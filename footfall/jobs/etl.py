@@ -12,7 +12,7 @@ from footfall.functions.text import null_if_empty
 from footfall.jobs.listings import report_enrichment
 from footfall.jobs.parallel import side_by_side
 from footfall.jobs.reporting import figures, preview
-from footfall.operators.cleaning import FUNNEL_COLUMNS, kept_rows
+from footfall.operators.cleaning import CLEANED_COLUMNS, FUNNEL_COLUMNS, kept_rows
 from footfall.operators.enrichment import PlaceLookup, enrich
 from footfall.operators.extraction import page_problems, screen_pages, summarize_pages
 from footfall.operators.headers import OK, TEXT_COLUMNS
@@ -57,7 +57,9 @@ def extract_records(
     ``page_problems`` in ``report_dir`` lists the failed responses with the stage that failed, and those
     that lack a column. ``missing_population`` lists the cities that could not be resolved.
     """
-    screened = materialize(screen_pages(responses, rules), "pages")
+    # Of a rejected row only the reason is needed further on.
+    cells = {name: F.when(F.col("reason").isNull(), F.col(name)) for name in CLEANED_COLUMNS}
+    screened = materialize(screen_pages(responses, rules).withColumns(cells).drop("visitors"), "pages")
     page_counts, enriched = side_by_side(
         responses.sparkSession,
         lambda: _report_pages(summarize_pages(screened), report_dir),

@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from footfall.jobs.parallel import side_by_side
-from footfall.jobs.reporting import figures, preview
+from footfall.jobs.reporting import preview
 from footfall.models import plots
-from footfall.models.description import profile
+from footfall.models.description import profile, statistics_of
 from footfall.models.features import FEATURE_COLUMNS
 from footfall.models.scoring import newest_model, overall_metrics, score, score_gazetteer
-from footfall.operators.frames import require_columns
+from footfall.operators.frames import require_columns, summary_table
 from footfall.scratch import cached
 from footfall.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
+_METRICS = "model_id bigint, n bigint, n_clamped bigint, r2 double, mae double, mse double, rmse double"
+
 
 @dataclass(frozen=True)
 class Evaluation:
@@ -35,10 +37,11 @@ def evaluate_model(features: DataFrame, saved_models: DataFrame, output_dir: str
     Writes ``metrics``, ``feature_profile``, ``predictions``, ``fitted_line`` and ``axis_ranges``.
     """
     require_columns(features, ["museum_id", *FEATURE_COLUMNS], "Evaluation")
-    model = newest_model(saved_models)
+    spark, model = features.sparkSession, newest_model(saved_models)
     with cached(features):
         scored = score(features, model)
-        if model is None or features.isEmpty():
+        summary = overall_metrics(scored, statistics_of(features).alias("statistics")).first()
+        if summary is None:
             reason = "there are no features" if model else "there is no usable saved model"
             log.warning("Nothing is evaluated: %s", reason)
             return Evaluation(overall_metrics(scored), [], [], reason)
@@ -46,16 +49,17 @@ def evaluate_model(features: DataFrame, saved_models: DataFrame, output_dir: str
         def write(name: str, rows: DataFrame) -> DataFrame:
             return write_table(rows, f"{output_dir}/{name}")
 
-        metrics = write("metrics", overall_metrics(scored))
-        first_features, predictions, *_ = side_by_side(
-            features.sparkSession,
+        axes = plots.Axes.around(*(limit for row in summary.statistics for limit in (row.min_value, row.max_value)))
+        metrics, first_features, predictions, *_ = side_by_side(
+            spark,
+            lambda: write("metrics", summary_table(spark, [summary.asDict()], _METRICS)),
             lambda: preview("Features", features, ["museum_id"], 5),
             lambda: write("predictions", plots.actual_against_predicted(scored)),
-            lambda: write("feature_profile", profile(features)),
+            lambda: write("feature_profile", profile(features, summary.statistics)),
             lambda: write("fitted_line", plots.line_points(scored)),
-            lambda: write("axis_ranges", plots.axis_limits(features)),
-            lambda: figures("Evaluation", metrics),
+            lambda: write("axis_ranges", summary_table(spark, [axes.as_doubles()], plots.LIMITS_SCHEMA)),
         )
+    log.info("Evaluation: %s", ", ".join(f"{name}={summary[name]}" for name in metrics.columns))
     return Evaluation(metrics, first_features, preview("Predictions", predictions, ["museum_id"], 10))
 
 

@@ -1,6 +1,8 @@
 """Statistics of the features themselves: profile, quantiles and correlation."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from footfall.models.features import FEATURE_COLUMNS, X, Y
@@ -26,20 +28,24 @@ _STATISTICS = (
 
 def column_statistics(features: DataFrame) -> DataFrame:
     """One row per feature column, also without features: type, count, mean, sample deviation and extremes."""
+    return features.agg(statistics_of(features).alias("rows")).select(F.inline("rows"))
+
+
+def statistics_of(features: DataFrame) -> Column:
+    """The rows of ``column_statistics`` as one aggregate, which can share a pass with others."""
     described = (
         F.struct(F.lit(name), F.lit(kind), F.count(name), F.avg(name), F.stddev(name), F.min(name), F.max(name))
         for name, kind in features.select(*FEATURE_COLUMNS).dtypes
     )
-    rows = F.array(*(row.cast(f"struct<{_STATISTICS}>") for row in described))
-    return features.agg(rows.alias("rows")).select(F.inline("rows"))
+    return F.array(*(row.cast(f"struct<{_STATISTICS}>") for row in described))
 
 
-def profile(features: DataFrame) -> DataFrame:
-    """``column_statistics`` with exact, linearly interpolated quartiles.
+def profile(features: DataFrame, known_statistics: Sequence[Row] = ()) -> DataFrame:
+    """``column_statistics``, unless they are known already, with exact, linearly interpolated quartiles.
 
     Spark's ``percentile`` gathers all distinct values in one task. Here they stay spread over sorted ranges.
     """
-    statistics = [row.asDict() for row in column_statistics(features).collect()]
+    statistics = [row.asDict() for row in known_statistics or column_statistics(features).collect()]
     n = F.create_map(*(F.lit(row[field]) for row in statistics for field in ("column_name", "n")))
 
     def value_at(position: Column) -> Column:

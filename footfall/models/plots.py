@@ -23,17 +23,20 @@ class Axes(NamedTuple):
     y_low: Fraction
     y_high: Fraction
 
+    @classmethod
+    def around(cls, x_min: int, x_max: int, y_min: int, y_max: int) -> "Axes":
+        """Each axis widened on both sides by a tenth of its range. Visitors never start below zero."""
+        x_pad, y_pad = AXIS_PADDING * (x_max - x_min), AXIS_PADDING * (y_max - y_min)
+        return cls(x_min - x_pad, x_max + x_pad, max(y_min - y_pad, Fraction(0)), y_max + y_pad)
+
     def as_doubles(self) -> dict[str, float]:
         return {name: float(limit) for name, limit in self._asdict().items()}
 
 
 def padded_axes(features: DataFrame) -> Axes | None:
-    """Each axis widened on both sides by a tenth of its range. Visitors never start below zero."""
-    x_min, x_max, y_min, y_max = features.agg(F.min(X), F.max(X), F.min(Y), F.max(Y)).first()
-    if x_min is None:
-        return None
-    x_pad, y_pad = AXIS_PADDING * (x_max - x_min), AXIS_PADDING * (y_max - y_min)
-    return Axes(x_min - x_pad, x_max + x_pad, max(y_min - y_pad, Fraction(0)), y_max + y_pad)
+    """The axes around all features, if there are any."""
+    extremes = features.agg(F.min(X), F.max(X), F.min(Y), F.max(Y)).first()
+    return None if extremes[0] is None else Axes.around(*extremes)
 
 
 def axis_limits(features: DataFrame) -> DataFrame:

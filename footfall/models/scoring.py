@@ -88,11 +88,10 @@ def grade(r2: Column) -> Column:
     return verdict.when(r2 >= 0, GRADE_FROM_ZERO).otherwise(WORST_GRADE)
 
 
-def overall_metrics(scored: DataFrame) -> DataFrame:
-    """One row of counts and error metrics for the model that scored the rows."""
-    return scored.groupBy("model_id").agg(
-        F.count("*").alias("n"), F.count_if("clamped").alias("n_clamped"), *error_metrics(F.col("residual")).values()
-    )
+def overall_metrics(scored: DataFrame, *more: Column) -> DataFrame:
+    """One row of counts, error metrics and any ``more`` aggregates for the model that scored the rows."""
+    counts = F.count("*").alias("n"), F.count_if("clamped").alias("n_clamped")
+    return scored.groupBy("model_id").agg(*counts, *error_metrics(F.col("residual")).values(), *more)
 
 
 def rank_models(features: DataFrame, saved_models: DataFrame) -> DataFrame:
