@@ -62,8 +62,8 @@ def stored_rows(data_dir, name: str) -> list[tuple]:
 def run_sql(statement: str, data_dir) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(database.sql(statement))
 
 
