@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.documents import bounded_sample, limit_batches, share
 from footfall.llm.graph import smallest_reachable
-from footfall.llm.tiles import meetings, tile_of
+from footfall.llm.tiles import with_meetings
 from footfall.operators.frames import shuffle_partitions, union_all
 from footfall.operators.joins import join_dimension
 from footfall.scratch import materialize, materialize_result
@@ -155,8 +155,9 @@ def _describe(distinct: DataFrame, threshold: float, index: IndexSettings) -> Da
 
 def _search(described: DataFrame, distinct: DataFrame, threshold: float, index: IndexSettings) -> DataFrame:
     """Per vector and tile in which it has links: their number, and an edge (``a``, ``b``) to its group there."""
-    postings = _postings(described, index).withColumn("tile", tile_of("n_tiles", "hash"))
-    loaded = postings.join(distinct.drop("label"), list(_DIGEST)).select("*", meetings(F.col("tile"), F.col("n_tiles")))
+    postings = _postings(described, index).join(distinct.drop("label"), list(_DIGEST))
+    n_tiles = (F.ceil(n / index.tile_rows) for n in (F.col("n") - F.col("n_passive"), F.col("n_passive")))
+    loaded = with_meetings(postings, "hash", F.col("skipped") == F.col("most_skipped"), *n_tiles)
     member = F.struct(*_DIGEST, "id", "copies", "tile", "pivots", "embedding")
     # A fixed number of tasks, because tiles cost far more than their bytes suggest to adaptive execution.
     spread = loaded.repartition(shuffle_partitions(loaded), *_LIST, "low", "high")
@@ -172,27 +173,40 @@ def _search(described: DataFrame, distinct: DataFrame, threshold: float, index:
 
 
 def _postings(described: DataFrame, index: IndexSettings) -> DataFrame:
-    """A row for each vector and each list of several vectors that it is on, with the list's ``n_tiles``.
+    """A row for each vector and each list on which it may have a partner, with the list's ``_list_sizes``.
 
-    A list holds the vectors whose lowest pivots shared with a partner could be its ``prefix``.
+    A list holds the vectors whose lowest pivots shared with a partner could be its ``prefix``. ``skipped`` is the
+    vector's lowest pivot that the prefix passes over.
     """
     start = {"pivots": F.sort_array("pivots"), "prefix": F.array().cast("array<int>"), "last": F.lit(-1)}
+    longer = F.array_append("prefix", F.get("pivots", "last"))
+    skipped = F.get(F.array_except(F.slice("pivots", 1, F.col("last")), "prefix"), 0)
     rows, settled = described.withColumns(start), []
     for depth in range(1, index.n_shared + 1):
         places = F.sequence(F.col("last") + 1, F.lit(index.n_nearest - index.n_shared + depth - 1))
-        longer = F.array_append("prefix", F.get("pivots", "last"))
-        rows = rows.withColumn("last", F.explode(places)).withColumn("prefix", longer)
-        # Sizes are matched by a hash of the list. Were two lists to share one, they would only be cut finer.
-        rows = rows.withColumn("list", F.xxhash64(*_LIST))
-        sizes = materialize(rows.groupBy("list").count().where("count > 1"), "lists")
-        sized = join_dimension(rows, sizes, ["list"], counted_in="count")
-        too_long = F.col("count") > index.tile_rows
+        rows = rows.withColumn("last", F.explode(places)).withColumn("prefix", longer).withColumn("skipped", skipped)
+        sizes = materialize(_list_sizes(rows), "lists")
+        sized, too_long = join_dimension(rows, sizes, _LIST, counted_in="n"), F.col("n") > index.tile_rows
         if depth == index.n_shared or sizes.where(too_long).isEmpty():
             break
         sized = materialize(sized, "postings")
         settled.append(sized.where(~too_long))
-        rows = sized.where(too_long).drop("count")
-    return union_all([*settled, sized]).withColumn("n_tiles", F.ceil(F.col("count") / index.tile_rows))
+        rows = sized.where(too_long).select(*rows.columns)
+    return union_all([*settled, sized])
+
+
+def _list_sizes(postings: DataFrame) -> DataFrame:
+    """Per list that can hold a pair: its ``n`` vectors, and the ``n_passive`` with the ``most_skipped`` pivot.
+
+    Those share a lower pivot and are paired on its list. So a dense group is compared once, not on all its lists.
+    """
+    passing_over = F.when(F.col("skipped").isNotNull(), F.col("count"))
+    sizes = postings.groupBy(*_LIST, "skipped").count().groupBy(*_LIST).agg(
+        F.sum("count").alias("n"),
+        F.zeroifnull(F.max(passing_over)).alias("n_passive"),
+        F.max_by("skipped", passing_over).alias("most_skipped"),
+    )
+    return sizes.where(F.col("n") > F.greatest("n_passive", F.lit(1)))
 
 
 def _verify(

@@ -1,6 +1,6 @@
 """Cutting a group of any size into tiles, so that its members meet in tasks of bounded size."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,3 +16,13 @@ def meetings(tile: Column, n_partners: Column) -> Column:
         return F.struct(F.least(tile, partner).alias("low"), F.greatest(tile, partner).alias("high"))
 
     return F.inline(F.transform(F.sequence(F.lit(0).cast("bigint"), n_partners - 1), meeting))
+
+
+def with_meetings(rows: DataFrame, member: str, is_passive: Column, n_active: Column, n_passive: Column) -> DataFrame:
+    """Give each row its ``tile``, and repeat it for every meeting of that tile.
+
+    A group has ``n_active`` tiles that meet all tiles, and ``n_passive`` whose members need not meet each other.
+    """
+    tile = F.when(is_passive, n_active + tile_of(n_passive, member)).otherwise(tile_of(n_active, member))
+    n_partners = F.when(is_passive, n_active).otherwise(n_active + n_passive)
+    return rows.withColumn("tile", tile).select("*", meetings(F.col("tile"), n_partners))
