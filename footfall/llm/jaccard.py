@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import GOLDEN, Ragged, Words, byte_map, gram_hashes, mix
 from footfall.llm.documents import IDENTITY, attach, identity
-from footfall.llm.set_join import TILE_WEIGHT, DifferenceBound, JoinMethod, group_similar
+from footfall.llm.set_join import TILE_BYTES, DifferenceBound, JoinMethod, group_similar
 from footfall.operators.frames import free_name
 from footfall.operators.joins import join_dimension
 from footfall.scratch import materialize
@@ -61,7 +61,7 @@ class ParitySketchJoin(JoinMethod):
 
 
 def group_near_duplicates(
-    docs: DataFrame, threshold: float = 0.8, width: int = 5, tile_weight: int = TILE_WEIGHT
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
     """Group the documents that are connected by a Jaccard similarity of at least ``threshold``.
 
@@ -75,7 +75,7 @@ def group_near_duplicates(
     Returns:
         Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` in its group.
     """
-    return group_similar(docs, ParitySketchJoin(threshold, width), tile_weight).withColumnRenamed("size", "n_shingles")
+    return group_similar(docs, ParitySketchJoin(threshold, width), tile_bytes).withColumnRenamed("size", "n_shingles")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:

@@ -24,7 +24,7 @@ from footfall.operators.frames import shuffle_partitions
 BAND_BITS = 6
 
 # The keys that are counted at once, and the most that are broadcast as too frequent for that (24 MB).
-KEYS_PER_BUCKET, MAX_HOT_KEYS = 1_000_000, 1_000_000
+KEYS_PER_BUCKET, MAX_HOT_KEYS = 2_000_000, 1_000_000
 
 # The sample holds so many keys per bucket, and a key that it shows so often is hot.
 _SAMPLED_PER_BUCKET, _HOT_IN_SAMPLE = 64, 8

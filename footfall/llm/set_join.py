@@ -17,18 +17,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged, mix, ranges, slices
-from footfall.llm.documents import IDENTITY, attach, for_python, identity, text_function
+from footfall.llm.documents import IDENTITY, attach, for_python, identity
 from footfall.llm.graph import components, smallest_reachable
 from footfall.llm.neighbourhoods import BAND_BITS, hub_members
-from footfall.llm.tiles import meetings, tile_of
+from footfall.llm.tiles import tile_of, with_meetings
 from footfall.operators.joins import join_dimension
 from footfall.scratch import materialize, materialize_result
 
-# A tile holds about so many elements. A set weighs some more than its own, which also bounds their number.
-TILE_WEIGHT, _SET_WEIGHT = 500_000, 250
+# A tile holds texts of about so many bytes. Each counts with some more than its own, which bounds their number.
+TILE_BYTES, _MEMBER_BYTES = 2**22, 2**11
 
 _SUMMARIES = (
-    "doc_id bigint, variant bigint, size bigint, number bigint, check bigint, "
+    "doc_id bigint, variant bigint, n_bytes int, size bigint, number bigint, check bigint, "
     "entries array<struct<entry bigint, spare bigint, n_keys bigint>>"
 )
 _DIGEST = ("number", "check")
@@ -66,7 +66,7 @@ class JoinMethod(ABC):
         return (sizes + other_sizes) * share.numerator // share.denominator
 
 
-def group_similar(docs: DataFrame, method: JoinMethod, tile_weight: int = TILE_WEIGHT) -> DataFrame:
+def group_similar(docs: DataFrame, method: JoinMethod, tile_bytes: int = TILE_BYTES) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, the ``size`` of its set, and the smallest linked id as ``component_id``.
 
     An empty set links with nothing. Nor does a row without an id, whose component is null. Rows with the
@@ -80,16 +80,16 @@ def group_similar(docs: DataFrame, method: JoinMethod, tile_weight: int = TILE_W
         return chosen.mapInArrow(partial(_list_keys, method=method), "entry bigint, keys binary")
 
     def steps() -> DataFrame:
-        named = spread.select("doc_id", identity()[1], "text")
+        named = spread.select("doc_id", identity()[1], F.octet_length("text").alias("n_bytes"), "text")
         summaries = materialize(named.mapInArrow(partial(_summarise, method=method), _SUMMARIES), "summaries")
         linkable = summaries.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
-        first = F.min("doc_id").alias("id"), F.min_by("variant", "doc_id").alias("variant")
-        originals = materialize(linkable.groupBy(*_DIGEST, "size").agg(*first, F.count("*").alias("n")), "originals")
+        first = F.min("doc_id").alias("id"), *(F.min_by(name, "doc_id").alias(name) for name in ("variant", "n_bytes"))
+        originals = materialize(linkable.groupBy(*_DIGEST).agg(*first, F.count("*").alias("n")), "originals")
         copied = join_dimension(linkable.select("doc_id", *_DIGEST), originals.where("n > 1"), _DIGEST, counted_in="n")
         copies = copied.select(F.col("id").alias("a"), F.col("doc_id").alias("b")).where("a != b")
 
         members = hub_members(linkable.select(F.inline("entries")), keyed).join(originals, "number")
-        links = _link_members(_merge_hubs(members), texts, method, tile_weight)
+        links = _link_members(_merge_hubs(members), texts, method, tile_bytes)
         labels = smallest_reachable(materialize(copies, "copies").union(links)).withColumnRenamed("node", "doc_id")
         labelled = join_dimension(summaries.select("doc_id", "size"), labels, ["doc_id"], "left")
         return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
@@ -126,8 +126,9 @@ def _summarise(batches: Iterator[pa.RecordBatch], method: JoinMethod) -> Iterato
             fields = made.numbers.values, made.spare, made.keys.sizes
             entries = pa.StructArray.from_arrays(fields, ["entry", "spare", "n_keys"])
             per_set = pa.ListArray.from_arrays(made.numbers.bounds, entries)
-            columns = [batch["doc_id"][part], batch["variant"][part], made.sizes, *made.digests, per_set]
-            yield pa.record_batch(columns, ["doc_id", "variant", "size", *_DIGEST, "entries"])
+            given = batch[part].drop_columns("text")
+            columns = [*given.columns, made.sizes, *made.digests, per_set]
+            yield pa.record_batch(columns, [*given.column_names, "size", *_DIGEST, "entries"])
 
 
 def _list_keys(batches: Iterator[pa.RecordBatch], method: JoinMethod) -> Iterator[pa.RecordBatch]:
@@ -143,40 +144,33 @@ def _merge_hubs(members: DataFrame) -> DataFrame:
     This is done once and not repeated, which would chain unrelated sets into one huge hub.
     """
     lowest = F.min("hub").over(Window.partitionBy("number")).alias("lowest")
-    members = materialize(members.select("hub", lowest, *IDENTITY, "size"), "members")
+    members = materialize(members.select("hub", lowest, *IDENTITY, "n_bytes"), "members")
     merged = members.groupBy("hub").agg(F.min("lowest").alias("merged"), F.count("*").alias("n")).where("n > 1")
     moved = join_dimension(members, materialize(merged, "hubs"), ["hub"], counted_in="n")
-    return materialize(moved.select(F.col("merged").alias("hub"), *IDENTITY, "size").distinct(), "members")
+    return materialize(moved.select(F.col("merged").alias("hub"), *IDENTITY, "n_bytes").distinct(), "members")
 
 
 def _band(sizes: np.ndarray) -> np.ndarray:
     return np.frexp(np.maximum(sizes, 1) - 1)[1].astype(np.int64)
 
 
-def _link_members(members: DataFrame, texts: DataFrame, method: JoinMethod, tile_weight: int) -> DataFrame:
+def _link_members(members: DataFrame, texts: DataFrame, method: JoinMethod, tile_bytes: int) -> DataFrame:
     """Edges (``a``, ``b``) that connect every two similar sets of a hub.
 
     A hub of several tiles is first tiled twice over, in unrelated ways, which connects a large group of near
     copies across all its tiles. Only what is then outside the hub's main component has to meet every tile.
     """
-    weight = F.sum(F.col("size") + _SET_WEIGHT)
+    weight = F.sum(F.col("n_bytes").cast("bigint") + _MEMBER_BYTES)
 
     def n_tiles(load: Column) -> Column:
-        return F.ceil(load / tile_weight)
+        return F.ceil(load / tile_bytes)
 
     def compare(placed: DataFrame) -> DataFrame:
-        loaded = placed.join(sets, "id").select("hub", "low", "high", "tile", "id", "component", "set")
-        tasks = loaded.groupBy("hub", "low", "high")
+        tasks = placed.select("hub", "low", "high", "tile", "id", "component", "text").groupBy("hub", "low", "high")
         return materialize(tasks.applyInArrow(lambda rows: _compare(rows, method), "a bigint, b bigint"), "links")
 
-    hubs = members.groupBy("hub").agg(F.count("*").alias("n"), n_tiles(weight).alias("n_tiles")).where("n > 1")
-    members = materialize(join_dimension(members, materialize(hubs, "hubs"), ["hub"], counted_in="n"), "members")
-    wanted = attach(texts, materialize(members.select(*IDENTITY, "size").distinct(), "wanted"), "wanted", "inner")
-    to_set = text_function(lambda column: method.sets(column).to_binary(), "binary")
-    sets = materialize(
-        wanted.select(F.col("doc_id").alias("id"), to_set("text").alias("set")), "sets", compression="none"
-    )
-
+    hubs = materialize(members.groupBy("hub").agg(F.count("*").alias("n"), n_tiles(weight).alias("n_tiles")), "hubs")
+    members = _with_texts(materialize(join_dimension(members, hubs, ["hub"], counted_in="n"), "members"), texts)
     tilings = members.withColumn("tiling", F.explode(F.sequence(F.lit(0), (F.col("n_tiles") > 1).cast("int"))))
     tile = F.col("tiling") * F.col("n_tiles") + tile_of("n_tiles", "tiling", "id")
     links = compare(tilings.withColumns({"tile": tile, "low": tile, "high": tile, "component": F.col("id")}))
@@ -193,15 +187,21 @@ def _link_members(members: DataFrame, texts: DataFrame, method: JoinMethod, tile
         n_tiles(F.sum("load") - F.max("load")).alias("n_outer"),
     )
     unsettled = join_dimension(so_far, materialize(divided.where("n_outer > 0"), "divided"), ["hub"])
-    in_main, n_outer = F.col("component") == F.col("main"), F.col("n_outer")
-    tile = F.when(in_main, n_outer + tile_of("n_main", "id")).otherwise(tile_of(n_outer, "id"))
-    n_partners = F.when(in_main, n_outer).otherwise(n_outer + F.col("n_main"))
-    return links.union(compare(unsettled.withColumn("tile", tile).select("*", meetings(F.col("tile"), n_partners))))
+    in_main = F.col("component") == F.col("main")
+    return links.union(compare(with_meetings(unsettled, "id", in_main, F.col("n_outer"), F.col("n_main"))))
+
+
+def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Sets travel as their texts, which take about half the bytes."""
+    found = attach(texts.dropna(), members, "member", "inner")
+    loaded = materialize(found.select("member.*", F.col("doc_id").alias("id"), "text"), "texts")
+    has_repeated_rows = loaded.count() > members.count()
+    return materialize(loaded.distinct(), "texts") if has_repeated_rows else loaded
 
 
 def _compare(rows: pa.Table, method: JoinMethod) -> pa.Table:
     """Edges that merge the components of similar sets, within one tile or between two."""
-    sets, tiles, ids = Ragged.from_binary(rows["set"], np.uint64), rows["tile"].to_numpy(), rows["id"].to_numpy()
+    sets, tiles, ids = method.sets(rows["text"].combine_chunks()), rows["tile"].to_numpy(), rows["id"].to_numpy()
     sizes, component = sets.sizes, rows["component"].to_numpy().copy()
     low, high = (np.flatnonzero(tiles == rows[side][0].as_py()) for side in ("low", "high"))
     within_tile, least_difference, edges = rows["low"][0] == rows["high"][0], method.difference_bound(sets), []

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import GOLDEN, WHITESPACE, Ragged, Words, byte_map, mix, ranges
 from footfall.llm.documents import limit_batches, text_function
-from footfall.llm.set_join import TILE_WEIGHT, DifferenceBound, JoinMethod, group_similar
+from footfall.llm.set_join import TILE_BYTES, DifferenceBound, JoinMethod, group_similar
 from footfall.operators.frames import free_name
 
 # Articles and forms of "to be" in English, German, French and Spanish.
@@ -133,7 +133,7 @@ def compare_texts(docs: DataFrame, rules: SpotRules = SpotRules(), **others: Col
 
 
 def group_by_signatures(
-    docs: DataFrame, threshold: float = 0.8, rules: SpotRules = SpotRules(), tile_weight: int = TILE_WEIGHT
+    docs: DataFrame, threshold: float = 0.8, rules: SpotRules = SpotRules(), tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
     """Group the documents that are connected by fingerprints with a likeness of at least ``threshold``.
 
@@ -143,7 +143,7 @@ def group_by_signatures(
     Returns:
         Per row: ``doc_id``, ``n_signatures`` and ``component_id``, the smallest ``doc_id`` in its group.
     """
-    return group_similar(docs, SpotMatcher(threshold, rules), tile_weight).withColumnRenamed("size", "n_signatures")
+    return group_similar(docs, SpotMatcher(threshold, rules), tile_bytes).withColumnRenamed("size", "n_signatures")
 
 
 def _is_among(hashes: np.ndarray, words: Sequence[str]) -> np.ndarray:

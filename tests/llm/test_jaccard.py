@@ -67,15 +67,15 @@ def test_the_threshold_is_exact_across_size_bands(spark):
     assert_same_rows(group_near_duplicates(with_clashing_columns(documents(spark, rows))), expected)
 
 
-@pytest.mark.parametrize("percent, tile_weight", [(80, 6000), (45, 500_000)])
-def test_large_borderline_groups_equal_brute_force(spark, large_cluster, percent, tile_weight):
+@pytest.mark.parametrize("percent, tile_bytes", [(80, 45_000), (45, 2**22)])
+def test_large_borderline_groups_equal_brute_force(spark, large_cluster, percent, tile_bytes):
     rng = random.Random(percent)
     base, passage = prose(rng, 150), prose(rng, 70)
     texts = [edited(rng, base, rng.randint(1, 7)) for _ in range(150)]
     texts += [edited(rng, rng.choice(texts), rng.randint(0, 4)) for _ in range(100)]
     texts += [f"{passage} {prose(rng, rng.randint(5, 90))}" for _ in range(100)] + [prose(rng, 20)] * 150
     rows = list(zip(rng.sample(range(-(2**61), 2**61), len(texts)), texts))
-    grouped = group_near_duplicates(documents(spark, rows), percent / 100, tile_weight=tile_weight)
+    grouped = group_near_duplicates(documents(spark, rows), percent / 100, tile_bytes=tile_bytes)
     assert_same_rows(grouped, by_brute_force(rows, percent))
 
 

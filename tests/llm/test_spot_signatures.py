@@ -72,7 +72,7 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, large_cluster):
     smallest = smallest_linked(sets, links)
     rows = [*enumerate(texts), (7, texts[7]), (None, texts[7])]
     expected = [(doc_id, len(signatures(text)), smallest.get(doc_id)) for doc_id, text in rows]
-    assert_same_rows(group_by_signatures(documents(spark, rows), tile_weight=3000), expected)
+    assert_same_rows(group_by_signatures(documents(spark, rows), tile_bytes=30_000), expected)
 
 
 def test_no_documents(spark):
