@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import GOLDEN, WHITESPACE, Ragged, Words, byte_map, mix, ranges
+from footfall.llm.arrays import GOLDEN, WHITESPACE, Ragged, Words, byte_map, mix, ranges, run_bounds
 from footfall.llm.documents import limit_batches, text_function
 from footfall.llm.set_join import TILE_BYTES, DifferenceBound, JoinMethod, group_similar
 from footfall.operators.frames import free_name
@@ -44,14 +44,19 @@ class SpotRules:
     """What makes a signature.
 
     Words are split at ASCII white space and punctuation, with A-Z in lower case. A chain takes every
-    ``distance``-th content word after its anchor, ``chain_length`` at most and one at least. In a text that
-    has no such chain every word serves as an anchor, so only a text without words has no signature.
+    ``distance``-th content word after its anchor, ``chain_length`` at most and one at least.
+
+    Lists and other languages have no anchors. So in a stretch of more than ``max_gap`` words without one, an
+    eighth of the words stand in for them, chosen by hash. In a text of up to ``short_text`` words, or one that
+    still has no chain, all words do. So only a text without words has no signature.
     """
 
     anchors: Sequence[str] = tuple(ANCHORS)
     stop_words: Sequence[str] = tuple(STOP_WORDS)
     distance: int = 1
     chain_length: int = 2
+    max_gap: int = 40
+    short_text: int = 30
 
     def __post_init__(self):
         if self.distance < 1 or self.chain_length < 1:
@@ -65,8 +70,11 @@ class SpotRules:
         content = np.append(words.values[is_content], np.uint64(0))
         content_before = np.cumulative_sum(is_content, include_initial=True)
         next_content, content_end = content_before[1:], content_before[words.bounds[1:]][owners]
-        is_spot = is_anchor & (next_content + self.distance <= content_end)
-        spots = np.flatnonzero(is_spot | (Ragged(is_spot, words.bounds).sums() == 0)[owners])
+        gaps = np.diff(run_bounds(is_anchor, owners))
+        stands_in = np.repeat(gaps > self.max_gap, gaps) & (words.values >> 61 == 0)
+        is_spot = (is_anchor | stands_in) & (next_content + self.distance <= content_end)
+        needs_all = (words.sizes <= self.short_text) | (Ragged(is_spot, words.bounds).sums() == 0)
+        spots = np.flatnonzero(is_spot | needs_all[owners])
         chains = words.values[spots]
         for link in range(1, self.chain_length + 1):
             place = next_content[spots] + link * self.distance - 1

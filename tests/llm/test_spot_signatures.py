@@ -1,6 +1,7 @@
 import random
 import re
 import string
+from dataclasses import replace
 from itertools import batched, combinations
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ from footfall.llm.spot_signatures import (
 from tests.llm.corpus import documents, edited, keeps_clashing_columns, prose, smallest_linked, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
+ANCHORS_ONLY = SpotRules(max_gap=1000, short_text=0)
 TEXT = st.lists(st.sampled_from(["the", "The", "is", "of", "cat", "dog", "été", "-", "a,b"]), max_size=9).map(" ".join)
 
 
@@ -34,11 +36,18 @@ def signatures(text, distance=1, chain_length=2):
 @settings(deadline=None)
 @given(TEXT, TEXT, st.integers(1, 2), st.integers(1, 3))
 def test_hashed_signatures_overlap_as_the_chains_themselves_do(one, other, distance, chain_length):
-    hashed = SpotRules(distance=distance, chain_length=chain_length).signatures(pa.array([one, other]))
+    hashed = replace(ANCHORS_ONLY, distance=distance, chain_length=chain_length).signatures(pa.array([one, other]))
     left, right = (signatures(text, distance, chain_length) for text in (one, other))
     assert (*hashed.sizes, len(set(hashed.at(0)) & set(hashed.at(1)))) == (len(left), len(right), len(left & right))
 
 
+def test_other_words_stand_in_for_anchors_in_long_lists_and_short_texts():
+    listing = " | ".join(f"item{n}" for n in range(400))
+    hashed = SpotRules().signatures(pa.array([listing, f"The index is below: {listing}", "the end of a day"]))
+    assert hashed.sizes[2] == 5
+    assert 30 < hashed.sizes[0] < 70 and set(hashed.at(0)) < set(hashed.at(1))
+
+
 def test_likeness_ignores_the_frame_of_a_page(spark):
     story, long = "The quick fox is faster than a lazy dog", prose(random.Random(0), 100_000)
     cases = [
@@ -51,9 +60,9 @@ def test_likeness_ignores_the_frame_of_a_page(spark):
         (None, "", 1.0),
     ]
     pairs = with_clashing_columns(frame(spark, cases, "text string, other string, expected double"))
-    compared = compare_texts(pairs, other="other")
+    compared = compare_texts(pairs, ANCHORS_ONLY, other="other")
     assert keeps_clashing_columns(compared)
-    separately = {"own": fingerprint("text"), "near": likeness("fingerprint", "other_fingerprint")}
+    separately = {"own": fingerprint("text", ANCHORS_ONLY), "near": likeness("fingerprint", "other_fingerprint")}
     for row in compared.withColumns(separately).collect():
         assert row.near_other == row.near == row.expected and row.own == row.fingerprint
         assert (row.fingerprint == row.other_fingerprint) == (row.expected == 1)
@@ -72,7 +81,8 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, large_cluster):
     smallest = smallest_linked(sets, links)
     rows = [*enumerate(texts), (7, texts[7]), (None, texts[7])]
     expected = [(doc_id, len(signatures(text)), smallest.get(doc_id)) for doc_id, text in rows]
-    assert_same_rows(group_by_signatures(documents(spark, rows), tile_bytes=30_000), expected)
+    grouped = group_by_signatures(documents(spark, rows), rules=ANCHORS_ONLY, tile_bytes=30_000)
+    assert_same_rows(grouped, expected)
 
 
 def test_no_documents(spark):
