@@ -70,8 +70,8 @@ def live_service(call: Callable[..., Mapping], reply_schema: str, policy: CallPo
     quota_wait = policy.quota_wait_seconds
 
     def service(keys: DataFrame, number: int) -> DataFrame:
-        schema = StructType(keys.schema.fields + StructType.fromDDL(f"{reply_schema}, error string").fields)
-        schema, names = schema.add("over_quota", "boolean"), other_columns(keys, *_TALLY)
+        added = StructType.fromDDL(f"{reply_schema}, error string, over_quota boolean")
+        schema, names = StructType(keys.schema.fields + added.fields), other_columns(keys, *_TALLY)
         arrow_schema = to_arrow_schema(schema)
 
         def ask(key: dict) -> pa.RecordBatch:

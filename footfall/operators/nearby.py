@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from footfall.operators.frames import shuffle_partitions, union_all
 from footfall.operators.joins import join_dimension
 from footfall.operators.ordering import OrderedGroups, number_rows
-from footfall.scratch import materialize
+from footfall.scratch import leaves_only_its_result, materialize
 
 EARTH_RADIUS_KM = 6371.0
 METRO_RADIUS_KM = 20.0
@@ -36,6 +36,7 @@ _EXTENT = {f"{end}_{axis}": fold for end, fold in (("low", F.min), ("high", F.ma
 _CURVE_BITS = 20
 
 
+@leaves_only_its_result
 def surroundings(
     gazetteer: DataFrame, radius_km: float = METRO_RADIUS_KM, points_per_leaf: int = POINTS_PER_LEAF
 ) -> DataFrame:

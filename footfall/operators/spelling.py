@@ -17,7 +17,7 @@ from footfall.operators.enrichment import CITY, LOOKUP_KEY, MATCH_KEY, match_key
 from footfall.operators.frames import shuffle_partitions
 from footfall.operators.joins import join_dimension
 from footfall.operators.ordering import first_per_key
-from footfall.scratch import materialize
+from footfall.scratch import leaves_only_its_result, materialize
 
 MAX_EDITS = 2
 
@@ -34,6 +34,7 @@ _KEY = ["high", "low"]
 _PREFERENCE = ("smallness", "place_id")
 
 
+@leaves_only_its_result
 def nearest_places(missed: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """For each distinct lookup key, the populated place of its country within two edits, or nulls.
 
@@ -54,6 +55,7 @@ def nearest_places(missed: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return join_dimension(wanted, best, MATCH_KEY, "left").select(*LOOKUP_KEY, *stored.columns, "edits")
 
 
+@leaves_only_its_result
 def duplicate_groups(museums: DataFrame) -> DataFrame:
     """Group the rows of a city whose plain names are linked through any number of single edits.
 

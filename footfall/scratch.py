@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +59,16 @@ def materialize_result(spark: SparkSession, label: str, steps: Callable[[], Data
         return _write(steps(), path, {})
 
 
+def leaves_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run an operator whose first argument is a DataFrame through ``materialize_result``."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        return materialize_result(rows.sparkSession, operator.__name__, lambda: operator(rows, *arguments, **options))
+
+    return run
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a series of passes. Lost parts are computed again."""
