@@ -46,6 +46,23 @@ def test_merging_into_an_imported_warehouse(spark, data_root, tmp_path):
     assert_same_rows(Warehouse(spark, str(tmp_path)).read("museums"), expected)
 
 
+def test_unifying_cities_and_looking_their_museums_up(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "in",
+        cities=[(1, "Alba", "K", None), (2, "ALBA", "K", None)],
+        museums=[(7, "Salt", 5, 2024, 2)],
+        gazetteer=[(1, "Alba", "K", 90, 0.0, 0.0)],
+        city_requests=[(1, "Alba", "K")],
+    )
+    for line in (
+        "init --warehouse {0}/store --cities {1}/cities.parquet --museums {1}/museums.parquet",
+        "unify --warehouse {0}/store --gazetteer {1}/gazetteer.parquet",
+        "lookup --warehouse {0}/store --requests {1}/city_requests.parquet --output {0}/answers",
+    ):
+        assert footfall(line.format(tmp_path, data)) == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/answers"), [("Alba", "K", None, 7, "Salt", 2024, 5, 90)])
+
+
 def test_a_stream_takes_what_has_arrived_and_ends(spark, data_root, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(data_root / "sf0.001" / "enriched_rows.parquet", tmp_path / "inbox")
