@@ -29,6 +29,9 @@ KEYS_PER_BUCKET, MAX_HOT_KEYS = 2_000_000, 1_000_000
 # The sample holds so many keys per bucket, and a key that it shows so often is hot.
 _SAMPLED_PER_BUCKET, _HOT_IN_SAMPLE = 64, 8
 
+KeyLister = Callable[[pa.RecordBatch], tuple[np.ndarray, Ragged]]
+"""The entries that some rows make, and the keys of each as well-mixed 64-bit integers."""
+
 
 @dataclass(frozen=True)
 class _HotKeys:
@@ -39,19 +42,19 @@ class _HotKeys:
     hubs: np.ndarray
 
 
-def hub_members(entries: DataFrame, keyed: Callable[[float], DataFrame]) -> DataFrame:
+def hub_members(entries: DataFrame, source: DataFrame, list_keys: KeyLister) -> DataFrame:
     """The distinct pairs of a ``hub`` and the ``number`` of a set that goes there.
 
-    ``entries`` has ``entry``, ``spare`` and ``n_keys``. ``keyed`` computes a given fraction of them with their ``keys``
-    (well-mixed 64-bit integers, as bytes), which are too bulky to store. Rows may be repeated. Should two sets
-    have the same number, both go to the hubs of either.
+    ``entries`` has ``entry``, ``spare`` and ``n_keys``. The keys themselves are too bulky to store, so they are
+    computed from the rows of ``source`` where they are needed. Rows may be repeated. Should two sets have the
+    same number, both go to the hubs of either.
     """
     n_keys, n_tasks = entries.agg(total("n_keys")).first()[0], shuffle_partitions(entries)
     n_buckets = n_tasks * (1 + n_keys // (KEYS_PER_BUCKET * n_tasks))
     fraction = min(1.0, _SAMPLED_PER_BUCKET * n_buckets / max(n_keys, 1))
-    hot = share(entries.sparkSession, _find_hot_keys(keyed(fraction), fraction))
-    parcels = keyed(1.0).mapInArrow(
-        lambda batches: (_deal(batch, n_buckets, hot.value) for batch in batches),
+    hot = share(entries.sparkSession, _find_hot_keys(source, list_keys, fraction))
+    parcels = source.mapInArrow(
+        lambda batches: (_deal(*list_keys(batch), n_buckets, hot.value) for batch in batches),
         "bucket int, tags binary, entries binary",
     )
     shared = (
@@ -68,33 +71,34 @@ def hub_members(entries: DataFrame, keyed: Callable[[float], DataFrame]) -> Data
     return by_key.union(by_band).select("hub", F.shiftright("entry", BAND_BITS).alias("number")).distinct()
 
 
-def _find_hot_keys(sampled: DataFrame, fraction: float) -> _HotKeys:
+def _find_hot_keys(source: DataFrame, list_keys: KeyLister, fraction: float) -> _HotKeys:
     """Any order of keys finds all similar sets, so these estimates affect only the amount of work."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = Ragged.from_binary(batch["keys"], np.int64)
-            yield pa.record_batch({"key": keys.values, "entry": batch["entry"].take(keys.owners)})
+        for entries, keys in map(list_keys, batches):
+            yield pa.record_batch({"key": keys.values, "entry": entries[keys.owners]})
 
-    sample = sampled.mapInArrow(listed, "key bigint, entry bigint")
+    sample = source.sample(fraction, seed=0).mapInArrow(listed, "key bigint, entry bigint")
     counted = sample.groupBy("key").agg(F.count("*").alias("n"), F.shiftright(F.min("entry"), BAND_BITS).alias("hub"))
     hottest = counted.where(F.col("n") >= _HOT_IN_SAMPLE).orderBy(F.desc("n"), "key").limit(MAX_HOT_KEYS)
     keys, counts, hubs = (column.to_numpy() for column in hottest.toArrow().sort_by("key").columns)
     return _HotKeys(keys, (counts / fraction).astype(np.int64), hubs)
 
 
-def _deal(batch: pa.RecordBatch, n_buckets: int, hot: _HotKeys) -> pa.RecordBatch:
+def _deal(entries: np.ndarray, keys: Ragged, n_buckets: int, hot: _HotKeys) -> pa.RecordBatch:
     """One parcel per bucket. A key's upper half picks the bucket, and its lower half is the tag that travels.
 
-    A hot key is instead spread over negative buckets by its holders, and is tagged with its place in ``hot``.
+    Copies of a set are sent once. A hot key is spread over negative buckets by its holders, and is tagged with its
+    place in ``hot``.
     """
-    keys = Ragged.from_binary(batch["keys"], np.int64)
-    entries = batch["entry"].to_numpy()[keys.owners]
+    _, distinct = np.unique(entries ^ keys.sums(), return_index=True)
+    keys = keys.take(distinct)
+    entries = entries[distinct][keys.owners]
     buckets, tags = (keys.values >> 32) % n_buckets, keys.values.astype(np.uint32)
     if len(hot.keys):
         places = np.searchsorted(hot.keys, keys.values) % len(hot.keys)
         is_hot = hot.keys[places] == keys.values
-        buckets[is_hot] = -1 - mix(entries[is_hot].view(np.uint64)).view(np.int64) % n_buckets
+        buckets[is_hot] = -1 - mix((entries ^ keys.values)[is_hot].view(np.uint64)).view(np.int64) % n_buckets
         tags[is_hot] = places[is_hot]
     order = _sorting_order(buckets + n_buckets)
     bounds = run_bounds(buckets[order])

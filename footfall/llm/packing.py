@@ -22,7 +22,7 @@ from footfall.scratch import materialize
 MAX_BROADCAST_COUNTS = 1_000_000
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, lot bigint, rank_in_lot bigint"
-_TOKENIZED_AT_ONCE = 2**22
+_TOKENIZED_AT_ONCE = 2**21
 
 
 def pack_documents(

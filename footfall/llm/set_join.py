@@ -75,10 +75,6 @@ def group_similar(docs: DataFrame, method: JoinMethod, tile_bytes: int = TILE_BY
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     spread = for_python(texts, "doc_id")
 
-    def keyed(fraction: float) -> DataFrame:
-        chosen = spread.where(F.col("doc_id").isNotNull()).select("text").sample(fraction, seed=0)
-        return chosen.mapInArrow(partial(_list_keys, method=method), "entry bigint, keys binary")
-
     def steps() -> DataFrame:
         named = spread.select("doc_id", identity()[1], F.octet_length("text").alias("n_bytes"), "text")
         summaries = materialize(named.mapInArrow(partial(_summarise, method=method), _SUMMARIES), "summaries")
@@ -88,7 +84,8 @@ def group_similar(docs: DataFrame, method: JoinMethod, tile_bytes: int = TILE_BY
         copied = join_dimension(linkable.select("doc_id", *_DIGEST), originals.where("n > 1"), _DIGEST, counted_in="n")
         copies = copied.select(F.col("id").alias("a"), F.col("doc_id").alias("b")).where("a != b")
 
-        members = hub_members(linkable.select(F.inline("entries")), keyed).join(originals, "number")
+        entries, source = linkable.select(F.inline("entries")), spread.dropna().select("text")
+        members = hub_members(entries, source, partial(_list_keys, method=method)).join(originals, "number")
         links = _link_members(_merge_hubs(members), texts, method, tile_bytes)
         labels = smallest_reachable(materialize(copies, "copies").union(links)).withColumnRenamed("node", "doc_id")
         labelled = join_dimension(summaries.select("doc_id", "size"), labels, ["doc_id"], "left")
@@ -131,11 +128,11 @@ def _summarise(batches: Iterator[pa.RecordBatch], method: JoinMethod) -> Iterato
             yield pa.record_batch(columns, [*given.column_names, "size", *_DIGEST, "entries"])
 
 
-def _list_keys(batches: Iterator[pa.RecordBatch], method: JoinMethod) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch["text"]):
-            made = _Entries.of(batch["text"][part], method)
-            yield pa.record_batch({"entry": made.numbers.values, "keys": made.keys.to_binary()})
+def _list_keys(batch: pa.RecordBatch, method: JoinMethod) -> tuple[np.ndarray, Ragged]:
+    parts = (_Entries.of(batch["text"][part], method) for part in slices(batch["text"]))
+    columns = zip(*((made.numbers.values, made.keys.values, made.keys.sizes) for made in parts))
+    entries, keys, n_keys = map(np.concatenate, columns)
+    return entries, Ragged.of_sizes(keys.view(np.int64), n_keys)
 
 
 def _merge_hubs(members: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from footfall.llm.arrays import SPACE, Ragged
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # A worker stops remembering new words when they and their ids take this much memory.
-REMEMBERED_BYTES = 2**26
+REMEMBERED_BYTES = 2**25
 
 _WORDS_PER_CALL = 256
 _BREAKS, _MARKS = b" \n", b".,"

@@ -5,7 +5,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from footfall.llm.arrays import mix
+from footfall.llm import neighbourhoods
+from footfall.llm.arrays import Ragged, mix
 from footfall.llm.jaccard import ParitySketchJoin, drop_near_duplicates, group_near_duplicates
 from footfall.llm.neighbourhoods import BAND_BITS, hub_members
 from tests.llm.corpus import (
@@ -87,10 +88,20 @@ def test_sets_meet_only_through_keys_that_they_cannot_spare(spark):
     rows = [entry(number, 1, 1, 100 + number) for number in range(10, 60)]
     rows += [entry(3, 1, 1, 2), entry(4, 1, 1, 2), entry(5, -1, 7), entry(6, -1, 8)]
     entries = frame(spark, rows, "entry bigint, spare bigint, n_keys bigint, keys binary")
-    members = hub_members(entries, lambda fraction: entries)
+    members = hub_members(
+        entries, entries, lambda rows: (rows["entry"].to_numpy(), Ragged.from_binary(rows["keys"], np.int64))
+    )
     assert_same_rows(members, [(3, 3), (3, 4), (-1, 5), (-1, 6)])
 
 
+def test_copies_are_dealt_once_and_a_hot_key_is_spread_over_all_buckets():
+    hot = neighbourhoods._HotKeys(*np.array([[7], [10**6], [0]]))
+    entries = np.array([5] * 1000 + list(range(100, 1100)))
+    parcels = neighbourhoods._deal(entries, Ragged(np.full(2000, 7), np.arange(2001)), 10, hot)
+    sizes = Ragged.from_binary(parcels["entries"], np.int64).sizes
+    assert (len(sizes), sizes.sum()) == (10, 1001) and sizes.max() < 150
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     text, other = numbered("w", 0, 50), numbered("v", 0, 50)
     stay = [(1, text), (None, text), (None, text), (5, None), (6, None), (7, "alone")]
