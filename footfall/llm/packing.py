@@ -35,8 +35,8 @@ def pack_documents(
     they leave is packed greedily.
 
     Every row is a document of its own, also if it is repeated or its ``doc_id`` is null. A null or empty
-    text is ``end_id`` alone, and no rows give no pieces. Other columns are ignored. Pieces of equal length
-    take their places in input order.
+    text is ``end_id`` alone, and no rows give no pieces. Bytes that are not UTF-8 count as U+FFFD, and other
+    columns are ignored. Pieces of equal length take their places in input order.
 
     Returns:
         One row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``ids`` (as
@@ -46,7 +46,7 @@ def pack_documents(
     if window < 1 or depth < 1:
         raise ValueError("window and depth must be positive")
     encoder = share(docs.sparkSession, Encoder(tokenizer_path or default_tokenizer_path()))
-    texts = for_python(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id")
+    texts = for_python(docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text")), "doc_id")
     cut = texts.mapInArrow(lambda batches: _cut(batches, encoder.value, end_id, window), _PIECES)
     pieces = materialize(cut, "pieces", compression="zstd", **{"parquet.compression.codec.zstd.level": "1"})
 

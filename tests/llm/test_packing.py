@@ -113,5 +113,12 @@ def test_sequences_hold_every_id_once_with_little_padding(spark, large_cluster,
     assert sum(piece.length for piece in placed) > 0.95 * 128 * len(sequences)
 
 
+def test_bytes_that_are_not_text_do_not_fail_the_job(spark):
+    # The first text is corrupted on purpose.
+    docs = spark.sql("SELECT * FROM VALUES (1L, string(x'61ff')), (2L, string(x'61efbfbd')) AS docs(doc_id, text)")
+    one, other = pack_documents(docs, end_id=1).collect()
+    assert one.ids == other.ids
+
+
 def test_no_documents(spark):
     assert pack_documents(documents(spark, []), end_id=1).collect() == []
