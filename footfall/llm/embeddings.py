@@ -6,11 +6,15 @@ neighbor search", 2013). Candidates are verified by their exact cosine.
 
 A pair is retrieved from the inverted list of the lowest-numbered pivot that it shares, so it is counted
 once. A long list is divided by the next shared pivot, and finally cut into tiles. Neither changes the result.
+
+A vector is on many lists, so they hold only its pivots and a sketch of 128 signs. The vector itself is sent
+only to the tiles in which it has a candidate whose sketch is not plainly too far from its own.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +27,16 @@ from footfall.llm.graph import smallest_reachable
 from footfall.llm.tiles import with_meetings
 from footfall.operators.frames import shuffle_partitions, union_all
 from footfall.operators.joins import join_dimension
-from footfall.scratch import materialize, materialize_result
+from footfall.scratch import leaves_only_its_result, materialize, materialize_result
 
 _DIGEST = ("hash", "check")
 _LIST = ("label", "dimension", "prefix")
-_FOUND = "hash bigint, check bigint, a bigint, b bigint, n_links bigint"
+_MEETING = (*_LIST, "low", "high")
+_POSTING = ("number", "tile", "pivots")
+_FOUND = "number bigint, a bigint, b bigint, n_links bigint"
+
+# The signs in a sketch, and the chance that they rule out a pair which lies just at the threshold.
+_SKETCH_BITS, _SKETCH_MISS_RATE = 128, 1e-6
 
 # So many cosines with pivots are held at a time: 16 MiB.
 _BLOCK_CELLS = 2**21
@@ -114,11 +123,12 @@ def link_near_duplicates(
         content = (F.first(name).alias(name) for name in ("label", "embedding"))
         by_content = rows.dropna(subset=_DIGEST).groupBy(*_DIGEST)
         distinct = by_content.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), *content)
-        distinct = materialize(distinct, "vectors")
-        found = materialize(_search(_describe(distinct, threshold, index), distinct, threshold, index), "found")
-        partners = found.groupBy(*_DIGEST).agg(F.sum("n_links").alias("n_links"))
+        distinct = materialize(distinct.withColumn("number", F.monotonically_increasing_id()), "vectors")
+        candidates = _candidates(_describe(distinct, threshold, index), threshold, index)
+        found = materialize(_links(candidates, distinct, threshold, index), "found")
+        partners = found.groupBy("number").agg(F.sum("n_links").alias("n_links"))
         n_links = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-        counts = materialize(distinct.join(partners, list(_DIGEST), "left").select(*_DIGEST, "id", n_links), "counts")
+        counts = materialize(distinct.join(partners, "number", "left").select(*_DIGEST, "id", n_links), "counts")
         counted = join_dimension(rows.select("vec_id", *_DIGEST), counts, _DIGEST, "left", costly_facts=True)
         counted = materialize(counted.select("vec_id", "id", "n_links"), "counted")
         edges = found.select("a", "b").union(counted.select("id", "vec_id")).where("a != b")
@@ -141,7 +151,7 @@ def _is_usable() -> Column:
 
 
 def _describe(distinct: DataFrame, threshold: float, index: IndexSettings) -> DataFrame:
-    """Each vector's digest, ``label``, ``dimension`` and nearest ``pivots``."""
+    """Each vector's ``number``, ``label``, ``dimension``, nearest ``pivots`` and ``sketch``."""
     sample = bounded_sample(distinct, index.n_pivots, *_DIGEST).toArrow()["embedding"]
     pivots = share(distinct.sparkSession, Pivots.of(sample.combine_chunks(), threshold, index.n_nearest))
 
@@ -149,29 +159,58 @@ def _describe(distinct: DataFrame, threshold: float, index: IndexSettings) -> Da
     def nearest(embeddings: pa.Array) -> pa.Array:
         return pivots.value.describe(embeddings)
 
-    columns = F.size("embedding").alias("dimension"), nearest("embedding").alias("pivots")
-    return materialize(distinct.select(*_DIGEST, "label", *columns), "permutations")
+    sketch = F.arrow_udf(_sketches, "array<bigint>")("embedding").alias("sketch")
+    columns = F.size("embedding").alias("dimension"), nearest("embedding").alias("pivots"), sketch
+    return materialize(distinct.select("number", "label", *columns), "permutations")
 
 
-def _search(described: DataFrame, distinct: DataFrame, threshold: float, index: IndexSettings) -> DataFrame:
-    """Per vector and tile in which it has links: their number, and an edge (``a``, ``b``) to its group there."""
-    postings = _postings(described, index).join(distinct.drop("label"), list(_DIGEST))
+@leaves_only_its_result
+def _candidates(described: DataFrame, threshold: float, index: IndexSettings) -> DataFrame:
+    """A row for each vector and each meeting of tiles in which it has a candidate."""
     n_tiles = (F.ceil(n / index.tile_rows) for n in (F.col("n") - F.col("n_passive"), F.col("n_passive")))
-    loaded = with_meetings(postings, "hash", F.col("skipped") == F.col("most_skipped"), *n_tiles)
-    member = F.struct(*_DIGEST, "id", "copies", "tile", "pivots", "embedding")
-    # A fixed number of tasks, because tiles cost far more than their bytes suggest to adaptive execution.
-    spread = loaded.repartition(shuffle_partitions(loaded), *_LIST, "low", "high")
-    tiles = spread.groupBy(*_LIST, "low", "high").agg(F.collect_list(member).alias("members"))
+    postings = with_meetings(_postings(described, index), "number", F.col("skipped") == F.col("most_skipped"), *n_tiles)
+    max_bits = _max_differing_bits(threshold)
+
+    def shortlist(batch: pa.RecordBatch) -> pa.RecordBatch:
+        *posting, sketch = batch["members"].flatten().flatten()
+        tiles, pivots, sketches = posting[1].to_numpy(), _matrix(posting[2]), _matrix(sketch).view(np.uint64)
+        bounds = np.cumulative_sum(batch["members"].value_lengths().to_numpy(), include_initial=True)
+        kept = np.zeros(len(tiles), bool)
+        for (start, end), *task in zip(pairwise(bounds), *_tasks(batch)):
+            members = tiles[start:end], pivots[start:end], sketches[start:end]
+            kept[start + _shortlist(*members, *task, max_bits, index.n_shared)] = True
+        meetings = batch.select(_MEETING).take(np.repeat(np.arange(len(batch)), np.diff(bounds))[kept])
+        return pa.record_batch([*meetings.columns, *(one.filter(kept) for one in posting)], [*_MEETING, *_POSTING])
+
+    schema = postings.select(*_MEETING, *_POSTING).schema
+    return _gather(postings, "sketch").mapInArrow(lambda batches: map(shortlist, batches), schema)
+
+
+def _links(candidates: DataFrame, distinct: DataFrame, threshold: float, index: IndexSettings) -> DataFrame:
+    """Per vector and tile in which it has links: their number, and an edge (``a``, ``b``) to its group there."""
+    content = ("id", "copies", "embedding")
+    tiles = _gather(candidates.join(distinct.select("number", *content), "number"), *content)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tasks = zip(batch["members"], *(batch[name].to_pylist() for name in ("prefix", "low", "high")))
+            tasks = zip(batch["members"], *_tasks(batch))
             found = [_verify(members.values, *task, threshold, index.n_shared) for members, *task in tasks]
             yield from pa.Table.from_batches(found).combine_chunks().to_batches()
 
     return tiles.select("prefix", "low", "high", "members").mapInArrow(verify, _FOUND)
 
 
+def _gather(postings: DataFrame, *columns: str) -> DataFrame:
+    """One row per meeting of tiles, whose ``members`` are its postings with the further ``columns``."""
+    # A fixed number of tasks, because tiles cost far more than their bytes suggest to adaptive execution.
+    spread = postings.repartition(shuffle_partitions(postings), *_MEETING)
+    return spread.groupBy(*_MEETING).agg(F.collect_list(F.struct(*_POSTING, *columns)).alias("members"))
+
+
+def _tasks(meetings: pa.RecordBatch) -> list[list]:
+    return [meetings[name].to_pylist() for name in ("prefix", "low", "high")]
+
+
 def _postings(described: DataFrame, index: IndexSettings) -> DataFrame:
     """A row for each vector and each list on which it may have a partner, with the list's ``_list_sizes``.
 
@@ -209,19 +248,62 @@ def _list_sizes(postings: DataFrame) -> DataFrame:
     return sizes.where(F.col("n") > F.greatest("n_passive", F.lit(1)))
 
 
+def _sketches(embeddings: pa.Array) -> pa.Array:
+    """On which side of each of some fixed random planes each vector lies, as words of 64 bits."""
+    words = np.zeros((len(embeddings), _SKETCH_BITS // 64), np.int64)
+    for rows, vectors in _by_dimension(embeddings):
+        planes = np.random.RandomState(0).normal(size=(vectors.shape[1], _SKETCH_BITS))
+        words[rows] = np.packbits(vectors @ planes > 0, axis=1).view(np.int64)
+    return pa.ListArray.from_arrays(words.shape[1] * np.arange(len(words) + 1), words.ravel())
+
+
+def _max_differing_bits(threshold: float) -> int:
+    """A random plane parts two vectors with a chance of their angle over pi, so the differing bits are binomial."""
+    parted = math.acos(threshold) / math.pi
+    chances = (math.comb(_SKETCH_BITS, n) * parted**n * (1 - parted) ** (_SKETCH_BITS - n) for n in range(_SKETCH_BITS))
+    return sum(total < 1 - _SKETCH_MISS_RATE for total in accumulate(chances))
+
+
+def _shortlist(
+    tiles: np.ndarray,
+    pivots: np.ndarray,
+    sketches: np.ndarray,
+    prefix: list[int],
+    low: int,
+    high: int,
+    max_bits: int,
+    n_shared: int,
+) -> np.ndarray:
+    """The members of a meeting that this list pairs with one whose sketch differs in at most ``max_bits``."""
+    left, right = np.flatnonzero(tiles == low), np.flatnonzero(tiles == high)
+    differing = sum(np.bitwise_count(word[left, None] ^ word[right]) for word in sketches.T)
+    close = (differing <= max_bits) & (left[:, None] != right)
+    if not close.any():
+        return left[:0]
+    rows, columns = close.any(axis=1), close.any(axis=0)
+    left, right = left[rows], right[columns]
+    close = close[rows][:, columns] & _retrieved(pivots[left], pivots[right], prefix, n_shared)
+    return np.concatenate([left[close.any(axis=1)], right[close.any(axis=0)]])
+
+
+def _retrieved(left: np.ndarray, right: np.ndarray, prefix: list[int], n_shared: int) -> np.ndarray:
+    """Which pairs of a ``left`` and a ``right`` row of pivots share enough, with ``prefix`` as their lowest."""
+    names, columns = np.unique(np.concatenate([left, right]), return_inverse=True)
+    holds = np.zeros((len(left) + len(right), len(names)), np.float32)
+    holds[np.arange(len(holds))[:, None], columns.reshape(len(holds), -1)] = 1
+    own, other, lowest = holds[: len(left)], holds[len(left) :], names <= prefix[-1]
+    return (own @ other.T >= n_shared) & (own[:, lowest] @ other[:, lowest].T == len(prefix))
+
+
 def _verify(
     members: pa.StructArray, prefix: list[int], low: int, high: int, threshold: float, n_shared: int
 ) -> pa.RecordBatch:
     """Count the links that this list is responsible for, within one tile or between two."""
-    hashes, checks, ids, copies, tiles = (column.to_numpy() for column in members.flatten()[:5])
-    pivots, vectors = (column.flatten().to_numpy().reshape(len(members), -1) for column in members.flatten()[5:])
-    left, right, vectors = np.flatnonzero(tiles == low), np.flatnonzero(tiles == high), _unit(vectors)
-
-    names, columns = np.unique(pivots, return_inverse=True)
-    holds = np.zeros((len(members), len(names)), np.float32)
-    np.put_along_axis(holds, columns.reshape(pivots.shape), 1, axis=1)
-    up_to_prefix = holds[:, names <= prefix[-1]]
-    linked = (holds[left] @ holds[right].T >= n_shared) & (up_to_prefix[left] @ up_to_prefix[right].T == len(prefix))
+    numbers, tiles, ids, copies = (members.field(name).to_numpy() for name in ("number", "tile", "id", "copies"))
+    pivots, vectors = _matrix(members.field("pivots")), _unit(_matrix(members.field("embedding")))
+    left, right = np.flatnonzero(tiles == low), np.flatnonzero(tiles == high)
+
+    linked = _retrieved(pivots[left], pivots[right], prefix, n_shared)
     linked &= vectors[left] @ vectors[right].T >= threshold
     adjacent = np.zeros((len(members), len(members)), bool)
     adjacent[np.ix_(left, right)] = np.triu(linked, 1) if low == high else linked
@@ -229,8 +311,8 @@ def _verify(
 
     found = np.flatnonzero(adjacent.any(axis=1))
     adjacent = adjacent[np.ix_(found, found)]
-    columns = hashes[found], checks[found], ids[found], ids[found[_roots(adjacent)]], adjacent @ copies[found]
-    return pa.record_batch(list(columns), [*_DIGEST, "a", "b", "n_links"])
+    columns = numbers[found], ids[found], ids[found[_roots(adjacent)]], adjacent @ copies[found]
+    return pa.record_batch(list(columns), ["number", "a", "b", "n_links"])
 
 
 def _roots(adjacent: np.ndarray) -> np.ndarray:
@@ -244,6 +326,10 @@ def _roots(adjacent: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
 def _by_dimension(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length of vector, the rows that have it and their unit vectors."""
     dimensions = pc.list_value_length(embeddings).to_numpy()

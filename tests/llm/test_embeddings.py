@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 
+from footfall.llm import embeddings
 from footfall.llm.embeddings import IndexSettings, link_near_duplicates
 from tests.llm.corpus import smallest_linked, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
@@ -51,6 +52,20 @@ def test_dividing_lists_and_tiling_them_counts_every_link_once(spark, large_clus
     )
 
 
+def test_vectors_travel_only_to_the_list_that_pairs_them(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    base, sent, links = rng.normal(size=(600, 64)), [], embeddings._links
+
+    def counting(candidates, *others):
+        sent.append(candidates.count())
+        return links(candidates, *others)
+
+    monkeypatch.setattr(embeddings, "_links", counting)
+    vectors = np.vstack([base, at_cosine(rng, base[:20], 0.999)])
+    linked = link_near_duplicates(table(spark, vectors, np.zeros(620, int)), index=IndexSettings(n_pivots=32))
+    assert sent == [40] and linked.where("n_links = 1").count() == 40
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(10 + number, vector, 0) for number, vector in enumerate(odd + odd)]
