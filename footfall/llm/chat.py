@@ -28,6 +28,7 @@ _FORMATTED = pa.schema(
         "n_turns": pa.int64(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+        "is_whole": pa.bool_(),
     }
 )
 
@@ -101,8 +102,8 @@ def format_conversations(
     rows are all rendered. Rows with a null ``conv_id`` form one conversation. Other columns are ignored.
 
     Returns:
-        ``conv_id``, ``first_turn`` (the turns before this part), ``n_turns``, ``text``, and ``loss_spans``:
-        the ranges of code points in ``text`` that the template marks as generation.
+        ``conv_id``, ``first_turn`` (the turns before this part), ``n_turns``, ``text``, ``loss_spans`` (the ranges
+        of code points in ``text`` that the template marks as generation) and ``is_whole`` (there is no other part).
     """
     if part_bytes < 1:
         raise ValueError("part_bytes must be positive")
@@ -154,5 +155,5 @@ def _render(batches: Iterator[pa.RecordBatch], template: ChatTemplate) -> Iterat
             said = [(role, text) for role, text, copies in zip(*lists) for _ in range(copies)]
             turns = [Turn(*turn, at, at == 0, at == n_turns - 1) for at, turn in enumerate(said, first)]
             output = program.render(turns)
-            rows.append((conv_id, first, len(said), "".join(output.parts), output.spans))
+            rows.append((conv_id, first, len(said), "".join(output.parts), output.spans, len(said) == n_turns))
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_FORMATTED)))

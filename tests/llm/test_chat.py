@@ -113,3 +113,4 @@ def test_a_long_conversation_comes_in_parts_that_make_up_the_whole(spark, either
         own = [part for part in parts if part.conv_id == conv]
         assert "".join(part.text for part in own) == render(NUMBERED, [("user", text) for text in texts])[0]
         assert [part.text[start:end] for part in own for start, end in part.loss_spans] == texts
+        assert {part.is_whole for part in own} == {conv == 2}
