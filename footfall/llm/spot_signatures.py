@@ -1,8 +1,8 @@
 """Document fingerprints made of spot signatures (Theobald, Siddharth and Paepcke, "SpotSigs", 2008).
 
 A signature is a common word, the anchor, with a chain of the content words that follow it. Running prose
-is full of anchors, while menus and tables have few, so the fingerprint describes what a page says rather
-than its frame. Similar fingerprints are found within partitions by length, through inverted lists.
+is full of anchors. In lists and tables, which have few, other words stand in for them, so that no long part
+of a text is left out. Similar fingerprints are found within partitions by length, through inverted lists.
 """
 
 import string
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import GOLDEN, WHITESPACE, Ragged, Words, byte_map, mix, ranges, run_bounds
+from footfall.llm.arrays import GOLDEN, WHITESPACE, Ragged, Words, byte_map, mix, ranges, starts_run
 from footfall.llm.documents import limit_batches, text_function
 from footfall.llm.set_join import TILE_BYTES, DifferenceBound, JoinMethod, group_similar
 from footfall.operators.frames import free_name
@@ -46,21 +46,21 @@ class SpotRules:
     Words are split at ASCII white space and punctuation, with A-Z in lower case. A chain takes every
     ``distance``-th content word after its anchor, ``chain_length`` at most and one at least.
 
-    Lists and other languages have no anchors. So in a stretch of more than ``max_gap`` words without one, an
-    eighth of the words stand in for them, chosen by hash. In a text of up to ``short_text`` words, or one that
-    still has no chain, all words do. So only a text without words has no signature.
+    Lists and other languages have no anchors. So wherever ``window`` words in a row hold no anchor with a chain,
+    one of them stands in: of those with the longest chain, the one whose signature is lowest. A shorter text is
+    one window, so only a text without words has no signature. In a text of up to ``short_text`` words, all stand in.
     """
 
     anchors: Sequence[str] = tuple(ANCHORS)
     stop_words: Sequence[str] = tuple(STOP_WORDS)
     distance: int = 1
     chain_length: int = 2
-    max_gap: int = 40
+    window: int = 5
     short_text: int = 30
 
     def __post_init__(self):
-        if self.distance < 1 or self.chain_length < 1:
-            raise ValueError("distance and chain_length must be positive")
+        if min(self.distance, self.chain_length, self.window) < 1:
+            raise ValueError("distance, chain_length and window must be positive")
 
     def signatures(self, texts: pa.Array) -> Ragged:
         """Each text's set of signatures, as ascending 48-bit hashes."""
@@ -70,16 +70,19 @@ class SpotRules:
         content = np.append(words.values[is_content], np.uint64(0))
         content_before = np.cumulative_sum(is_content, include_initial=True)
         next_content, content_end = content_before[1:], content_before[words.bounds[1:]][owners]
-        gaps = np.diff(run_bounds(is_anchor, owners))
-        stands_in = np.repeat(gaps > self.max_gap, gaps) & (words.values >> 61 == 0)
-        is_spot = (is_anchor | stands_in) & (next_content + self.distance <= content_end)
-        needs_all = (words.sizes <= self.short_text) | (Ragged(is_spot, words.bounds).sums() == 0)
-        spots = np.flatnonzero(is_spot | needs_all[owners])
-        chains = words.values[spots]
+        chains, n_missing = words.values, np.zeros_like(words.values)
         for link in range(1, self.chain_length + 1):
-            place = next_content[spots] + link * self.distance - 1
-            chains = chains * GOLDEN + content[np.where(place < content_end[spots], place, -1)]
-        return Ragged(mix(chains) >> 16, np.searchsorted(spots, words.bounds)).distinct()
+            place = next_content + link * self.distance - 1
+            is_missing = place >= content_end
+            chains = chains * GOLDEN + content[np.where(is_missing, -1, place)]
+            n_missing += is_missing
+        # A rank is a signature with the number of its missing links above it. Anchors, at -1, win every window.
+        ranks = (n_missing << 48 | mix(chains) >> 16).view(np.int64)
+        is_spot = is_anchor & (n_missing < self.chain_length) | (words.sizes <= self.short_text)[owners]
+        lowest = _window_minima(Ragged(np.where(is_spot, -1, ranks), words.bounds), self.window)
+        chosen = np.where(is_spot, ranks, lowest)
+        spots = np.flatnonzero((chosen >= 0) & starts_run(chosen, owners))
+        return Ragged(chosen[spots].view(np.uint64) & (2**48 - 1), np.searchsorted(spots, words.bounds)).distinct()
 
 
 class SpotMatcher(JoinMethod):
@@ -159,6 +162,18 @@ def _is_among(hashes: np.ndarray, words: Sequence[str]) -> np.ndarray:
     return pc.is_in(hashes, pa.array(listed)).to_numpy(zero_copy_only=False)
 
 
+def _window_minima(lists: Ragged, width: int) -> np.ndarray:
+    """The lowest of the ``width`` values from each one on, or -1 where fewer are left. A shorter list is one window."""
+    lowest, covered = lists.values.copy(), 1
+    n_left = np.repeat(lists.bounds[1:], lists.sizes) - np.arange(len(lowest))
+    while step := min(covered, width - covered):
+        np.minimum(lowest[:-step], lowest[step:], out=lowest[:-step], where=n_left[:-step] > step)
+        covered += step
+    opens_window = n_left >= width
+    opens_window[lists.bounds[:-1][lists.sizes > 0]] = True
+    return np.where(opens_window, lowest, -1)
+
+
 def _jaccard(left: Ragged, right: Ragged) -> np.ndarray:
     """Row by row. A row's number fits above its 48-bit signatures, so one search serves the whole slice."""
     one, other = (sets.owners << 48 | sets.values.view(np.int64) for sets in (left, right))

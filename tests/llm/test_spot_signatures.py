@@ -2,12 +2,15 @@ import random
 import re
 import string
 from dataclasses import replace
+from functools import cache, reduce
 from itertools import batched, combinations
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from footfall.llm.arrays import GOLDEN, Words, byte_map, mix
 from footfall.llm.spot_signatures import (
     ANCHORS,
     STOP_WORDS,
@@ -20,32 +23,59 @@ from footfall.llm.spot_signatures import (
 from tests.llm.corpus import documents, edited, keeps_clashing_columns, prose, smallest_linked, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
-ANCHORS_ONLY = SpotRules(max_gap=1000, short_text=0)
-TEXT = st.lists(st.sampled_from(["the", "The", "is", "of", "cat", "dog", "été", "-", "a,b"]), max_size=9).map(" ".join)
+RULES = SpotRules(short_text=0)
+TEXT = st.lists(st.sampled_from(["the", "The", "is", "of", "cat", "dog", "été", "-", "a,b"]), max_size=40).map(" ".join)
 
 
-def signatures(text, distance=1, chain_length=2):
+@cache
+def chain_hash(chain, chain_length):
+    hashes = Words.of(pa.array(chain), byte_map()).hashes().values.tolist() + [0] * (1 + chain_length - len(chain))
+    rolled = reduce(lambda so_far, word: (so_far * int(GOLDEN) + word) % 2**64, hashes)
+    return mix(np.array([rolled], np.uint64)).item() >> 16
+
+
+def signatures(text, rules=RULES):
     words = re.findall(f"[^\\s{re.escape(string.punctuation)}]+", (text or "").encode().lower().decode(), re.ASCII)
     chains = []
     for at, word in enumerate(words):
         content = [later for later in words[at + 1 :] if later not in ANCHORS + STOP_WORDS]
-        chains.append((word, *content[distance - 1 :: distance][:chain_length]))
-    return {chain for chain in chains if chain[0] in ANCHORS and chain[1:]} or set(chains)
+        chains.append((word, *content[rules.distance - 1 :: rules.distance][: rules.chain_length]))
+    anchored = {chain for chain in chains if chain[0] in ANCHORS and chain[1:]}
+    windows = [chains[at : at + rules.window] for at in range(max(len(chains) - rules.window, 0) + 1)]
+    return anchored | {
+        min(window, key=lambda chain: (-len(chain), chain_hash(chain, rules.chain_length)))
+        for window in windows
+        if window and anchored.isdisjoint(window)
+    }
 
 
 @settings(deadline=None)
-@given(TEXT, TEXT, st.integers(1, 2), st.integers(1, 3))
-def test_hashed_signatures_overlap_as_the_chains_themselves_do(one, other, distance, chain_length):
-    hashed = replace(ANCHORS_ONLY, distance=distance, chain_length=chain_length).signatures(pa.array([one, other]))
-    left, right = (signatures(text, distance, chain_length) for text in (one, other))
-    assert (*hashed.sizes, len(set(hashed.at(0)) & set(hashed.at(1)))) == (len(left), len(right), len(left & right))
+@given(st.lists(TEXT | st.none(), max_size=4), st.integers(1, 2), st.integers(1, 3), st.integers(1, 12))
+def test_hashed_signatures_are_those_of_the_chains_themselves(texts, distance, chain_length, window):
+    for rules in (RULES, replace(RULES, distance=distance, chain_length=chain_length, window=window)):
+        hashed, chains = rules.signatures(pa.array(texts, pa.string())), [signatures(text, rules) for text in texts]
+        assert len(set(hashed.values)) == len(set().union(*chains))
+        for at, own in enumerate(chains):
+            assert hashed.at(at).tolist() == sorted(chain_hash(chain, rules.chain_length) for chain in own)
 
 
 def test_other_words_stand_in_for_anchors_in_long_lists_and_short_texts():
-    listing = " | ".join(f"item{n}" for n in range(400))
+    items = [f"item{n}" for n in range(400)]
+    listing = " | ".join(items)
     hashed = SpotRules().signatures(pa.array([listing, f"The index is below: {listing}", "the end of a day"]))
     assert hashed.sizes[2] == 5
-    assert 30 < hashed.sizes[0] < 70 and set(hashed.at(0)) < set(hashed.at(1))
+    assert set(hashed.at(0)) < set(hashed.at(1))
+    is_spot = [chain_hash(tuple(items[at : at + 3]), 2) in hashed.at(0) for at in range(400)]
+    assert all(any(is_spot[at : at + 5]) for at in range(396)) and sum(is_spot) == hashed.sizes[0] < 160
+
+
+def test_different_tables_with_one_footer_stay_apart(spark):
+    # Made-up tables, each of six words of its own.
+    rng = random.Random(2)
+    cells = [[f"t{n}v{rng.randrange(6)}" for _ in range(size)] for n, size in enumerate([28, 38, 150, 1500] * 5)]
+    texts = [" | ".join(own) + "\nThe figures are given without warranty" for own in cells]
+    grouped = group_by_signatures(documents(spark, list(enumerate([*texts, texts[3]]))))
+    assert_same_rows(grouped.select("doc_id", "component_id"), [*((n, n) for n in range(20)), (20, 3)])
 
 
 def test_likeness_ignores_the_frame_of_a_page(spark):
@@ -60,9 +90,9 @@ def test_likeness_ignores_the_frame_of_a_page(spark):
         (None, "", 1.0),
     ]
     pairs = with_clashing_columns(frame(spark, cases, "text string, other string, expected double"))
-    compared = compare_texts(pairs, ANCHORS_ONLY, other="other")
+    compared = compare_texts(pairs, RULES, other="other")
     assert keeps_clashing_columns(compared)
-    separately = {"own": fingerprint("text", ANCHORS_ONLY), "near": likeness("fingerprint", "other_fingerprint")}
+    separately = {"own": fingerprint("text", RULES), "near": likeness("fingerprint", "other_fingerprint")}
     for row in compared.withColumns(separately).collect():
         assert row.near_other == row.near == row.expected and row.own == row.fingerprint
         assert (row.fingerprint == row.other_fingerprint) == (row.expected == 1)
@@ -81,7 +111,7 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, large_cluster):
     smallest = smallest_linked(sets, links)
     rows = [*enumerate(texts), (7, texts[7]), (None, texts[7])]
     expected = [(doc_id, len(signatures(text)), smallest.get(doc_id)) for doc_id, text in rows]
-    grouped = group_by_signatures(documents(spark, rows), rules=ANCHORS_ONLY, tile_bytes=30_000)
+    grouped = group_by_signatures(documents(spark, rows), rules=RULES, tile_bytes=30_000)
     assert_same_rows(grouped, expected)
 
 
