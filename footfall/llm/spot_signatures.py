@@ -48,7 +48,8 @@ class SpotRules:
 
     Lists and other languages have no anchors. So wherever ``window`` words in a row hold no anchor with a chain,
     one of them stands in: of those with the longest chain, the one whose signature is lowest. A shorter text is
-    one window, so only a text without words has no signature. In a text of up to ``short_text`` words, all stand in.
+    one window, so only a text without words has no signature. The rule is the same at every length, so an edit
+    changes only the signatures around it.
     """
 
     anchors: Sequence[str] = tuple(ANCHORS)
@@ -56,7 +57,6 @@ class SpotRules:
     distance: int = 1
     chain_length: int = 2
     window: int = 5
-    short_text: int = 30
 
     def __post_init__(self):
         if min(self.distance, self.chain_length, self.window) < 1:
@@ -78,7 +78,7 @@ class SpotRules:
             n_missing += is_missing
         # A rank is a signature with the number of its missing links above it. Anchors, at -1, win every window.
         ranks = (n_missing << 48 | mix(chains) >> 16).view(np.int64)
-        is_spot = is_anchor & (n_missing < self.chain_length) | (words.sizes <= self.short_text)[owners]
+        is_spot = is_anchor & (n_missing < self.chain_length)
         lowest = _window_minima(Ragged(np.where(is_spot, -1, ranks), words.bounds), self.window)
         chosen = np.where(is_spot, ranks, lowest)
         spots = np.flatnonzero((chosen >= 0) & starts_run(chosen, owners))

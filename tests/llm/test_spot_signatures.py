@@ -1,7 +1,6 @@
 import random
 import re
 import string
-from dataclasses import replace
 from functools import cache, reduce
 from itertools import batched, combinations
 
@@ -23,8 +22,8 @@ from footfall.llm.spot_signatures import (
 from tests.llm.corpus import documents, edited, keeps_clashing_columns, prose, smallest_linked, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
-RULES = SpotRules(short_text=0)
-TEXT = st.lists(st.sampled_from(["the", "The", "is", "of", "cat", "dog", "été", "-", "a,b"]), max_size=40).map(" ".join)
+WORD = st.sampled_from(["the", "The", "is", "of", "cat", "dog", "été", "-", "a,b"])
+TEXT = st.lists(WORD, max_size=40).map(" ".join)
 
 
 @cache
@@ -34,7 +33,7 @@ def chain_hash(chain, chain_length):
     return mix(np.array([rolled], np.uint64)).item() >> 16
 
 
-def signatures(text, rules=RULES):
+def signatures(text, rules=SpotRules()):
     words = re.findall(f"[^\\s{re.escape(string.punctuation)}]+", (text or "").encode().lower().decode(), re.ASCII)
     chains = []
     for at, word in enumerate(words):
@@ -52,7 +51,7 @@ def signatures(text, rules=RULES):
 @settings(deadline=None)
 @given(st.lists(TEXT | st.none(), max_size=4), st.integers(1, 2), st.integers(1, 3), st.integers(1, 12))
 def test_hashed_signatures_are_those_of_the_chains_themselves(texts, distance, chain_length, window):
-    for rules in (RULES, replace(RULES, distance=distance, chain_length=chain_length, window=window)):
+    for rules in (SpotRules(), SpotRules(distance=distance, chain_length=chain_length, window=window)):
         hashed, chains = rules.signatures(pa.array(texts, pa.string())), [signatures(text, rules) for text in texts]
         assert len(set(hashed.values)) == len(set().union(*chains))
         for at, own in enumerate(chains):
@@ -62,8 +61,8 @@ def test_hashed_signatures_are_those_of_the_chains_themselves(texts, distance, c
 def test_other_words_stand_in_for_anchors_in_long_lists_and_short_texts():
     items = [f"item{n}" for n in range(400)]
     listing = " | ".join(items)
-    hashed = SpotRules().signatures(pa.array([listing, f"The index is below: {listing}", "the end of a day"]))
-    assert hashed.sizes[2] == 5
+    hashed = SpotRules().signatures(pa.array([listing, f"The index is below: {listing}", "end of long days"]))
+    assert hashed.at(2).tolist() == [min(chain_hash((word, "long", "days"), 2) for word in ("end", "of"))]
     assert set(hashed.at(0)) < set(hashed.at(1))
     is_spot = [chain_hash(tuple(items[at : at + 3]), 2) in hashed.at(0) for at in range(400)]
     assert all(any(is_spot[at : at + 5]) for at in range(396)) and sum(is_spot) == hashed.sizes[0] < 160
@@ -78,6 +77,22 @@ def test_different_tables_with_one_footer_stay_apart(spark):
     assert_same_rows(grouped.select("doc_id", "component_id"), [*((n, n) for n in range(20)), (20, 3)])
 
 
+def test_near_copies_of_30_and_31_words_are_linked(spark):
+    story = (
+        "The old museum is closed on Mondays, but a small garden behind the north wing stays open. "
+        "Guided tours are offered daily, and an audio guide costs three euros extra"
+    )
+    assert len(story.split()) == 30
+    grouped = group_by_signatures(documents(spark, [(1, story), (2, f"{story} today")]))
+    assert_same_rows(grouped.select("doc_id", "component_id"), [(1, 1), (2, 1)])
+
+
+def test_one_more_word_changes_few_signatures_at_every_length():
+    items = [f"item{n}" for n in range(100)]
+    hashed = SpotRules().signatures(pa.array([" ".join(items[:size]) for size in range(1, 101)]))
+    assert max(len(set(hashed.at(at)) ^ set(hashed.at(at + 1))) for at in range(99)) <= 2
+
+
 def test_likeness_ignores_the_frame_of_a_page(spark):
     story, long = "The quick fox is faster than a lazy dog", prose(random.Random(0), 100_000)
     cases = [
@@ -90,9 +105,9 @@ def test_likeness_ignores_the_frame_of_a_page(spark):
         (None, "", 1.0),
     ]
     pairs = with_clashing_columns(frame(spark, cases, "text string, other string, expected double"))
-    compared = compare_texts(pairs, RULES, other="other")
+    compared = compare_texts(pairs, other="other")
     assert keeps_clashing_columns(compared)
-    separately = {"own": fingerprint("text", RULES), "near": likeness("fingerprint", "other_fingerprint")}
+    separately = {"own": fingerprint("text"), "near": likeness("fingerprint", "other_fingerprint")}
     for row in compared.withColumns(separately).collect():
         assert row.near_other == row.near == row.expected and row.own == row.fingerprint
         assert (row.fingerprint == row.other_fingerprint) == (row.expected == 1)
@@ -111,7 +126,7 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, large_cluster):
     smallest = smallest_linked(sets, links)
     rows = [*enumerate(texts), (7, texts[7]), (None, texts[7])]
     expected = [(doc_id, len(signatures(text)), smallest.get(doc_id)) for doc_id, text in rows]
-    grouped = group_by_signatures(documents(spark, rows), rules=RULES, tile_bytes=30_000)
+    grouped = group_by_signatures(documents(spark, rows), tile_bytes=30_000)
     assert_same_rows(grouped, expected)
 
 
