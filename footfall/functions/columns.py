@@ -2,7 +2,7 @@
 
 import json
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -30,3 +30,13 @@ def total(counts: Column | str) -> Column:
 def literal_array(values: Iterable, element_type: str) -> Column:
     """A constant array of numbers, strings or dicts, handed to Spark in one piece rather than value by value."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row, however often ``body`` and the lambdas in it use it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """The exact whole part of a division, as a bigint."""
+    return F.call_function("div", dividend, F.lit(divisor))

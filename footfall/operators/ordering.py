@@ -111,9 +111,17 @@ class OrderedGroups:
         written = materialize(ranges, "ordered")
         return cls(written, len(written.inputFiles()), groups, order)
 
+    @classmethod
+    def stored_in_order(cls, rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+        """For an ``order`` with bulky columns, or with ties that may fall either way: rows go by their stored place."""
+        ranges = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+        places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+        written = materialize(ranges.withColumns(places), "ordered")
+        return cls(written, len(written.inputFiles()), groups, ["_place"])
+
     @property
     def rows(self) -> DataFrame:
-        return self.ranges.drop("_range")
+        return self.ranges.drop("_range", "_place")
 
     def where(self, condition: Column) -> "OrderedGroups":
         return replace(self, ranges=self.ranges.where(condition))

@@ -10,9 +10,10 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.files import TemporaryFolder
+from footfall.session import SMALL_BATCHES, fallback_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
@@ -86,15 +87,8 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def _write(rows: DataFrame, path: str, options: dict[str, str]) -> DataFrame:
     """Nothing reads the shuffle files behind a written table again, so they go, unless the session says otherwise."""
-    settings = rows.sparkSession.conf
-    undecided = settings.get(_FREE_SHUFFLES_SETTING, None) is None
-    try:
-        if undecided:
-            settings.set(_FREE_SHUFFLES_SETTING, True)
+    with fallback_settings(rows.sparkSession, _FREE_SHUFFLES | SMALL_BATCHES):
         rows.write.options(**options).parquet(path)
-    finally:
-        if undecided:
-            settings.unset(_FREE_SHUFFLES_SETTING)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

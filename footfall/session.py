@@ -1,10 +1,15 @@
 """A Spark session with the settings the jobs are tuned for. They also run in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A Python worker holds a batch of pages or texts several times over.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**23)}
+
 SETTINGS = {
+    **SMALL_BATCHES,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -22,3 +27,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("footfall").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, until the block ends, those of ``settings`` for which the session has no value of its own."""
+    undecided = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in undecided:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in undecided:
+            spark.conf.unset(name)
