@@ -1,12 +1,12 @@
 """Bloom filters built and probed with Spark's own functions."""
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import let
 from footfall.operators.frames import free_name
 from footfall.scratch import materialize
 
@@ -18,11 +18,6 @@ def bits_needed(n_keys: int, error_rate: float) -> int:
     return 64 * max(1, math.ceil(-n_keys * math.log(error_rate) / math.log(2) ** 2 / 64))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once per row, however often ``body`` and the lambdas in it use it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 @dataclass(frozen=True)
 class BloomFilter:
     """A bit array, held by a one-row table that reaches the tasks as a scalar subquery."""

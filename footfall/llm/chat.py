@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from footfall.llm.documents import limit_batches
 from footfall.llm.templates import Program, Turn, compile_template
 from footfall.operators.joins import join_dimension
 from footfall.operators.ordering import OrderedGroups
@@ -108,7 +107,6 @@ def format_conversations(
     if part_bytes < 1:
         raise ValueError("part_bytes must be positive")
     template.compile()
-    limit_batches(turns)
     key = F.coalesce(F.col("conv_id").cast("bigint").cast("string"), F.lit("")).alias("key")
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     size = F.octet_length("role") + F.octet_length("text").cast("bigint") + _TURN_BYTES

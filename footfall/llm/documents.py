@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import slices
 from footfall.llm.bloom import MAX_BITS, BloomFilter, bits_needed
-from footfall.operators.frames import fits_broadcast, free_name, other_columns, use_all_cores
+from footfall.operators.frames import fits_broadcast, free_name, other_columns
 
 IDENTITY = ("id", "variant")
 
 _LAST_ID = 2**63 - 1
 _FILTER_ERROR_RATE = 0.03
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**23
 
 
 def identity() -> list[Column]:
@@ -58,21 +57,6 @@ def bounded_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
     return rows.where(draw / 2.0**64 + 0.5 <= fraction).orderBy(draw).limit(size)
 
 
-def for_python(rows: DataFrame, *key: str) -> DataFrame:
-    """Prepare ``rows`` for Python workers: give every core some, and keep the batches small.
-
-    Unless the session has its own limit on the bytes of an Arrow batch, it gets one of 8 MiB.
-    """
-    limit_batches(rows)
-    return use_all_cores(rows, *key)
-
-
-def limit_batches(rows: DataFrame) -> None:
-    settings = rows.sparkSession.conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, _BATCH_BYTES)
-
-
 def share[T](spark: SparkSession, value: T) -> Broadcast[T]:
     """Broadcast an object together with the code of its class. A worker unpacks it once, for all its tasks."""
     return spark.sparkContext.broadcast(_Packed(cloudpickle.dumps(value)))

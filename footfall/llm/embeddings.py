@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.documents import bounded_sample, limit_batches, share
+from footfall.llm.documents import bounded_sample, share
 from footfall.llm.graph import smallest_reachable
 from footfall.llm.tiles import with_meetings
 from footfall.operators.frames import shuffle_partitions, union_all
@@ -115,7 +115,6 @@ def link_near_duplicates(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    limit_batches(vectors)
     digests = [F.when(_is_usable(), F.xxhash64(F.lit(name), "label", "embedding")).alias(name) for name in _DIGEST]
     rows = vectors.select(F.col("vec_id").cast("bigint"), "label", "embedding", *digests)
 

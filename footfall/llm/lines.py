@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import let
 from footfall.llm.arrays import WHITESPACE
-from footfall.llm.bloom import let
 from footfall.llm.documents import IDENTITY, attach, identity
 from footfall.operators.frames import free_name, use_all_cores
 from footfall.operators.joins import join_dimension

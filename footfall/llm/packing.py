@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged, ranges, slices
-from footfall.llm.documents import for_python, share
+from footfall.llm.documents import share
 from footfall.llm.packing_plan import Layout
 from footfall.llm.tokens import Encoder, default_tokenizer_path
+from footfall.operators.frames import use_all_cores
 from footfall.scratch import materialize
 
 # Up to so many counts of a length in a task are broadcast. Beyond that the pieces are shuffled to meet them.
@@ -46,8 +47,8 @@ def pack_documents(
     if window < 1 or depth < 1:
         raise ValueError("window and depth must be positive")
     encoder = share(docs.sparkSession, Encoder(tokenizer_path or default_tokenizer_path()))
-    texts = for_python(docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text")), "doc_id")
-    cut = texts.mapInArrow(lambda batches: _cut(batches, encoder.value, end_id, window), _PIECES)
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
+    cut = use_all_cores(texts, "doc_id").mapInArrow(lambda rows: _cut(rows, encoder.value, end_id, window), _PIECES)
     pieces = materialize(cut, "pieces", compression="zstd", **{"parquet.compression.codec.zstd.level": "1"})
 
     lots = materialize(pieces.groupBy("lot", "length").count(), "lots")

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged, Words, byte_map, gram_hashes, mix, slices, starts_run
-from footfall.llm.documents import bounded_sample, for_python, share, text_function
+from footfall.llm.documents import bounded_sample, share, text_function
+from footfall.operators.frames import use_all_cores
 from footfall.scratch import materialize
+from footfall.session import SMALL_BATCHES, fallback_settings
 
 WORD_TERMS, SHAPE_TERMS, LENGTH_TERMS = 512, 494, 16
 N_TERMS = WORD_TERMS + SHAPE_TERMS + LENGTH_TERMS + 2
@@ -93,9 +95,10 @@ def fit_quality_model(
     present = materialize(known.join(docs.select("doc_id").distinct(), "doc_id"), "labelled")
     chosen = bounded_sample(present, max_examples, "doc_id")
     examples = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-    rarity = _rarity(for_python(texts, "doc_id"))
     terms = text_function(_packed_frequencies, "binary")("text")
-    table = examples.select("doc_id", "label", terms.alias("terms")).toArrow().sort_by("doc_id")
+    with fallback_settings(docs.sparkSession, SMALL_BATCHES):
+        rarity = _rarity(use_all_cores(texts, "doc_id"))
+        table = examples.select("doc_id", "label", terms.alias("terms")).toArrow().sort_by("doc_id")
     frequencies = Ragged.from_binary(table["terms"], np.float32).values.reshape(-1, N_TERMS)
     return NeighbourModel.of(frequencies, table["label"].to_numpy(), rarity, n_dimensions, n_neighbours)
 
@@ -109,7 +112,7 @@ def score_quality(docs: DataFrame, model: NeighbourModel) -> DataFrame:
     shared = share(docs.sparkSession, model)
     score = text_function(lambda texts: pa.array(shared.value.score(texts)), "double")
     # Otherwise a filter on the score would be given its own copy of the function, and score every text twice.
-    return for_python(docs, "text").withColumn("score", score.asNondeterministic()("text"))
+    return use_all_cores(docs, "text").withColumn("score", score.asNondeterministic()("text"))
 
 
 def term_frequencies(texts: pa.Array) -> np.ndarray:

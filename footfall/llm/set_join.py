@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged, mix, ranges, slices
-from footfall.llm.documents import IDENTITY, attach, for_python, identity
+from footfall.llm.documents import IDENTITY, attach, identity
 from footfall.llm.graph import components, smallest_reachable
 from footfall.llm.neighbourhoods import BAND_BITS, hub_members
 from footfall.llm.tiles import tile_of, with_meetings
+from footfall.operators.frames import use_all_cores
 from footfall.operators.joins import join_dimension
 from footfall.scratch import materialize, materialize_result
 
@@ -73,7 +74,7 @@ def group_similar(docs: DataFrame, method: JoinMethod, tile_bytes: int = TILE_BY
     same id have each other's links.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    spread = for_python(texts, "doc_id")
+    spread = use_all_cores(texts, "doc_id")
 
     def steps() -> DataFrame:
         named = spread.select("doc_id", identity()[1], F.octet_length("text").alias("n_bytes"), "text")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import GOLDEN, WHITESPACE, Ragged, Words, byte_map, mix, ranges, starts_run
-from footfall.llm.documents import limit_batches, text_function
+from footfall.llm.documents import text_function
 from footfall.llm.set_join import TILE_BYTES, DifferenceBound, JoinMethod, group_similar
 from footfall.operators.frames import free_name
 
@@ -137,7 +137,6 @@ def compare_texts(docs: DataFrame, rules: SpotRules = SpotRules(), **others: Col
         columns = [_to_hex(own), *(column for sets in rest for column in (_to_hex(sets), _jaccard(own, sets)))]
         return pa.StructArray.from_arrays(columns, names)
 
-    limit_batches(docs)
     found = free_name(docs, "found")
     compared = docs.withColumn(found, text_function(compare, ", ".join(fields))("text", *others.values()))
     return compared.withColumns({name: F.col(found)[name] for name in names}).drop(found)

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import total
 from footfall.llm.arrays import GOLDEN, Ragged, mix, run_bounds, slices
-from footfall.llm.documents import IDENTITY, attach, bounded_sample, for_python, identity, share, text_function
+from footfall.llm.documents import IDENTITY, attach, bounded_sample, identity, share, text_function
 from footfall.llm.suffix_anchors import Anchors, cut_spans, merge_spans, repeated_extents
 from footfall.llm.suffix_runs import Run, merge
-from footfall.operators.frames import free_name, shuffle_partitions, union_all
+from footfall.operators.frames import free_name, shuffle_partitions, union_all, use_all_cores
 from footfall.scratch import materialize, materialize_result
 
 # A range of this many suffixes takes about 30 MB to merge.
@@ -71,7 +71,7 @@ def remove_repeated_substrings(
 
 def _find_spans(docs: DataFrame, length: int, suffixes_per_range: int) -> DataFrame:
     """Per document that has any, its repeated ``spans``, which may overlap."""
-    texts = for_python(docs.select("doc_id", "text"), "doc_id")
+    texts = use_all_cores(docs.select("doc_id", "text"), "doc_id")
     segments = texts.select(
         *identity(), F.lit(0).cast("bigint").alias("start"), F.col("text").cast("binary").alias("data")
     )
