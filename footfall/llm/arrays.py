@@ -1,6 +1,6 @@
 """NumPy helpers that treat a whole Arrow batch of texts at once."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -31,6 +31,18 @@ class Ragged(NamedTuple):
     def of_sizes(cls, values: np.ndarray, sizes: np.ndarray) -> "Ragged":
         return cls(values, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]))
 
+    @classmethod
+    def of_one(cls, values: np.ndarray) -> "Ragged":
+        return cls(values, np.array([0, len(values)]))
+
+    @classmethod
+    def concatenate(cls, parts: Iterable["Ragged"]) -> "Ragged":
+        """The lists of one or more parts, in order."""
+        first, *others = parts = list(parts)
+        if not others:
+            return first
+        return cls.of_sizes(np.concatenate([one.values for one in parts]), np.concatenate([one.sizes for one in parts]))
+
     @classmethod
     def from_binary(cls, column: pa.Array | pa.ChunkedArray, dtype) -> "Ragged":
         """Read each string or binary value as a list of ``dtype``. A null is an empty list."""
@@ -162,7 +174,27 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, row_bytes: int = 256) -> Iterator[slice]:
-    """Cut a column into stretches of about ``max_bytes``, counting ``row_bytes`` extra a row. No text is cut."""
+    """Cut a column into slices of about ``max_bytes``, counting ``row_bytes`` extra a row.
+
+    No text is cut, and a longer one is alone in its slice.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + row_bytes
-    for start, end in pairwise(run_bounds((np.cumsum(sizes) - sizes) // max_bytes).tolist()):
+    for start, end in pairwise(run_bounds((np.cumsum(sizes) - sizes) // max_bytes, sizes > max_bytes).tolist()):
         yield slice(start, end)
+
+
+def is_long(texts: pa.Array) -> bool:
+    """Whether a slice is one text that should be read in ``stretches``."""
+    return len(texts) == 1 and texts.nbytes > SLICE_BYTES
+
+
+def stretches(text: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.Array]:
+    """A column of one text as several such columns of about ``SLICE_BYTES``.
+
+    ``may_cut`` tells for each of some bytes whether a stretch may begin with it.
+    """
+    data = Ragged.from_binary(text, np.uint8).values
+    blocks = range(SLICE_BYTES, len(data), SLICE_BYTES)
+    cuts = [at + cut for at in blocks for cut in np.flatnonzero(may_cut(data[at : at + SLICE_BYTES]))[:1].tolist()]
+    for start, end in pairwise([0, *cuts, len(data)]):
+        yield Ragged.of_one(data[start:end]).to_binary()

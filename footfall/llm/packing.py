@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import Ragged, ranges, slices
+from footfall.llm.arrays import Ragged, ranges
 from footfall.llm.documents import share
 from footfall.llm.packing_plan import Layout
 from footfall.llm.tokens import Encoder, default_tokenizer_path
@@ -23,7 +23,6 @@ from footfall.scratch import materialize
 MAX_BROADCAST_COUNTS = 1_000_000
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, lot bigint, rank_in_lot bigint"
-_TOKENIZED_AT_ONCE = 2**21
 
 
 def pack_documents(
@@ -37,7 +36,8 @@ def pack_documents(
 
     Every row is a document of its own, also if it is repeated or its ``doc_id`` is null. A null or empty
     text is ``end_id`` alone, and no rows give no pieces. Bytes that are not UTF-8 count as U+FFFD, and other
-    columns are ignored. Pieces of equal length take their places in input order.
+    columns are ignored. Pieces of equal length take their places in input order. A very long text is tokenized
+    in stretches, as far as ``Encoder`` can, so a task needs room only for the text and its ids.
 
     Returns:
         One row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``ids`` (as
@@ -91,24 +91,22 @@ def assemble_sequences(pieces: DataFrame, *, pad_id: int, window: int = 2048) ->
 def _cut(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, window: int) -> Iterator[pa.RecordBatch]:
     """The pieces of one task. Those of one length form a lot, within which they are numbered."""
     first_lot, seen = TaskContext.get().partitionId() * window, np.zeros(window + 1, np.int64)
-    for batch in batches:
-        for part in slices(batch["text"], _TOKENIZED_AT_ONCE):
-            tokens = encoder.encode(batch["text"][part])
-            doc_tokens = tokens.sizes + 1
-            n_pieces = -(-doc_tokens // window)
-            doc, start = np.repeat(np.arange(tokens.n_lists), n_pieces), window * ranges(0 * n_pieces, n_pieces)
-            length = np.minimum(doc_tokens[doc] - start, window)
-            counts, rank = np.bincount(length, minlength=window + 1), np.empty_like(length)
-            rank[np.argsort(length, kind="stable")] = ranges(seen, counts)
-            seen += counts
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"][part].take(doc),
-                    "start": start,
-                    "length": length,
-                    "doc_tokens": doc_tokens[doc],
-                    "ids": Ragged.of_sizes(np.insert(tokens.values, tokens.bounds[1:], end_id), length).to_binary(),
-                    "lot": first_lot + length,
-                    "rank_in_lot": rank,
-                }
-            )
+    for doc_ids, tokens in encoder.documents(batches, end_id):
+        doc_tokens = tokens.sizes
+        n_pieces = -(-doc_tokens // window)
+        doc, start = np.repeat(np.arange(tokens.n_lists), n_pieces), window * ranges(0 * n_pieces, n_pieces)
+        length = np.minimum(doc_tokens[doc] - start, window)
+        counts, rank = np.bincount(length, minlength=window + 1), np.empty_like(length)
+        rank[np.argsort(length, kind="stable")] = ranges(seen, counts)
+        seen += counts
+        yield pa.record_batch(
+            {
+                "doc_id": doc_ids.take(doc),
+                "start": start,
+                "length": length,
+                "doc_tokens": doc_tokens[doc],
+                "ids": Ragged.of_sizes(tokens.values, length).to_binary(),
+                "lot": first_lot + length,
+                "rank_in_lot": rank,
+            }
+        )

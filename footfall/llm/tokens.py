@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -10,14 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from footfall.llm.arrays import SPACE, Ragged
+from footfall.llm.arrays import SPACE, Ragged, is_long, slices, stretches
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # A worker stops remembering new words when they and their ids take this much memory.
 REMEMBERED_BYTES = 2**25
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL, _BYTES_AT_ONCE = 256, 2**21
 _BREAKS, _MARKS = b" \n", b".,"
 _AFFIXES = ("continuing_subword_prefix", "end_of_word_suffix")
 
@@ -32,8 +33,8 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
     It holds the tokenizer's definition, so only the process that creates it needs the file. A byte-level
-    tokenizer never merges across the end of a word, so each distinct word is encoded once and remembered.
-    Any other tokenizer is given whole texts.
+    tokenizer never merges across the end of a word, so each distinct word is encoded once and remembered,
+    and a long text is read in stretches. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, path: str):
@@ -44,9 +45,22 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The unsigned 32-bit ids of each text. A null text has none."""
-        text = Ragged.from_binary(texts, np.uint8)
         if self._token_bytes is None:
-            return self._encode(text)
+            return self._encode(Ragged.from_binary(texts, np.uint8))
+        if is_long(texts):
+            return Ragged.of_one(Ragged.concatenate(map(self._encode_by_word, stretches(texts, _ends_word))).values)
+        return self._encode_by_word(texts)
+
+    def documents(self, batches: Iterator[pa.RecordBatch], end_id: int) -> Iterator[tuple[pa.Array, Ragged]]:
+        """Slice by slice, the ``doc_id`` of each row, and the ids of its ``text`` followed by ``end_id``."""
+        for batch in batches:
+            for part in slices(batch["text"], _BYTES_AT_ONCE):
+                ids = self.encode(batch["text"][part])
+                ended = np.insert(ids.values, ids.bounds[1:], end_id)
+                yield batch["doc_id"][part], Ragged.of_sizes(ended, ids.sizes + 1)
+
+    def _encode_by_word(self, texts: pa.Array) -> Ragged:
+        text = Ragged.from_binary(texts, np.uint8)
         cuts = _word_bounds(text)
         words = Ragged(text.values, cuts).to_binary().dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices.to_numpy())

@@ -13,8 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import literal_array
-from footfall.functions.columns import let
+from footfall.functions.columns import let, literal_array
 from footfall.llm.bloom import MAX_BITS, BloomFilter, bits_needed
 from footfall.operators.frames import free_name, with_columns_once
 from footfall.scratch import materialize
