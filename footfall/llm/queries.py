@@ -3,15 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.llm.collocations import mine_collocations
+from footfall.llm.digests import digest_id_lists
 from footfall.llm.embeddings import link_near_duplicates
 from footfall.llm.jaccard import group_near_duplicates
 from footfall.llm.lines import remove_repeated_lines
 from footfall.llm.mixing import Mix, cycling_weights, plan_mix
 from footfall.llm.packing import pack_documents
+from footfall.llm.prefix_trie import PrefixTrie
 from footfall.llm.quality import NeighbourModel, fit_quality_model, score_quality
 from footfall.llm.substrings import remove_repeated_substrings
+from footfall.llm.token_shards import write_token_corpus
 from footfall.llm.urls import ALLOW, BLOCK, judge_urls
 from footfall.operators.frames import summary_table
+from footfall.scratch import scratch_path
 
 URL_RULES = (
     {"verdict": ALLOW, "host": "org", "path": "/"},
@@ -23,6 +28,7 @@ URL_RULES = (
 MIN_QUALITY = 0.3
 SOURCE_WEIGHTS, MIX_BUDGET, MAX_REPEATS = (5, 2, 1), 1.5, 2
 END_OF_DOCUMENT, WINDOW = 1, 2048
+END_OF_STORED_DOCUMENT = 0
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,3 +102,34 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_quality(docs, quality_model(docs, read_corpus_table(spark, data_dir, "labels")))
     predicted = (F.col("score") >= MIN_QUALITY).cast("int")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two to four words.
+
+    ``a`` counts the phrase, ``l`` and ``r`` its parts at the weakest cut, and ``n`` all words of the language.
+    """
+    mined = mine_collocations(read_corpus_table(spark, data_dir, "documents"))
+    return mined.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"})
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as binary token shards, and read back where each lies, with a checksum of its ids."""
+    docs, folder = read_corpus_table(spark, data_dir, "documents"), scratch_path(spark, "tokens")
+    stored = write_token_corpus(docs, folder, end_id=END_OF_STORED_DOCUMENT).documents()
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Each node's counts, with bytes taken as tokens, and a digest of the ids of the conversations that end there."""
+    nodes = trie.nodes.join(digest_id_lists(trie.ends, "node", "conv_id"), "node", "left")
+    return nodes.select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )

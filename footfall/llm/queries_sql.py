@@ -51,3 +51,59 @@ links AS (
 reach(doc_id, reached) AS (SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reach JOIN links ON a = reached)
 SELECT doc_id, n_shingles, min(reached) AS component_id FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
 """
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^ \t]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+                 unnest(regexp_split_to_array(translate(text, {_LOWER}), '[.,;:!?\n-\r]')) AS piece FROM documents)),
+counts AS (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
+          FROM pieces, range(1, 5) sizes(size))
+    GROUP BY ALL),
+totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang),
+candidates AS (SELECT lang, words, f AS a FROM counts WHERE len(words) > 1 AND f >= 30),
+nested AS (
+    SELECT lang, words[i:j] AS words, a AS longer FROM candidates, range(1, 5) firsts(i), range(1, 5) lasts(j)
+    WHERE i < j AND j <= len(words) AND j - i + 1 < len(words)),
+scored AS (
+    SELECT DISTINCT ON (c.lang, c.words) c.lang, array_to_string(c.words, ' ') AS phrase, a, x.f AS l, y.f AS r,
+           (2000000 * a::HUGEINT // (x.f + y.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
+    JOIN counts x ON x.lang = c.lang AND x.words = c.words[:k]
+    JOIN counts y ON y.lang = c.lang AND y.words = c.words[k + 1:]
+    ANTI JOIN nested ON nested.lang = c.lang AND nested.words = c.words AND 100 * longer >= 80 * a
+    ORDER BY score, k)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang) QUALIFY rank <= 2000
+"""
+
+# Each conversation as the list of its turns. It stands before TRIE_OF_TURN_LISTS in a WITH clause.
+TURN_LISTS = """
+SELECT conv_id, list(said ORDER BY turn NULLS FIRST, said) AS turns
+FROM (SELECT conv_id, turn, {'role': coalesce(role, ''), 'text': coalesce(text, '')} AS said FROM conversations)
+WHERE conv_id IS NOT NULL GROUP BY conv_id
+"""
+
+TRIE_OF_TURN_LISTS = """
+WITH members AS (SELECT conv_id, turns, unnest([turns[:d] FOR d IN range(len(turns) + 1)]) AS prefix FROM turn_lists),
+nodes AS (
+    SELECT prefix, len(prefix) AS depth, min(conv_id) AS conv_id, count(*) AS n_convs,
+           coalesce(string_agg(conv_id, ',' ORDER BY conv_id) FILTER (turns = prefix), '') AS ends
+    FROM members GROUP BY prefix),
+children AS (SELECT prefix[:depth - 1] AS prefix, count(*) AS n_children FROM nodes WHERE depth > 0 GROUP BY ALL),
+subtrees AS (
+    SELECT top AS prefix, count_if(n_children IS NULL)::BIGINT AS n_leaves, sum(saved)::BIGINT AS saved_tokens
+    FROM (SELECT unnest([prefix[:d] FOR d IN range(depth + 1)]) AS top, n_children,
+                 (n_convs - 1) * coalesce(strlen(prefix[-1].text), 0) AS saved
+          FROM nodes LEFT JOIN children USING (prefix))
+    GROUP BY top)
+SELECT n.conv_id, n.depth, p.conv_id AS parent_conv_id, n.n_convs, coalesce(n_children, 0) AS n_children, n_leaves,
+       saved_tokens, sha256(n.ends) AS ends_sha256
+FROM nodes n JOIN subtrees USING (prefix) LEFT JOIN children USING (prefix)
+LEFT JOIN nodes p ON p.depth = n.depth - 1 AND p.prefix = n.prefix[:n.depth - 1]
+"""
+
+TRIE_REPORT = f"WITH turn_lists AS ({TURN_LISTS}) FROM ({TRIE_OF_TURN_LISTS})"
