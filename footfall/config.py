@@ -10,7 +10,7 @@ class ListingRules:
     Attributes:
         year: Only figures of this year are kept. A cell that names no year is taken to mean it.
         min_visitors: Only counts strictly above this are kept.
-        table_pattern: Regular expression that marks the listing's table; by default the year's heading.
+        table_pattern: Java regular expression that marks the listing's table; by default the year's heading.
     """
 
     year: int = 2024

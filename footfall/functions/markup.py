@@ -1,14 +1,16 @@
-"""Cutting the tables out of an HTML page.
+"""Finding the tables of an HTML page, and the place of each of their cells.
 
-Matching tags and laying out row spans is sequential work within one page, so it runs in Python, on
-Arrow batches of pages. Naming columns, choosing a table and everything after it is left to Spark.
+Matching tags is sequential work within one page, so it runs in Python, on Arrow batches of pages. Spans stay numbers
+and every text is handed over once, so the result is never much larger than the page. Measuring the tables and
+writing them out is left to Spark, in ``grids``.
 """
 
+import math
 import re
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from html import unescape
-from itertools import takewhile
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,25 +18,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from footfall.functions.text import WHITE_SPACE
-
 # This module travels with the job, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LAYOUT = pa.struct(
-    {
-        "matched": pa.bool_(),
-        "n_header_rows": pa.int32(),
-        "n_cols": pa.int32(),
-        "rows": pa.list_(pa.list_(pa.string())),
-        "repairs": pa.list_(pa.string()),
-    }
-)
-_PAGE = pa.struct({"tables": pa.list_(_LAYOUT), "failure": pa.string()})
-
-# The tables of a page are one value, of which a task holds several copies. A cell takes some bytes besides its text.
-MAX_PAGE_BYTES, _CELL_BYTES = 2**29, 32
+_TEXT_RANGE = {"first_text": pa.int32(), "n_texts": pa.int32()}
+_PLACE = dict.fromkeys(("top", "bottom", "left", "right"), pa.int32())
+_CELLS = pa.list_(pa.struct({**_PLACE, "is_heading": pa.bool_(), **_TEXT_RANGE, "n_bytes": pa.int64()}))
+_ROW_COUNTS = dict.fromkeys(("n_rows", "n_head_rows", "n_foot_rows"), pa.int32())
+_LAYOUT = {"cells": _CELLS, "edges": pa.list_(pa.float64()), **_ROW_COUNTS}
+_TABLES = pa.list_(pa.struct({**_LAYOUT, **_TEXT_RANGE, "repairs": pa.list_(pa.string())}))
+_PAGE = pa.struct({"texts": pa.list_(pa.string()), "tables": _TABLES})
 
+# How deep an element lies within its table. All other elements lie at _INLINE and deeper.
 _TABLE, _SECTION, _ROW, _CELL, _INLINE = range(5)
 _LEVELS = {
     "table": _TABLE, "thead": _SECTION, "tbody": _SECTION, "tfoot": _SECTION, "tr": _ROW, "td": _CELL, "th": _CELL
@@ -58,183 +53,209 @@ _ENDED_BY = {
 }
 
 # A comment, style sheet or declaration, or else a tag with the groups: closing slash, name, the name again if
-# the element holds raw text, attributes, and that raw text.
+# the element holds raw text, attributes, closing bracket, and that raw text.
 _TOKEN = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|style(?=[\s>]).*?(?:</style\s*>|\Z)|[!?][^>]*+>?"""
-    r"""|(/)?((script|textarea|title)(?=[\s>])|[a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?+"""
+    r"""|(/)?((script|textarea|title)(?=[\s>])|[a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+)(>)?+"""
     r"""(?(1)|(?(3)(?:(?<=/>)|(.*?)(?=</\3[\s/>]|\Z)))))""",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 _DECIMAL_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_SPAN = re.compile(r"\s*\+?0*([1-9][0-9]{0,17})\s*")
-_GAP = re.compile(f"[{WHITE_SPACE}]{{2,}}|[\r\n]")
+_SPAN = re.compile(r"\s*\+?0*([1-9][0-9]{0,17})[0-9]*\s*")
 
+_NOWHERE = math.inf
 
-class _PageTooLarge(Exception):
-    """Spans or nesting blow a page's tables up beyond what can be held."""
 
+def parse_page(html: Column, is_cut: Column) -> Column:
+    """The visible ``tables`` with cells on a page, in the order of their start tags, and the ``texts`` within them.
 
-def html_tables(html: Column, pattern: str, recover: bool = False) -> Column:
-    """The visible ``tables`` with cells on a page, in the order of their start tags, or its ``failure``.
+    A table and each of its ``cells`` hold the ``n_texts`` texts from ``first_text`` on. Rows are numbered with the
+    ``n_head_rows`` of thead first and the ``n_foot_rows`` of tfoot last. Columns are taken in *strips*, within which
+    no cell starts or ends: strip ``i`` runs from column ``edges[i]`` up to ``edges[i + 1]``. A cell covers the rows
+    from ``top`` up to ``bottom`` and the strips from ``left`` up to ``right``.
 
-    Each has its ``rows`` of cell texts with spans written out, header rows first and footer rows last,
-    and is ``matched`` if one piece of text inside it matches ``pattern``. ``repairs`` names the damage
-    that was worked around. With ``recover``, cells outside any table form one, and a row in which the
-    page breaks off is left out, because its last number may be cut. A page whose tables would take more
-    than ``MAX_PAGE_BYTES`` when written out has none, and a failure that says so.
+    ``repairs`` names the damage that was worked around. Where a page ``is_cut``, the row in which it breaks off is
+    left out with all that it holds, because its last number may be cut.
     """
-    search = re.compile(pattern).search
-
-    def read_page(page: pa.Scalar) -> dict:
-        room = MAX_PAGE_BYTES
-
-        def claim(n_bytes: int) -> None:
-            nonlocal room
-            if (room := room - n_bytes) < 0:
-                raise _PageTooLarge
-
-        try:
-            layouts = [table.layout(search) for table in _read_tables(page.as_py() or "", recover, claim)]
-        except _PageTooLarge:
-            return {"tables": [], "failure": f"TOO_LARGE: its tables would take over {MAX_PAGE_BYTES} bytes"}
-        return {"tables": [layout for layout in layouts if layout["n_cols"]]}
 
     @F.arrow_udf(from_arrow_type(_PAGE))
-    def read_pages(pages: pa.Array) -> pa.Array:
-        return pa.array(map(read_page, pages), _PAGE)
-
-    return read_pages(html)
-
-
-class _Table:
+    def read_pages(pages: pa.Array, cuts: pa.Array) -> pa.Array:
+        return pa.array(map(_read_page, pages, cuts), _PAGE)
+
+    return read_pages(F.make_valid_utf8(html), is_cut)
+
+
+class _Scope:
+    """The page or a table, with the other elements that are open in it, and the depth at which hiding began."""
+
+    def __init__(self):
+        self.elements, self.hidden_from = [], _NOWHERE
+
+    def start_element(self, tag: str, attributes: str) -> bool:
+        """Follow a start tag, and tell whether its element is visible. A table is a scope of its own."""
+        elements = self.elements
+        while elements and tag in _ENDED_BY.get(elements[-1], ()):
+            self.end_from(_INLINE + len(elements) - 1)
+        is_visible = self.hidden_from == _NOWHERE and not _hides(attributes)
+        if not (tag in _VOID_TAGS or tag == "table" or attributes[-1:] == "/" and _SELF_CLOSING.search(attributes)):
+            if not is_visible:
+                self.hidden_from = min(self.hidden_from, _INLINE + len(elements))
+            elements.append(tag)
+        return is_visible
+
+    def end_element(self, tag: str) -> bool:
+        """Follow an end tag, and tell whether it is visible. It never ends anything outside its table or cell."""
+        if tag not in self.elements:
+            return self.hidden_from == _NOWHERE
+        while self.elements.pop() != tag:
+            pass
+        depth = _INLINE + len(self.elements)
+        is_visible = depth < self.hidden_from
+        self.end_from(depth)
+        return is_visible
+
+    def end_from(self, depth: int) -> None:
+        if self.elements:
+            del self.elements[max(depth - _INLINE, 0) :]
+        if self.hidden_from >= depth:
+            self.hidden_from = _NOWHERE
+
+
+class _Table(_Scope):
     """A table being read. It shares the page's list of texts, so a cell includes the tables nested in it."""
 
-    def __init__(self, texts: list[str], claim: Callable[[int], None], *repairs: str):
-        self.texts, self.claim, self.start, self.end, self.repairs = texts, claim, len(texts), None, set(repairs)
+    def __init__(self, texts: list[str], tables: list["_Table"], is_visible: bool):
+        super().__init__()
+        self.texts, self.tables, self.start, self.end, self.repairs = texts, tables, len(texts), None, set()
         self.sections = {"thead": [], "tbody": [], "tfoot": []}
-        self.rows, self.open_level, self.open_cell = self.sections["tbody"], _TABLE, None
+        self.rows, self.open_level, self.open_row, self.open_cell = self.sections["tbody"], _TABLE, None, None
+        if is_visible:
+            tables.append(self)
+        else:
+            self.hidden_from = _TABLE
 
     def take(self, closing: bool, tag: str, attributes: str = "") -> None:
-        """Follow one of the table's own tags. It ends whatever is open at its level or below."""
+        """Follow one of the table's own tags. It ends whatever is open at its level or below, hidden or not."""
         level = _LEVELS[tag]
-        if closing and level > self.open_level:
-            self.repairs.add("MISNESTED_TAGS")
-            return
-        if self.open_level == _CELL:
-            kind, cell_attributes, start = self.open_cell
-            text = _GAP.sub(" ", "".join(self.texts[start:]).strip(WHITE_SPACE))
-            self.claim(len(text))
-            self.rows[-1].append((kind, cell_attributes, text))
-        if level == _TABLE:
-            self.end = len(self.texts)
-        elif level == _SECTION:
-            self.rows = self.sections["tbody" if closing else tag]
-        elif level == _ROW and not closing:
-            self.rows.append([])
-        elif level == _CELL and not closing:
-            if self.open_level < _ROW:
-                self.repairs.add("STRAY_CELLS")
-                self.rows.append([])
-            self.open_cell = tag, attributes, len(self.texts)
-        self.open_level = level - 1 if closing else level
+        if self.open_level == _CELL and self.hidden_from > _CELL:
+            self.rows[-1].append((*self.open_cell, len(self.texts)))
+        self.end_from(level)
+        if closing:
+            self._close(level)
+        else:
+            self._open(level, tag, attributes)
 
-    def break_off(self, drop_open_row: bool) -> None:
-        is_cut = drop_open_row and self.open_level >= _ROW
+    def break_off(self, is_cut: bool) -> None:
+        """End a table that lacks its end tag. The tables nested in it have ended already."""
+        loses_row = is_cut and self.open_level >= _ROW and self.hidden_from > _ROW
         self.take(True, "table")
         self.repairs.add("UNCLOSED_TABLE")
-        if is_cut:
-            self.repairs.add("CUT_ROW")
-            self.rows.pop()
+        if loses_row:
+            self.end, n_tables = self.open_row
+            del self.rows[-1], self.tables[n_tables:]
 
-    def layout(self, search: Callable) -> dict:
+    def layout(self, text_starts: list[int]) -> tuple:
+        """The fields of ``_TABLES``, given the bytes before each of the page's texts."""
         head, body, foot = self.sections.values()
-        header = head or list(takewhile(lambda cells: all(kind == "th" for kind, _, _ in cells), body))
-        rows = _write_out_spans(head + body + foot, self.claim)
-        return {
-            "matched": any(map(search, self.texts[self.start : self.end])),
-            "n_header_rows": len(header),
-            "n_cols": max(map(len, rows), default=0),
-            "rows": rows,
-            "repairs": sorted(self.repairs),
-        }
-
-
-def _read_tables(html: str, recover: bool, claim: Callable[[int], None]) -> list[_Table]:
-    texts, tables, nested = [""], [], []
-    for closing, tag, attributes, text in _visible_tags(html):
-        if tag == "table" and not closing:
-            if nested and nested[-1].open_level < _CELL:
-                nested.pop().break_off(drop_open_row=False)
-            tables.append(_Table(texts, claim))
-            nested.append(tables[-1])
-        elif tag in _LEVELS:
-            if recover and not nested and not closing:
-                tables.append(_Table(texts, claim, "STRAY_CELLS"))
-                nested.append(tables[-1])
-            if nested:
-                (nested.pop() if tag == "table" else nested[-1]).take(closing, tag, attributes)
-        elif tag == "br":
-            texts.append("\n")
-        texts.append(text if tag else texts.pop() + text)
-    for table in nested:
-        table.break_off(drop_open_row=recover)
-    return tables
-
-
-def _visible_tags(html: str) -> Iterator[tuple[bool, str, str, str]]:
-    """(closing, tag, attributes, decoded text after it). The tag is empty where a comment or hidden element was."""
-    parts, hidden = iter(_TOKEN.split(html)[1:]), []
-    for closing, tag, _, attributes, raw_text, text in zip(*[parts] * 6):
-        tag, attributes = (tag.lower(), attributes.lower()) if tag else ("", "")
-        if hidden and _end_elements(hidden, bool(closing), tag):
-            tag = ""
-        if hidden or "style" in attributes and "display:none" in "".join(_attribute(attributes, "style").split()):
-            if tag and not closing and tag not in _VOID_TAGS and not _SELF_CLOSING.search(attributes):
-                hidden.append(tag)
-            tag = ""
-        if not hidden:
-            text = raw_text if raw_text and tag == "script" else _decode(raw_text or text)
-            yield bool(closing), tag, attributes, text
-
-
-def _end_elements(open_tags: list[str], closing: bool, tag: str) -> bool:
-    """Remove the open elements that a tag ends, innermost first. True if it is the end tag of one of them."""
-    is_table_part = tag in _LEVELS and (closing or tag != "table")
-    while open_tags:
-        name = open_tags.pop()
-        if closing and name == tag:
-            return True
-        if is_table_part or name in _LEVELS:
-            is_ended = is_table_part and _LEVELS[tag] <= _LEVELS.get(name, _INLINE)
-        elif closing:
-            is_ended = name in _ENDED_BY or tag in open_tags
-        else:
-            is_ended = tag in _ENDED_BY.get(name, ())
-        if not is_ended:
-            open_tags.append(name)
-            break
-    return False
-
+        placed = list(_place(rows := head + body + foot))
+        edges = sorted({0, *(cell[3] for cell in placed)})
+        strips = {edge: number for number, edge in enumerate(edges)}
+        cells = [
+            (top, bottom, strips[left], strips[right], tag == "th", at, end - at, text_starts[end] - text_starts[at])
+            for top, bottom, left, right, tag, at, end in placed
+        ]
+        counts = len(rows), len(head), len(foot), self.start, self.end - self.start
+        return cells, list(map(float, edges)), *counts, sorted(self.repairs)
+
+    def _open(self, level: int, tag: str, attributes: str) -> None:
+        if level == _CELL and self.open_level < _ROW:
+            self.repairs.add("STRAY_CELLS")
+            self._open(_ROW, "tr", "")
+        self.open_level = level
+        if attributes and _hides(attributes):
+            self.hidden_from = min(self.hidden_from, level)
+        if level == _CELL:
+            self.open_cell = tag, attributes, len(self.texts)
+        elif level == _SECTION:
+            self.rows = self.sections[tag]
+        elif self.hidden_from == _NOWHERE:
+            self.open_row = len(self.texts), len(self.tables)
+            self.rows.append([])
 
-def _write_out_spans(rows: list[list[tuple]], claim: Callable[[int], None]) -> list[list[str]]:
-    """Put each cell in the first free column of its row, and copy it over its spans."""
-    slots: list[list[str | None]] = [[] for _ in rows]
+    def _close(self, level: int) -> None:
+        if level > self.open_level:
+            self.repairs.add("MISNESTED_TAGS")
+            return
+        self.open_level, self.end = level - 1, len(self.texts)
+        if level == _SECTION:
+            self.rows = self.sections["tbody"]
+
+
+def _read_page(html: pa.Scalar, is_cut: pa.Scalar) -> tuple:
+    texts, tables, scopes = [], [], [_Scope()]
+    starts_text = True
+    for closing, tag, attributes, text in _tags(html.as_py() or ""):
+        if tag and _follow(scopes, closing, tag, attributes, texts, tables):
+            starts_text = True
+            if tag == "br":
+                texts.append("\n")
+        if text and len(scopes) > 1 and scopes[-1].hidden_from == _NOWHERE:
+            texts.append(text if starts_text else texts.pop() + text)
+            starts_text = False
+    for table in reversed(scopes[1:]):
+        table.break_off(is_cut.as_py())
+    text_starts = list(accumulate(map(len, map(str.encode, texts)), initial=0))
+    return texts, [layout for table in tables if (layout := table.layout(text_starts))[0]]
+
+
+def _follow(scopes: list, closing: bool, tag: str, attributes: str, texts: list[str], tables: list[_Table]) -> bool:
+    """Follow a tag, and tell whether it parts the texts around it. One of a hidden element does not."""
+    if tag not in _LEVELS:
+        return scopes[-1].end_element(tag) if closing else scopes[-1].start_element(tag, attributes)
+    if tag == "table" and not closing:
+        if len(scopes) > 1 and scopes[-1].open_level < _CELL:
+            scopes.pop().break_off(is_cut=False)
+        scopes.append(_Table(texts, tables, is_visible := scopes[-1].start_element(tag, attributes)))
+        return is_visible
+    if len(scopes) == 1:
+        return False
+    table = scopes.pop() if tag == "table" else scopes[-1]
+    is_visible = table.hidden_from > _TABLE
+    table.take(closing, tag, attributes)
+    return is_visible
+
+
+def _tags(html: str) -> Iterator[tuple[bool, str, str, str]]:
+    """(closing, tag, attributes, decoded text after it). The tag is empty for a comment or an unfinished tag."""
+    parts = iter(_TOKEN.split(html)[1:])
+    for closing, tag, _, attributes, bracket, raw_text, text in zip(*[parts] * 7):
+        tag, attributes = (tag.lower(), attributes.lower()) if bracket else ("", "")
+        yield bool(closing), tag, attributes, raw_text if raw_text and tag == "script" else _decode(raw_text or text)
+
+
+def _place(rows: list[list[tuple]]) -> Iterator[tuple]:
+    """Give each cell the first column of its row that no earlier one covers: its rows and columns, then its content."""
+    hanging = []
     for top, cells in enumerate(rows):
-        own, left = slots[top], 0
-        for _, attributes, text in cells:
-            while left < len(own) and own[left] is not None:
-                left += 1
-            own[left : left + 1] = [text]
+        if hanging and cells:
+            hanging = sorted((span for span in hanging if span[2] > top), reverse=True)
+        left, ahead = 0, len(hanging)
+        for tag, attributes, start, end in cells:
+            while ahead and hanging[ahead - 1][0] <= left:
+                ahead -= 1
+                left = max(left, hanging[ahead][1])
+            bottom, right = top + 1, left + 1
             if "span" in attributes:
-                right = left + _span(attributes, "colspan")
-                for row in slots[top : top + _span(attributes, "rowspan")]:
-                    claim((right - left) * len(text) + max(right - len(row), 0) * _CELL_BYTES)
-                    row += [None] * (right - len(row))
-                    row[left:right] = [text if held is None else held for held in row[left:right]]
-    claim(len(slots) * max(map(len, slots), default=0) * _CELL_BYTES)
-    return [[text or "" for text in row] for row in slots]
+                bottom, right = min(top + _span(attributes, "rowspan"), len(rows)), left + _span(attributes, "colspan")
+                hanging.append((left, right, bottom))
+            yield top, bottom, left, right, tag, start, end
+            left = right
+
+
+def _hides(attributes: str) -> bool:
+    return "style" in attributes and "display:none" in "".join(_attribute(attributes, "style").split())
 
 
 def _decode(text: str) -> str:

@@ -10,8 +10,10 @@ _STRICT = {
     "columnNameOfCorruptRecord": "mismatch",
 }
 
-# The inside of the page's JSON string, as far as it goes, without half an escape at a cut end.
-_PAGE_STRING = r'"text"\s*:\s*(?:\{\s*"\*"\s*:\s*)?"((?:[^"\\]++|\\u[0-9a-fA-F]{4}|\\[^u])*+)'
+# The page's JSON string: its inside as far as it goes, without half an escape at a cut end, and its closing quote.
+_PAGE_STRING = (
+    r'(?s)"parse"\s*:\s*\{.*?"text"\s*:\s*(?:\{[^{}]*?"\*"\s*:\s*)?"((?:[^"\\]++|\\u[0-9a-fA-F]{4}|\\[^u])*+)("?)'
+)
 
 # A JSON string: group 1 if it is a key, and else its two quotes.
 _KEY_OR_VALUE = r'("(?:[^"\\]++|\\.)*+"\s*+:)|(")(?:[^"\\]++|\\.)*+(")'
@@ -56,5 +58,10 @@ def salvaged_text(payload: Column) -> Column:
     return _member(F.concat(F.lit('{"page":"'), inside, F.lit('"}')), "page")
 
 
+def breaks_off_in_page(payload: Column) -> Column:
+    """Whether a cut payload ends before its page does."""
+    return F.regexp_extract(payload, _PAGE_STRING, 2) == ""
+
+
 def _member(json_object: Column, key: str) -> Column:
     return F.from_json(json_object, f"`{key}` string", _STRICT).getField(key)

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.config import ListingRules
-from footfall.functions.markup import html_tables
-from footfall.functions.payloads import is_complete_json, page_text, parse_reply, salvaged_text
-from footfall.functions.text import null_if_missing
+from footfall.functions.columns import any_of
+from footfall.functions.grids import measure_tables, widen, write_headers, write_rows
+from footfall.functions.markup import parse_page
+from footfall.functions.payloads import breaks_off_in_page, is_complete_json, page_text, parse_reply, salvaged_text
+from footfall.functions.text import null_if_empty, null_if_missing
 from footfall.operators.cleaning import funnel_counts, screen_rows
 from footfall.operators.frames import other_columns, use_all_cores, with_columns_once
 from footfall.operators.headers import LISTING_COLUMNS, OK, listing_rows, map_headers
@@ -25,6 +27,9 @@ FAILED_STAGES = {
     "NO_ROWS_LEFT": "clean",
 }
 
+_MAX_INT, _COLUMNS_AT_ONCE = 2**31 - 1, 2**16
+_SHAPE = ("matched", "n_header_rows", "n_rows", "n_cols", "is_oversized", "edges")
+
 
 def unwrap_payloads(responses: DataFrame) -> DataFrame:
     """Add each response's ``fetch_status`` and its ``html``, which is null unless the status is OK."""
@@ -51,51 +56,71 @@ def fetched_pages(responses: DataFrame) -> DataFrame:
 
 
 def all_tables(pages: DataFrame, rules: ListingRules = ListingRules()) -> DataFrame:
-    """One row per table in each page's ``html``: ``table_idx``, ``matched``, ``headers`` and ``body``."""
-    tables = F.posexplode(html_tables(F.col("html"), rules.table_regex)["tables"]).alias("table_idx", "_table")
-    return _spell_out(pages.select(*other_columns(pages, "html"), tables))
+    """One row per table in each page's ``html``: ``table_idx``, ``matched``, ``headers`` and a rectangular ``body``.
+
+    A table that no row can hold ``is_oversized``. It keeps its number, ``n_rows`` and ``n_cols``, has null for its
+    headers and body, and does not affect any other table.
+    """
+    shapes = _measured(pages, rules).select("*", F.posexplode("_shapes").alias("table_idx", "_shape"))
+    tables, edges, fits = _written_in_strips(shapes), F.col("edges"), ~F.col("is_oversized")
+    numbers = F.sequence(F.lit(0), F.col("n_cols").cast("int") - 1).cast("array<string>")
+    headers = F.when(F.col("n_header_rows") == 0, numbers).otherwise(widen(F.col("headers"), edges))
+    body = F.transform("body", lambda row: widen(row, edges))
+    return tables.withColumns({"headers": F.when(fits, headers), "body": F.when(fits, body)})
 
 
-def choose_table(pages: DataFrame, rules: ListingRules = ListingRules(), recover: bool = False) -> DataFrame:
+def choose_table(pages: DataFrame, rules: ListingRules = ListingRules(), is_cut: Column | bool = False) -> DataFrame:
     """Each page with its listing: the first table that matches the pattern, else the one with most cells.
 
-    A page without tables stays, with a null ``table_idx``. So does one that could not be laid out, whose
-    ``parse_failure`` says why.
+    The choice goes by sizes worked out from the spans, and no other table is written out. ``headers`` and the rows
+    of ``body`` have one text for each strip of equal columns, and ``edges`` says where those start and end. They are
+    null only if no row can hold even that. A page without tables stays, with a null ``table_idx``.
+    ``oversized_tables`` has the numbers of the page's tables that ``all_tables`` cannot write out.
     """
 
-    def preference(table: Column, index: Column) -> Column:
-        cells = (F.size(table["rows"]) - table["n_header_rows"]).cast("bigint") * table["n_cols"]
-        return F.struct(~table["matched"], F.when(~table["matched"], -cells), index.alias("index"))
+    def preference(shape: Column, index: Column) -> Column:
+        cells = shape["n_rows"] * shape["n_cols"]
+        return F.struct(~shape["matched"], F.when(~shape["matched"], -cells), index.alias("index"))
 
-    chosen = (
-        with_columns_once(pages, _page=html_tables(F.col("html"), rules.table_regex, recover))
-        .withColumn("table_idx", F.array_min(F.transform("_page.tables", preference))["index"])
-        .withColumns({"_table": F.get("_page.tables", F.col("table_idx")), "parse_failure": F.col("_page.failure")})
-    )
-    return _spell_out(chosen.drop("html", "_page"))
+    index = F.array_min(F.transform("_shapes", preference))["index"]
+    oversized = F.array_compact(F.transform("_shapes", lambda shape, number: F.when(shape["is_oversized"], number)))
+    chosen = {"table_idx": index, "_shape": F.get("_shapes", index), "oversized_tables": oversized}
+    return _written_in_strips(_measured(pages, rules, is_cut).withColumns(chosen))
 
 
 def describe_choice(chosen: DataFrame) -> DataFrame:
-    """For each page with a table: why it was chosen, its size, and the expected headers that it lacks."""
+    """For each page with a table: why it was chosen, its size, and the expected headers that it lacks.
+
+    No body is written out for this. ``n_cols`` is null if an int cannot hold it.
+    """
     return chosen.where(F.col("table_idx").isNotNull()).select(
         "response_id",
         "table_idx",
         F.when(F.col("matched"), "MATCH").otherwise("LARGEST").alias("chosen_by"),
-        F.size("body").alias("n_rows"),
-        F.size("headers").alias("n_cols"),
+        "n_rows",
+        F.col("n_cols").try_cast("int").alias("n_cols"),
         F.array_except(F.lit(list(EXPECTED_HEADERS)), "headers").alias("missing_columns"),
     )
 
 
 def named_cells(chosen: DataFrame) -> DataFrame:
-    """One row per body cell, under its header, with missing-value tokens as null."""
-    rows = chosen.select("response_id", "headers", F.posexplode("body").alias("row_idx", "cells"))
-    cells = rows.select("*", F.posexplode("cells").alias("col_idx", "cell"))
-    return cells.select(
+    """One row per body cell, under its header, with missing-value tokens as null.
+
+    Strips are widened cell by cell, so no row has to hold the table in full. One that has more cells than an int can
+    number gives none.
+    """
+    body = F.when(F.col("n_rows") * F.col("n_cols") <= _MAX_INT, F.col("body"))
+    carried = "response_id", F.when(F.col("n_header_rows") > 0, F.col("headers")).alias("headers"), "edges"
+    rows = chosen.select(*carried, F.posexplode(body).alias("row_idx", "cells"))
+    strips = rows.select("*", F.posexplode("cells").alias("strip", "cell"))
+    first, end = (F.get("edges", F.col("strip") + side).cast("bigint") for side in (0, 1))
+    blocks = strips.withColumn("block", F.explode(F.sequence(first, end - 1, F.lit(_COLUMNS_AT_ONCE))))
+    columns = F.sequence("block", F.least(F.col("block") + _COLUMNS_AT_ONCE, end) - 1)
+    return blocks.withColumn("column", F.explode(columns)).select(
         "response_id",
         "row_idx",
-        "col_idx",
-        F.get("headers", F.col("col_idx")).alias("column_name"),
+        F.col("column").cast("int").alias("col_idx"),
+        F.coalesce(F.get("headers", F.col("strip")), F.col("column").cast("string")).alias("column_name"),
         null_if_missing(F.col("cell")).alias("cell"),
     )
 
@@ -109,13 +134,13 @@ def screen_pages(responses: DataFrame, rules: ListingRules = ListingRules()) ->
     chosen = choose_table(fetched_pages(responses), rules).withColumn(
         "rows_extracted", F.coalesce(F.array_size("body"), F.lit(0))
     )
-    return screen_rows(_records(chosen.drop("matched", "repairs"), rules, keep_empty_tables=True), rules)
+    return screen_rows(_records(chosen.drop("repairs"), rules), rules)
 
 
 def summarize_pages(screened: DataFrame) -> DataFrame:
     """One row per response of ``screen_pages``: its ``outcome``, the ``failed_stage`` and its funnel."""
     pages = screened.groupBy(
-        *PAGE_COLUMNS, "fetch_status", "parse_failure", "status", "missing_columns", "rows_extracted"
+        *PAGE_COLUMNS, "fetch_status", "oversized_tables", "status", "missing_columns", "rows_extracted"
     ).agg(*funnel_counts(F.col("row_idx").isNotNull()))
     outcome = (
         F.when(F.col("fetch_status") != OK, "FETCH_FAILED")
@@ -134,53 +159,62 @@ def summarize_pages(screened: DataFrame) -> DataFrame:
 
 
 def page_problems(summaries: DataFrame) -> DataFrame:
-    """The responses that failed, and those whose listing was read but lacks a standard column."""
-    problems = summaries.where((F.col("outcome") != OK) | (F.size("missing_columns") > 0))
-    return problems.select(*PAGE_COLUMNS, "outcome", "failed_stage", "fetch_status", "missing_columns", "parse_failure")
+    """The responses that failed, whose listing lacks a standard column, or that have an oversized table."""
+    flaws = ("missing_columns", "oversized_tables")
+    problems = summaries.where((F.col("outcome") != OK) | any_of(F.size(name) > 0 for name in flaws))
+    return problems.select(*PAGE_COLUMNS, "outcome", "failed_stage", "fetch_status", *flaws)
 
 
 def recover_listings(responses: DataFrame, rules: ListingRules = ListingRules()) -> DataFrame:
-    """The raw listing rows that can be saved from damaged responses, with the ``damage`` found.
+    """The raw listing rows of every response, sound or not, with the ``damage`` found.
 
-    The page is taken from cut or misshapen payloads too, and parsed forgivingly. Sound responses give
-    nothing here: they are the business of ``screen_pages``.
+    The page is taken from cut or misshapen payloads too. ``damage`` is CUT for a cut payload, MISSHAPEN for one that
+    holds its page as a plain string, and else lists the repairs to the listing's markup, if any. A response that
+    gives no row leaves one with a null ``row_idx`` and the ``reason``.
     """
-    status = F.col("fetch_status")
-    pages = (
-        unwrap_payloads(use_all_cores(responses, "response_id"))
-        .where(status != "HTTP_ERROR")
-        .select(
-            "response_id",
-            F.when(status != OK, status).alias("payload_damage"),
-            F.coalesce("html", salvaged_text(F.col("payload"))).alias("html"),
-        )
+    status, payload = F.col("fetch_status"), F.col("payload")
+    pages = with_columns_once(
+        unwrap_payloads(use_all_cores(responses, "response_id")),
+        page=F.when(status != "HTTP_ERROR", F.coalesce("html", salvaged_text(payload))),
+        is_cut=(status == "BAD_JSON") & breaks_off_in_page(payload),
+    ).select("response_id", status, "is_cut", F.col("page").alias("html"), (F.col("page") != "").alias("has_page"))
+    damage = (
+        F.when(status == "BAD_JSON", "CUT")
+        .when(status == "NO_TEXT", "MISSHAPEN")
+        .otherwise(null_if_empty(F.array_join("repairs", ",")))
     )
-    damage = F.array_compact(F.array_prepend("repairs", F.col("payload_damage")))
-    chosen = choose_table(pages, rules, recover=True).withColumn("damage", damage)
-    rows = _records(chosen.where(F.size("damage") > 0), rules, keep_empty_tables=False)
-    return rows.select("response_id", "row_idx", *LISTING_COLUMNS, "damage")
+    lack = (
+        F.when(status == "HTTP_ERROR", status)
+        .when(~F.col("has_page").eqNullSafe(True), "NO_PAGE")
+        .when(F.col("table_idx").isNull(), "NO_TABLE")
+        .when(F.col("n_rows") == 0, "NO_ROWS")
+    )
+    rows = _records(choose_table(pages, rules, F.col("is_cut")).withColumns({"damage": damage, "lack": lack}), rules)
+    reason = F.when(F.col("row_idx").isNull(), F.coalesce("lack", F.nullif("status", F.lit(OK)), F.lit("TOO_LARGE")))
+    return rows.select("response_id", "row_idx", *LISTING_COLUMNS, "damage", reason.alias("reason"))
 
 
-def _records(chosen: DataFrame, rules: ListingRules, keep_empty_tables: bool) -> DataFrame:
-    rows = listing_rows(map_headers(chosen, rules), keep_empty_tables)
+def _records(chosen: DataFrame, rules: ListingRules) -> DataFrame:
+    """The columns of a strip are equal, so the first strip with a header stands for the first such column."""
+    rows = listing_rows(map_headers(chosen.drop(*_SHAPE), rules), keep_empty_tables=True)
     return rows.withColumns({column: null_if_missing(F.col(column)) for column in LISTING_COLUMNS})
 
 
-def _spell_out(tables: DataFrame) -> DataFrame:
-    """Turn the parsed ``_table`` into one header per column and a rectangular body."""
-    rows, n_header_rows, n_cols = F.col("_table.rows"), F.col("_table.n_header_rows"), F.col("_table.n_cols")
-
-    def header(column: Column) -> Column:
-        texts = F.transform(F.slice(rows, 1, n_header_rows), lambda row: F.nvl(F.get(row, column), F.lit("")))
-        return F.when(n_header_rows > 0, F.array_join(texts, " ")).otherwise(column.cast("string"))
+def _measured(pages: DataFrame, rules: ListingRules, is_cut: Column | bool = False) -> DataFrame:
+    """Replace ``html`` by the parsed ``_page`` and the ``_shapes`` of its tables."""
+    parsed = with_columns_once(pages, _page=parse_page(F.col("html"), F.lit(is_cut))).drop("html")
+    return with_columns_once(parsed, _shapes=measure_tables(F.col("_page"), rules.table_regex))
 
-    def padded(row: Column) -> Column:
-        return F.concat(row, F.array_repeat(F.lit(""), n_cols - F.size(row)))
 
-    return tables.select(
-        *other_columns(tables, "_table"),
-        "_table.matched",
+def _written_in_strips(tables: DataFrame) -> DataFrame:
+    """Replace the parsed page by what is known of its table number ``table_idx``, whose ``_shape`` is given."""
+    table, texts, shape = F.col("_table"), F.col("_page.texts"), F.col("_own")
+    picked = with_columns_once(tables, _table=F.get("_page.tables", F.col("table_idx")), _own=F.col("_shape"))
+    return picked.select(
+        *other_columns(tables, "_page", "_shapes", "_shape"),
+        "_own.*",
+        "_table.edges",
         "_table.repairs",
-        F.transform(F.sequence(F.lit(0), n_cols - 1), header).alias("headers"),
-        F.transform(F.slice(rows, n_header_rows + 1, F.size(rows)), padded).alias("body"),
+        write_headers(table, texts, shape["n_header_rows"]).alias("headers"),
+        write_rows(table, texts, shape["n_header_rows"], shape["n_rows"]).alias("body"),
     )

@@ -33,7 +33,7 @@ class PageMuseums(StreamJob):
             "museums": f"page_title string, row_idx int, response_id bigint, {RECORD_SCHEMA}, "
             "fetched_at timestamp, delivery int",
             "page_problems": "response_id bigint, page_title string, fetched_at timestamp, outcome string, "
-            "failed_stage string, fetch_status string, missing_columns array<string>, parse_failure string",
+            "failed_stage string, fetch_status string, missing_columns array<string>, oversized_tables array<int>",
         }
         super().__init__(TableStore(spark, location, schemas))
         self.lookup, self.rules = lookup, rules

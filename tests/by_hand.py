@@ -5,17 +5,19 @@ import io
 import json
 import re
 from collections import defaultdict
+from contextlib import suppress
 from decimal import Decimal
 from html.parser import HTMLParser
+from itertools import pairwise
 from xml.etree.ElementTree import Element, SubElement
 
 from footfall.functions.text import MISSING_TOKENS
 
-CLOSED_BY = {
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-    **dict.fromkeys(("thead", "tbody", "tfoot"), {"td", "th", "tr", "thead", "tbody", "tfoot"}),
+CELLS, SECTIONS = {"td", "th"}, {"thead", "tbody", "tfoot"}
+PARENTS = {
+    **dict.fromkeys(CELLS, {"tr", *SECTIONS, "table"}),
+    "tr": {*SECTIONS, "table"},
+    **dict.fromkeys(SECTIONS, {"table"}),
 }
 
 
@@ -39,15 +41,34 @@ def unwrap(http_status, payload):
 
 
 class Tree(HTMLParser):
-    def __init__(self, html):
+    """A page's visible elements. With ``is_cut``, without the rows that are still open at its end."""
+
+    def __init__(self, html, is_cut=False):
         super().__init__()
         self.path = [Element("page")]
         self.feed(html)
-        self.close()
+        if not is_cut:
+            self.close()
+        for parent, node in pairwise(self.path if is_cut else []):
+            if node.tag == "tr" and node in parent:
+                parent.remove(node)
+
+    def open_in_table(self):
+        """The open elements from the nearest table on, or all if there is none."""
+        tags = [node.tag for node in self.path]
+        return tags[max((at for at, tag in enumerate(tags) if tag == "table"), default=0) :]
 
     def handle_starttag(self, tag, attrs):
-        while self.path[-1].tag in CLOSED_BY.get(tag, ()):
-            self.path.pop()
+        around = self.open_in_table()
+        if tag in PARENTS:
+            if "table" not in around:
+                return
+            while self.path[-1].tag not in PARENTS[tag]:
+                self.path.pop()
+            if tag in CELLS and self.path[-1].tag != "tr":
+                self.handle_starttag("tr", [])
+        elif tag == "table" and CELLS.isdisjoint(around):
+            self.handle_endtag("table")
         node = Element(tag, {name: value or "" for name, value in attrs})
         if tag != "style" and "display:none" not in node.get("style", "").replace(" ", ""):
             self.path[-1].append(node)
@@ -57,18 +78,19 @@ class Tree(HTMLParser):
             self.path.append(node)
 
     def handle_endtag(self, tag):
-        if any(node.tag == tag for node in self.path):
-            while self.path.pop().tag != tag:
+        alike = next((kind for kind in (CELLS, SECTIONS) if tag in kind), {tag})
+        if alike.intersection(self.open_in_table()):
+            while self.path.pop().tag not in alike:
                 pass
 
     def handle_data(self, data):
         SubElement(self.path[-1], "text").text = data
 
 
-def tables(html):
+def tables(html, is_cut=False):
     """[(matched, headers, body)]"""
     found = []
-    for table in Tree(html or "").path[0].iter("table"):
+    for table in Tree(html or "", is_cut).path[0].iter("table"):
         head = table.findall("thead/tr")
         body = [row for part in table for row in ([part] if part.tag == "tr" else part if part.tag == "tbody" else [])]
         rows = head + [row for row in body if row.tag == "tr"] + table.findall("tfoot/tr")
@@ -76,9 +98,10 @@ def tables(html):
         for top, row in enumerate(rows):
             for cell in (child for child in row if child.tag in ("td", "th")):
                 left = next(column for column in range(len(grid) + 1) if (top, column) not in grid)
+                text = re.sub(r"\s\s+|[\r\n]", " ", "".join(cell.itertext()).strip())
                 for down in range(int(cell.get("rowspan", 1))):
                     for across in range(int(cell.get("colspan", 1))):
-                        grid[top + down, left + across] = re.sub(r"\s\s+|[\r\n]", " ", "".join(cell.itertext()).strip())
+                        grid.setdefault((top + down, left + across), text)
         if not grid:
             continue
         columns = range(1 + max(column for _, column in grid))
@@ -112,10 +135,9 @@ def visitors(cell):
     return (int(value) if value < 2**63 else None), year
 
 
-def page_result(http_status, payload):
-    """(outcome, rows extracted, [(row_idx, name, city, country, count, year)])"""
-    status, html = unwrap(http_status, payload)
-    found = tables(html)
+def listing(html, is_cut=False):
+    """(status, body, [name, city, country and visitors of each row])"""
+    found = tables(html, is_cut)
     _, headers, body = found[choose(found)] if found else (None, [], [])
     names = [header.strip().lower().replace(" ", "_") for header in headers]
 
@@ -125,19 +147,37 @@ def page_result(http_status, payload):
     positions = [first(f"^{word}$", word) for word in ("name", "city", "country")]
     figure = first("^visitors_in_2024$", "^visitors$", "^(?=.*visitors)(?=.*(2024|year))")
     used = [position for position in positions if position is not None]
-    failures = {
-        "FETCH_FAILED": status != "OK",
-        "NO_TABLE": not body,
-        "NO_VISITOR_COLUMN": figure is None,
-        "AMBIGUOUS": len(set(used)) < len(used),
-    }
+    failures = {"NO_TABLE": not body, "NO_VISITOR_COLUMN": figure is None, "AMBIGUOUS": len(set(used)) < len(used)}
     for outcome, applies in failures.items():
         if applies:
-            return outcome, len(body), []
+            return outcome, body, []
+    rows = [[None if at is None else missing_to_none(row[at]) for at in (*positions, figure)] for row in body]
+    return "OK", body, rows
+
+
+def recovered_rows(http_status, payload):
+    """[name, city, country and visitors of each row]. A cut payload is tried with the endings that it may lack."""
+    if unwrap(http_status, payload)[0] == "HTTP_ERROR":
+        return []
+    for end in range(len(payload or ""), 0, -1)[:60]:
+        for ending in ("}}}", '"}}}'):
+            with suppress(KeyError, TypeError, ValueError):
+                page = json.JSONDecoder().raw_decode(payload[:end] + ending)[0]["parse"]["text"]
+                html = page if isinstance(page, str) else page["*"]
+                longer = json.JSONDecoder().raw_decode(payload[:end] + " " + ending)[0]["parse"]["text"]
+                return listing(html, is_cut=longer != page)[2]
+    return []
+
+
+def page_result(http_status, payload):
+    """(outcome, rows extracted, [(row_idx, name, city, country, count, year)])"""
+    status, html = unwrap(http_status, payload)
+    outcome, body, rows = listing(html) if status == "OK" else ("FETCH_FAILED", [], [])
+    if outcome != "OK":
+        return outcome, len(body), []
     kept = []
-    for row_idx, row in enumerate(body):
-        name, city, country = (None if position is None else missing_to_none(row[position]) for position in positions)
-        count, year = visitors(missing_to_none(row[figure]))
+    for row_idx, (name, city, country, cell) in enumerate(rows):
+        count, year = visitors(cell)
         if year == 2024 and (count or 0) > 1_250_000:
             kept.append((row_idx, name, re.sub(r"\[[0-9]+\]", "", city or "").strip() or None, country, count, year))
     return "OK" if kept else "NO_ROWS_LEFT", len(body), kept
