@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.jobs.etl import run_etl
+from footfall.jobs.stored_pages import recover_pages, resolve_pages
 from footfall.operators import extraction
 from footfall.operators.frames import union_all
 from footfall.operators.history import fetch_history
@@ -19,7 +20,7 @@ def api_payload_html(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def html_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every table of every page, as headers and a rectangular body."""
+    """Every table of every page, as headers and a rectangular body. Both are null if no row can hold them."""
     tables = extraction.all_tables(extraction.fetched_pages(_responses(spark, data_dir)))
     return tables.select("response_id", "table_idx", "matched", "headers", "body")
 
@@ -40,14 +41,23 @@ def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broken_html_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listing rows that can be saved from cut payloads and damaged markup, with the damage named.
+    """The listing rows of all responses, including cut payloads and damaged markup, with the damage named.
 
     ``source`` names the table that a response is from, since each numbers its own.
     """
-    return union_all(
-        extraction.recover_listings(read_table(spark, data_dir, source)).withColumn("source", F.lit(source))
-        for source in ("api_responses", "damaged_responses")
-    )
+
+    def recovered(source: str) -> DataFrame:
+        rows = recover_pages(read_table(spark, data_dir, source), scratch_path(spark, "recovery"))
+        return rows.withColumn("source", F.lit(source))
+
+    return union_all(map(recovered, ("api_responses", "damaged_responses")))
+
+
+def resolve_page_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the redirects lead from every known title, and which stored response holds the page there."""
+    log, responses = read_table(spark, data_dir, "page_redirects"), _responses(spark, data_dir)
+    titles = log.select("page_title").union(responses.select("page_title"))
+    return resolve_pages(titles, log, responses, scratch_path(spark, "redirects")).titles
 
 
 def etl_pages_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:

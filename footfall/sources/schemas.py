@@ -18,6 +18,8 @@ SCHEMAS = {
     "api_responses": _RESPONSE,
     # Replies for other pages, set apart because their markup is broken. They are numbered on their own.
     "damaged_responses": _RESPONSE,
+    # The log of the wiki's redirects, one row whenever one is set or changed. A null target lifts it.
+    "page_redirects": "redirect_id bigint, page_title string, target_title string, changed_at timestamp",
     # Listings already cut out of their pages, each under its own headers.
     "scraped_tables": (
         "table_id bigint, page_title string, scraped_at timestamp, headers array<string>, "

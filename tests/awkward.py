@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+from tests.pages import payload
 from tests.support import at, write_tables
 
 BIG_ID = 2**60
@@ -136,6 +137,13 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
             [True, False, False, False, None]
         ), pick([*["quota used up"] * 2, None]), population()
 
+    def title():
+        return pick([page(), f"Page {rng.randrange(40)}", f"Page {rng.randrange(40)}"])
+
+    def fetch(id_):
+        reply = pick([*[payload("<p>")] * 3, payload(""), "{", None])
+        return id_, title(), moment(), pick([200, 200, 404, None]), reply
+
     known = [("Rome", "Italy"), ("london\t", "UNITED KINGDOM"), (None, "Avaria")]
     known += [(pick(PLACES), pick(COUNTRIES)) for _ in range(60)]
     return write_tables(
@@ -157,4 +165,6 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         ],
         city_requests=[(id_, *place()) for id_ in ids(60)],
         search_replies=with_copies([search(id_) for id_ in ids(500)]),
+        api_responses=[fetch(id_) for id_ in ids(90)],
+        page_redirects=[(id_, title(), pick([title(), title(), None]), moment()) for id_ in ids(90)],
     )

@@ -1,10 +1,15 @@
+import json
 import random
 from html import escape
 
 import pytest
 
 from footfall.config import ListingRules
+from footfall.functions import grids
+from footfall.jobs.etl import run_etl
+from footfall.jobs.stored_pages import recover_pages
 from footfall.operators import extraction
+from footfall.operators.enrichment import gazetteer_lookup
 from footfall.operators.history import fetch_history
 from footfall.plans import pages
 from tests import by_hand
@@ -95,6 +100,9 @@ BEFORE_A_TABLE = [
     '<svg><g style="display:none"><g/><title/></g></svg>',
     '<script>let t = "<table><tr><th>Visitors in 2024</table><!--"</SCRIPT >',
     "<textarea><table><tr><td>x</table></textarea>",
+    '<div><span style="display:none">a</div>',
+    '<div style="display:none"><td>x</td><table><tr><td>x</table></div>',
+    '<table style="display:none"><tr><td>x</td></tr>',
 ]
 
 MARKUP = {
@@ -118,6 +126,11 @@ MARKUP = {
     "<table><tr><td>a<!-- <td>b --><style>td > b {}</style>c</table>": [(["0"], [["ac"]])],
     '<table><tr><td><span style="a:b; display : none"><span>0</span><br>9</span>1</table>': [(["0"], [["1"]])],
     '<table><tr style="display:none"><td>x<tr><td style="display:none">y<td>z</table>': [(["0"], [["z"]])],
+    '<table><tr><td>a<td style="display:none">b</td>c<tbody style="display:none"><td>d</table>': [(["0"], [["a"]])],
+    "<table><tr><td>a<td rowspan=2>b<tr><td colspan=3>c<td>d</table>": [
+        (["0", "1", "2", "3"], [["a", "b", "", ""], ["c", "b", "c", "d"]])
+    ],
+    f"<table><tr><td rowspan={'9' * 40}>a<tr></table>": [(["0"], [["a"], ["a"]])],
     '<table><tr><td title="style=display:none">seen</table>': [(["0"], [["seen"]])],
     '<div style="display:none"><div></div><table><tr><td>x</table></div><table><tr><td>y</table>': [(["0"], [["y"]])],
     '<table style="display:none"><tr><td><table><tr><td>x</table></table>': [],
@@ -136,12 +149,97 @@ def test_markup_becomes_headers_and_a_rectangular_body(spark):
     assert_same_rows(found, expected)
 
 
-def test_a_page_that_cannot_be_laid_out_is_reported_and_stops_no_other(spark):
-    responses = [response(1, table(SALT) + "<table><tr><td colspan=99999999999>a</table>"), response(2, table(SALT))]
-    summaries = extraction.summarize_pages(extraction.screen_pages(frame(spark, responses, "api_responses")))
-    [problem] = extraction.page_problems(summaries).collect()
-    assert (problem.response_id, problem.failed_stage) == (1, "extract")
-    assert problem.parse_failure.startswith("TOO_LARGE")
+def test_random_spans_are_written_out_as_by_hand(spark):
+    rng = random.Random(3)
+
+    def row(kinds):
+        spans = ((rng.choice([1, 1, 2, 4]), rng.choice([1, 1, 2, 7])) for _ in range(rng.randrange(5)))
+        return "<tr>" + "".join(f"<{rng.choice(kinds)} rowspan={a} colspan={b}>{rng.random():.3}" for a, b in spans)
+
+    documents = [
+        f"<table>{row(['th'])}{row(['th'])}{''.join(row(['th', 'td']) for _ in range(rng.randrange(7)))}</table>"
+        for _ in range(300)
+    ]
+    expected = [(page, *found[1:]) for page, html in enumerate(documents) for found in by_hand.tables(html)]
+    given = html_frame(spark, *documents)
+    assert_same_rows(extraction.all_tables(given).select("response_id", "headers", "body"), expected)
+    assert_same_rows(
+        extraction.named_cells(extraction.choose_table(given)),
+        [
+            (page, row_idx, col_idx, headers[col_idx], cell or None)
+            for page, headers, body in expected
+            for row_idx, cells in enumerate(body)
+            for col_idx, cell in enumerate(cells)
+        ],
+    )
+
+
+def wide(n_cols):
+    return f"<table><tr><td colspan={n_cols}>a</table>"
+
+
+# No row can hold these tables: two are too wide, one has too much padding, and one repeats a long text too often.
+OVERSIZED = [
+    wide(17_000_000),
+    wide(99_999_999_999),
+    "<table><tr>" + "<td>" * 7000 + "<tr>" * 7000 + "</table>",
+    f"<table><tr><td rowspan=9999>{'long ' * 20_000}{'<tr>' * 9999}</table>",
+]
+
+
+def test_sound_tables_keep_their_numbers_beside_an_oversized_one(spark):
+    found = extraction.all_tables(html_frame(spark, *(table(SALT) + other + table(KITES) for other in OVERSIZED)))
+    rows = [(0, False, list(HEADERS), [list(SALT)]), (1, True, None, None), (2, False, list(HEADERS), [list(KITES)])]
+    assert_same_rows(found.select("table_idx", "is_oversized", "headers", "body"), rows * len(OVERSIZED))
+
+
+def test_the_choice_goes_by_spans_when_no_table_can_be_written_out(spark, monkeypatch):
+    documents = [
+        wide(3) + wide(17_000_000) + "<table><tr><td rowspan=2 colspan=8500001><tr></table>",
+        wide(17_000_000) + f"<table><tr><th colspan={10**15}>Name</table>" + wide(17_000_000),
+        wide(99_999_999_998) + wide(99_999_999_999),
+        wide(99_999_999_999) + table(SALT),
+    ]
+    monkeypatch.setattr(grids, "MAX_VALUE_BYTES", 0)
+    assert_same_rows(
+        extraction.describe_choice(extraction.choose_table(html_frame(spark, *documents))).drop("missing_columns"),
+        [
+            (0, 2, "LARGEST", 2, 8_500_001),
+            (1, 0, "LARGEST", 1, 17_000_000),
+            (2, 1, "LARGEST", 1, None),
+            (3, 1, "MATCH", 1, 4),
+        ],
+    )
+
+
+def test_no_other_table_changes_the_cells_of_the_chosen_one(spark):
+    chosen = extraction.choose_table(html_frame(spark, *(other + table(SALT) + other for other in OVERSIZED)))
+    cells = [(0, col_idx, *named) for col_idx, named in enumerate(zip(HEADERS, SALT))]
+    assert_same_rows(extraction.named_cells(chosen).drop("response_id"), cells * len(OVERSIZED))
+
+
+def test_a_chosen_table_that_no_row_can_hold_is_still_given_cell_by_cell(spark):
+    cells = extraction.named_cells(extraction.choose_table(html_frame(spark, wide(17_000_000), wide(99_999_999_999))))
+    summary = cells.selectExpr("max(response_id)", "count_if(cell = 'a' AND column_name = col_idx)", "sum(col_idx)")
+    assert tuples(summary) == [(0, 17_000_000, sum(range(17_000_000)))]
+
+
+def test_museums_beside_or_in_an_oversized_table_reach_the_csv_and_the_table_is_reported(spark, tmp_path):
+    with_wide_footer = table(KITES).replace("</table>", "<tfoot><td colspan=99999999999>Source</table>")
+    documents = [table(SALT) + OVERSIZED[0], OVERSIZED[1] + table(SALT), with_wide_footer, table(KITES), OVERSIZED[2]]
+    responses = frame(spark, [response(*numbered) for numbered in enumerate(documents)], "api_responses")
+    written = run_etl(responses, gazetteer_lookup(frame(spark, [], "gazetteer")), str(tmp_path)).records
+    assert_same_rows(written.select("response_id", "name"), enumerate([SALT[0], SALT[0], KITES[0], KITES[0]]))
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/page_problems").select("response_id", "failed_stage", "oversized_tables"),
+        [(0, None, [1]), (1, None, [0]), (2, None, [0]), (4, "extract", [0])],
+    )
+
+
+def test_deep_nesting_around_a_long_text_stays_small(spark):
+    nested = "<table><tr><td>" * 3000 + "long " * 100_000 + "</table>" * 3000
+    chosen = extraction.choose_table(html_frame(spark, nested + table(SALT)))
+    assert tuples(chosen.select("table_idx", "body", "oversized_tables")) == [(3000, [list(SALT)], [])]
 
 
 def test_rendered_tables_read_back_unchanged(spark):
@@ -158,8 +256,8 @@ def test_rendered_tables_read_back_unchanged(spark):
     assert_same_rows(found, [(page, *layout) for page, layout in enumerate(layouts)])
 
 
-@pytest.mark.parametrize("recover", [False, True])
-def test_no_tag_soup_fails_the_job(spark, recover):
+@pytest.mark.parametrize("is_cut", [False, True])
+def test_no_tag_soup_fails_the_job(spark, is_cut):
     rng = random.Random(2)
     tags = "table thead tbody tfoot caption tr td th div span br style".split()
     pieces = [
@@ -173,7 +271,7 @@ def test_no_tag_soup_fails_the_job(spark, recover):
     ]
     documents = ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(1500)]
     documents += ["<table><tr><td>" * 1200, "<table><tr><td>&#" + "9" * 5000 + ";"]
-    chosen = extraction.choose_table(html_frame(spark, *documents), recover=recover).select("headers", "body").collect()
+    chosen = extraction.choose_table(html_frame(spark, *documents), is_cut=is_cut).select("headers", "body").collect()
     assert len(chosen) == len(documents)
     assert all(len(row) == len(headers) for headers, body in chosen for row in body or [])
 
@@ -221,33 +319,41 @@ def test_each_outcome_and_the_last_good_response(spark, either_scale):
     )
 
 
-def test_damaged_markup_is_recovered(spark):
+def test_damaged_markup_is_recovered_and_lost_responses_are_reported(spark, tmp_path):
     # Each page is the same listing, corrupted on purpose in one way.
     sound = table(SALT, KITES)
     damaged = {
-        sound.replace("</table>", ""): ["UNCLOSED_TABLE"],
-        sound.replace("</table>", table(["decoy"], headers=["Other"])): ["UNCLOSED_TABLE"],
-        sound.replace("<table>", ""): ["STRAY_CELLS"],
-        sound.replace("<tr><td>Kite", "<td>Kite"): ["STRAY_CELLS"],
-        sound.replace("</td></tr>", "</tr></td>").replace("<td>Alba</td>", "<td><b>Alba</td></b>"): ["MISNESTED_TAGS"],
+        payload(sound): None,
+        payload(sound.replace("</table>", "")): "UNCLOSED_TABLE",
+        payload(sound.replace("</table>", table(["decoy"], headers=["Other"]))): "UNCLOSED_TABLE",
+        payload(sound.replace("<tr><td>Kite", "<td>Kite")): "STRAY_CELLS",
+        payload(sound.replace("</td></tr>", "</tr></td>").replace("Alba</td>", "<b>Alba</td></b>")): "MISNESTED_TAGS",
+        payload("<div>" + sound.replace("Alba</td>", 'Al</div>ba<i style="display:none">0</th>')): None,
+        json.dumps({"parse": {"text": sound}}): "MISSHAPEN",
+        payload(sound.removesuffix("</td></tr></tbody></table>"))[:-2]: "CUT",
     }
-    responses = [response(page, html) for page, html in enumerate([*damaged, sound])]
-    assert_same_rows(
-        extraction.recover_listings(frame(spark, responses, "api_responses")),
-        [
-            (page, i, *row, damage)
-            for page, damage in enumerate(damaged.values())
-            for i, row in enumerate([SALT, KITES])
-        ],
-    )
+    lost = {
+        payload(sound.replace("<table>", "")): "NO_TABLE",
+        payload(table()): "NO_ROWS",
+        payload(table(SALT, headers="abcd")): "NO_VISITOR_COLUMN",
+        json.dumps({"error": {"text": sound}}): "NO_PAGE",
+        None: "NO_PAGE",
+    }
+    responses = [(page, "Page", at(0), 200, text) for page, text in enumerate([*damaged, *lost])]
+    responses.append(response(-1, sound, status=500))
+    recovered = recover_pages(frame(spark, responses, "api_responses"), str(tmp_path))
+    rows = [(0, *SALT), (1, *KITES)]
+    assert_same_rows(recovered, [(page, *row, damage) for page, damage in enumerate(damaged.values()) for row in rows])
+    report = spark.read.parquet(f"{tmp_path}/unrecovered_responses").select("response_id", "reason")
+    assert_same_rows(report, [(-1, "HTTP_ERROR"), *enumerate(lost.values(), len(damaged))])
 
 
-def test_a_payload_cut_anywhere_gives_exactly_its_complete_rows(spark):
-    rows = [SALT, ('Musée "É"', "Céret", "Avaria", "1,234,567"), KITES]
+def test_a_payload_cut_anywhere_gives_exactly_its_complete_rows(spark, tmp_path):
+    rows = [SALT, ('Musée "É" 🏛', "Céret", "Avaria", "1,234,567"), KITES]
     whole = payload(table(*rows))
     cuts = [(length, "Page", at(0), 200, whole[:length]) for length in range(len(whole))]
-    recovered = extraction.recover_listings(frame(spark, cuts, "api_responses")).drop("damage")
-    complete = [(cut[0], i, *rows[i]) for cut in cuts for i in range(cut[-1].count("</td></tr"))]
+    recovered = recover_pages(frame(spark, cuts, "api_responses"), str(tmp_path))
+    complete = [(cut[0], i, *rows[i], "CUT") for cut in cuts for i in range(cut[-1].count("</td></tr>"))]
     assert_same_rows(recovered, complete)
 
 
@@ -302,11 +408,17 @@ def test_sample_outcomes(spark, sample):
     assert_same_rows(pages.page_outcomes(spark, folder), expected)
 
 
-def test_sample_recovery_adds_rows_of_failed_responses_only(spark, sample):
-    folder, responses, _ = sample
-    status = {row[0]: by_hand.unwrap(*row[3:])[0] for row in responses}
-    recovered = pages.broken_html_recovery(spark, folder).where("source = 'api_responses'").collect()
-    assert recovered and all(row.damage[0] == status[row.response_id] != "OK" for row in recovered)
+def test_sample_recovery(spark, sample):
+    folder, _, _ = sample
+    assert_same_rows(
+        pages.broken_html_recovery(spark, folder).drop("damage"),
+        [
+            (page, row_idx, *row, source)
+            for source in ("api_responses", "damaged_responses")
+            for page, _, _, *reply in stored_rows(folder, source)
+            for row_idx, row in enumerate(by_hand.recovered_rows(*reply))
+        ],
+    )
 
 
 def test_most_damaged_sample_pages_give_rows_with_a_count(spark, sample):
