@@ -8,32 +8,28 @@ Points are compared only within the pairs of leaves that remain, inside the task
 """
 
 import math
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.sphere import AXES, EARTH_RADIUS_KM, curve_position, is_located, unit_vector, vector_length
 from footfall.operators.frames import shuffle_partitions, union_all
 from footfall.operators.joins import join_dimension
 from footfall.operators.ordering import OrderedGroups, number_rows
 from footfall.scratch import leaves_only_its_result, materialize
 
-EARTH_RADIUS_KM = 6371.0
 METRO_RADIUS_KM = 20.0
 POINTS_PER_LEAF = 128
 BOXES_PER_BOX = 8
 
-_AXES = ("x", "y", "z")
-_CUBE = tuple(f"cube_{axis}" for axis in _AXES)
+_CUBE = tuple(f"cube_{axis}" for axis in AXES)
 
 # A box is named by its cube, its level, which is 0 for a leaf, and its index there.
 _BOX = (*_CUBE, "level", "index")
 
 # What a box knows of its content, and how that adds up. ``core`` is the rank of its largest place.
 _TOTALS = {"n_places": F.sum, "metro_population": F.sum, "core": F.min}
-_EXTENT = {f"{end}_{axis}": fold for end, fold in (("low", F.min), ("high", F.max)) for axis in _AXES}
-
-_CURVE_BITS = 20
+_EXTENT = {f"{end}_{axis}": fold for end, fold in (("low", F.min), ("high", F.max)) for axis in AXES}
 
 
 @leaves_only_its_result
@@ -47,44 +43,35 @@ def surroundings(
     side = 2 * reach
     places = _ranked_points(gazetteer)
     own = {"n_places": F.lit(1), "metro_population": -F.col("smallness")}
-    leaves = _leaves(places.withColumns(own).groupBy(*_AXES).agg(*_add_up(_TOTALS)), side, points_per_leaf)
+    leaves = _leaves(places.withColumns(own).groupBy(*AXES).agg(*_add_up(_TOTALS)), side, points_per_leaf)
     levels = _stack(leaves)
     pairs = _walk(union_all(levels), side, reach)
     gains = _pass_down(pairs.where("wholly"), leaves, len(levels))
     gains = gains.union(_compare(pairs.where("NOT wholly"), leaves, reach))
     areas = gains.groupBy("point").agg(*_add_up(_TOTALS))
 
-    located = materialize(areas.join(places.select(F.col("core").alias("point"), *_AXES), "point"), "areas")
+    located = materialize(areas.join(places.select(F.col("core").alias("point"), *AXES), "point"), "areas")
     named = join_dimension(located, places.select("core", F.col("place_id").alias("core_place_id")), ["core"])
-    return join_dimension(places.select("place_id", *_AXES), named, _AXES).drop(*_AXES, "point", "core")
+    return join_dimension(places.select("place_id", *AXES), named, AXES).drop(*AXES, "point", "core")
 
 
 def _ranked_points(gazetteer: DataFrame) -> DataFrame:
     """The usable places as unit vectors. Ranking them by size lets a plain minimum find an area's largest."""
-    located = gazetteer.where(
-        (F.col("population") > 0) & F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
-    )
-    latitude, longitude = F.radians("latitude"), F.radians("longitude")
-    points = located.select(
-        "place_id",
-        (-F.col("population")).alias("smallness"),
-        (F.cos(latitude) * F.cos(longitude)).alias("x"),
-        (F.cos(latitude) * F.sin(longitude)).alias("y"),
-        F.sin(latitude).alias("z"),
-    )
+    located = gazetteer.where((F.col("population") > 0) & is_located()).withColumns(unit_vector())
+    points = located.select("place_id", (-F.col("population")).alias("smallness"), *AXES)
     return number_rows(points, ["smallness", "place_id"], "core").rows
 
 
 def _leaves(points: DataFrame, side: float, points_per_leaf: int) -> DataFrame:
     """The innermost boxes, each with its ``points``. A point is known by its ``core``."""
-    cube = (F.floor(F.col(axis) / side).alias(name) for axis, name in zip(_AXES, _CUBE))
-    placed = points.select("*", *cube, _curve_position(side).alias("curve"))
+    cube = (F.floor(F.col(axis) / side).alias(name) for axis, name in zip(AXES, _CUBE))
+    placed = points.select("*", *cube, curve_position(side).alias("curve"))
     along_curve = OrderedGroups.of(placed, _CUBE, ["curve", "core"])
     numbered = along_curve.with_columns(position=along_curve.running_sum(F.lit(1))).rows
     leaves = (
         numbered.withColumns({name: F.col(name[-1]) for name in _EXTENT})
         .groupBy(*_CUBE, F.lit(0).alias("level"), F.expr(f"(position - 1) div {points_per_leaf}").alias("index"))
-        .agg(F.collect_list(F.struct(*_AXES, *_TOTALS)).alias("points"), *_add_up(_TOTALS | _EXTENT))
+        .agg(F.collect_list(F.struct(*AXES, *_TOTALS)).alias("points"), *_add_up(_TOTALS | _EXTENT))
     )
     return materialize(leaves.withColumn("box", F.struct(*_BOX)), "leaves")
 
@@ -112,12 +99,12 @@ def _walk(boxes: DataFrame, side: float, reach: float) -> DataFrame:
     boxes = materialize(boxes, "boxes")
     outermost = boxes.where("is_outermost")
     pairs = outermost.select(F.col("summary").alias("own"))
-    for axis, name in zip(_AXES, _CUBE):
+    for axis, name in zip(AXES, _CUBE):
         low, high = F.col(f"own.low_{axis}") - reach, F.col(f"own.high_{axis}") + reach
         pairs = pairs.withColumn(name, F.explode(F.sequence(F.floor(low / side), F.floor(high / side))))
     pairs = pairs.join(outermost.select("summary.box.*", F.col("summary").alias("other")), list(_CUBE))
 
-    own_extent = [(F.col(f"own.low_{axis}"), F.col(f"own.high_{axis}")) for axis in _AXES]
+    own_extent = [(F.col(f"own.low_{axis}"), F.col(f"own.high_{axis}")) for axis in AXES]
     partly, wholly = _within_reach(own_extent, F.col("other"), reach)
     is_settled = F.col("wholly") | (F.col("own.level") + F.col("other.level") == 0)
     kept = F.col("own.box").alias("own"), F.col("other.box").alias("other"), *(f"other.{name}" for name in _TOTALS)
@@ -148,34 +135,24 @@ def _compare(pairs: DataFrame, leaves: DataFrame, reach: float) -> DataFrame:
     loaded = pairs.select("own", "other").join(others, "other").repartition(shuffle_partitions(pairs), "own")
     both = loaded.join(leaves.select(F.col("box").alias("own"), "points"), "own")
     visits = both.select("leaf", F.explode("points").alias("own"))
-    own = [F.col("own")[axis] for axis in _AXES]
+    own = [F.col("own")[axis] for axis in AXES]
     partly, wholly = _within_reach(list(zip(own, own)), F.col("leaf"), reach)
-    as_one_point = F.array(F.struct(*(f"own.{axis}" for axis in _AXES), *(f"leaf.{name}" for name in _TOTALS)))
+    as_one_point = F.array(F.struct(*(f"own.{axis}" for axis in AXES), *(f"leaf.{name}" for name in _TOTALS)))
     met = visits.where(partly).select("own", F.inline(F.when(wholly, as_one_point).otherwise(F.col("leaf.points"))))
-    is_near = _length(F.col(axis) - here for axis, here in zip(_AXES, own)) <= reach
+    is_near = vector_length(F.col(axis) - here for axis, here in zip(AXES, own)) <= reach
     return met.where(is_near).select(F.col("own.core").alias("point"), *_TOTALS)
 
 
 def _within_reach(extent: list[tuple[Column, Column]], box: Column, reach: float) -> tuple[Column, Column]:
     """Whether some, and whether all, of a box lies within reach of some, or all, of an extent."""
-    gaps = [(box[f"low_{axis}"] - high, low - box[f"high_{axis}"]) for axis, (low, high) in zip(_AXES, extent)]
-    nearest, farthest = _length(F.greatest(*gap, F.lit(0.0)) for gap in gaps), _length(F.least(*gap) for gap in gaps)
-    return nearest <= reach, farthest <= reach
+    gaps = [(box[f"low_{axis}"] - high, low - box[f"high_{axis}"]) for axis, (low, high) in zip(AXES, extent)]
+    nearest = vector_length(F.greatest(*gap, F.lit(0.0)) for gap in gaps)
+    return nearest <= reach, vector_length(F.least(*gap) for gap in gaps) <= reach
 
 
 def _name(level: Column, index: Column) -> Column:
     return F.struct(*_CUBE, level.alias("level"), index.alias("index"))
 
 
-def _curve_position(side: float) -> Column:
-    """The Z-order of a point within its cube. Reading binary digits as octal ones sets them three bits apart."""
-    steps = (F.pmod(F.floor(F.col(axis) / side * 2**_CURVE_BITS), F.lit(2**_CURVE_BITS)) for axis in _AXES)
-    return sum(F.conv(F.bin(step), 8, 10).cast("bigint") * 2**shift for shift, step in enumerate(steps))
-
-
 def _add_up(folds: dict) -> list[Column]:
     return [fold(name).alias(name) for name, fold in folds.items()]
-
-
-def _length(components: Iterable[Column]) -> Column:
-    return F.sqrt(sum(component * component for component in components))

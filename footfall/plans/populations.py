@@ -11,6 +11,7 @@ from footfall.operators import enrichment, geocoding
 from footfall.operators.areas import named_together
 from footfall.operators.enrichment import CITY, LOOKUP_KEY
 from footfall.operators.nearby import surroundings
+from footfall.operators.nearest import nearest_populated
 from footfall.operators.spelling import nearest_places
 from footfall.plans.inputs import cleaned_listings, place_lookup
 from footfall.scratch import scratch_path
@@ -84,6 +85,11 @@ def metro_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return surroundings(read_table(spark, data_dir, "gazetteer"))
 
 
+def nearest_populated_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each place without a population the nearest that has one, so that its museums can stay in the model."""
+    return nearest_populated(read_table(spark, data_dir, "gazetteer"))
+
+
 def metro_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The urban areas formed by places that compound city names list together."""
     return named_together(place_lookup(spark, data_dir)(city_lookup_keys(spark, data_dir)))

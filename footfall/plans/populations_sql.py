@@ -129,6 +129,22 @@ WHERE 2 * 6371 * asin(least(1, sqrt(
 GROUP BY a.place_id
 """
 
+NEAREST_POPULATED_PLACE = """
+WITH places AS (
+    SELECT place_id, city, population, radians(latitude) AS lat, radians(longitude) AS lon FROM gazetteer
+    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+nearest AS (
+    SELECT DISTINCT ON (a.place_id) a.place_id, b.place_id AS nearest_place_id, b.city AS nearest_city,
+           b.population AS nearest_population,
+           round(2 * 6371000 * asin(least(1, sqrt(
+               sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))))::BIGINT
+               AS distance_m
+    FROM places a, places b WHERE coalesce(a.population, 0) <= 0 AND b.population > 0
+    ORDER BY distance_m, b.population DESC, b.place_id)
+SELECT place_id, city, country, nearest_place_id, nearest_city, nearest_population, distance_m
+FROM gazetteer LEFT JOIN nearest USING (place_id) WHERE coalesce(population, 0) <= 0
+"""
+
 METRO_GROUPS = f"""
 WITH RECURSIVE parts AS (
     SELECT city, country, {folded("lookup_city")} AS city_key, {folded("lookup_country")} AS country_key, population
