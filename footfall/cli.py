@@ -22,12 +22,14 @@ from footfall.jobs.load import (
 )
 from footfall.jobs.refresh import refresh_warehouse
 from footfall.jobs.services import ResponseArchive, search_cities
+from footfall.jobs.stored_pages import recover_pages, resolve_pages
 from footfall.jobs.train import TrainingResult, train_from_warehouse
 from footfall.models.features import model_features
 from footfall.models.scoring import newest_model
 from footfall.operators.enrichment import PlaceLookup, gazetteer_lookup
 from footfall.operators.fetching import client_service
 from footfall.operators.geocoding import resolver_service, service_lookup
+from footfall.operators.nearest import borrow_populations
 from footfall.operators.requests import answer_requests
 from footfall.plans.catalog import named_queries
 from footfall.scratch import scratch_scope
@@ -57,6 +59,7 @@ PATHS = {
     "model": "location of the saved model",
     "output": "folder for results and reports",
     "records": "Parquet table of enriched rows",
+    "redirects": "Parquet table with the log of the wiki's redirects",
     "requests": "Parquet table with city and country, and for a lookup visitors_year",
     "responses": "Parquet table or archive of page responses",
     "titles": "text file with one page title per line",
@@ -70,11 +73,24 @@ class JobFailed(Exception):
 
 def fetch(spark: SparkSession, options: Options) -> None:
     """Fetch wiki pages into an archive of responses."""
-    titles, policy = spark.read.text(options.titles).where("value != ''").toDF("page_title"), _policy(options)
+    titles, policy = _titles(spark, options), _policy(options)
     service = client_service(WikiClient(options.api_url, Http(options.user_agent)), policy)
     ResponseArchive(spark, options.archive).fetch(titles, service, policy)
 
 
+def resolve(spark: SparkSession, options: Options) -> None:
+    """Follow the redirects from page titles, and write the stored responses of their final pages."""
+    redirects = open_table(spark, options.redirects, "page_redirects")
+    resolved = resolve_pages(_titles(spark, options), redirects, _responses(spark, options), options.output)
+    for name, rows in resolved._asdict().items():
+        write_table(rows, f"{options.output}/{name}")
+
+
+def recover(spark: SparkSession, options: Options) -> None:
+    """Save the raw listing rows of responses that may be cut or damaged."""
+    write_table(recover_pages(_responses(spark, options), options.output, _rules(options)), f"{options.output}/rows")
+
+
 def search(spark: SparkSession, options: Options) -> None:
     """Find the population of cities through the GeoNames place search."""
     policy = _policy(options)
@@ -246,6 +262,8 @@ def build_parser() -> Parser:
         return sub
 
     command(fetch, "titles archive", _wiki_options, _policy_options)
+    command(resolve, "titles redirects responses output")
+    command(recover, "responses output", _rules_options)
     command(search, "requests output", _policy_options).add_argument("--search-account", required=True)
     command(etl, "responses output", _lookup_options, _rules_options)
     command(init, "warehouse", _seed_options)
@@ -326,12 +344,16 @@ def _lookup_options(parser: Parser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--gazetteer", metavar="PATH", help=PATHS["gazetteer"])
     source.add_argument("--search-account", help="ask the GeoNames place search under this account instead")
+    parser.add_argument(
+        "--nearest-km", type=float, help="let a gazetteer place without a population take that of one this near"
+    )
     _policy_options(parser)
 
 
 def _lookup(spark: SparkSession, options: Options) -> PlaceLookup:
     if options.gazetteer:
-        return gazetteer_lookup(open_table(spark, options.gazetteer, "gazetteer"))
+        places = open_table(spark, options.gazetteer, "gazetteer")
+        return gazetteer_lookup(borrow_populations(places, options.nearest_km) if options.nearest_km else places)
     policy = _policy(options)
     return service_lookup(resolver_service(PlaceSearch(options.search_account), policy), policy)
 
@@ -378,6 +400,10 @@ def _existing_warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return warehouse
 
 
+def _titles(spark: SparkSession, options: Options) -> DataFrame:
+    return spark.read.text(options.titles).where("value != ''").toDF("page_title")
+
+
 def _responses(spark: SparkSession, options: Options) -> DataFrame:
     return open_table(spark, options.responses, "api_responses")
 

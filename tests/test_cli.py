@@ -7,8 +7,8 @@ from footfall.plans import streams_sql, warehouse_sql
 from footfall.plans.catalog import named_queries
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.monitors import RunningFit
-from tests.pages import payload, table
-from tests.support import assert_same_rows, run_sql, stored_rows, write_tables
+from tests.pages import payload, response, table
+from tests.support import assert_same_rows, at, run_sql, stored_rows, write_tables
 
 
 def footfall(line: str) -> int:
@@ -37,6 +37,25 @@ def test_from_titles_to_an_evaluated_model(spark, tmp_path, monkeypatch):
     assert_same_rows(predictions, [(i - 1, i * 1_000_000) for i in range(2, 12)])
 
 
+def test_a_moved_title_reaches_the_csv_with_the_population_of_a_nearby_place(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "in",
+        api_responses=[response(4, table(("Salt", "Hamlet", "K", "2 million")), "New"), response(5, "<p>", "Other")],
+        page_redirects=[(1, "Old", "New", at(0))],
+        gazetteer=[(1, "Hamlet", "K", None, 0.0, 0.0), (2, "Town", "K", 900, 0.0, 0.1)],
+    )
+    (tmp_path / "titles.txt").write_text("Old\n")
+    for line in (
+        "resolve --titles {0}/titles.txt --redirects {1}/page_redirects.parquet {2} --output {0}/found",
+        "etl --responses {0}/found/responses --gazetteer {1}/gazetteer.parquet --nearest-km 20 --output {0}/etl",
+        "recover {2} --output {0}/saved",
+    ):
+        assert footfall(line.format(tmp_path, data, f"--responses {data}/api_responses.parquet")) == 0
+    written = spark.read.csv(f"{tmp_path}/etl/enriched_museums", header=True)
+    assert_same_rows(written.select("response_id", "city", "population"), [("4", "Hamlet", "900")])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/saved/rows"), [(4, 0, "Salt", "Hamlet", "K", "2 million", None)])
+
+
 def test_merging_into_an_imported_warehouse(spark, data_root, tmp_path):
     data = data_root / "sf0.001"
     assert footfall(f"init --warehouse {tmp_path} --cities {data}/cities.parquet --museums {data}/museums.parquet") == 0
