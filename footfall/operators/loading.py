@@ -19,7 +19,7 @@ CITY_KEY = ("name", "country")
 MUSEUM_KEY = ("city_id", "visitors_year", "name")
 LOAD_ORDER = ("row_ord",)
 EXPORT_ORDER = ("exported_at", "row_ord")
-MAX_LISTED_YEARS = 200
+MAX_LISTED_YEARS = 10_000
 
 _PLACE = ("city", "country")
 _FIGURE = ("name", "visitors_count", "visitors_year")
@@ -134,13 +134,17 @@ def with_city(museums: DataFrame, cities: DataFrame, how: str = "inner") -> Data
 
 
 def of_years(museums: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The museums of the years that ``wanted`` names, as a filter that skips the other years' files.
+    """The museums of exactly the years that ``wanted`` names, read without opening the other years' files.
 
-    More than ``MAX_LISTED_YEARS`` are not listed, and all museums from the earliest of them on are kept.
+    More than ``MAX_LISTED_YEARS`` are not fetched for a filter but joined, by which Spark prunes the files too.
     """
-    year = F.col("visitors_year")
-    years = [row[0] for row in wanted.select(year).dropna().distinct().orderBy(year).take(MAX_LISTED_YEARS + 1)]
-    return museums.where(year.isin(years) if len(years) <= MAX_LISTED_YEARS else year >= years[0])
+    years = wanted.select("visitors_year").dropna().distinct()
+    listed = [row[0] for row in years.orderBy("visitors_year").take(MAX_LISTED_YEARS + 1)]
+    if len(listed) <= MAX_LISTED_YEARS:
+        return museums.where(F.col("visitors_year").isin(listed))
+    # Spark prunes by a join only if its other side has a filter.
+    years = materialize(years, "years").where(F.col("visitors_year") >= listed[0])
+    return join_dimension(museums, years, ["visitors_year"], "left_semi").select(*museums.columns)
 
 
 def _named_by(museums: DataFrame, records: DataFrame) -> DataFrame:

@@ -223,6 +223,20 @@ def test_loads_and_lookups_read_no_other_year(spark, tmp_path):
     assert_same_rows(answers.select("city", "museum_id"), [("Alba", 40), ("Eger", 42), ("eger", 43)])
 
 
+@pytest.mark.parametrize("max_listed", [loading.MAX_LISTED_YEARS, 3])
+def test_a_lookup_of_many_years_reads_none_in_between(spark, tmp_path, monkeypatch, max_listed):
+    monkeypatch.setattr(loading, "MAX_LISTED_YEARS", max_listed)
+    warehouse = Warehouse(spark, str(tmp_path)).create(
+        frame(spark, CITIES, "cities"), frame(spark, [*MUSEUMS, (1, "Old", 5, 2015, 5)], "museums")
+    )
+    # The other year's files are corrupted on purpose, so that reading them would fail.
+    assert [path.write_bytes(b"unreadable") for path in tmp_path.glob("museums/*/visitors_year=2015/*.parquet")]
+    requests = spark.range(1600, 2030, 2).selectExpr("'Alba' city", "'Avaria' country", "int(id) visitors_year")
+    answers = answer_requests(requests, warehouse.read("cities"), warehouse.read("museums"))
+    expected = [(year, 40 if year == 2024 else None) for year in range(1600, 2030, 2)]
+    assert_same_rows(answers.select("asked_year", "museum_id"), expected)
+
+
 def test_many_small_loads_leave_few_folders_and_the_large_one_alone(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("footfall.sources.store.MAX_FOLDERS", 2)
     stored = spark.range(1, 50_000).selectExpr(
