@@ -1,9 +1,11 @@
 """Building small tables and comparing results."""
 
 import math
+import random
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from threading import Event, Thread
 
 import duckdb
 import pyarrow as pa
@@ -33,6 +35,26 @@ def session_settings(spark, settings):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def losing_outputs(spark):
+    """Shuffle outputs and cached blocks keep vanishing, as they do when executors are lost."""
+    env, done, rng = spark._jvm.org.apache.spark.SparkEnv.get(), Event(), random.Random(0)
+
+    def lose():
+        while not done.wait(rng.uniform(0.3, 2.5)):
+            env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+            for rdd_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
+                env.blockManager().removeRdd(rdd_id)
+
+    thread = Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()
+
+
 def at(hours: float) -> datetime:
     return datetime(2025, 3, 1, tzinfo=UTC) + timedelta(hours=hours)
 
