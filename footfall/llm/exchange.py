@@ -2,10 +2,9 @@
 
 A task that cut its sorted lot into one run for each of a million ranges would send runs of one item. So beyond
 ``FAN_OUT`` ranges the runs travel in several hops. A lot is cut into one run per *group* of neighbouring ranges,
-which goes to any range of that group. What arrives there is merged into a new lot, and cut for smaller groups.
+which goes to one range of that group. What arrives there is merged into new lots, and cut for smaller groups.
 """
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count, groupby, pairwise
@@ -22,6 +21,8 @@ FAN_OUT = 1024
 
 RANGES_PER_TASK = 8
 
+_RELAYED_BYTES = 2**23
+
 
 @dataclass(frozen=True)
 class Hop:
@@ -30,10 +31,13 @@ class Hop:
     n_ranges: int
     stride: int
 
-    def address(self, group: int, run: bytes) -> int:
-        """The range that takes a run for ``group``. The runs of a group spread evenly over its ranges."""
-        first = group * self.stride
-        return first + zlib.crc32(run) % min(self.stride, self.n_ranges - first)
+    def address(self, groups: np.ndarray, sender: int) -> np.ndarray:
+        """The range of each group that takes the runs of a ``sender``, which is an input partition or a range.
+
+        It does not depend on how the sender forms its lots, so a task that is run again sends every item the same way.
+        """
+        firsts = groups * self.stride
+        return (firsts + sender % np.minimum(self.stride, self.n_ranges - firsts)).astype(np.int32)
 
     def deliver(self, runs: DataFrame) -> DataFrame:
         """Bring together the rows with the same ``range``. There are more tasks the more ranges there are."""
@@ -54,3 +58,15 @@ def arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[
         batch[start:end] for batch in batches for start, end in pairwise(run_bounds(np.maximum(batch["range"], -1)))
     )
     return groupby(parts, lambda part: max(part["range"][0].as_py(), -1))
+
+
+def relay_lots(parts: Iterator[pa.RecordBatch], column: str) -> Iterator[list[bytes]]:
+    """The runs that have arrived at a range on their way, in lots of bounded size."""
+    lot, n_bytes = [], 0
+    for run in (run for part in parts for run in part[column].to_pylist()):
+        if n_bytes >= _RELAYED_BYTES:
+            yield lot
+            lot, n_bytes = [], 0
+        lot.append(run)
+        n_bytes += len(run)
+    yield lot

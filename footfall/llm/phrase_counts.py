@@ -5,19 +5,20 @@ Each range then merges its runs and reads off the counts. Splitters are whole wi
 very frequent word or pair span as many ranges as they need, and a very frequent window travels once per lot.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import total
 from footfall.llm.documents import share
-from footfall.llm.exchange import Hop, arrivals, plan_hops
+from footfall.llm.exchange import Hop, arrivals, plan_hops, relay_lots
 from footfall.llm.word_windows import PIECE_ENDS, WORD_GAPS, Windows, sorted_lots
 from footfall.operators.frames import shuffle_partitions, use_all_cores
 from footfall.operators.ordering import number_rows
@@ -58,11 +59,11 @@ def count_phrases(docs: DataFrame, max_words: int, min_count: int, range_bytes:
 
     def make_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lot in sorted_lots(batches, max_words, range_bytes):
-            yield _send(lot, range(hops[0].n_ranges), hops[0], splitters.value)
+            yield _send(lot, range(hops[0].n_ranges), hops[0], splitters.value, TaskContext.get().partitionId())
 
     def read_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, windows in _merged(batches):
-            yield from windows.prefix_counts(min_count)
+        for _, parts in arrivals(batches):
+            yield from _merge(run for part in parts for run in part["run"].to_pylist()).prefix_counts(min_count)
 
     runs = use_all_cores(texts).mapInArrow(make_runs, _RUNS)
     for hop, onward in pairwise(hops):
@@ -94,22 +95,22 @@ def _window_after(position: Column, width: int) -> Column:
     return F.array_prepend(words, F.left("lang", F.lit(_LANGUAGE_CHARS))).cast("array<binary>")
 
 
-def _send(lot: Windows, reach: range, hop: Hop, splitters: pa.Array) -> pa.RecordBatch:
+def _send(lot: Windows, reach: range, hop: Hop, splitters: pa.Array, sender: int) -> pa.RecordBatch:
     """One run for each group of ranges in ``reach`` that has some of the lot's windows."""
     borders = [splitters[first - 1].as_py() for first in reach[hop.stride :: hop.stride]]
-    runs = {reach.start // hop.stride + number: part.encode() for number, part in lot.cut(borders)}
-    addresses = pa.array([hop.address(group, run) for group, run in runs.items()], pa.int32())
-    return pa.record_batch({"range": addresses, "run": list(runs.values())})
+    numbers, runs = zip(*((number, part.encode()) for number, part in lot.cut(borders)))
+    groups = reach.start // hop.stride + np.array(numbers)
+    return pa.record_batch({"range": hop.address(groups, sender), "run": runs})
 
 
 def _relay(
     batches: Iterator[pa.RecordBatch], hop: Hop, onward: Hop, splitters: Broadcast[pa.Array]
 ) -> Iterator[pa.RecordBatch]:
-    for number, lot in _merged(batches):
+    for number, parts in arrivals(batches):
         group = range(hop.n_ranges)[number - number % hop.stride :][: hop.stride]
-        yield _send(lot, group, onward, splitters.value)
+        for runs in relay_lots(parts, "run"):
+            yield _send(_merge(runs), group, onward, splitters.value, number)
 
 
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Windows]]:
-    for number, parts in arrivals(batches):
-        yield number, Windows.merge([Windows.decode(run) for part in parts for run in part["run"].to_pylist()])
+def _merge(runs: Iterable[bytes]) -> Windows:
+    return Windows.merge(list(map(Windows.decode, runs)))

@@ -2,7 +2,8 @@
 
 Tasks sort the suffixes at their texts' anchors, cut them at common splitters, and send each range a
 front-coded run. A loser tree merges the runs of a range, and the common prefixes that it delivers show
-the repeats. All matches are made on the bytes themselves; hashes only choose anchors and samples.
+the repeats. All matches are made on the bytes themselves; hashes only choose anchors and samples. Where there
+are very many ranges, the runs are merged and cut again on their way, so that they stay long.
 
 The suffixes that share a core must meet in one range, so a very frequent core would overfill it. The
 contexts of such cores are put off to a further, much smaller sort, with denser anchors and longer cores.
@@ -14,16 +15,18 @@ from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import total
 from footfall.llm.arrays import GOLDEN, Ragged, mix, run_bounds, slices
 from footfall.llm.documents import IDENTITY, attach, bounded_sample, identity, share, text_function
+from footfall.llm.exchange import Hop, arrivals, plan_hops, relay_lots
 from footfall.llm.suffix_anchors import Anchors, cut_spans, merge_spans, repeated_extents
 from footfall.llm.suffix_runs import Run, merge
 from footfall.operators.frames import free_name, shuffle_partitions, union_all, use_all_cores
@@ -51,7 +54,8 @@ def remove_repeated_substrings(
     Texts are taken as UTF-8. All occurrences go, whether they are in different documents, in one, or
     overlap. No match crosses the end of a document, and all are judged on the input.
 
-    A null text is empty. ``doc_id`` may be null or repeated, and a repeated row is a copy like any other.
+    A null text is empty. ``doc_id`` may be null or repeated, and a repeated row is a copy like any other. The
+    suffixes of a very long text are sorted in several lots, and a task holds the text itself a few times over.
 
     Returns:
         The rows of ``docs`` with ``kept``, the remaining bytes, which may end inside a character, and
@@ -86,17 +90,18 @@ def _find_spans(docs: DataFrame, length: int, suffixes_per_range: int) -> DataFr
 
 def _sort(segments: DataFrame, sampling: "_Sampling", suffixes_per_range: int) -> DataFrame:
     """Sort the suffixes of ``segments``, and return the spans found and the segments put off."""
-    n_tasks = shuffle_partitions(segments)
     expected = 2 * segments.agg(total(F.length("data"))).first()[0] // (sampling.reach + 1)
-    range_size = min(suffixes_per_range, max(expected // n_tasks, 1024))
+    range_size = min(suffixes_per_range, max(expected // shuffle_partitions(segments), 1024))
     draw = partial(sampling.draw_cores, one_in=max(1, range_size // _SAMPLES_PER_RANGE))
     sample = materialize(segments.mapInArrow(draw, "core binary, lot bigint"), "cores")
-    ranges = share(segments.sparkSession, _Ranges.of(sample))
+    planned = _Ranges.of(sample)
+    ranges, hops = share(segments.sparkSession, planned), plan_hops(planned.n_ranges)
     # Equal contexts within a batch are settled at once, so a task that is run again must form the same batches.
     in_order = segments.sortWithinPartitions(*IDENTITY, "start")
-    runs = in_order.mapInArrow(lambda batches: _make_runs(batches, sampling, ranges.value), _ROWS)
-    arrived = runs.repartitionById(n_tasks, "range").sortWithinPartitions("range")
-    return arrived.mapInArrow(partial(_merge_ranges, sampling=sampling), _ROWS)
+    runs = in_order.mapInArrow(lambda batches: _make_runs(batches, sampling, ranges.value, hops[0]), _ROWS)
+    for hop, onward in pairwise(hops):
+        runs = hop.deliver(runs).mapInArrow(partial(_relay, core=sampling.core, ranges=ranges, hop=onward), _ROWS)
+    return hops[-1].deliver(runs).mapInArrow(partial(_merge_ranges, sampling=sampling), _ROWS)
 
 
 @dataclass(frozen=True)
@@ -166,6 +171,10 @@ class _Ranges:
         splitters = cores[_SAMPLES_PER_RANGE - 1 :: _SAMPLES_PER_RANGE]
         return cls(hot_cores, splitters, -(-n_ranges // (len(splitters) + 1)))
 
+    @property
+    def n_ranges(self) -> int:
+        return (len(self.splitters) + 1) * self.n_lanes
+
     def find(self, core: bytes) -> int:
         """The number of the range, or -1 for a core that is too frequent for any."""
         if core in self.hot:
@@ -184,31 +193,55 @@ def _distinct_contexts(data: bytes, anchors: Anchors, origins: np.ndarray) -> _C
     return _Contexts(suffixes, lead_ins, places[list(seen.values())], places[np.bincount(firsts)[firsts] > 1])
 
 
-def _make_runs(batches: Iterator[pa.RecordBatch], sampling: _Sampling, ranges: _Ranges) -> Iterator[pa.RecordBatch]:
+def _make_runs(
+    batches: Iterator[pa.RecordBatch], sampling: _Sampling, ranges: _Ranges, hop: Hop
+) -> Iterator[pa.RecordBatch]:
     for contexts in sampling.contexts(batches):
         suffixes, lead_ins, places = contexts.suffixes, contexts.lead_ins, contexts.places
         yield _rows(_SPAN, merge_spans(contexts.copies))
-        targets = np.array([ranges.find(suffix[: sampling.core]) for suffix in suffixes])
         order = np.array(sorted(range(len(suffixes)), key=suffixes.__getitem__))
-        hot, order = np.split(order[np.argsort(targets[order], kind="stable")], [np.count_nonzero(targets < 0)])
+        targets = np.array([ranges.find(suffixes[one][: sampling.core]) for one in order.tolist()])
+        hot = order[targets < 0]
         if sampling.reach == 1:
             yield _rows(_SPAN, merge_spans(places[hot]))
         else:
             yield _rows(_SEGMENT, places[hot], [lead_ins[one] + suffixes[one] for one in hot])
-        bounds = run_bounds(targets[order])
-        members = (order[start:end].tolist() for start, end in pairwise(bounds))
-        runs = [
-            Run.of([suffixes[i] for i in run], [lead_ins[i] for i in run], places[run, :3]).encode() for run in members
-        ]
-        yield _rows(_RUN, np.zeros((len(runs), 4), np.int64), runs, targets[order[bounds[:-1]]])
+        lot = suffixes, lead_ins, places[:, :3]
+        yield _send(lot, order[targets >= 0], targets[targets >= 0], hop, TaskContext.get().partitionId())
+
+
+def _relay(
+    batches: Iterator[pa.RecordBatch], core: int, ranges: Broadcast[_Ranges], hop: Hop
+) -> Iterator[pa.RecordBatch]:
+    """Merge the runs that have arrived for a group of ranges, and cut them for the next ``hop``."""
+    for number, parts in arrivals(batches):
+        if number < 0:
+            yield from parts
+            continue
+        for encoded in relay_lots(parts, "data"):
+            runs = list(map(Run.decode, encoded))
+            suffixes = [suffix for run in runs for suffix in run.suffixes]
+            firsts = list(accumulate((len(run.suffixes) for run in runs), initial=0))
+            order = [firsts[run] + index for run, index, _ in merge(runs)]
+            targets = np.array([ranges.value.find(suffixes[one][:core]) for one in order])
+            lot = suffixes, [one for run in runs for one in run.lead_ins], np.vstack([run.origins for run in runs])
+            yield _send(lot, np.array(order), targets, hop, number)
+
+
+def _send(lot: tuple, order: np.ndarray, targets: np.ndarray, hop: Hop, sender: int) -> pa.RecordBatch:
+    """Cut a lot of suffixes, lead-ins and origins into runs. ``order`` sorts it, and ``targets`` are in that order."""
+    suffixes, lead_ins, origins = lot
+    by_group = np.argsort(targets // hop.stride, kind="stable")
+    order, groups = order[by_group], targets[by_group] // hop.stride
+    bounds = run_bounds(groups)
+    members = (order[start:end].tolist() for start, end in pairwise(bounds))
+    runs = [Run.of([suffixes[i] for i in run], [lead_ins[i] for i in run], origins[run]).encode() for run in members]
+    return _rows(_RUN, np.zeros((len(runs), 4), np.int64), runs, hop.address(groups[bounds[:-1]], sender))
 
 
 def _merge_ranges(batches: Iterator[pa.RecordBatch], sampling: _Sampling) -> Iterator[pa.RecordBatch]:
     """Merge one range after another. Rows that are no runs come first, under negative numbers, and pass through."""
-    stretches = (
-        batch[start:end] for batch in batches for start, end in pairwise(run_bounds(np.maximum(batch["range"], -1)))
-    )
-    for number, parts in groupby(stretches, lambda stretch: stretch["range"][0].as_py()):
+    for number, parts in arrivals(batches):
         if number < 0:
             yield from parts
         else:

@@ -9,11 +9,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from footfall.llm import substrings, suffix_runs
+from footfall.llm import exchange, substrings, suffix_runs
 from footfall.llm.arrays import Ragged
 from footfall.llm.substrings import remove_repeated_substrings
 from footfall.llm.suffix_anchors import Anchors
 from footfall.llm.suffix_runs import Run, merge
+from footfall.scratch import materialize
 from tests.llm.corpus import documents, edited, keeps_clashing_columns, prose, with_clashing_columns
 
 STRINGS = st.lists(st.text("ab\0", max_size=24).map(str.encode), min_size=1, max_size=8).map(sorted)
@@ -102,5 +103,26 @@ def test_frequent_passages_take_further_sorts_and_lose_nothing(spark, large_clus
     assert len(reaches) > 1
 
 
+def test_runs_stay_long_with_more_ranges_than_a_lot_has_suffixes(spark, monkeypatch):
+    rng, hops, deliver = random.Random(4), [], exchange.Hop.deliver
+
+    def counting(hop, rows):
+        rows = materialize(rows, "runs")
+        sizes = [len(Run.decode(row.data).suffixes) for row in rows.where("range >= 0").collect()]
+        hops.append((hop.n_ranges, len(sizes), sum(sizes), deliver(hop, rows).rdd.getNumPartitions()))
+        return deliver(hop, rows)
+
+    monkeypatch.setattr(exchange, "FAN_OUT", 5)
+    monkeypatch.setattr(exchange.Hop, "deliver", counting)
+    monkeypatch.setattr(substrings, "_RUN_BYTES", 2500)
+    passages = [prose(rng, 20) for _ in range(200)]
+    rows = [(n, f"{prose(rng, 50)} {rng.choice(passages)} {prose(rng, 50)}") for n in range(400)]
+    result = remove_repeated_substrings(documents(spark, rows), 60, suffixes_per_range=96)
+    assert outcome(result) == Counter(by_brute_force(rows, 60))
+    assert len(hops) == 3
+    for n_ranges, n_runs, n_suffixes, n_tasks in hops:
+        assert n_ranges > 4 * 2500 / (60 + 52) and n_suffixes > 10 * n_runs and n_tasks >= n_ranges / 8
+
+
 def test_no_documents(spark):
     assert remove_repeated_substrings(documents(spark, [])).collect() == []
