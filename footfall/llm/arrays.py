@@ -75,8 +75,16 @@ class Ragged(NamedTuple):
 
     def take(self, indices: np.ndarray) -> "Ragged":
         sizes = self.sizes[indices]
+        if self.n_lists == 1:
+            return Ragged.of_sizes(np.tile(self.at(0), len(sizes)), sizes)
         return Ragged.of_sizes(self.values[ranges(self.bounds[indices], sizes)], sizes)
 
+    def in_parts(self) -> Iterator["Ragged"]:
+        """One or more parts with a bounded number of values. Each has all lists, with its share of their values."""
+        for start in range(0, max(len(self.values), 1), SLICE_BYTES):
+            values = self.values[start : start + SLICE_BYTES]
+            yield Ragged(values, np.clip(self.bounds - start, 0, len(values)))
+
     def sums(self) -> np.ndarray:
         running = np.cumulative_sum(self.values, include_initial=True)
         return running[self.bounds[1:]] - running[self.bounds[:-1]]
@@ -110,6 +118,12 @@ class Words(NamedTuple):
         starts, ends = edges.reshape(-1, 2).T.copy()
         return cls(data, starts, ends, np.searchsorted(starts, spaced.bounds))
 
+    @classmethod
+    def in_stretches(cls, text: pa.Array, byte_map: bytes) -> Iterator["Words"]:
+        """The words of one text, a bounded number at a time."""
+        is_separator = np.frombuffer(byte_map, np.uint8) == SPACE
+        return (cls.of(stretch, byte_map) for stretch in stretches(text, is_separator.take))
+
     def hashes(self) -> Ragged:
         """A 64-bit hash of every word, taken eight bytes at a time."""
         octets, lengths = octets_at(self.data), self.ends - self.starts

@@ -15,9 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import GOLDEN, Ragged, Words, byte_map, gram_hashes, mix
+from footfall.llm.arrays import GOLDEN, Ragged, byte_map, mix
 from footfall.llm.documents import IDENTITY, attach, identity
-from footfall.llm.set_join import TILE_BYTES, DifferenceBound, JoinMethod, group_similar
+from footfall.llm.join_method import DifferenceBound, JoinMethod
+from footfall.llm.set_join import TILE_BYTES, group_similar
+from footfall.llm.word_sets import Shingles, feature_sets
 from footfall.operators.frames import free_name
 from footfall.operators.joins import join_dimension
 from footfall.scratch import materialize
@@ -37,15 +39,17 @@ class ParitySketchJoin(JoinMethod):
         self.width = width
 
     def sets(self, texts: pa.Array) -> Ragged:
-        return gram_hashes(Words.of(texts, byte_map()).hashes(), self.width).distinct()
+        return feature_sets(texts, byte_map(), Shingles(self.width))
 
     def keys(self, sets: Ragged, bands: np.ndarray) -> tuple[Ragged, np.ndarray]:
         """The 64-bit blocks of each set's sketch, without the empty ones."""
-        band_size, owners = 1 << bands, sets.owners
+        band_size = 1 << bands
         n_blocks = np.maximum(_BLOCKS_PER_DIFFERENCE * self.allowed_difference(band_size, band_size), _LEAST_BLOCKS)
         n_blocks = n_blocks.astype(np.int64)
         sketches = Ragged.of_sizes(np.zeros(n_blocks.sum(), np.uint64), n_blocks)
-        np.bitwise_xor.at(sketches.values, sketches.bounds[owners] + _place(sets.values, n_blocks[owners]), sets.values)
+        for part in sets.in_parts():
+            owners, shingles = part.owners, part.values
+            np.bitwise_xor.at(sketches.values, sketches.bounds[owners] + _place(shingles, n_blocks[owners]), shingles)
         filled = np.flatnonzero(sketches.values)
         keys = Ragged(sketches.values[filled], np.searchsorted(filled, sketches.bounds))
         most_differing = self.allowed_difference(sets.sizes, np.minimum(self.largest_partner(sets.sizes), band_size))
@@ -54,9 +58,10 @@ class ParitySketchJoin(JoinMethod):
 
     def difference_bound(self, sets: Ragged) -> DifferenceBound:
         n_bits = 64 * (1 + _BITS_PER_SHINGLE * len(sets.values) // (64 * sets.n_lists))
-        bits = sets.owners * n_bits + _place(sets.values, n_bits)
         sketches = np.zeros((sets.n_lists, n_bits // 64), np.uint64)
-        np.bitwise_xor.at(sketches.ravel(), bits >> 6, np.uint64(1) << (bits & 63).view(np.uint64))
+        for part in sets.in_parts():
+            bits = part.owners * n_bits + _place(part.values, n_bits)
+            np.bitwise_xor.at(sketches.ravel(), bits >> 6, np.uint64(1) << (bits & 63).view(np.uint64))
         return lambda one, others: np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
 
 
@@ -71,6 +76,7 @@ def group_near_duplicates(
 
     A text that is null or has no words links with nothing. Nor does a row with a null ``doc_id``, whose
     component is null. Rows with the same ``doc_id`` each appear, in one component. Other columns are ignored.
+    A very long text is read in stretches, but its set, at 8 bytes a shingle, is held a few times over.
 
     Returns:
         Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` in its group.

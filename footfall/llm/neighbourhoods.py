@@ -49,6 +49,13 @@ def hub_members(entries: DataFrame, source: DataFrame, list_keys: KeyLister) ->
     computed from the rows of ``source`` where they are needed. Rows may be repeated. Should two sets have the
     same number, both go to the hubs of either.
     """
+    # A set with too few keys to spare any may share none with a similar set. All such sets of a band meet.
+    by_band = entries.where("spare < 0").select(-1 - F.pmod("entry", 2**BAND_BITS), F.shiftright("entry", BAND_BITS))
+    return key_hubs(entries, source, list_keys).select("hub", "number").union(by_band).distinct()
+
+
+def key_hubs(entries: DataFrame, source: DataFrame, list_keys: KeyLister) -> DataFrame:
+    """For the shared keys that a set cannot spare: their ``hub``, its ``number``, and its keys ``n_as_frequent``."""
     n_keys, n_tasks = entries.agg(total("n_keys")).first()[0], shuffle_partitions(entries)
     n_buckets = n_tasks * (1 + n_keys // (KEYS_PER_BUCKET * n_tasks))
     fraction = min(1.0, _SAMPLED_PER_BUCKET * n_buckets / max(n_keys, 1))
@@ -64,11 +71,9 @@ def hub_members(entries: DataFrame, source: DataFrame, list_keys: KeyLister) ->
     )
     spares = entries.groupBy("entry").agg(F.min("spare").alias("spare"))
     from_most_frequent = Window.partitionBy("entry").orderBy(F.desc("holders"), F.desc("hub"))
-    ranked = shared.join(spares, "entry").withColumn("rank", F.sum("n").over(from_most_frequent))
-    by_key = ranked.where(F.col("rank") > F.col("spare")).select("hub", "entry")
-    # A set with too few keys to spare any may share none with a similar set. All such sets of a band meet.
-    by_band = spares.where(F.col("spare") < 0).select(-1 - F.pmod("entry", 2**BAND_BITS), "entry")
-    return by_key.union(by_band).select("hub", F.shiftright("entry", BAND_BITS).alias("number")).distinct()
+    ranked = shared.join(spares, "entry").withColumn("n_as_frequent", F.sum("n").over(from_most_frequent))
+    number = F.shiftright("entry", BAND_BITS).alias("number")
+    return ranked.where(F.col("n_as_frequent") > F.col("spare")).select("hub", number, "n_as_frequent")
 
 
 def _find_hot_keys(source: DataFrame, list_keys: KeyLister, fraction: float) -> _HotKeys:

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import Ragged, Words, byte_map, gram_hashes, mix, slices, starts_run
+from footfall.llm.arrays import Ragged, Words, byte_map, gram_hashes, is_long, mix, slices, starts_run
 from footfall.llm.documents import bounded_sample, share, text_function
+from footfall.llm.word_sets import Shingles, feature_sets
 from footfall.operators.frames import use_all_cores
 from footfall.scratch import materialize
 from footfall.session import SMALL_BATCHES, fallback_settings
@@ -34,6 +35,8 @@ _SOFTENING = 0.05
 # A repetition counts as so many occurrences of its term, and the length of a text as so many per word.
 _REPETITION_WEIGHT, _LENGTH_WEIGHT = 8, 0.02
 
+_WORD_BYTES = byte_map(lower=False)
+
 # A word's shape keeps punctuation, and reduces every other byte to its kind.
 _KINDS = np.arange(256, dtype=np.uint64)
 _KINDS[ord("a") : ord("z") + 1], _KINDS[ord("A") : ord("Z") + 1] = ord("a"), ord("A")
@@ -107,7 +110,8 @@ def score_quality(docs: DataFrame, model: NeighbourModel) -> DataFrame:
     """Add ``score``, from 0 to 1: how strongly the nearest examples vouch for each whole ``text``.
 
     Every text is compared with every example, and all that tie for the last place vote. The score depends
-    on the text alone. One that is null, has no words or resembles no example scores 0.
+    on the text alone. One that is null, has no words or resembles no example scores 0. A very long one is
+    read in stretches, and only its word trigrams, at 8 bytes each, are held at once.
     """
     shared = share(docs.sparkSession, model)
     score = text_function(lambda texts: pa.array(shared.value.score(texts)), "double")
@@ -117,26 +121,40 @@ def score_quality(docs: DataFrame, model: NeighbourModel) -> DataFrame:
 
 def term_frequencies(texts: pa.Array) -> np.ndarray:
     """For each text and term, the square root of the term's occurrences per word."""
-    words = Words.of(texts, byte_map(lower=False))
-    hashes = words.hashes()
-    owners, n_words = hashes.owners, hashes.sizes
+    if is_long(texts):
+        counts, last_word = 0, []
+        for words in Words.in_stretches(texts, _WORD_BYTES):
+            hashes = words.hashes()
+            counts += _count_words(words, hashes)
+            counts[0, -1] += np.isin(hashes.values[:1], last_word).sum()
+            last_word = hashes.values[-1:] if len(hashes.values) else last_word
+        trigrams = feature_sets(texts, _WORD_BYTES, Shingles(3))
+    else:
+        hashes = (words := Words.of(texts, _WORD_BYTES)).hashes()
+        counts, trigrams = _count_words(words, hashes), gram_hashes(hashes, 3).distinct()
+    n_words = counts[:, :WORD_TERMS].sum(axis=1)
+    repeated_trigrams = np.maximum(n_words - 2 - trigrams.sizes, 0)
+    repetition = _REPETITION_WEIGHT * np.column_stack([repeated_trigrams, counts[:, -1]])
+    magnitude = np.minimum(np.frexp(n_words)[1], LENGTH_TERMS - 1)
+    length = _LENGTH_WEIGHT * n_words[:, None] * np.eye(LENGTH_TERMS)[magnitude]
+    terms = np.hstack([counts[:, :-1], length, repetition])
+    return np.sqrt(terms / np.maximum(n_words, 1)[:, None]).astype(np.float32)
+
+
+def _count_words(words: Words, hashes: Ragged) -> np.ndarray:
+    """For each text, the occurrences of each word term and of each shape term, and then its doubled words."""
+    owners, n_texts = hashes.owners, hashes.n_lists
 
     def counted(hashed: np.ndarray, n_terms: int) -> np.ndarray:
         cells = owners * n_terms + ((hashed >> 32) * n_terms >> 32).view(np.int64)
-        return np.bincount(cells, minlength=len(texts) * n_terms).reshape(-1, n_terms)
+        return np.bincount(cells, minlength=n_texts * n_terms).reshape(-1, n_terms)
 
     places = words.starts, (words.starts + words.ends) // 2, words.ends - 1
     first, middle, last = (_KINDS[words.data[at]] for at in places)
     length_class = np.minimum((words.ends - words.starts) // 4, 4).view(np.uint64)
     shapes = mix(first << 24 | middle << 16 | last << 8 | length_class)
-    trigrams = gram_hashes(hashes, 3)
-    repeated_trigrams = trigrams.sizes - trigrams.distinct().sizes
-    repeated_words = np.bincount(owners[~starts_run(hashes.values, owners)], minlength=len(texts))
-    repetition = _REPETITION_WEIGHT * np.column_stack([repeated_trigrams, repeated_words])
-    magnitude = np.minimum(np.frexp(n_words)[1], LENGTH_TERMS - 1)
-    length = _LENGTH_WEIGHT * n_words[:, None] * np.eye(LENGTH_TERMS)[magnitude]
-    counts = np.hstack([counted(hashes.values, WORD_TERMS), counted(shapes, SHAPE_TERMS), length, repetition])
-    return np.sqrt(counts / np.maximum(n_words, 1)[:, None]).astype(np.float32)
+    doubled = np.bincount(owners[~starts_run(hashes.values, owners)], minlength=n_texts)
+    return np.column_stack([counted(hashes.values, WORD_TERMS), counted(shapes, SHAPE_TERMS), doubled])
 
 
 def _packed_frequencies(texts: pa.Array) -> pa.Array:

@@ -5,66 +5,20 @@ them. Two sets that are already connected are never compared, so a group of near
 proportion to its size and yields one edge per member.
 """
 
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from fractions import Fraction
-from functools import partial
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import Ragged, mix, ranges, slices
-from footfall.llm.documents import IDENTITY, attach, identity
-from footfall.llm.graph import components, smallest_reachable
-from footfall.llm.neighbourhoods import BAND_BITS, hub_members
-from footfall.llm.tiles import tile_of, with_meetings
+from footfall.llm.documents import IDENTITY, identity
+from footfall.llm.graph import smallest_reachable
+from footfall.llm.hub_links import link_members
+from footfall.llm.join_method import DIGEST, JoinMethod, Keying
+from footfall.llm.neighbourhoods import hub_members
 from footfall.operators.frames import use_all_cores
 from footfall.operators.joins import join_dimension
 from footfall.scratch import materialize, materialize_result
 
-# A tile holds texts of about so many bytes. Each counts with some more than its own, which bounds their number.
-TILE_BYTES, _MEMBER_BYTES = 2**22, 2**11
-
-_SUMMARIES = (
-    "doc_id bigint, variant bigint, n_bytes int, size bigint, number bigint, check bigint, "
-    "entries array<struct<entry bigint, spare bigint, n_keys bigint>>"
-)
-_DIGEST = ("number", "check")
-
-DifferenceBound = Callable[[int, np.ndarray], np.ndarray]
-"""For one set of a tile and some others: a lower bound on the size of each symmetric difference."""
-
-
-class JoinMethod(ABC):
-    """How to find the sets whose Jaccard similarity reaches ``threshold``. Band b has the sizes up to 2**b."""
-
-    def __init__(self, threshold: float):
-        if not 0 < threshold <= 1:
-            raise ValueError("threshold must be above 0 and at most 1")
-        self.threshold = Fraction(threshold).limit_denominator(10**6)
-
-    @abstractmethod
-    def sets(self, texts: pa.Array) -> Ragged:
-        """Each text's set, as ascending unsigned 64-bit integers."""
-
-    @abstractmethod
-    def keys(self, sets: Ragged, bands: np.ndarray) -> tuple[Ragged, np.ndarray]:
-        """Each set's keys in the band given for it, and how many of them it can spare."""
-
-    @abstractmethod
-    def difference_bound(self, sets: Ragged) -> DifferenceBound:
-        """Prepare the filter for the sets of one tile."""
-
-    def largest_partner(self, sizes: np.ndarray) -> np.ndarray:
-        return sizes * self.threshold.denominator // self.threshold.numerator
-
-    def allowed_difference(self, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
-        """The largest symmetric difference at which sets of these sizes are similar."""
-        share = (1 - self.threshold) / (1 + self.threshold)
-        return (sizes + other_sizes) * share.numerator // share.denominator
+# A tile holds texts of about so many bytes.
+TILE_BYTES = 2**22
 
 
 def group_similar(docs: DataFrame, method: JoinMethod, tile_bytes: int = TILE_BYTES) -> DataFrame:
@@ -74,20 +28,20 @@ def group_similar(docs: DataFrame, method: JoinMethod, tile_bytes: int = TILE_BY
     same id have each other's links.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    spread = use_all_cores(texts, "doc_id")
+    spread, keying = use_all_cores(texts, "doc_id"), Keying(method)
 
     def steps() -> DataFrame:
         named = spread.select("doc_id", identity()[1], F.octet_length("text").alias("n_bytes"), "text")
-        summaries = materialize(named.mapInArrow(partial(_summarise, method=method), _SUMMARIES), "summaries")
+        summaries = keying.summarise(named)
         linkable = summaries.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
         first = F.min("doc_id").alias("id"), *(F.min_by(name, "doc_id").alias(name) for name in ("variant", "n_bytes"))
-        originals = materialize(linkable.groupBy(*_DIGEST).agg(*first, F.count("*").alias("n")), "originals")
-        copied = join_dimension(linkable.select("doc_id", *_DIGEST), originals.where("n > 1"), _DIGEST, counted_in="n")
+        originals = materialize(linkable.groupBy(*DIGEST).agg(*first, F.count("*").alias("n")), "originals")
+        copied = join_dimension(linkable.select("doc_id", *DIGEST), originals.where("n > 1"), DIGEST, counted_in="n")
         copies = copied.select(F.col("id").alias("a"), F.col("doc_id").alias("b")).where("a != b")
 
         entries, source = linkable.select(F.inline("entries")), spread.dropna().select("text")
-        members = hub_members(entries, source, partial(_list_keys, method=method)).join(originals, "number")
-        links = _link_members(_merge_hubs(members), texts, method, tile_bytes)
+        members = hub_members(entries, source, keying.list_keys).join(originals, "number")
+        links = link_members(_merge_hubs(members), texts, method, tile_bytes)
         labels = smallest_reachable(materialize(copies, "copies").union(links)).withColumnRenamed("node", "doc_id")
         labelled = join_dimension(summaries.select("doc_id", "size"), labels, ["doc_id"], "left")
         return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
@@ -95,47 +49,6 @@ def group_similar(docs: DataFrame, method: JoinMethod, tile_bytes: int = TILE_BY
     return materialize_result(docs.sparkSession, "groups", steps)
 
 
-class _Entries(NamedTuple):
-    """Some texts' sets, each entered in its own band and in those of the larger sets it could be similar to."""
-
-    sizes: np.ndarray
-    digests: list[np.ndarray]
-    numbers: Ragged
-    keys: Ragged
-    spare: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array, method: JoinMethod) -> "_Entries":
-        sets = method.sets(texts)
-        scrambled = mix(sets.values)
-        number, check = (Ragged(values, sets.bounds).sums() for values in (scrambled, mix(scrambled)))
-        number = (number >> (BAND_BITS + 1)).view(np.int64)
-        own_band, last_band = _band(sets.sizes), _band(method.largest_partner(sets.sizes))
-        bands = Ragged.of_sizes(ranges(own_band, last_band - own_band + 1), last_band - own_band + 1)
-        numbers = Ragged(number[bands.owners] << BAND_BITS | bands.values, bands.bounds)
-        keys, spare = method.keys(sets.take(bands.owners), bands.values)
-        return cls(sets.sizes, [number, check.view(np.int64)], numbers, keys, spare)
-
-
-def _summarise(batches: Iterator[pa.RecordBatch], method: JoinMethod) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch["text"]):
-            made = _Entries.of(batch["text"][part], method)
-            fields = made.numbers.values, made.spare, made.keys.sizes
-            entries = pa.StructArray.from_arrays(fields, ["entry", "spare", "n_keys"])
-            per_set = pa.ListArray.from_arrays(made.numbers.bounds, entries)
-            given = batch[part].drop_columns("text")
-            columns = [*given.columns, made.sizes, *made.digests, per_set]
-            yield pa.record_batch(columns, [*given.column_names, "size", *_DIGEST, "entries"])
-
-
-def _list_keys(batch: pa.RecordBatch, method: JoinMethod) -> tuple[np.ndarray, Ragged]:
-    parts = (_Entries.of(batch["text"][part], method) for part in slices(batch["text"]))
-    columns = zip(*((made.numbers.values, made.keys.values, made.keys.sizes) for made in parts))
-    entries, keys, n_keys = map(np.concatenate, columns)
-    return entries, Ragged.of_sizes(keys.view(np.int64), n_keys)
-
-
 def _merge_hubs(members: DataFrame) -> DataFrame:
     """Let each hub join the lowest one that any of its members is in, so that a group's sets travel only once.
 
@@ -146,73 +59,3 @@ def _merge_hubs(members: DataFrame) -> DataFrame:
     merged = members.groupBy("hub").agg(F.min("lowest").alias("merged"), F.count("*").alias("n")).where("n > 1")
     moved = join_dimension(members, materialize(merged, "hubs"), ["hub"], counted_in="n")
     return materialize(moved.select(F.col("merged").alias("hub"), *IDENTITY, "n_bytes").distinct(), "members")
-
-
-def _band(sizes: np.ndarray) -> np.ndarray:
-    return np.frexp(np.maximum(sizes, 1) - 1)[1].astype(np.int64)
-
-
-def _link_members(members: DataFrame, texts: DataFrame, method: JoinMethod, tile_bytes: int) -> DataFrame:
-    """Edges (``a``, ``b``) that connect every two similar sets of a hub.
-
-    A hub of several tiles is first tiled twice over, in unrelated ways, which connects a large group of near
-    copies across all its tiles. Only what is then outside the hub's main component has to meet every tile.
-    """
-    weight = F.sum(F.col("n_bytes").cast("bigint") + _MEMBER_BYTES)
-
-    def n_tiles(load: Column) -> Column:
-        return F.ceil(load / tile_bytes)
-
-    def compare(placed: DataFrame) -> DataFrame:
-        tasks = placed.select("hub", "low", "high", "tile", "id", "component", "text").groupBy("hub", "low", "high")
-        return materialize(tasks.applyInArrow(lambda rows: _compare(rows, method), "a bigint, b bigint"), "links")
-
-    hubs = materialize(members.groupBy("hub").agg(F.count("*").alias("n"), n_tiles(weight).alias("n_tiles")), "hubs")
-    members = _with_texts(materialize(join_dimension(members, hubs, ["hub"], counted_in="n"), "members"), texts)
-    tilings = members.withColumn("tiling", F.explode(F.sequence(F.lit(0), (F.col("n_tiles") > 1).cast("int"))))
-    tile = F.col("tiling") * F.col("n_tiles") + tile_of("n_tiles", "tiling", "id")
-    links = compare(tilings.withColumns({"tile": tile, "low": tile, "high": tile, "component": F.col("id")}))
-
-    crowded = members.where("n_tiles > 1")
-    if crowded.isEmpty():
-        return links
-    so_far = crowded.join(components(links).toDF("id", "component"), "id", "left")
-    so_far = materialize(so_far.withColumn("component", F.coalesce("component", "id")), "crowded")
-    loads = so_far.groupBy("hub", "component").agg(weight.alias("load"))
-    divided = loads.groupBy("hub").agg(
-        F.max_by("component", "load").alias("main"),
-        n_tiles(F.max("load")).alias("n_main"),
-        n_tiles(F.sum("load") - F.max("load")).alias("n_outer"),
-    )
-    unsettled = join_dimension(so_far, materialize(divided.where("n_outer > 0"), "divided"), ["hub"])
-    in_main = F.col("component") == F.col("main")
-    return links.union(compare(with_meetings(unsettled, "id", in_main, F.col("n_outer"), F.col("n_main"))))
-
-
-def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Sets travel as their texts, which take about half the bytes."""
-    found = attach(texts.dropna(), members, "member", "inner")
-    loaded = materialize(found.select("member.*", F.col("doc_id").alias("id"), "text"), "texts")
-    has_repeated_rows = loaded.count() > members.count()
-    return materialize(loaded.distinct(), "texts") if has_repeated_rows else loaded
-
-
-def _compare(rows: pa.Table, method: JoinMethod) -> pa.Table:
-    """Edges that merge the components of similar sets, within one tile or between two."""
-    sets, tiles, ids = method.sets(rows["text"].combine_chunks()), rows["tile"].to_numpy(), rows["id"].to_numpy()
-    sizes, component = sets.sizes, rows["component"].to_numpy().copy()
-    low, high = (np.flatnonzero(tiles == rows[side][0].as_py()) for side in ("low", "high"))
-    within_tile, least_difference, edges = rows["low"][0] == rows["high"][0], method.difference_bound(sets), []
-    for place, one in enumerate(low):
-        others = high[place + 1 :] if within_tile else high
-        others = others[component[others] != component[one]]
-        if not len(others):
-            continue
-        allowed = method.allowed_difference(sizes[others], sizes[one])
-        slack = allowed - np.maximum(least_difference(one, others), np.abs(sizes[others] - sizes[one]))
-        for other, most in zip(others[slack >= 0].tolist(), allowed[slack >= 0].tolist()):
-            if component[other] != component[one] and len(np.setxor1d(sets.at(one), sets.at(other), True)) <= most:
-                component[component == component[other]] = component[one]
-                edges.append((one, other))
-    a, b = ids[np.array(edges, np.intp).reshape(-1, 2).T]
-    return pa.table({"a": a, "b": b})

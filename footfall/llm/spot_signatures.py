@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import GOLDEN, WHITESPACE, Ragged, Words, byte_map, mix, ranges, starts_run
 from footfall.llm.documents import text_function
-from footfall.llm.set_join import TILE_BYTES, DifferenceBound, JoinMethod, group_similar
+from footfall.llm.join_method import DifferenceBound, JoinMethod
+from footfall.llm.set_join import TILE_BYTES, group_similar
+from footfall.llm.word_sets import feature_sets
 from footfall.operators.frames import free_name
 
 # Articles and forms of "to be" in English, German, French and Spanish.
@@ -48,23 +50,39 @@ class SpotRules:
 
     Lists and other languages have no anchors. So wherever ``window`` words in a row hold no anchor with a chain,
     one of them stands in: of those with the longest chain, the one whose signature is lowest. A shorter text is
-    one window, so only a text without words has no signature. The rule is the same at every length, so an edit
-    changes only the signatures around it.
+    one window. The rule is the same at every length, so an edit changes only the signatures around it. In a text of
+    nothing but punctuation, the runs of marks are the words, so only a blank text has no signature.
+
+    With ``window=None`` nothing stands in, and only anchors make signatures.
     """
 
     anchors: Sequence[str] = tuple(ANCHORS)
     stop_words: Sequence[str] = tuple(STOP_WORDS)
     distance: int = 1
     chain_length: int = 2
-    window: int = 5
+    window: int | None = 5
 
     def __post_init__(self):
-        if min(self.distance, self.chain_length, self.window) < 1:
+        if min(self.distance, self.chain_length, 1 if self.window is None else self.window) < 1:
             raise ValueError("distance, chain_length and window must be positive")
 
     def signatures(self, texts: pa.Array) -> Ragged:
-        """Each text's set of signatures, as ascending 48-bit hashes."""
-        words = Words.of(texts, _WORD_BYTES).hashes()
+        """Each text's set of signatures, as ascending 48-bit hashes. A very long text is read in stretches."""
+        sets = feature_sets(texts, _WORD_BYTES, self)
+        wordless, places = np.flatnonzero(sets.sizes == 0), np.arange(len(texts))
+        if not (self.window and len(wordless)):
+            return sets
+        places[wordless] = len(texts) + np.arange(len(wordless))
+        return Ragged.concatenate([sets, feature_sets(texts.take(wordless), byte_map(), self)]).take(places)
+
+    def n_settled(self, words: np.ndarray) -> int:
+        """How many of the first words open a window in which every chain is complete."""
+        content = np.flatnonzero(~_is_among(words, [*self.anchors, *self.stop_words]))
+        span = self.chain_length * self.distance
+        return content[-span] - (self.window or 1) + 1 if len(content) >= span else 0
+
+    def starting_in(self, words: Ragged, n_words: int | None = None) -> Ragged:
+        """The signatures of the anchors among the first ``n_words``, and of the windows that those open."""
         owners, is_anchor = words.owners, _is_among(words.values, self.anchors)
         is_content = ~is_anchor & ~_is_among(words.values, self.stop_words)
         content = np.append(words.values[is_content], np.uint64(0))
@@ -79,10 +97,10 @@ class SpotRules:
         # A rank is a signature with the number of its missing links above it. Anchors, at -1, win every window.
         ranks = (n_missing << 48 | mix(chains) >> 16).view(np.int64)
         is_spot = is_anchor & (n_missing < self.chain_length)
-        lowest = _window_minima(Ragged(np.where(is_spot, -1, ranks), words.bounds), self.window)
-        chosen = np.where(is_spot, ranks, lowest)
-        spots = np.flatnonzero((chosen >= 0) & starts_run(chosen, owners))
-        return Ragged(chosen[spots].view(np.uint64) & (2**48 - 1), np.searchsorted(spots, words.bounds)).distinct()
+        contenders = Ragged(np.where(is_spot, -1, ranks), words.bounds)
+        chosen = np.where(is_spot, ranks, _window_minima(contenders, self.window) if self.window else -1)
+        spots = np.flatnonzero(((chosen >= 0) & starts_run(chosen, owners))[:n_words])
+        return Ragged(chosen[spots].view(np.uint64) & (2**48 - 1), np.searchsorted(spots, words.bounds))
 
 
 class SpotMatcher(JoinMethod):
@@ -96,10 +114,7 @@ class SpotMatcher(JoinMethod):
         return self.rules.signatures(texts)
 
     def keys(self, sets: Ragged, bands: np.ndarray) -> tuple[Ragged, np.ndarray]:
-        """A set that must share ``n`` signatures with a partner can leave out any ``n - 1``."""
-        must_share = -(-sets.sizes * self.threshold.numerator // self.threshold.denominator)
-        in_band = mix(sets.values + np.repeat(bands.view(np.uint64) * GOLDEN, sets.sizes))
-        return Ragged(in_band, sets.bounds), must_share - 1
+        return self.element_keys(sets, bands)
 
     def difference_bound(self, sets: Ragged) -> DifferenceBound:
         _, signature, n_holders = np.unique(sets.values, return_inverse=True, return_counts=True)
@@ -147,7 +162,7 @@ def group_by_signatures(
 ) -> DataFrame:
     """Group the documents that are connected by fingerprints with a likeness of at least ``threshold``.
 
-    No link is missed. A text that is null or has no words links with nothing. Nor does a row with a null
+    No link is missed. A text that is null or blank links with nothing. Nor does a row with a null
     ``doc_id``, whose component is null. Rows with the same ``doc_id`` each appear, in one component.
 
     Returns:

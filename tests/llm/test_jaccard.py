@@ -5,10 +5,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from footfall.llm import neighbourhoods
+from footfall.llm import hub_links, neighbourhoods
 from footfall.llm.arrays import Ragged, mix
 from footfall.llm.jaccard import ParitySketchJoin, drop_near_duplicates, group_near_duplicates
 from footfall.llm.neighbourhoods import BAND_BITS, hub_members
+from footfall.llm.spot_signatures import group_by_signatures
 from tests.llm.corpus import (
     documents,
     edited,
@@ -80,6 +81,40 @@ def test_large_borderline_groups_equal_brute_force(spark, large_cluster, percent
     assert_same_rows(grouped, by_brute_force(rows, percent))
 
 
+@pytest.fixture
+def shipped(monkeypatch):
+    """The number of texts that each step has sent to its tiles."""
+    counts, compare = [], hub_links._compare_tiles
+
+    def counting(placed, method):
+        counts.append(placed.count())
+        return compare(placed, method)
+
+    monkeypatch.setattr(hub_links, "_compare_tiles", counting)
+    return counts
+
+
+@pytest.mark.parametrize("group, n_own", [(group_near_duplicates, 16), (group_by_signatures, 6)])
+def test_pages_of_one_template_cost_in_proportion_to_their_number(spark, shipped, group, n_own):
+    stem = "" if group is group_near_duplicates else "the big "
+    template, totals = numbered(f"{stem}t", 0, 5 * n_own), []
+    for size in (2000, 4000):
+        rows = [(n, f"{template} {numbered(f'{stem}own{n % (size - 50)}x', 0, n_own)} {n}") for n in range(size)]
+        grouped = group(documents(spark, rows), tile_bytes=2**18).select("doc_id", "component_id")
+        assert_same_rows(grouped, [(n, n % (size - 50)) for n in range(size)])
+        totals.append(sum(shipped) - sum(totals))
+    assert 2000 < totals[0] < 3 * 2000 and totals[1] < 2.1 * totals[0]
+
+
+def test_a_template_with_bodies_of_all_lengths_equals_brute_force(spark, large_cluster, shipped):
+    rng, template = random.Random(4), numbered("t", 0, 80)
+    texts = [f"{template} {numbered(f'own{n}x', 0, rng.randint(5, 30))}" for n in range(500)]
+    texts += [template, *(f"{text} more" for text in texts[:40]), *(edited(rng, template, 3) for _ in range(100))]
+    rows = list(enumerate(texts))
+    assert_same_rows(group_near_duplicates(documents(spark, rows), tile_bytes=25_000), by_brute_force(rows))
+    assert sum(shipped) < 8 * len(rows)
+
+
 def test_sets_meet_only_through_keys_that_they_cannot_spare(spark):
     def entry(number, spare, *keys):
         return number << BAND_BITS, spare, len(keys), mix(np.array(keys, np.uint64)).tobytes()

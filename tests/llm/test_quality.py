@@ -1,11 +1,14 @@
 import random
+import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from footfall.llm.quality import fit_quality_model, score_quality
+from footfall.llm.arrays import Words, byte_map, mix
+from footfall.llm.quality import N_TERMS, SHAPE_TERMS, WORD_TERMS, fit_quality_model, score_quality
 from footfall.llm.queries import is_held_out, quality_model, quality_scores
 from tests.llm.corpus import documents, keeps_clashing_columns, prose, with_clashing_columns
 from tests.support import frame
@@ -51,6 +54,43 @@ def test_scores_are_the_weighted_votes_of_the_nearest_examples(spark):
     assert keeps_clashing_columns(scored)
 
 
+def terms_by_hand(text):
+    words, counts = text.encode().split(), np.zeros(N_TERMS)
+    for word, hashed in zip(words, Words.of(pa.array(words), byte_map(lower=False)).hashes().values.tolist()):
+        kinds = re.sub(rb"[a-z\x80-\xff]", b"a", re.sub(rb"[A-Z]", b"A", re.sub(rb"[0-9]", b"0", word)))
+        shape = bytes([kinds[0], kinds[len(word) // 2], kinds[-1], min(len(word) // 4, 4)])
+        counts[(hashed >> 32) * WORD_TERMS >> 32] += 1
+        counts[WORD_TERMS + ((mix(np.array([int.from_bytes(shape)], np.uint64)).item() >> 32) * SHAPE_TERMS >> 32)] += 1
+    trigrams = list(zip(words, words[1:], words[2:]))
+    counts[WORD_TERMS + SHAPE_TERMS + len(words).bit_length()] = 0.02 * len(words)
+    counts[-2:] = 8 * (len(trigrams) - len(set(trigrams))), 8 * sum(one == other for one, other in pairwise(words))
+    return np.sqrt(counts / len(words))
+
+
+def test_scores_equal_those_of_a_space_built_by_hand(spark):
+    rows = corpus() + [(200, "so so so so, so so 4 U")]
+    labels = np.array([n % 2 or n % 10 == 0 for n in range(80)], int)
+    frequencies = np.array([terms_by_hand(text) for _, text in rows])
+    weighted = frequencies * (1 + np.log((1 + len(rows)) / (1 + np.count_nonzero(frequencies, axis=0))))
+    weighted /= np.linalg.norm(weighted, axis=1, keepdims=True)
+    latent = weighted @ np.linalg.svd(weighted[:80], full_matrices=False).Vh[:12].T
+    latent /= np.linalg.norm(latent, axis=1, keepdims=True)
+
+    docs = documents(spark, rows)
+    model = fit_quality_model(docs, frame(spark, enumerate(labels.tolist()), LABELS), n_dimensions=12)
+    scores = [row.score for row in sorted(score_quality(docs, model).collect())]
+    for score, cosines in zip(scores, latent @ latent[:80].T, strict=True):
+        nearest = np.argsort(-cosines)[:7]
+        weights = (cosines[nearest] / (1.05 - cosines[nearest])) ** 2
+        assert score == pytest.approx(np.average(labels[nearest], weights=weights), abs=1e-4)
+
+
+def test_all_neighbours_that_tie_for_the_last_place_vote(spark):
+    docs = documents(spark, [(n, "the same words") for n in range(5)] + [(5, "OTHER 123")])
+    model = fit_quality_model(docs, frame(spark, enumerate([1, 0, 0, 1, 0, 1]), LABELS), n_neighbours=2)
+    assert score_quality(docs, model).where("doc_id = 0").first().score == pytest.approx(0.4)
+
+
 def test_held_out_labels_do_not_reach_the_model(spark):
     labels = frame(spark, [(n, n % 2) for n in range(120)], "doc_id bigint, quality int")
     flipped = labels.withColumn("quality", (labels.quality + is_held_out().cast("int")) % 2)

@@ -6,6 +6,7 @@ from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -19,6 +20,7 @@ from footfall.llm.spot_signatures import (
     group_by_signatures,
     likeness,
 )
+from footfall.llm.successors import with_next_text
 from tests.llm.corpus import documents, edited, keeps_clashing_columns, prose, smallest_linked, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
@@ -35,11 +37,13 @@ def chain_hash(chain, chain_length):
 
 def signatures(text, rules=SpotRules()):
     words = re.findall(f"[^\\s{re.escape(string.punctuation)}]+", (text or "").encode().lower().decode(), re.ASCII)
-    chains = []
+    words, chains = words or (text or "").split(), []
     for at, word in enumerate(words):
         content = [later for later in words[at + 1 :] if later not in ANCHORS + STOP_WORDS]
         chains.append((word, *content[rules.distance - 1 :: rules.distance][: rules.chain_length]))
     anchored = {chain for chain in chains if chain[0] in ANCHORS and chain[1:]}
+    if rules.window is None:
+        return anchored
     windows = [chains[at : at + rules.window] for at in range(max(len(chains) - rules.window, 0) + 1)]
     return anchored | {
         min(window, key=lambda chain: (-len(chain), chain_hash(chain, rules.chain_length)))
@@ -49,7 +53,7 @@ def signatures(text, rules=SpotRules()):
 
 
 @settings(deadline=None)
-@given(st.lists(TEXT | st.none(), max_size=4), st.integers(1, 2), st.integers(1, 3), st.integers(1, 12))
+@given(st.lists(TEXT | st.none(), max_size=4), st.integers(1, 2), st.integers(1, 3), st.integers(1, 12) | st.none())
 def test_hashed_signatures_are_those_of_the_chains_themselves(texts, distance, chain_length, window):
     for rules in (SpotRules(), SpotRules(distance=distance, chain_length=chain_length, window=window)):
         hashed, chains = rules.signatures(pa.array(texts, pa.string())), [signatures(text, rules) for text in texts]
@@ -103,6 +107,9 @@ def test_likeness_ignores_the_frame_of_a_page(spark):
         (long, long, 1.0),
         (story, None, 0.0),
         (None, "", 1.0),
+        ("?! ...", "?!\n...", 1.0),
+        ("?! ...", "---", 0.0),
+        ("---", "", 0.0),
     ]
     pairs = with_clashing_columns(frame(spark, cases, "text string, other string, expected double"))
     compared = compare_texts(pairs, other="other")
@@ -130,6 +137,14 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, large_cluster):
     assert_same_rows(grouped, expected)
 
 
+@pytest.mark.parametrize("rows", [[], [(2**63 - 1, "alone")], [(-1, None), (3, "a"), (3, "a"), (3, "b"), (None, "c")]])
+def test_each_document_is_paired_with_the_next_and_the_last_with_the_first(spark, rows):
+    docs, texts = with_clashing_columns(documents(spark, rows[::-1])), [text or "" for _, text in rows]
+    paired = with_next_text(docs, docs.selectExpr("doc_id", "doc_id AS component_id"))
+    ids = [doc_id for doc_id, _ in rows]
+    assert_same_rows(paired, zip(ids, texts, texts[1:] + texts[:1], ids))
+
+
 def test_no_documents(spark):
     assert compare_texts(documents(spark, []), same="text").collect() == []
     assert group_by_signatures(documents(spark, [])).collect() == []
