@@ -13,17 +13,17 @@ only to the tiles in which it has a candidate whose sketch is not plainly too fa
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.documents import bounded_sample, share
 from footfall.llm.graph import smallest_reachable
+from footfall.llm.pivots import N_PROBES, IndexSettings, Pivots, unit
 from footfall.llm.tiles import with_meetings
 from footfall.operators.frames import shuffle_partitions, union_all
 from footfall.operators.joins import join_dimension
@@ -35,66 +35,6 @@ _MEETING = (*_LIST, "low", "high")
 _POSTING = ("number", "tile", "pivots")
 _FOUND = "number bigint, a bigint, b bigint, n_links bigint"
 
-# The signs in a sketch, and the chance that they rule out a pair which lies just at the threshold.
-_SKETCH_BITS, _SKETCH_MISS_RATE = 128, 1e-6
-
-# So many cosines with pivots are held at a time: 16 MiB.
-_BLOCK_CELLS = 2**21
-
-
-@dataclass(frozen=True)
-class IndexSettings:
-    """The shape of the index. The defaults find about 99% of the pairs at a cosine of 0.98.
-
-    Attributes:
-        n_pivots: The size of the sample from which the pivots are taken, and so the bound on their number.
-        n_nearest: How many pivots describe a vector.
-        n_shared: How many of them two vectors must share to be compared.
-        tile_rows: The vectors of a list that a task holds at once, on each side.
-    """
-
-    n_pivots: int = 2048
-    n_nearest: int = 7
-    n_shared: int = 3
-    tile_rows: int = 1024
-
-    def __post_init__(self):
-        if not 1 <= self.n_shared <= self.n_nearest <= self.n_pivots or self.tile_rows < 1:
-            raise ValueError("Need 1 <= n_shared <= n_nearest <= n_pivots, and tile_rows of at least 1")
-
-
-@dataclass(frozen=True)
-class Pivots:
-    """Reference points for vectors of each dimension."""
-
-    sampled: dict[int, np.ndarray]
-    n_nearest: int
-
-    @classmethod
-    def of(cls, sample: pa.Array, threshold: float, n_nearest: int) -> "Pivots":
-        """Pivots are kept well apart. Among near copies of one pivot, noise would decide which are the nearest."""
-        closest, sampled = math.cos(min(2.5 * math.acos(threshold), math.pi / 3)), {}
-        for _, vectors in _by_dimension(sample):
-            kept = np.ones(len(vectors), bool)
-            for one in range(len(vectors)):
-                if kept[one]:
-                    kept[one + 1 :] &= vectors[one + 1 :] @ vectors[one] < closest
-            sampled[vectors.shape[1]] = vectors[kept]
-        return cls(sampled, n_nearest)
-
-    def describe(self, embeddings: pa.Array) -> pa.Array:
-        """The numbers of each vector's nearest pivots, nearest first."""
-        nearest = np.zeros((len(embeddings), self.n_nearest), np.int32)
-        for rows, vectors in _by_dimension(embeddings):
-            # Where the sample has too few pivots, all vectors share the missing ones.
-            sampled = self.sampled.get(vectors.shape[1], vectors[:0])
-            pivots = np.pad(sampled, ((0, max(self.n_nearest - len(sampled), 0)), (0, 0)))
-            for block in np.array_split(np.arange(len(rows)), 1 + len(rows) * len(pivots) // _BLOCK_CELLS):
-                distances = -(vectors[block] @ pivots.T)
-                chosen = np.argpartition(distances, self.n_nearest - 1)[:, : self.n_nearest]
-                nearest[rows[block]] = np.take_along_axis(chosen, np.take_along_axis(distances, chosen, 1).argsort(), 1)
-        return pa.ListArray.from_arrays(self.n_nearest * np.arange(len(embeddings) + 1), nearest.ravel())
-
 
 def link_near_duplicates(
     vectors: DataFrame, threshold: float = 0.98, index: IndexSettings = IndexSettings()
@@ -102,8 +42,9 @@ def link_near_duplicates(
     """Link the rows (``vec_id``, ``embedding``, ``label``) with equal labels and a cosine of at least ``threshold``.
 
     Cosines are computed in double precision. No pair below the threshold is linked, and equal vectors always
-    are. Every row is indexed; only the pivots come from a sample. The links within a dense group are counted
-    tile by tile, and never listed.
+    are. Every row is indexed; only the pivots come from a sample, and of two that are equally near, the one drawn
+    first counts as the nearer. The default ``index`` finds about 99% of the links, and ``pivots.EXACT`` all. The
+    links within a dense group are counted tile by tile, and never listed.
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero or has a component
     that is null or not finite. Vectors of different lengths do not link. Rows with the same ``vec_id`` each
@@ -123,7 +64,8 @@ def link_near_duplicates(
         by_content = rows.dropna(subset=_DIGEST).groupBy(*_DIGEST)
         distinct = by_content.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), *content)
         distinct = materialize(distinct.withColumn("number", F.monotonically_increasing_id()), "vectors")
-        candidates = _candidates(_describe(distinct, threshold, index), threshold, index)
+        pivots = _fit_pivots(distinct, threshold, index)
+        candidates = _candidates(_describe(distinct, pivots), replace(index, n_pivots=None, n_nearest=pivots.n_nearest))
         found = materialize(_links(candidates, distinct, threshold, index), "found")
         partners = found.groupBy("number").agg(F.sum("n_links").alias("n_links"))
         n_links = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
@@ -149,40 +91,43 @@ def _is_usable() -> Column:
     return F.isnotnull("vec_id") & F.isnotnull("label") & finite & F.exists("embedding", lambda value: value != 0)
 
 
-def _describe(distinct: DataFrame, threshold: float, index: IndexSettings) -> DataFrame:
-    """Each vector's ``number``, ``label``, ``dimension``, nearest ``pivots`` and ``sketch``."""
-    sample = bounded_sample(distinct, index.n_pivots, *_DIGEST).toArrow()["embedding"]
-    pivots = share(distinct.sparkSession, Pivots.of(sample.combine_chunks(), threshold, index.n_nearest))
+def _fit_pivots(distinct: DataFrame, threshold: float, index: IndexSettings) -> Pivots:
+    n_pivots = index.pivots_for(distinct.count())
+    sample = bounded_sample(distinct, n_pivots + N_PROBES, *_DIGEST).toArrow()["embedding"]
+    return Pivots.fit(sample.combine_chunks(), n_pivots, threshold, index)
+
+
+def _describe(distinct: DataFrame, pivots: Pivots) -> DataFrame:
+    """Each vector's ``number``, ``label``, ``dimension``, nearest ``pivots``, ``sketch`` and its ``tolerance``."""
+    shared = share(distinct.sparkSession, pivots)
 
-    @F.arrow_udf("array<int>")
-    def nearest(embeddings: pa.Array) -> pa.Array:
-        return pivots.value.describe(embeddings)
+    @F.arrow_udf("pivots array<int>, sketch array<bigint>, tolerance int")
+    def describe(embeddings: pa.Array) -> pa.Array:
+        return shared.value.describe(embeddings)
 
-    sketch = F.arrow_udf(_sketches, "array<bigint>")("embedding").alias("sketch")
-    columns = F.size("embedding").alias("dimension"), nearest("embedding").alias("pivots"), sketch
-    return materialize(distinct.select("number", "label", *columns), "permutations")
+    described = distinct.withColumns({"dimension": F.size("embedding"), "description": describe("embedding")})
+    return materialize(described.select("number", "label", "dimension", "description.*"), "permutations")
 
 
 @leaves_only_its_result
-def _candidates(described: DataFrame, threshold: float, index: IndexSettings) -> DataFrame:
+def _candidates(described: DataFrame, index: IndexSettings) -> DataFrame:
     """A row for each vector and each meeting of tiles in which it has a candidate."""
     n_tiles = (F.ceil(n / index.tile_rows) for n in (F.col("n") - F.col("n_passive"), F.col("n_passive")))
     postings = with_meetings(_postings(described, index), "number", F.col("skipped") == F.col("most_skipped"), *n_tiles)
-    max_bits = _max_differing_bits(threshold)
 
     def shortlist(batch: pa.RecordBatch) -> pa.RecordBatch:
-        *posting, sketch = batch["members"].flatten().flatten()
+        *posting, sketch, tolerance = batch["members"].flatten().flatten()
         tiles, pivots, sketches = posting[1].to_numpy(), _matrix(posting[2]), _matrix(sketch).view(np.uint64)
         bounds = np.cumulative_sum(batch["members"].value_lengths().to_numpy(), include_initial=True)
-        kept = np.zeros(len(tiles), bool)
+        tolerances, kept = tolerance.to_numpy().astype(np.uint8), np.zeros(len(tiles), bool)
         for (start, end), *task in zip(pairwise(bounds), *_tasks(batch)):
-            members = tiles[start:end], pivots[start:end], sketches[start:end]
-            kept[start + _shortlist(*members, *task, max_bits, index.n_shared)] = True
+            members = tiles[start:end], pivots[start:end], sketches[start:end], tolerances[start:end]
+            kept[start + _shortlist(*members, *task, index.n_shared)] = True
         meetings = batch.select(_MEETING).take(np.repeat(np.arange(len(batch)), np.diff(bounds))[kept])
         return pa.record_batch([*meetings.columns, *(one.filter(kept) for one in posting)], [*_MEETING, *_POSTING])
 
     schema = postings.select(*_MEETING, *_POSTING).schema
-    return _gather(postings, "sketch").mapInArrow(lambda batches: map(shortlist, batches), schema)
+    return _gather(postings, "sketch", "tolerance").mapInArrow(lambda batches: map(shortlist, batches), schema)
 
 
 def _links(candidates: DataFrame, distinct: DataFrame, threshold: float, index: IndexSettings) -> DataFrame:
@@ -224,7 +169,10 @@ def _postings(described: DataFrame, index: IndexSettings) -> DataFrame:
         places = F.sequence(F.col("last") + 1, F.lit(index.n_nearest - index.n_shared + depth - 1))
         rows = rows.withColumn("last", F.explode(places)).withColumn("prefix", longer).withColumn("skipped", skipped)
         sizes = materialize(_list_sizes(rows), "lists")
-        sized, too_long = join_dimension(rows, sizes, _LIST, counted_in="n"), F.col("n") > index.tile_rows
+        # Dividing a list repeats its postings about so often. Up to half as many tiles are cheaper than that.
+        n_sublists = (index.n_nearest - index.n_shared + depth + 1) / (depth + 1)
+        too_long = F.col("n") > index.tile_rows * max(1, n_sublists // 2)
+        sized = join_dimension(rows, sizes, _LIST, counted_in="n")
         if depth == index.n_shared or sizes.where(too_long).isEmpty():
             break
         sized = materialize(sized, "postings")
@@ -247,36 +195,20 @@ def _list_sizes(postings: DataFrame) -> DataFrame:
     return sizes.where(F.col("n") > F.greatest("n_passive", F.lit(1)))
 
 
-def _sketches(embeddings: pa.Array) -> pa.Array:
-    """On which side of each of some fixed random planes each vector lies, as words of 64 bits."""
-    words = np.zeros((len(embeddings), _SKETCH_BITS // 64), np.int64)
-    for rows, vectors in _by_dimension(embeddings):
-        planes = np.random.RandomState(0).normal(size=(vectors.shape[1], _SKETCH_BITS))
-        words[rows] = np.packbits(vectors @ planes > 0, axis=1).view(np.int64)
-    return pa.ListArray.from_arrays(words.shape[1] * np.arange(len(words) + 1), words.ravel())
-
-
-def _max_differing_bits(threshold: float) -> int:
-    """A random plane parts two vectors with a chance of their angle over pi, so the differing bits are binomial."""
-    parted = math.acos(threshold) / math.pi
-    chances = (math.comb(_SKETCH_BITS, n) * parted**n * (1 - parted) ** (_SKETCH_BITS - n) for n in range(_SKETCH_BITS))
-    return sum(total < 1 - _SKETCH_MISS_RATE for total in accumulate(chances))
-
-
 def _shortlist(
     tiles: np.ndarray,
     pivots: np.ndarray,
     sketches: np.ndarray,
+    tolerances: np.ndarray,
     prefix: list[int],
     low: int,
     high: int,
-    max_bits: int,
     n_shared: int,
 ) -> np.ndarray:
-    """The members of a meeting that this list pairs with one whose sketch differs in at most ``max_bits``."""
+    """The members of a meeting that this list pairs with one whose sketch is within the tolerance of either."""
     left, right = np.flatnonzero(tiles == low), np.flatnonzero(tiles == high)
     differing = sum(np.bitwise_count(word[left, None] ^ word[right]) for word in sketches.T)
-    close = (differing <= max_bits) & (left[:, None] != right)
+    close = (differing <= np.maximum(tolerances[left, None], tolerances[right])) & (left[:, None] != right)
     if not close.any():
         return left[:0]
     rows, columns = close.any(axis=1), close.any(axis=0)
@@ -299,7 +231,7 @@ def _verify(
 ) -> pa.RecordBatch:
     """Count the links that this list is responsible for, within one tile or between two."""
     numbers, tiles, ids, copies = (members.field(name).to_numpy() for name in ("number", "tile", "id", "copies"))
-    pivots, vectors = _matrix(members.field("pivots")), _unit(_matrix(members.field("embedding")))
+    pivots, vectors = _matrix(members.field("pivots")), unit(_matrix(members.field("embedding")))
     left, right = np.flatnonzero(tiles == low), np.flatnonzero(tiles == high)
 
     linked = _retrieved(pivots[left], pivots[right], prefix, n_shared)
@@ -327,17 +259,3 @@ def _roots(adjacent: np.ndarray) -> np.ndarray:
 
 def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-def _by_dimension(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length of vector, the rows that have it and their unit vectors."""
-    dimensions = pc.list_value_length(embeddings).to_numpy()
-    for dimension in np.unique(dimensions):
-        rows = np.flatnonzero(dimensions == dimension)
-        yield rows, _unit(embeddings.take(rows).flatten().to_numpy().reshape(-1, dimension))
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    # Scaling by a power of two is exact, and keeps the squares of huge and tiny components in range.
-    vectors = np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

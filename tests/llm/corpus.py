@@ -1,8 +1,11 @@
 """Small made-up corpora."""
 
+import math
 import random
 import re
 
+import numpy as np
+
 from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string"
@@ -53,3 +56,17 @@ def smallest_linked(ids, links) -> dict:
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
     return {one: min(group) for one, group in groups.items()}
+
+
+def at_cosine(rng, vectors, cosine):
+    vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    noise = rng.normal(size=vectors.shape)
+    noise -= vectors * (noise * vectors).sum(axis=1, keepdims=True)
+    return cosine * vectors + math.sqrt(1 - cosine**2) * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+
+
+def links_by_brute_force(vectors, labels):
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(unit), dtype=bool)
+    smallest = smallest_linked(range(len(unit)), np.argwhere(linked).tolist())
+    return [(one, int(linked[one].sum()), smallest[one], smallest[one] == one) for one in range(len(unit))]

@@ -1,29 +1,17 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 
 from footfall.llm import embeddings
-from footfall.llm.embeddings import IndexSettings, link_near_duplicates
-from tests.llm.corpus import smallest_linked, with_clashing_columns
+from footfall.llm.embeddings import link_near_duplicates
+from footfall.llm.pivots import EXACT, IndexSettings, Pivots
+from tests.llm.corpus import at_cosine, links_by_brute_force, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
 
 VECTORS = "vec_id bigint, embedding array<double>, label int"
 
 
-def at_cosine(rng, vectors, cosine):
-    vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    noise = rng.normal(size=vectors.shape)
-    noise -= vectors * (noise * vectors).sum(axis=1, keepdims=True)
-    return cosine * vectors + math.sqrt(1 - cosine**2) * noise / np.linalg.norm(noise, axis=1, keepdims=True)
-
-
-def by_brute_force(vectors, labels):
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (unit @ unit.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(unit), dtype=bool)
-    smallest = smallest_linked(range(len(unit)), np.argwhere(linked).tolist())
-    return [(one, int(linked[one].sum()), smallest[one], smallest[one] == one) for one in range(len(unit))]
-
-
 def table(spark, vectors, labels):
     return frame(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()), VECTORS)
 
@@ -35,7 +23,7 @@ def test_recall_at_the_threshold_and_in_a_dense_group_without_a_false_link(spark
     vectors = np.vstack([base, at_cosine(rng, base[:1000], 0.9801), at_cosine(rng, base[1000:], 0.9799), dense])
     labels = np.zeros(len(vectors), int)
     found = np.array(sorted(tuples(link_near_duplicates(table(spark, vectors, labels)))))[:, 1]
-    true = np.array(by_brute_force(vectors, labels))[:, 1]
+    true = np.array(links_by_brute_force(vectors, labels))[:, 1]
     assert (found <= true).all()
     assert found[:3000].sum() >= 0.97 * true[:3000].sum() > 0
     assert found[3000:].sum() >= 0.97 * true[3000:].sum() > 0
@@ -47,9 +35,8 @@ def test_dividing_lists_and_tiling_them_counts_every_link_once(spark, large_clus
     vectors[:30], labels = vectors[30:60], rng.integers(2, size=240)
     # With as many nearest pivots as there are, every pair is a candidate and is on many lists.
     settings = IndexSettings(n_pivots=4, n_nearest=4, n_shared=2, tile_rows=16)
-    assert_same_rows(
-        link_near_duplicates(table(spark, vectors, labels), index=settings), by_brute_force(vectors, labels)
-    )
+    linked = link_near_duplicates(table(spark, vectors, labels), index=settings)
+    assert_same_rows(linked, links_by_brute_force(vectors, labels))
 
 
 def test_vectors_travel_only_to_the_list_that_pairs_them(spark, monkeypatch):
@@ -66,6 +53,40 @@ def test_vectors_travel_only_to_the_list_that_pairs_them(spark, monkeypatch):
     assert sent == [40] and linked.where("n_links = 1").count() == 40
 
 
+def test_the_index_stays_selective_when_all_vectors_share_a_direction(spark, monkeypatch):
+    rng, n_postings, gather = np.random.default_rng(4), [], embeddings._gather
+
+    def counting(postings, *columns):
+        n_postings[-1] += postings.count()
+        return gather(postings, *columns)
+
+    monkeypatch.setattr(embeddings, "_gather", counting)
+    for size in (10_000, 40_000):
+        # Any two of these have a cosine near 0.9, so only the planted pairs link.
+        base = at_cosine(rng, np.ones((size, 64)), math.sqrt(0.9))
+        vectors = np.vstack([base, at_cosine(rng, base[:500], 0.9805)])
+        n_postings.append(0)
+        linked = link_near_duplicates(table(spark, vectors, np.zeros(len(vectors), int))).where("NOT kept")
+        found = tuples(linked.select("vec_id", "component_id"))
+        assert len(found) >= 0.95 * 500 and all(one == size + other for one, other in found)
+    assert n_postings[1] < 6 * n_postings[0]
+
+
+def test_the_exact_setting_misses_nothing(spark):
+    rng = np.random.default_rng(5)
+    vectors, labels = at_cosine(rng, np.ones((2500, 64)), 0.9845), np.zeros(2500, int)
+    expected = links_by_brute_force(vectors, labels)
+    assert 1000 < sum(n_links for _, n_links, _, _ in expected) < 100_000
+    assert_same_rows(link_near_duplicates(table(spark, vectors, labels), index=EXACT), expected)
+
+
+def test_of_equally_near_pivots_the_first_drawn_come_first():
+    axes = np.eye(40)
+    pivots = Pivots.fit(pa.array(axes[:30].tolist()), 30, 0.98, IndexSettings(min_recall=0))
+    described = pivots.describe(pa.array([axes[20], 3 * axes[20] + 0.1 * axes[35], axes[39]]))
+    assert described.field("pivots").to_pylist() == [[20, *range(6)], [20, *range(6)], list(range(7))]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(10 + number, vector, 0) for number, vector in enumerate(odd + odd)]
