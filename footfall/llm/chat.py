@@ -95,10 +95,12 @@ def format_conversations(
     """Render the rows (``conv_id``, ``turn``, ``role``, ``text``) of each conversation, in the order of ``turn``.
 
     A conversation gives one row. One of more than ``part_bytes`` gives several, cut between turns, whose texts
-    in the order of ``first_turn`` make up the whole; so no task ever holds more than a part of it.
+    in the order of ``first_turn`` make up the whole; so no task ever holds more than a part of it. A very long turn
+    is never cut, and makes its part that much larger.
 
     A null role or text is empty. Null turns come last, and ties are ordered by role and then text. Repeated
-    rows are all rendered. Rows with a null ``conv_id`` form one conversation. Other columns are ignored.
+    rows are all rendered. Rows with a null ``conv_id`` form one conversation. Bytes that are not UTF-8 become
+    U+FFFD, and other columns are ignored.
 
     Returns:
         ``conv_id``, ``first_turn`` (the turns before this part), ``n_turns``, ``text``, ``loss_spans`` (the ranges
@@ -108,7 +110,7 @@ def format_conversations(
         raise ValueError("part_bytes must be positive")
     template.compile()
     key = F.coalesce(F.col("conv_id").cast("bigint").cast("string"), F.lit("")).alias("key")
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text"))
     size = F.octet_length("role") + F.octet_length("text").cast("bigint") + _TURN_BYTES
     rows = turns.select(key, F.isnull("turn").alias("unnumbered"), "turn", role, text).withColumn("size", size)
     parts = _divide(rows, part_bytes).groupBy("key", "part").agg(

@@ -22,7 +22,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
 
     Rows equal in ``doc_id`` and ``text`` are one document, and all get its result. Different texts under
     one ``doc_id`` are ordered by their hash. Texts that are null, empty or shorter than a window stay as
-    they are, and no row is dropped.
+    they are, and no row is dropped. A very long text is split and joined within one task, which needs room for
+    its lines and their windows.
 
     Returns:
         The rows of ``docs`` with the remaining ``text``, and ``n_lines_removed``.

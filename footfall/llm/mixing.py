@@ -96,8 +96,9 @@ def plan_mix(
     source misses its target by at most half a document. The same input and seed give the same mix.
 
     A null source is a source of its own. A null or negative size or weight counts as 0, and a source of
-    size or weight 0 gets nothing. Rows equal in ``doc_id`` and ``text`` each count, and are taken together.
-    No rows give an empty mix.
+    size or weight 0 gets nothing. Rows equal in ``doc_id`` and ``text`` cannot be told apart. They are taken
+    together, like one document of their total size, so the miss can be half of that. A very long text is counted
+    whole, and is taken or left like any other. No rows give an empty mix.
     """
     if not budgets or min(budgets) < 0 or max_repeats < 1:
         raise ValueError("budgets must not be negative, and max_repeats must be at least 1")

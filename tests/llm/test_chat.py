@@ -1,13 +1,16 @@
 """All conversations here are made up."""
 
+import hashlib
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from footfall.llm.chat import TURN_TAGS, ChatTemplate, format_conversations, read_tagged_turns, unescape
+from footfall.llm.chat_audit import audit_conversations
 from footfall.llm.templates import TemplateError, Turn
 from tests.llm.corpus import with_clashing_columns
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 LOOP = "{%% for message in messages %%}%s{%% endfor %%}"
@@ -114,3 +117,26 @@ def test_a_long_conversation_comes_in_parts_that_make_up_the_whole(spark, either
         assert "".join(part.text for part in own) == render(NUMBERED, [("user", text) for text in texts])[0]
         assert [part.text[start:end] for part in own for start, end in part.loss_spans] == texts
         assert {part.is_whole for part in own} == {conv == 2}
+
+
+def test_the_audit_of_whole_and_divided_conversations_equals_digests_of_the_input(spark):
+    said = {
+        1: [(("user", "assistant")[n % 2], f"{n} é😀 </turn> \\") for n in range(40)],
+        2: [("assistant", "<says>"), ("user", ""), ("assistant", "ok")],
+    }
+    rows = [(conv_id, turn, *own) for conv_id, turns in said.items() for turn, own in enumerate(turns)]
+    expected = []
+    for conv_id, turns in said.items():
+        spoken = "".join(f"{role}\n{text}\n" for role, text in turns)
+        masked = "".join(text for role, text in turns if role == "assistant")
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (spoken, masked)]
+        n_escapes = 5 * spoken.count("<") + spoken.count("\\")
+        n_chars = len(spoken) + len(turns) * (len("<turn><says></turn>") - 1) + n_escapes
+        expected.append((conv_id, len(turns), digests[0], len(masked), digests[1], n_chars))
+    assert_same_rows(audit_conversations(format_conversations(frame(spark, rows, TURNS), part_bytes=500)), expected)
+
+
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
+    # Role and text are corrupted on purpose.
+    turns = spark.sql("SELECT 1 conv_id, 0 turn, cast(x'ff' AS string) role, cast(x'61c3' AS string) text")
+    assert read_tagged_turns(format_conversations(turns).first().text) == [("\ufffd", "a\ufffd")]

@@ -48,5 +48,11 @@ def test_a_corpus_with_a_frequent_footer_equals_a_sequential_pass(spark, large_c
     assert_same_rows(remove_repeated_lines(documents(spark, rows[::-1])), list(by_brute_force(rows)))
 
 
+def test_of_two_texts_under_one_id_the_same_one_keeps_a_passage_in_any_order(spark):
+    rows = [(1, "a\nb\nc\nfirst"), (1, "a\nb\nc\nsecond")]
+    one, other = (sorted(remove_repeated_lines(documents(spark, own)).collect()) for own in (rows, rows[::-1]))
+    assert one == other and sorted(row.n_lines_removed for row in one) == [0, 3]
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []

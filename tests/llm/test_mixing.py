@@ -67,5 +67,13 @@ def test_the_mix_does_not_depend_on_the_order_of_rows(spark):
     assert_same_rows(one, other)
 
 
+def test_repeated_rows_are_taken_together_like_one_document(spark):
+    rows = [(1, "five words in a row", "same")] * 100 + [(n, "five words in a row", "distinct") for n in range(100)]
+    mix = plan_mix(frame(spark, rows, SOURCED), cycling_weights(1), [1.4, 1.6], max_repeats=2)
+    for budget, together in ((1.4, 500), (1.6, 1000)):
+        taken = mix.ledger(budget).groupBy("source").sum("taken")
+        assert_same_rows(taken, [("same", together), ("distinct", round(500 * budget))])
+
+
 def test_no_documents(spark):
     assert plan_mix(frame(spark, [], SOURCED), cycling_weights(1)).documents(1.0).collect() == []
