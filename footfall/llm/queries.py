@@ -68,7 +68,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in a repeated string of 400 bytes, with a digest of what remains."""
+    """How much of each document lies in a repeated string of 400 bytes, with a digest of what remains.
+
+    The digest is that of the raw bytes. In the remaining ``text``, what is left of a cut character becomes U+FFFD.
+    """
     cut = remove_repeated_substrings(read_corpus_table(spark, data_dir, "documents"))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     return cut.select(
@@ -77,6 +80,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 
