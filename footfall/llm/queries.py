@@ -12,7 +12,9 @@ from footfall.llm.mixing import Mix, cycling_weights, plan_mix
 from footfall.llm.packing import pack_documents
 from footfall.llm.prefix_trie import PrefixTrie
 from footfall.llm.quality import NeighbourModel, fit_quality_model, score_quality
+from footfall.llm.spot_signatures import compare_texts, group_by_signatures
 from footfall.llm.substrings import remove_repeated_substrings
+from footfall.llm.successors import with_next_text
 from footfall.llm.token_shards import write_token_corpus
 from footfall.llm.urls import ALLOW, BLOCK, judge_urls
 from footfall.operators.frames import summary_table
@@ -90,6 +92,24 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "text", "n_lines_removed")
 
 
+def fingerprint_report(docs: DataFrame, edit: Column) -> DataFrame:
+    """Each document's fingerprint and group, and how like it that of an edited text and of the next document are.
+
+    ``edit`` makes the edited text from ``text`` and ``next_text``.
+    """
+    paired = with_next_text(docs, group_by_signatures(docs)).withColumn("edited_text", edit)
+    return compare_texts(paired, edited="edited_text", next="next_text").select(
+        "doc_id",
+        F.length("text").cast("bigint").alias("n_chars"),
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        "near_edited",
+        "near_next",
+        "component_id",
+    )
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, beside its source's size and target."""
     return source_mix(read_corpus_table(spark, data_dir, "documents")).ledger(MIX_BUDGET)

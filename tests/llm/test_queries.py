@@ -1,12 +1,154 @@
+"""The corpus queries on the sample tables, against SQL or plain Python, and partly while executors are lost."""
+
+import hashlib
+import re
+import zlib
+from collections import Counter, defaultdict
+from itertools import accumulate
+
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from footfall.llm import queries, queries_sql
-from tests.support import assert_same_rows, run_sql
+from footfall.llm.chat import format_conversations
+from footfall.llm.chat_audit import audit_conversations
+from footfall.llm.prefix_trie import build_trie, digest_turns
+from footfall.llm.tokens import default_tokenizer_path
+from footfall.session import SMALL_BATCHES
+from tests.llm.corpus import at_cosine, links_by_brute_force, words_of
+from tests.support import arrow_table, assert_same_rows, losing_outputs, run_sql, session_settings, stored_rows
+
+
+@pytest.fixture(scope="module")
+def folder(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def texts(folder):
+    return {doc_id: text or "" for doc_id, text, *_ in sorted(stored_rows(folder, "documents"))}
+
 
+@pytest.fixture(scope="module")
+def token_ids(texts):
+    tokenizer = Tokenizer.from_file(default_tokenizer_path())
+    return {doc_id: tokenizer.encode(text, add_special_tokens=False).ids for doc_id, text in texts.items()}
 
-@pytest.mark.parametrize("query", [queries.url_verdicts, queries.repeated_lines, queries.near_duplicate_groups])
-def test_a_query_equals_its_statement_on_the_sample_tables(spark, data_root, query):
-    folder = str(data_root / "sf0.01")
-    actual, expected = query(spark, folder), run_sql(getattr(queries_sql, query.__name__.upper()), folder)
-    assert actual.columns == expected.column_names
+
+def audited_conversations(spark, folder):
+    return audit_conversations(format_conversations(queries.read_corpus_table(spark, folder, "conversations")))
+
+
+def trie_report(spark, folder):
+    return queries.trie_report(build_trie(digest_turns(queries.read_corpus_table(spark, folder, "conversations"))))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.url_verdicts,
+        queries.repeated_lines,
+        queries.near_duplicate_groups,
+        queries.phrase_collocations,
+        audited_conversations,
+        trie_report,
+    ],
+)
+def test_a_query_equals_its_statement_although_outputs_are_lost(spark, folder, query):
+    with losing_outputs(spark):
+        actual = query(spark, folder).toArrow()
+    expected = run_sql(getattr(queries_sql, query.__name__.upper()), folder)
+    assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
+
+
+def test_embedding_duplicates_equal_all_pairs(spark, folder, tmp_path):
+    stored = pq.read_table(f"{folder}/embeddings.parquet").to_pydict()
+    rng, vectors, labels = np.random.default_rng(0), np.array(stored["embedding"]), np.array(stored["label"])
+    vectors = np.vstack([vectors, at_cosine(rng, vectors[:60], 0.997), at_cosine(rng, vectors[:60], 0.97)])
+    vectors, labels = vectors.astype(np.float32), np.concatenate([labels, labels[:40], labels[40:60] + 1, labels[:60]])
+    rows = zip(range(len(labels)), vectors.tolist(), labels.tolist())
+    pq.write_table(arrow_table(rows, "vec_id long, embedding array<float>, label int"), tmp_path / "embeddings.parquet")
+    expected = links_by_brute_force(vectors.astype(float), labels)
+    assert sum(not kept for *_, kept in expected) == 40
+    assert_same_rows(queries.embedding_duplicates(spark, str(tmp_path)), expected)
+
+
+def test_packed_pieces_tile_documents_and_sequences(spark, folder, token_ids):
+    with losing_outputs(spark):
+        pieces = queries.packed_pieces(spark, folder).collect()
+    ids, taken, filled = {doc_id: np.array([*own, 1], "<u4") for doc_id, own in token_ids.items()}, Counter(), Counter()
+    for doc_id, start, length, checksum, doc_tokens, *_ in sorted(pieces):
+        assert (start, doc_tokens) == (taken[doc_id], len(ids[doc_id]))
+        assert checksum == zlib.crc32(ids[doc_id][start : start + length])
+        taken[doc_id] += length
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert taken == {doc_id: len(own) for doc_id, own in ids.items()}
+    assert max(filled.values()) <= 2048 and filled.total() > 0.99 * 2048 * len(filled)
+
+
+def test_stored_token_ids_are_those_of_the_tokenizer(spark, folder, token_ids):
+    with losing_outputs(spark):
+        stored = queries.stored_token_ids(spark, folder).collect()
+    ids = [np.array([*own, 0], "<u4") for own in token_ids.values()]
+    assert_same_rows(stored, zip(token_ids, accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids)))
+
+
+def test_repeated_substrings_equal_a_count_of_all_windows(spark, folder, texts):
+    encoded = [text.encode() for text in texts.values()]
+    windows = [np.array([hash(text[at : at + 400]) for at in range(len(text) - 399)], np.int64) for text in encoded]
+    values, counts = np.unique(np.concatenate(windows), return_counts=True)
+    expected = []
+    for doc_id, text, own in zip(texts, encoded, windows):
+        gone = np.zeros(len(text), bool)
+        for at in np.flatnonzero(counts[np.searchsorted(values, own)] > 1):
+            gone[at : at + 400] = True
+        kept, n_spans = np.frombuffer(text, np.uint8)[~gone].tobytes(), len(re.findall(b"\1+", gone.tobytes()))
+        remains = hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace")
+        expected.append((doc_id, len(text), int(gone.sum()), n_spans, *remains))
+    with losing_outputs(spark):
+        assert_same_rows(queries.repeated_substrings(spark, folder), expected)
+
+
+def test_edited_texts_stay_nearer_than_the_next_document(spark, folder, texts):
+    docs, edit = queries.read_corpus_table(spark, folder, "documents"), F.expr("left(text, length(text) * 3 div 4)")
+    rows = sorted(queries.fingerprint_report(docs, edit).collect())
+    assert [row.doc_id for row in rows] == list(texts)
+    for row, following, text in zip(rows, rows[1:] + rows[:1], texts.values()):
+        edited = hashlib.sha256(text[: len(text) * 3 // 4].encode()).hexdigest()
+        assert (row.n_chars, row.edited_sha256) == (len(text), edited)
+        own, other = (set(re.findall(".{12}", one.fingerprint)) for one in (row, following))
+        assert row.near_next == (len(own & other) / len(own | other) if own | other else 1)
+    assert len({(texts[row.doc_id], row.fingerprint, row.component_id) for row in rows}) == len(set(texts.values()))
+    margins = np.array([row.near_edited - row.near_next for row in rows])
+    assert np.mean(margins > 0) > 0.98 and margins.mean() > 0.5
+
+
+def test_each_source_comes_near_its_target(spark, folder, texts):
+    by_source = defaultdict(list)
+    for row in queries.mixed_sources(spark, folder).collect():
+        assert row.size == len(words_of(texts[row.doc_id])) and row.taken <= 2 * row.size
+        by_source[row.source].append(row)
+    names = sorted(by_source, key=lambda name: (name is None, name))
+    sizes = np.array([sum(row.size for row in by_source[name]) for name in names])
+    weights = np.resize([5, 2, 1], len(names))
+    targets = 1.5 * sizes.sum() * weights / weights.sum()
+    while (excess := np.maximum(targets - 2 * sizes, 0).sum()) > 0:
+        open_weights = weights * (targets < 2 * sizes)
+        targets = np.minimum(targets, 2 * sizes) + excess * open_weights / open_weights.sum()
+    for name, size, target in zip(names, sizes, targets):
+        rows = by_source[name]
+        assert all((row.source_size, row.target) == (size, pytest.approx(target)) for row in rows)
+        assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows) / 2 + 1
+
+
+def test_a_session_without_a_batch_limit_is_left_without_one(spark, data_root):
+    with session_settings(spark, SMALL_BATCHES):
+        spark.conf.unset(*SMALL_BATCHES)
+        queries.quality_scores(spark, str(data_root / "sf0.001")).collect()
+        assert spark.conf.get(*SMALL_BATCHES, None) is None
