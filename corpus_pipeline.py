@@ -2,6 +2,7 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All but the
 last return the columns that they were given. A null in any column is carried along, and no documents give none.
+Very long texts are processed whole by every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +17,26 @@ from footfall.scratch import materialize_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects, which includes texts without words. With nothing to learn from, keep all."""
+    """Drop what the classifier rejects, which includes null texts and those without words.
+
+    A row is judged by its text alone, so repeated rows stay or go together, and a null id makes no difference.
+
+    Raises:
+        ValueError: If there are documents, but none has a label to learn from.
+    """
     model = queries.quality_model(docs, queries.read_corpus_table(spark, sf_dir, "labels"))
-    if not len(model.labels):
-        return docs
+    if not len(model.labels) and not docs.isEmpty():
+        raise ValueError("No document has a quality label that is not held out, so there is nothing to learn from")
     scored = score_quality(docs.select("text", F.struct("*").alias("row")), model)
     return scored.where(F.col("score") >= queries.MIN_QUALITY).select("row.*")
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that have occurred before, count ``n_chars`` anew, and drop the documents left blank by it."""
+    """Cut the passages that have occurred before, count ``n_chars`` anew, and drop the documents left blank by it.
+
+    The lowest id keeps a passage, and a null id comes last. Repeated rows are one document and are cut alike. Texts
+    that come in null or blank stay.
+    """
     cut = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
     kept = cut.where((F.col("n_lines_removed") == 0) | F.col("text").rlike(r"\S"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
@@ -33,17 +44,27 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact or near duplicates, keep the document with the smallest id."""
+    """Of each group of exact or near duplicates, keep the document with the smallest id.
+
+    One row stays of those that share an id. Rows with a null id all stay, and texts without words are no duplicates.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until every source has its share. A repeated document keeps its id."""
+    """Leave out or repeat documents until every source has its share. A repeated document keeps its id.
+
+    A null source is a source of its own, and a null or empty text weighs nothing. Repeated rows are taken equally
+    often, and so are equal texts with a null id.
+    """
     return queries.source_mix(docs).documents(queries.MIX_BUDGET)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and return its pieces with their ids and their places in the sequences."""
+    """Tokenize every row, and return its pieces with their ids and their places in the sequences.
+
+    A repeated row or one with a null id is a document like any other. A null or empty text is the end mark alone.
+    """
     return pack_documents(docs, end_id=queries.END_OF_DOCUMENT, window=queries.WINDOW)
 
 
