@@ -2,11 +2,12 @@ import random
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from footfall.scratch import materialize
-from tests.llm.corpus import edited, prose, with_clashing_columns
-from tests.support import arrow_table
+from tests.llm.corpus import edited, keeps_clashing_columns, prose, with_clashing_columns
+from tests.support import arrow_table, frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -49,3 +50,54 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path, {}, [])).collect() == []
+
+
+def test_documents_without_any_label_to_learn_from_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="nothing to learn"):
+        corpus_pipeline.run(spark, write_folder(tmp_path, {1: "some words"}, [(2, 1)]))
+
+
+_rng = random.Random(1)
+PASSAGE, OWN = "\n".join(prose(_rng, 30) for _ in range(3)), prose(_rng, 8)
+LONG = "\n".join(prose(_rng, 100) for _ in range(1000))
+
+# A repeated row, a tie between two ids, two rows without an id, a very long text, and texts without words.
+ODD = [(1, PASSAGE)] * 2 + [(2, PASSAGE), (3, f"{PASSAGE}\n{OWN}")] + [(None, PASSAGE)] * 2 + [(4, LONG)]
+BLANK = [(5, None), (6, ""), (7, " \n")]
+
+
+def apply_to_odd_rows(spark, stage, folder=""):
+    """The ids and texts that a stage returns. It must leave all other columns as they are."""
+    docs = with_clashing_columns(frame(spark, [(*row, None, None, None) for row in ODD + BLANK], DOCUMENTS))
+    result = materialize(stage(spark, docs, folder), "stage")
+    assert result.dtypes == docs.dtypes and keeps_clashing_columns(result)
+    return Counter((row.doc_id, row.text) for row in result.collect())
+
+
+def test_the_classifier_alone_drops_only_texts_without_words(spark, tmp_path):
+    folder = write_folder(tmp_path, {}, [(n, 1) for n in range(1, 5)] + [(None, 0), (3, None)])
+    assert apply_to_odd_rows(spark, corpus_pipeline.keep_good_documents, folder) == Counter(ODD)
+
+
+def test_line_removal_alone_leaves_a_passage_to_its_first_document(spark):
+    kept = apply_to_odd_rows(spark, corpus_pipeline.cut_repeated_lines)
+    assert kept == Counter([*ODD[:2], (3, OWN), (4, LONG), *BLANK])
+
+
+def test_duplicate_removal_alone_keeps_one_row_with_an_id(spark):
+    kept = apply_to_odd_rows(spark, corpus_pipeline.keep_one_of_each_group)
+    assert kept == Counter([ODD[0], *ODD[4:], *BLANK])
+
+
+def test_mixing_alone_takes_every_row_of_the_only_source_once_or_twice(spark):
+    taken, given = apply_to_odd_rows(spark, corpus_pipeline.mix_sources), Counter(ODD + BLANK)
+    assert taken.keys() == given.keys() and all(taken[row] in (n, 2 * n) for row, n in given.items())
+
+
+def test_packing_alone_places_every_id_of_every_row(spark):
+    docs = frame(spark, [(*row, None, None, None) for row in ODD + BLANK], DOCUMENTS)
+    pieces = corpus_pipeline.pack_sequences(spark, with_clashing_columns(docs), "").collect()
+    firsts = [piece for piece in pieces if piece.start == 0]
+    assert Counter(piece.doc_id for piece in firsts) == Counter(doc_id for doc_id, _ in ODD + BLANK)
+    assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in firsts)
+    assert {piece.doc_id for piece in firsts if piece.doc_tokens == 1} == {5, 6}
