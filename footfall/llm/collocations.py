@@ -74,24 +74,29 @@ def mine_collocations(
     return ranked.select("lang", "rank", "phrase", "count", "cut.left_count", "cut.right_count", "n_words", "cut.score")
 
 
-def _read_in_lockstep(counts: DataFrame, key: Column, max_words: int, parts: str, extension: str) -> DataFrame:
-    """Merge the streams in the order of ``key``, which holds a phrase's words as they are to be read.
+def _read_in_lockstep(counts: DataFrame, words: Column, max_words: int, parts: str, extension: str) -> DataFrame:
+    """Sort the phrases and the stream of extensions by ``words``, as they are to be read, and merge the two.
 
-    This adds ``parts``, the counts of the key's first 0, 1, 2... words, and ``extension``, the highest count of a
-    phrase with one more word at the key's end, if there is any.
+    This adds ``parts``, the counts of the first 0, 1, 2... of those words, and ``extension``, the highest count of a
+    phrase with one more word after them, if there is any.
     """
-    phrases = counts.withColumns({"key": key, "stream": F.lit(_PHRASES)})
-    shortened = F.slice(key, 1, F.size(key) - 1).alias("key"), F.lit(_EXTENSIONS).alias("stream")
-    extensions = counts.where(F.size(key) > 2).select("lang", *shortened, "count", "words")
+    count, length, is_phrase = F.col("count"), F.size("words"), F.col("stream") == _PHRASES
+    phrases = counts.withColumns({"key": _sort_key(words), "stream": F.lit(_PHRASES)})
+    shortened = _sort_key(F.slice(words, 1, length - 1)).alias("key"), F.element_at(words, -1).alias("last_word")
+    extensions = counts.where(length > 2).select("lang", *shortened, "count", F.lit(_EXTENSIONS).alias("stream"))
     merged = phrases.unionByName(extensions, allowMissingColumns=True)
-    streams = OrderedGroups.stored_in_order(merged, [], ["lang", "key", "stream", "count", "words"])
+    streams = OrderedGroups.stored_in_order(merged, [], ["lang", "key", "stream", "count", "last_word"])
 
-    count, is_phrase = F.col("count"), F.col("stream") == _PHRASES
-    heads = {f"head{n}": streams.latest(F.when(is_phrase & (F.size("key") == n), count)) for n in range(max_words)}
+    heads = {f"head{n}": streams.latest(F.when(is_phrase & (length == n), count)) for n in range(max_words)}
     read = streams.with_columns(**heads, **{extension: streams.previous(F.when(~is_phrase, count))}).rows
     return materialize(read.where(is_phrase).select(*counts.columns, F.array(*heads).alias(parts), extension), parts)
 
 
+def _sort_key(words: Column) -> Column:
+    """A space after every word keeps the phrases that begin with the same words together."""
+    return F.array_join(F.array_append(words, ""), " ")
+
+
 def _exact(count: Column) -> Column:
     """A count as a number whose products cannot overflow."""
     return count.cast("decimal(20, 0)")
