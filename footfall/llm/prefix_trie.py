@@ -57,7 +57,7 @@ def digest_turns(turns: DataFrame) -> DataFrame:
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     place = F.col("conv_id").cast("bigint"), F.isnotnull("turn").alias("numbered"), F.zeroifnull("turn").alias("turn")
-    rows, keys = turns.select(*place, role, text).dropna(), ["conv_id", "numbered", "turn"]
+    rows, keys = turns.select(*place, role, text).dropna(subset="conv_id"), ["conv_id", "numbered", "turn"]
     ties = materialize(rows.groupBy(*keys).count().where("count > 1"), "ties")
     digests = join_dimension(rows, ties, keys, "left", counted_in="count").select(
         *keys,
