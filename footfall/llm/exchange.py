@@ -39,11 +39,6 @@ class Hop:
         firsts = groups * self.stride
         return (firsts + sender % np.minimum(self.stride, self.n_ranges - firsts)).astype(np.int32)
 
-    def deliver(self, runs: DataFrame) -> DataFrame:
-        """Bring together the rows with the same ``range``. There are more tasks the more ranges there are."""
-        n_tasks = max(shuffle_partitions(runs), -(-self.n_ranges // RANGES_PER_TASK))
-        return runs.repartitionById(n_tasks, "range").sortWithinPartitions("range")
-
 
 def plan_hops(n_ranges: int) -> list[Hop]:
     """As few hops as ``FAN_OUT`` allows, all with the same fan-out."""
@@ -52,6 +47,12 @@ def plan_hops(n_ranges: int) -> list[Hop]:
     return [Hop(n_ranges, fan_out**later) for later in reversed(range(n_hops))]
 
 
+def deliver(hop: Hop, runs: DataFrame) -> DataFrame:
+    """Bring together the rows with the same ``range``. There are more tasks the more ranges there are."""
+    n_tasks = max(shuffle_partitions(runs), -(-hop.n_ranges // RANGES_PER_TASK))
+    return runs.repartitionById(n_tasks, "range").sortWithinPartitions("range")
+
+
 def arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
     """The delivered rows of one task, range by range. All rows with a negative ``range`` come first, under -1."""
     parts = (

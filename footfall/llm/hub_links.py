@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import quotient, total
 from footfall.llm.documents import IDENTITY, attach, identity
 from footfall.llm.graph import components
-from footfall.llm.join_method import JoinMethod, Keying
+from footfall.llm.join_method import JoinMethod, Keying, summarise
 from footfall.llm.neighbourhoods import key_hubs
 from footfall.llm.tiles import tile_of, with_meetings
 from footfall.operators.frames import use_all_cores
@@ -106,7 +106,7 @@ def _deal_by_elements(crowd: DataFrame, method: JoinMethod) -> DataFrame:
     there. A set ``is_passive`` if those must be smaller than itself, so two passive sets are never partners.
     """
     keying, spread, threshold = Keying(method, by_element=True), use_all_cores(crowd, "doc_id"), method.threshold
-    sets = keying.summarise(spread.select(*identity(), "n_bytes", "component", "text"))
+    sets = summarise(spread.select(*identity(), "n_bytes", "component", "text"), keying)
     dealt = key_hubs(sets.select(F.inline("entries")), spread.select("text"), keying.list_keys)
     both_sizes = quotient(F.max("n_as_frequent") * (threshold.numerator + threshold.denominator), threshold.numerator)
     members = dealt.groupBy("hub", "number").agg(both_sizes.alias("both_sizes")).join(sets.drop("entries"), "number")

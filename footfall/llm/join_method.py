@@ -76,17 +76,12 @@ class Keying:
     method: JoinMethod
     by_element: bool = False
 
-    def summarise(self, texts: DataFrame) -> DataFrame:
-        """A stored table in which ``text`` has given way to the ``size``, ``DIGEST`` and ``entries`` of its set."""
-        schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(_SUMMARY)])
-        return materialize(texts.mapInArrow(self._summaries, schema), "summaries")
-
     def list_keys(self, batch: pa.RecordBatch) -> tuple[np.ndarray, Ragged]:
         parts = [self._enter(batch["text"][part]) for part in slices(batch["text"])]
         keys = Ragged.concatenate(made.keys for made in parts)
         return np.concatenate([made.numbers.values for made in parts]), Ragged(keys.values.view(np.int64), keys.bounds)
 
-    def _summaries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summaries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
                 made = self._enter(batch["text"][part])
@@ -109,6 +104,12 @@ class Keying:
         return _Entries(sets.sizes, [number, check.view(np.int64)], numbers, keys, spare)
 
 
+def summarise(texts: DataFrame, keying: Keying) -> DataFrame:
+    """A stored table in which ``text`` has given way to the ``size``, ``DIGEST`` and ``entries`` of its set."""
+    schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(_SUMMARY)])
+    return materialize(texts.mapInArrow(keying.summaries, schema), "summaries")
+
+
 def _digest(sets: Ragged) -> np.ndarray:
     """Two sums for each set, to which every element adds a hash of its own."""
     scrambled = mix(sets.values)

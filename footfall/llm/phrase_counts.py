@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import total
 from footfall.llm.documents import share
-from footfall.llm.exchange import Hop, arrivals, plan_hops, relay_lots
+from footfall.llm.exchange import Hop, arrivals, deliver, plan_hops, relay_lots
 from footfall.llm.word_windows import PIECE_ENDS, WORD_GAPS, Windows, sorted_lots
 from footfall.operators.frames import shuffle_partitions, use_all_cores
 from footfall.operators.ordering import number_rows
@@ -67,8 +67,8 @@ def count_phrases(docs: DataFrame, max_words: int, min_count: int, range_bytes:
 
     runs = use_all_cores(texts).mapInArrow(make_runs, _RUNS)
     for hop, onward in pairwise(hops):
-        runs = hop.deliver(runs).mapInArrow(partial(_relay, hop=hop, onward=onward, splitters=splitters), _RUNS)
-    counts = materialize(hops[-1].deliver(runs).mapInArrow(read_counts, _COUNTS), "counts")
+        runs = deliver(hop, runs).mapInArrow(partial(_relay, hop=hop, onward=onward, splitters=splitters), _RUNS)
+    counts = materialize(deliver(hops[-1], runs).mapInArrow(read_counts, _COUNTS), "counts")
     completed = counts.where("is_partial").groupBy("lang", "words").agg(F.sum("count").alias("count"))
     return counts.where("NOT is_partial").drop("is_partial").union(completed.where(F.col("count") >= min_count))
 

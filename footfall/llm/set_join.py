@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from footfall.llm.documents import IDENTITY, identity
 from footfall.llm.graph import smallest_reachable
 from footfall.llm.hub_links import link_members
-from footfall.llm.join_method import DIGEST, JoinMethod, Keying
+from footfall.llm.join_method import DIGEST, JoinMethod, Keying, summarise
 from footfall.llm.neighbourhoods import hub_members
 from footfall.operators.frames import use_all_cores
 from footfall.operators.joins import join_dimension
@@ -32,7 +32,7 @@ def group_similar(docs: DataFrame, method: JoinMethod, tile_bytes: int = TILE_BY
 
     def steps() -> DataFrame:
         named = spread.select("doc_id", identity()[1], F.octet_length("text").alias("n_bytes"), "text")
-        summaries = keying.summarise(named)
+        summaries = summarise(named, keying)
         linkable = summaries.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
         first = F.min("doc_id").alias("id"), *(F.min_by(name, "doc_id").alias(name) for name in ("variant", "n_bytes"))
         originals = materialize(linkable.groupBy(*DIGEST).agg(*first, F.count("*").alias("n")), "originals")

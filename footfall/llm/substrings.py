@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import total
 from footfall.llm.arrays import GOLDEN, Ragged, mix, run_bounds, slices
 from footfall.llm.documents import IDENTITY, attach, bounded_sample, identity, share, text_function
-from footfall.llm.exchange import Hop, arrivals, plan_hops, relay_lots
+from footfall.llm.exchange import Hop, arrivals, deliver, plan_hops, relay_lots
 from footfall.llm.suffix_anchors import Anchors, cut_spans, merge_spans, repeated_extents
 from footfall.llm.suffix_runs import Run, merge
 from footfall.operators.frames import free_name, shuffle_partitions, union_all, use_all_cores
@@ -100,8 +100,8 @@ def _sort(segments: DataFrame, sampling: "_Sampling", suffixes_per_range: int) -
     in_order = segments.sortWithinPartitions(*IDENTITY, "start")
     runs = in_order.mapInArrow(lambda batches: _make_runs(batches, sampling, ranges.value, hops[0]), _ROWS)
     for hop, onward in pairwise(hops):
-        runs = hop.deliver(runs).mapInArrow(partial(_relay, core=sampling.core, ranges=ranges, hop=onward), _ROWS)
-    return hops[-1].deliver(runs).mapInArrow(partial(_merge_ranges, sampling=sampling), _ROWS)
+        runs = deliver(hop, runs).mapInArrow(partial(_relay, core=sampling.core, ranges=ranges, hop=onward), _ROWS)
+    return deliver(hops[-1], runs).mapInArrow(partial(_merge_ranges, sampling=sampling), _ROWS)
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """A corpus of token ids as compressed binary files, with random access by position.
 
 A corpus is a folder. ``shards`` in it holds the files, each with some whole documents, and ``manifest`` is a Parquet
-table that says where each file lies in the stream of all ids. A shard needs only NumPy to read, and consists of:
+table that says where each file lies in the stream of all ids. A shard can be read without Spark, and consists of:
 
     header         the magic bytes, the shard's number, and the numbers of its documents and of its ids
     doc_ids        8 bytes a document

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from footfall.llm import collocations, exchange
+from footfall.llm import collocations, exchange, phrase_counts
 from footfall.llm.collocations import mine_collocations
 from footfall.llm.phrase_counts import count_phrases
 from footfall.llm.word_windows import Windows, sorted_lots
@@ -97,14 +97,14 @@ def test_odd_rows_and_a_dominant_pair_equal_brute_force_over_several_hops(spark,
 
 
 def test_ranges_are_even_although_one_pair_opens_a_third_of_the_windows(spark, monkeypatch):
-    rng, loads, deliver = random.Random(1), Counter(), exchange.Hop.deliver
+    rng, loads, deliver = random.Random(1), Counter(), exchange.deliver
 
     def weighing(hop, runs):
         for number, run in tuples(runs := materialize(runs, "runs")):
             loads[number] += len(Windows.decode(run).counts)
         return deliver(hop, runs)
 
-    monkeypatch.setattr(exchange.Hop, "deliver", weighing)
+    monkeypatch.setattr(phrase_counts, "deliver", weighing)
     rows = [("en", prose(rng, 100).replace(" ", " again again ")) for _ in range(300)]
     counts = count_phrases(frame(spark, rows, TEXTS), 4, 30, range_bytes=20_000)
     assert_same_rows(counts, [(lang, words, n) for (lang, *words), n in all_counts(rows).items() if n >= 30])

@@ -104,7 +104,7 @@ def test_frequent_passages_take_further_sorts_and_lose_nothing(spark, large_clus
 
 
 def test_runs_stay_long_with_more_ranges_than_a_lot_has_suffixes(spark, monkeypatch):
-    rng, hops, deliver = random.Random(4), [], exchange.Hop.deliver
+    rng, hops, deliver = random.Random(4), [], exchange.deliver
 
     def counting(hop, rows):
         rows = materialize(rows, "runs")
@@ -113,7 +113,7 @@ def test_runs_stay_long_with_more_ranges_than_a_lot_has_suffixes(spark, monkeypa
         return deliver(hop, rows)
 
     monkeypatch.setattr(exchange, "FAN_OUT", 5)
-    monkeypatch.setattr(exchange.Hop, "deliver", counting)
+    monkeypatch.setattr(substrings, "deliver", counting)
     monkeypatch.setattr(substrings, "_RUN_BYTES", 2500)
     passages = [prose(rng, 20) for _ in range(200)]
     rows = [(n, f"{prose(rng, 50)} {rng.choice(passages)} {prose(rng, 50)}") for n in range(400)]
