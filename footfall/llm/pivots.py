@@ -28,8 +28,8 @@ _SKETCH_BITS, _ANGLE_STEPS = 128, 512
 # So many cosines with pivots are held at a time: 16 MiB.
 _BLOCK_CELLS = 2**21
 
-# Each pivot is this much farther than the one before it, which settles ties and nothing else.
-_TIE_STEP = 1e-13
+# Just beyond the error of a cosine. Each pivot counts as this much farther than the one before it, to settle ties.
+_ROUNDING = 1e-13
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ class _Frame(NamedTuple):
     def nearest(self, vectors: np.ndarray, n: int) -> np.ndarray:
         """The numbers of each vector's ``n`` nearest pivots, nearest first. All vectors share any that are missing."""
         directions = np.pad(self.directions, ((0, max(n - len(self.directions), 0)), (0, 0)))
-        handicaps, found = _TIE_STEP * np.arange(len(directions)), []
+        handicaps, found = _ROUNDING * np.arange(len(directions)), []
         for block in np.array_split(vectors, 1 + len(vectors) * len(directions) // _BLOCK_CELLS):
             distances = (self.centre - block) @ directions.T
             distances += handicaps
@@ -108,7 +108,7 @@ class Pivots:
             frames[vectors.shape[1]], n_nearest = frame, max(n_nearest, needed)
         steps = range(_ANGLE_STEPS + 1)
         tolerances = np.array([_max_differing_bits(step / _ANGLE_STEPS, index.sketch_miss_rate) for step in steps])
-        return cls(frames, n_nearest, math.sqrt(2 - 2 * threshold), tolerances)
+        return cls(frames, n_nearest, math.sqrt(2 - 2 * threshold + _ROUNDING), tolerances)
 
     def describe(self, embeddings: pa.Array) -> pa.Array:
         """Each vector's nearest ``pivots``, its ``sketch`` as words of 64 bits, and its ``tolerance``.
@@ -150,7 +150,7 @@ def _fit_frame(offered: np.ndarray, probes: np.ndarray, threshold: float, index:
     pivots = _thin_out(offered, cosines[cosines < threshold], threshold)
     centre = pivots.mean(axis=0)
     directions = unit(pivots - centre)
-    trials = [(probes, _partners(probes, threshold)), (probes[ones[linked]], probes[others[linked]])]
+    trials = [(probes, _partners(probes, centre, threshold)), (probes[ones[linked]], probes[others[linked]])]
     most = max(_MOST_NEAREST, index.n_nearest)
     while True:
         frame = _Frame(centre, directions)
@@ -175,11 +175,18 @@ def _thin_out(vectors: np.ndarray, unlinked_cosines: np.ndarray, threshold: floa
     return vectors[kept]
 
 
-def _partners(vectors: np.ndarray, cosine: float) -> np.ndarray:
-    """For each unit vector, one at that cosine in a random direction."""
-    noise = np.random.RandomState(1).normal(size=vectors.shape)
-    across = unit(noise - vectors * (noise * vectors).sum(axis=1, keepdims=True))
-    return cosine * vectors + math.sqrt(1 - cosine**2) * across
+def _partners(vectors: np.ndarray, centre: np.ndarray, cosine: float) -> np.ndarray:
+    """Each unit vector, turned at random about the centre until the two have that cosine, or by a right angle."""
+
+    def without(rows: np.ndarray, directions: np.ndarray) -> np.ndarray:
+        return rows - directions * (rows * directions).sum(axis=1, keepdims=True)
+
+    axis, noise = unit(centre[None]), np.random.RandomState(1).normal(size=vectors.shape)
+    arms = without(vectors, axis)
+    squared = (arms**2).sum(axis=1, keepdims=True)
+    kept = 1 - np.minimum((1 - cosine) / (squared + _ROUNDING), 1)
+    across = unit(without(without(noise, axis), unit(arms)))
+    return vectors - (1 - kept) * arms + np.sqrt(squared * (1 - kept**2)) * across
 
 
 def _nearest_needed(ones: np.ndarray, others: np.ndarray, index: IndexSettings) -> int:
