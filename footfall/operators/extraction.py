@@ -110,17 +110,18 @@ def named_cells(chosen: DataFrame) -> DataFrame:
     number gives none.
     """
     body = F.when(F.col("n_rows") * F.col("n_cols") <= _MAX_INT, F.col("body"))
-    carried = "response_id", F.when(F.col("n_header_rows") > 0, F.col("headers")).alias("headers"), "edges"
+    carried = "response_id", "n_header_rows", "headers", "edges"
     rows = chosen.select(*carried, F.posexplode(body).alias("row_idx", "cells"))
     strips = rows.select("*", F.posexplode("cells").alias("strip", "cell"))
     first, end = (F.get("edges", F.col("strip") + side).cast("bigint") for side in (0, 1))
     blocks = strips.withColumn("block", F.explode(F.sequence(first, end - 1, F.lit(_COLUMNS_AT_ONCE))))
     columns = F.sequence("block", F.least(F.col("block") + _COLUMNS_AT_ONCE, end) - 1)
+    header = F.when(F.col("n_header_rows") > 0, F.get("headers", F.col("strip")))
     return blocks.withColumn("column", F.explode(columns)).select(
         "response_id",
         "row_idx",
         F.col("column").cast("int").alias("col_idx"),
-        F.coalesce(F.get("headers", F.col("strip")), F.col("column").cast("string")).alias("column_name"),
+        header.otherwise(F.col("column").cast("string")).alias("column_name"),
         null_if_missing(F.col("cell")).alias("cell"),
     )
 
