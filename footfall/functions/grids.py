@@ -104,7 +104,8 @@ def _slots(cells: Column, texts: Column, n_rows: Column, n_strips: Column) -> Co
     """The text of every slot of a grid, row by row.
 
     Each cell claims the slots that it covers, and after them the padding claims all. A claim is one number made of
-    the slot and the claimant, so sorting the claims puts each slot's first claimant in front.
+    the slot and the claimant, so sorting the claims puts each slot's first claimant in front. A plain grid, whose
+    cells are its slots, needs none of this.
     """
     n_claimants, n_slots = F.size(cells).cast("bigint") + 1, n_rows * n_strips
 
@@ -121,8 +122,9 @@ def _slots(cells: Column, texts: Column, n_rows: Column, n_strips: Column) -> Co
 
         return F.filter(claims, opens_slot)
 
-    def spans(cell: Column) -> Column:
-        return cell["bottom"] - cell["top"] + cell["right"] - cell["left"] > 2
+    def is_irregular(cell: Column, number: Column) -> Column:
+        spans = cell["bottom"] - cell["top"] + cell["right"] - cell["left"] > 2
+        return spans | (cell["top"] * n_strips + cell["left"] != number)
 
     def text_of(cell: Column) -> Column:
         joined = F.array_join(F.slice(texts, cell["first_text"] + 1, cell["n_texts"]), "")
@@ -132,6 +134,7 @@ def _slots(cells: Column, texts: Column, n_rows: Column, n_strips: Column) -> Co
         padding = F.sequence(n_claimants - 1, n_slots * n_claimants - 1, n_claimants)
         winners = let(F.sort_array(F.concat(F.flatten(F.transform(cells, claims_of)), padding)), first_claims)
         claimed = F.transform(winners, lambda claim: F.nvl(F.get(own, (claim % n_claimants).cast("int")), F.lit("")))
-        return F.when((F.size(cells) == n_slots) & ~F.exists(cells, spans), own).otherwise(claimed)
+        is_plain = (F.size(cells) == n_slots) & (F.size(F.filter(cells, is_irregular)) == 0)
+        return F.when(is_plain, own).otherwise(claimed)
 
     return let(F.transform(cells, text_of), spread)

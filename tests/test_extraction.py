@@ -127,6 +127,7 @@ MARKUP = {
     '<table><tr><td><span style="a:b; display : none"><span>0</span><br>9</span>1</table>': [(["0"], [["1"]])],
     '<table><tr style="display:none"><td>x<tr><td style="display:none">y<td>z</table>': [(["0"], [["z"]])],
     '<table><tr><td>a<td style="display:none">b</td>c<tbody style="display:none"><td>d</table>': [(["0"], [["a"]])],
+    "<table><tr><th>A<th rowspan=2>B<tr><td>a</table>": [(["A", "B"], [["a", "B"]])],
     "<table><tr><td>a<td rowspan=2>b<tr><td colspan=3>c<td>d</table>": [
         (["0", "1", "2", "3"], [["a", "b", "", ""], ["c", "b", "c", "d"]])
     ],
@@ -158,7 +159,7 @@ def test_random_spans_are_written_out_as_by_hand(spark):
 
     documents = [
         f"<table>{row(['th'])}{row(['th'])}{''.join(row(['th', 'td']) for _ in range(rng.randrange(7)))}</table>"
-        for _ in range(300)
+        for _ in range(1000)
     ]
     expected = [(page, *found[1:]) for page, html in enumerate(documents) for found in by_hand.tables(html)]
     given = html_frame(spark, *documents)
