@@ -5,7 +5,6 @@ and every text is handed over once, so the result is never much larger than the
 writing them out is left to Spark, in ``grids``.
 """
 
-import math
 import re
 import sys
 from collections.abc import Iterator
@@ -65,7 +64,8 @@ _DECIMAL_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _SPAN = re.compile(r"\s*\+?0*([1-9][0-9]{0,17})[0-9]*\s*")
 
-_NOWHERE = math.inf
+# A depth that no element reaches.
+_NOWHERE = 2**29
 
 
 def parse_page(html: Column, is_cut: Column) -> Column:
@@ -136,25 +136,34 @@ class _Table(_Scope):
         else:
             self.hidden_from = _TABLE
 
-    def take(self, closing: bool, tag: str, attributes: str = "") -> None:
-        """Follow one of the table's own tags. It ends whatever is open at its level or below, hidden or not."""
-        level = _LEVELS[tag]
-        if self.open_level == _CELL and self.hidden_from > _CELL:
+    def take(self, closing: bool, tag: str, attributes: str = "") -> bool:
+        """Follow one of the table's own tags, and tell whether the table is visible.
+
+        The tag ends whatever is open at its level or below, hidden or not.
+        """
+        level, open_level = _LEVELS[tag], self.open_level
+        if open_level == _CELL and self.hidden_from > _CELL:
             self.rows[-1].append((*self.open_cell, len(self.texts)))
-        self.end_from(level)
-        if closing:
-            self._close(level)
-        else:
+        if self.elements or self.hidden_from < _NOWHERE:
+            self.end_from(level)
+        if not closing:
             self._open(level, tag, attributes)
+        elif level > open_level:
+            self.repairs.add("MISNESTED_TAGS")
+        else:
+            self.open_level = level - 1
+            if level <= _SECTION:
+                self.rows, self.end = self.sections["tbody"], len(self.texts)
+        return self.hidden_from > _TABLE
 
     def break_off(self, is_cut: bool) -> None:
         """End a table that lacks its end tag. The tables nested in it have ended already."""
-        loses_row = is_cut and self.open_level >= _ROW and self.hidden_from > _ROW
+        section, loses_row = self.rows, is_cut and self.open_level >= _ROW and self.hidden_from > _ROW
         self.take(True, "table")
         self.repairs.add("UNCLOSED_TABLE")
         if loses_row:
             self.end, n_tables = self.open_row
-            del self.rows[-1], self.tables[n_tables:]
+            del section[-1], self.tables[n_tables:]
 
     def layout(self, text_starts: list[int]) -> tuple:
         """The fields of ``_TABLES``, given the bytes before each of the page's texts."""
@@ -184,24 +193,24 @@ class _Table(_Scope):
             self.open_row = len(self.texts), len(self.tables)
             self.rows.append([])
 
-    def _close(self, level: int) -> None:
-        if level > self.open_level:
-            self.repairs.add("MISNESTED_TAGS")
-            return
-        self.open_level, self.end = level - 1, len(self.texts)
-        if level == _SECTION:
-            self.rows = self.sections["tbody"]
-
 
 def _read_page(html: pa.Scalar, is_cut: pa.Scalar) -> tuple:
-    texts, tables, scopes = [], [], [_Scope()]
-    starts_text = True
-    for closing, tag, attributes, text in _tags(html.as_py() or ""):
-        if tag and _follow(scopes, closing, tag, attributes, texts, tables):
+    """Only a visible tag parts the texts around it. Comments, hidden elements and an unfinished tag do not exist."""
+    texts, tables, scopes = [], [], [page := _Scope()]
+    parts, scope, starts_text = iter(_TOKEN.split(html.as_py() or "")[1:]), page, True
+    for closing, tag, _, attributes, bracket, raw_text, text in zip(*[parts] * 7):
+        tag = tag.lower() if bracket else ""
+        if tag == "table":
+            starts_text |= _end_table(scopes) if closing else _start_table(scopes, attributes.lower(), texts, tables)
+            scope = scopes[-1]
+        elif tag in _LEVELS:
+            starts_text |= scope is not page and scope.take(bool(closing), tag, attributes.lower())
+        elif tag and (scope.end_element(tag) if closing else scope.start_element(tag, attributes.lower())):
             starts_text = True
             if tag == "br":
                 texts.append("\n")
-        if text and len(scopes) > 1 and scopes[-1].hidden_from == _NOWHERE:
+        if (text or raw_text) and scope is not page and scope.hidden_from == _NOWHERE:
+            text = raw_text if raw_text and tag == "script" else _decode(raw_text or text)
             texts.append(text if starts_text else texts.pop() + text)
             starts_text = False
     for table in reversed(scopes[1:]):
@@ -210,29 +219,17 @@ def _read_page(html: pa.Scalar, is_cut: pa.Scalar) -> tuple:
     return texts, [layout for table in tables if (layout := table.layout(text_starts))[0]]
 
 
-def _follow(scopes: list, closing: bool, tag: str, attributes: str, texts: list[str], tables: list[_Table]) -> bool:
-    """Follow a tag, and tell whether it parts the texts around it. One of a hidden element does not."""
-    if tag not in _LEVELS:
-        return scopes[-1].end_element(tag) if closing else scopes[-1].start_element(tag, attributes)
-    if tag == "table" and not closing:
-        if len(scopes) > 1 and scopes[-1].open_level < _CELL:
-            scopes.pop().break_off(is_cut=False)
-        scopes.append(_Table(texts, tables, is_visible := scopes[-1].start_element(tag, attributes)))
-        return is_visible
-    if len(scopes) == 1:
-        return False
-    table = scopes.pop() if tag == "table" else scopes[-1]
-    is_visible = table.hidden_from > _TABLE
-    table.take(closing, tag, attributes)
+def _start_table(scopes: list[_Scope], attributes: str, texts: list[str], tables: list[_Table]) -> bool:
+    """Open a table, and tell whether it is visible. One that starts between the cells of another ends that."""
+    if len(scopes) > 1 and scopes[-1].open_level < _CELL:
+        scopes.pop().break_off(is_cut=False)
+    is_visible = scopes[-1].start_element("table", attributes)
+    scopes.append(_Table(texts, tables, is_visible))
     return is_visible
 
 
-def _tags(html: str) -> Iterator[tuple[bool, str, str, str]]:
-    """(closing, tag, attributes, decoded text after it). The tag is empty for a comment or an unfinished tag."""
-    parts = iter(_TOKEN.split(html)[1:])
-    for closing, tag, _, attributes, bracket, raw_text, text in zip(*[parts] * 7):
-        tag, attributes = (tag.lower(), attributes.lower()) if bracket else ("", "")
-        yield bool(closing), tag, attributes, raw_text if raw_text and tag == "script" else _decode(raw_text or text)
+def _end_table(scopes: list[_Scope]) -> bool:
+    return len(scopes) > 1 and scopes.pop().take(True, "table")
 
 
 def _place(rows: list[list[tuple]]) -> Iterator[tuple]:

@@ -1,5 +1,7 @@
 """From stored page responses to table rows. Every step works within one page, so none of them shuffles."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -209,13 +211,14 @@ def _measured(pages: DataFrame, rules: ListingRules, is_cut: Column | bool = Fal
 
 def _written_in_strips(tables: DataFrame) -> DataFrame:
     """Replace the parsed page by what is known of its table number ``table_idx``, whose ``_shape`` is given."""
-    table, texts, shape = F.col("_table"), F.col("_page.texts"), F.col("_own")
     picked = with_columns_once(tables, _table=F.get("_page.tables", F.col("table_idx")), _own=F.col("_shape"))
-    return picked.select(
-        *other_columns(tables, "_page", "_shapes", "_shape"),
-        "_own.*",
-        "_table.edges",
-        "_table.repairs",
-        write_headers(table, texts, shape["n_header_rows"]).alias("headers"),
-        write_rows(table, texts, shape["n_header_rows"], shape["n_rows"]).alias("body"),
-    )
+    carried = other_columns(tables, "_page", "_shapes", "_shape")
+    return picked.select(*carried, "_own.*", "_table.edges", "_table.repairs", *_headers_and_body())
+
+
+@cache
+def _headers_and_body() -> tuple[Column, Column]:
+    """These take long to build, and a stream needs them for every micro-batch."""
+    table, texts, n_header_rows = F.col("_table"), F.col("_page.texts"), F.col("_own.n_header_rows")
+    body = write_rows(table, texts, n_header_rows, F.col("_own.n_rows"))
+    return write_headers(table, texts, n_header_rows).alias("headers"), body.alias("body")
