@@ -19,7 +19,8 @@ import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -160,9 +161,7 @@ def write_token_corpus(
 
     def make_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = _in_shards(encoder.value.documents(batches, end_id), shard_tokens)
-        for number, (doc_ids, tokens) in enumerate(groups, TaskContext.get().partitionId() << 32):
-            shard = Shard(number, doc_ids, tokens.bounds, encode_blocks(tokens.values, percentile))
-            yield pa.record_batch({"record": [shard.to_record()]})
+        return map(partial(_record, percentile=percentile), count(TaskContext.get().partitionId() << 32), groups)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     # The input partition lets a row that is repeated very often spread over several ranges.
@@ -177,21 +176,28 @@ def write_token_corpus(
     return TokenCorpus(spark, path)
 
 
-def _in_shards(documents: Iterator[tuple[pa.Array, Ragged]], size: int) -> Iterator[tuple[pa.Array, Ragged]]:
-    """The same documents, in groups that end as soon as they have ``size`` ids."""
-    held_ids, held_tokens, room = [], [], size
+def _in_shards(documents: Iterator[tuple[pa.Array, Ragged]], size: int) -> Iterator[list[tuple[pa.Array, Ragged]]]:
+    """The same slices of documents, cut and put in groups that end as soon as they have ``size`` ids."""
+    group, room = [], size
     for doc_ids, (values, bounds) in documents:
         while len(doc_ids):
             n_docs = min(np.searchsorted(bounds, room), len(doc_ids))
             n_tokens = bounds[n_docs]
-            held_ids.append(doc_ids.take(np.arange(n_docs)))
-            held_tokens.append(Ragged(values[:n_tokens], bounds[: n_docs + 1]))
+            group.append((doc_ids.take(np.arange(n_docs)), Ragged(values[:n_tokens], bounds[: n_docs + 1])))
             doc_ids, values, bounds = doc_ids[n_docs:], values[n_tokens:], bounds[n_docs:] - n_tokens
             if (room := room - n_tokens) <= 0:
-                yield pa.concat_arrays(held_ids), Ragged.concatenate(held_tokens)
-                held_ids, held_tokens, room = [], [], size
-    if held_ids:
-        yield pa.concat_arrays(held_ids), Ragged.concatenate(held_tokens)
+                yield group
+                group, room = [], size
+    if group:
+        yield group
+
+
+def _record(number: int, group: list[tuple[pa.Array, Ragged]], percentile: float) -> pa.RecordBatch:
+    """The shard of a group. The group is emptied, so that its ids are not held twice while they are coded."""
+    doc_ids, tokens = pa.concat_arrays([ids for ids, _ in group]), Ragged.concatenate(own for _, own in group)
+    group.clear()
+    shard = Shard(number, doc_ids, tokens.bounds, encode_blocks(tokens.values, percentile))
+    return pa.record_batch({"record": [shard.to_record()]})
 
 
 def _list_shards(spark: SparkSession, path: str) -> DataFrame:
