@@ -10,10 +10,10 @@ from footfall.llm.jaccard import group_near_duplicates
 from footfall.llm.lines import remove_repeated_lines
 from footfall.llm.mixing import Mix, cycling_weights, plan_mix
 from footfall.llm.packing import pack_documents
+from footfall.llm.passages import remove_repeated_passages
 from footfall.llm.prefix_trie import PrefixTrie
 from footfall.llm.quality import NeighbourModel, fit_quality_model, score_quality
 from footfall.llm.spot_signatures import compare_texts, group_by_signatures
-from footfall.llm.substrings import remove_repeated_substrings
 from footfall.llm.successors import with_next_text
 from footfall.llm.token_shards import write_token_corpus
 from footfall.llm.urls import ALLOW, BLOCK, judge_urls
@@ -72,9 +72,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in a repeated string of 400 bytes, with a digest of what remains.
 
-    The digest is that of the raw bytes. In the remaining ``text``, what is left of a cut character becomes U+FFFD.
+    ``n_passage_words`` counts the words in repeated passages of over 50 words, which may take fewer bytes than that.
+    ``text`` is free of both kinds of repeats, and what is left in it of a cut character becomes U+FFFD.
     """
-    cut = remove_repeated_substrings(read_corpus_table(spark, data_dir, "documents"))
+    cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     return cut.select(
         "doc_id",
@@ -82,7 +83,8 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
-        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+        "n_passage_words",
+        F.make_valid_utf8(F.col("unique").cast("string")).alias("text"),
     )
 
 

@@ -63,8 +63,10 @@ def remove_repeated_substrings(
     """
     if min_length < 1 or suffixes_per_range < 1:
         raise ValueError("min_length and suffixes_per_range must be positive")
-    spans = materialize_result(docs.sparkSession, "spans", lambda: _find_spans(docs, min_length, suffixes_per_range))
     name, text = free_name(docs, "cut"), F.col("text").cast("binary")
+    strings = use_all_cores(docs.select("doc_id", "text"), "doc_id").select(*identity(), text.alias("data"))
+    find = partial(find_repeated_spans, strings, min_length, suffixes_per_range)
+    spans = materialize_result(docs.sparkSession, "spans", find)
     found = F.col(name)["spans"]
     cut = text_function(cut_spans, "kept binary, spans array<struct<start bigint, end bigint>>")
     affected_text = F.when(found.isNotNull(), text)
@@ -73,12 +75,9 @@ def remove_repeated_substrings(
     return marked.withColumns(results).drop(name)
 
 
-def _find_spans(docs: DataFrame, length: int, suffixes_per_range: int) -> DataFrame:
-    """Per document that has any, its repeated ``spans``, which may overlap."""
-    texts = use_all_cores(docs.select("doc_id", "text"), "doc_id")
-    segments = texts.select(
-        *identity(), F.lit(0).cast("bigint").alias("start"), F.col("text").cast("binary").alias("data")
-    )
+def find_repeated_spans(strings: DataFrame, length: int, suffixes_per_range: int) -> DataFrame:
+    """For each ``identity()`` whose binary ``data`` has any, its repeated ``spans``, which may overlap."""
+    segments = strings.select(*IDENTITY, F.lit(0).cast("bigint").alias("start"), "data")
     spans, reach = [], max(1, length * 7 // 8)
     while True:
         found = materialize(_sort(segments, _Sampling(length, reach), suffixes_per_range), "repeats")

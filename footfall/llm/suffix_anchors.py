@@ -81,6 +81,17 @@ def merge_spans(spans: np.ndarray) -> np.ndarray:
     return np.column_stack([spans[opens, :3], (reached - shift)[np.roll(opens, -1)]])
 
 
+def maximal_runs(spans: np.ndarray) -> np.ndarray:
+    """``merge_spans`` for the rows (start, end) of one document."""
+    return merge_spans(np.hstack([np.zeros_like(spans), spans]))[:, 2:]
+
+
+def without_spans(text: bytes, spans: np.ndarray) -> bytes:
+    """``spans`` are in order and do not overlap."""
+    edges = [0, *spans.ravel().tolist(), len(text)]
+    return b"".join(text[start:end] for start, end in zip(edges[0::2], edges[1::2]))
+
+
 def cut_spans(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     """For each text, the bytes ``kept`` outside its spans, and the maximal ``spans``."""
     results = []
@@ -88,10 +99,8 @@ def cut_spans(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         if text is None:
             results.append(None)
             continue
-        spans = merge_spans(np.pad(np.transpose(sides), ((0, 0), (2, 0))))[:, 2:]
-        edges = [0, *spans.ravel().tolist(), len(text)]
-        kept = b"".join(text[start:end] for start, end in zip(edges[0::2], edges[1::2]))
-        results.append((kept, list(map(tuple, spans.tolist()))))
+        spans = maximal_runs(np.transpose(sides))
+        results.append((without_spans(text, spans), list(map(tuple, spans.tolist()))))
     span = pa.struct({"start": pa.int64(), "end": pa.int64()})
     return pa.array(results, pa.struct({"kept": pa.binary(), "spans": pa.list_(span)}))
 

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 
@@ -48,6 +49,30 @@ def keeps_clashing_columns(rows) -> bool:
     } == {("own",) * len(CLASHING)}
 
 
+def without_repeats(texts, min_words: int, min_length: int) -> list[tuple[bytes, int]]:
+    """By a count of all windows: each text's bytes outside repeats of either kind, and its repeated words."""
+
+    def repeated_starts(sequences, size):
+        windows = [[hash(one[at : at + size]) for at in range(len(one) - size + 1)] for one in sequences]
+        seen = Counter(window for own in windows for window in own)
+        return [[at for at, window in enumerate(own) if seen[window] > 1] for own in windows]
+
+    encoded = [(text or "").encode() for text in texts]
+    by_words = repeated_starts([tuple(text.split()) for text in encoded], min_words)
+    results = []
+    for text, word_starts, byte_starts in zip(encoded, by_words, repeated_starts(encoded, min_length)):
+        words = list(re.finditer(rb"\S+", text))
+        gone, repeated = np.zeros(len(text), bool), np.zeros(len(words), bool)
+        for at in byte_starts:
+            gone[at : at + min_length] = True
+        for at in word_starts:
+            repeated[at : at + min_words] = True
+        for run in re.finditer(b"\1+", repeated.tobytes()):
+            gone[words[run.start()].start() : words[run.end() - 1].end()] = True
+        results.append((np.frombuffer(text, np.uint8)[~gone].tobytes(), int(repeated.sum())))
+    return results
+
+
 def smallest_linked(ids, links) -> dict:
     """For each id, the smallest one that the pairs in ``links`` connect it to."""
     groups = {one: {one} for one in ids}

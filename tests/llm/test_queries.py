@@ -18,7 +18,7 @@ from footfall.llm.chat_audit import audit_conversations
 from footfall.llm.prefix_trie import build_trie, digest_turns
 from footfall.llm.tokens import default_tokenizer_path
 from footfall.session import SMALL_BATCHES
-from tests.llm.corpus import at_cosine, links_by_brute_force, words_of
+from tests.llm.corpus import at_cosine, links_by_brute_force, without_repeats, words_of
 from tests.support import arrow_table, assert_same_rows, losing_outputs, run_sql, session_settings, stored_rows
 
 
@@ -103,13 +103,13 @@ def test_repeated_substrings_equal_a_count_of_all_windows(spark, folder, texts):
     encoded = [text.encode() for text in texts.values()]
     windows = [np.array([hash(text[at : at + 400]) for at in range(len(text) - 399)], np.int64) for text in encoded]
     values, counts = np.unique(np.concatenate(windows), return_counts=True)
-    expected = []
-    for doc_id, text, own in zip(texts, encoded, windows):
+    expected, by_both_rules = [], without_repeats(texts.values(), 51, 400)
+    for doc_id, text, own, (unique, n_words) in zip(texts, encoded, windows, by_both_rules):
         gone = np.zeros(len(text), bool)
         for at in np.flatnonzero(counts[np.searchsorted(values, own)] > 1):
             gone[at : at + 400] = True
         kept, n_spans = np.frombuffer(text, np.uint8)[~gone].tobytes(), len(re.findall(b"\1+", gone.tobytes()))
-        remains = hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace")
+        remains = hashlib.sha256(kept).hexdigest(), n_words, unique.decode(errors="replace")
         expected.append((doc_id, len(text), int(gone.sum()), n_spans, *remains))
     with losing_outputs(spark):
         assert_same_rows(queries.repeated_substrings(spark, folder), expected)
