@@ -43,7 +43,7 @@ def join_dimension(
         return facts.join(dimension, keys, how)
     if costly_facts:
         facts = materialize(facts, "facts")
-    partitions, key_hash = shuffle_partitions(facts), _key_hash(facts, keys)
+    partitions, key_hash = shuffle_partitions(facts), hash_of_key(facts, keys)
     least = max(0.25 / partitions, MIN_HOT_SHARE)
     hot = _known_shares(dimension, key_hash, counted_in, least) if counted_in else _shares(facts, key_hash, least)
     if not hot:
@@ -68,10 +68,16 @@ def narrow_to(stored: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def has_frequent_key(rows: DataFrame, keys: Sequence[str], share: float) -> Column:
     """A condition that holds for every key with at least ``share`` of the rows, and for some just below it."""
-    key_hash = _key_hash(rows, keys)
+    key_hash = hash_of_key(rows, keys)
     return _per_key(key_hash, dict.fromkeys(_shares(rows, key_hash, share / 2), True), otherwise=False)
 
 
+def hash_of_key(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a 64-bit hash. Its casts make an int in another table hash like the bigint it joins to."""
+    typed = (f"try_cast(`{key}` AS {kind})" for key, kind in rows.select(*keys).dtypes)
+    return f"xxhash64({', '.join(typed)})"
+
+
 def _shares(rows: DataFrame, key_hash: str, least: float) -> dict[int, float]:
     """The estimated shares from ``least`` up, largest first, by one pass of a fixed-size sketch."""
     k = math.ceil(1 / least)
@@ -85,12 +91,6 @@ def _known_shares(counts: DataFrame, key_hash: str, column: str, least: float) -
     return {key: n / total for n, key in sorted(top, reverse=True)}
 
 
-def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
-    """The casts make an int in another table hash like the bigint it joins to."""
-    typed = (f"try_cast(`{key}` AS {kind})" for key, kind in rows.select(*keys).dtypes)
-    return f"xxhash64({', '.join(typed)})"
-
-
 def _per_key(key_hash: str, values: Mapping[int, int | bool], otherwise: int | bool) -> Column:
     """Spark searches a map entry by entry, so a set test spares all unlisted keys that search."""
     if not values:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import all_present
 from footfall.operators.frames import other_columns
-from footfall.operators.joins import join_dimension, narrow_to
+from footfall.operators.joins import join_dimension
 from footfall.operators.ordering import Numbered, first_per_key, last_per_key, number_rows
+from footfall.operators.sifting import sift
 from footfall.scratch import materialize
 
 CITY_KEY = ("name", "country")
@@ -46,14 +47,14 @@ def continue_ids(rows: DataFrame, stored: DataFrame, order: Sequence[str] = LOAD
 def new_cities(records: DataFrame, cities: DataFrame, order: Sequence[str] = LOAD_ORDER) -> Numbered:
     """The cities that are not stored yet, with their ids and the ``order`` of their first record."""
     delivered = first_city_records(records, order)
-    stored = narrow_to(cities, delivered.select(*CITY_KEY))
+    stored = sift(cities, records.select(*_PLACE).toDF(*CITY_KEY))
     return continue_ids(_absent(delivered, stored, CITY_KEY), cities, order)
 
 
 def with_city_id(records: DataFrame, cities: DataFrame, keep: Sequence[str] = LOAD_ORDER) -> DataFrame:
     """The valid records as museum rows, with the ``keep`` columns and their city's id in place of its name."""
     valid = records.where(all_present(_PLACE + _FIGURE)).select(*keep, *_FIGURE, *_PLACE)
-    stored = narrow_to(cities.withColumnRenamed("name", "city"), valid.select(*_PLACE))
+    stored = sift(cities.withColumnRenamed("name", "city"), valid.select(*_PLACE))
     ids = stored.groupBy(*_PLACE).agg(F.min("id").alias("city_id"))
     return join_dimension(valid, ids, _PLACE).drop(*_PLACE)
 
@@ -148,7 +149,7 @@ def of_years(museums: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _named_by(museums: DataFrame, records: DataFrame) -> DataFrame:
-    return narrow_to(of_years(museums, records), records.select("name", "visitors_year"))
+    return sift(of_years(museums, records), records.select("name", "visitors_year"))
 
 
 def _absent(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
