@@ -4,6 +4,8 @@ A threshold in bytes overlooks passages of short words, and those that are wrapp
 replaced by a code of fixed width, and the codes go through the same suffix sort as the bytes do in ``substrings``.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import Ragged, Words, byte_map, is_long
 from footfall.llm.documents import attach, identity, text_function
 from footfall.llm.substrings import SUFFIXES_PER_RANGE, find_repeated_spans, remove_repeated_substrings
-from footfall.llm.suffix_anchors import maximal_runs, without_spans
+from footfall.llm.suffix_anchors import merge_spans, without_spans
 from footfall.operators.frames import free_name, use_all_cores
 from footfall.scratch import materialize, materialize_result
 
@@ -44,8 +46,8 @@ def remove_repeated_passages(
     found = materialize_result(docs.sparkSession, "passages", lambda: _find(docs, min_words, suffixes_per_range))
     name = free_name(by_bytes, "passages")
     spans, cut = F.col(name)["spans"], text_function(_cut_passages, "unique binary, n_words bigint")
-    affected_text = F.when(spans.isNotNull(), F.col("text").cast("binary"))
-    marked = attach(by_bytes, found, name).withColumn(name, cut(affected_text, spans, "removed"))
+    text, removed = (F.when(spans.isNotNull(), value) for value in (F.col("text").cast("binary"), F.col("removed")))
+    marked = attach(by_bytes, found, name).withColumn(name, cut(text, spans, removed))
     results = {
         "n_passage_words": F.coalesce(F.col(name)["n_words"], F.lit(0)),
         "unique": F.coalesce(F.col(name)["unique"], "kept"),
@@ -61,42 +63,50 @@ def _find(docs: DataFrame, min_words: int, suffixes_per_range: int) -> DataFrame
 
 
 def _word_codes(texts: pa.Array) -> pa.Array:
-    def codes_of(words: Words) -> Ragged:
-        octets = words.hashes().values.view(np.uint8).reshape(-1, 8)
-        return Ragged(octets[:, :CODE_BYTES].ravel(), words.bounds * CODE_BYTES)
+    codes, bounds = [], 0
+    for words in _words_in_parts(texts):
+        codes.append(words.hashes().values.view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES].ravel())
+        bounds += words.bounds * CODE_BYTES
+    return Ragged(np.concatenate(codes), bounds).to_binary()
+
 
-    if not is_long(texts):
-        return codes_of(Words.of(texts, _BYTE_MAP)).to_binary()
-    stretches = [codes_of(words).values for words in Words.in_stretches(texts, _BYTE_MAP)]
-    return Ragged.of_one(np.concatenate(stretches)).to_binary()
+def _words_in_parts(texts: pa.Array) -> Iterable[Words]:
+    """The words of a slice of texts. Those of a long text come in several parts."""
+    return Words.in_stretches(texts, _BYTE_MAP) if is_long(texts) else [Words.of(texts, _BYTE_MAP)]
 
 
 def _cut_passages(texts: pa.Array, code_spans: pa.Array, byte_spans: pa.Array) -> pa.Array:
     """For each text, the bytes outside both kinds of spans, and the number of words whose codes are covered."""
-
-    def cut(row: int) -> tuple[bytes, int]:
-        coded, removed = (_as_pairs(spans[row]) for spans in (code_spans, byte_spans))
-        # A match can reach a byte or two into the code of a differing word.
-        passages = maximal_runs((coded + [CODE_BYTES - 1, 0]) // CODE_BYTES)
-        passages = passages[passages[:, 0] < passages[:, 1]]
-        spans = maximal_runs(np.vstack([_in_bytes(texts[row : row + 1], passages), removed]))
-        return without_spans(texts[row].as_py(), spans), int(np.diff(passages).sum())
-
-    results = [cut(row) if is_affected else None for row, is_affected in enumerate(texts.is_valid().to_pylist())]
-    return pa.array(results, pa.struct({"unique": pa.binary(), "n_words": pa.int64()}))
-
-
-def _as_pairs(spans: pa.ListScalar) -> np.ndarray:
-    return np.column_stack([side.to_numpy() for side in spans.values.flatten()])
-
-
-def _in_bytes(text: pa.Array, passages: np.ndarray) -> np.ndarray:
-    """Turn ranges of the words of one text into ranges of its bytes."""
-    outer_words, spans, n_bytes = passages - [0, 1], np.zeros_like(passages), 0
-    for words in Words.in_stretches(text, _BYTE_MAP):
-        passage, side = np.nonzero((outer_words >= 0) & (outer_words < len(words.starts)))
-        word = outer_words[passage, side]
-        spans[passage, side] = n_bytes + np.where(side, words.ends[word], words.starts[word])
-        # The data of a stretch end with a space that is not in the text.
-        outer_words, n_bytes = outer_words - len(words.starts), n_bytes + len(words.data) - 1
+    data, passages = Ragged.from_binary(texts, np.uint8), _as_rows(code_spans)
+    # A match can reach a byte or two into the code of a differing word.
+    passages[:, 2:] = (passages[:, 2:] + [CODE_BYTES - 1, 0]) // CODE_BYTES
+    passages = merge_spans(passages[passages[:, 2] < passages[:, 3]])
+    gone = merge_spans(np.vstack([_in_bytes(passages, texts, data.bounds), _as_rows(byte_spans)]))
+    n_words, n_gone = _covered(passages, len(texts)), _covered(gone, len(texts))
+    rest = without_spans(data.values.tobytes(), gone[:, 2:] + data.bounds[gone[:, :1]])
+    unique = Ragged.of_sizes(np.frombuffer(rest, np.uint8), data.sizes - n_gone).to_binary()
+    return pa.StructArray.from_arrays([unique, pa.array(n_words)], ["unique", "n_words"], mask=texts.is_null())
+
+
+def _as_rows(spans: pa.Array) -> np.ndarray:
+    """Lists of spans as the rows that ``merge_spans`` takes, with each list's number for an id."""
+    numbers = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0))
+    return np.column_stack([numbers, np.zeros_like(numbers), *spans.flatten().flatten()])
+
+
+def _covered(spans: np.ndarray, n_texts: int) -> np.ndarray:
+    return np.bincount(spans[:, 0], spans[:, 3] - spans[:, 2], n_texts).astype(np.int64)
+
+
+def _in_bytes(passages: np.ndarray, texts: pa.Array, text_starts: np.ndarray) -> np.ndarray:
+    """Turn ranges of the words of some texts into ranges of their bytes."""
+    spans, text, outer_words = passages.copy(), passages[:, 0], passages[:, 2:] - [0, 1]
+    # In the data of ``Words`` a space follows every text or stretch.
+    shift = -(text_starts[text] + text)
+    for words in _words_in_parts(texts):
+        n_words = np.diff(words.bounds)[text, None]
+        passage, side = np.nonzero((outer_words >= 0) & (outer_words < n_words))
+        word = words.bounds[text[passage]] + outer_words[passage, side]
+        spans[passage, 2 + side] = shift[passage] + np.where(side, words.ends[word], words.starts[word])
+        outer_words, shift = outer_words - n_words, shift + len(words.data) - 1
     return spans

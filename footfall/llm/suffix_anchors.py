@@ -81,11 +81,6 @@ def merge_spans(spans: np.ndarray) -> np.ndarray:
     return np.column_stack([spans[opens, :3], (reached - shift)[np.roll(opens, -1)]])
 
 
-def maximal_runs(spans: np.ndarray) -> np.ndarray:
-    """``merge_spans`` for the rows (start, end) of one document."""
-    return merge_spans(np.hstack([np.zeros_like(spans), spans]))[:, 2:]
-
-
 def without_spans(text: bytes, spans: np.ndarray) -> bytes:
     """``spans`` are in order and do not overlap."""
     edges = [0, *spans.ravel().tolist(), len(text)]
@@ -99,7 +94,7 @@ def cut_spans(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         if text is None:
             results.append(None)
             continue
-        spans = maximal_runs(np.transpose(sides))
+        spans = merge_spans(np.array([(0, 0, *span) for span in zip(*sides)]))[:, 2:]
         results.append((without_spans(text, spans), list(map(tuple, spans.tolist()))))
     span = pa.struct({"start": pa.int64(), "end": pa.int64()})
     return pa.array(results, pa.struct({"kept": pa.binary(), "spans": pa.list_(span)}))

@@ -56,6 +56,8 @@ class Run(NamedTuple):
 
 def common_prefix(one: bytes, other: bytes, known: int = 0) -> int:
     """The length of the common prefix of two strings. Their first ``known`` bytes are not looked at."""
+    if one[known : known + 1] != other[known : known + 1]:
+        return known
     limit = min(len(one), len(other))
     for end in (min(known + 16, limit), limit):
         if difference := int.from_bytes(one[known:end]) ^ int.from_bytes(other[known:end]):
