@@ -455,3 +455,14 @@ def test_a_large_batch_of_pages_gives_all_its_tables_in_little_memory(spark, lit
     documents = html_frame(spark, *(table(*body) for body in bodies), None, "").coalesce(1)
     tables = extraction.all_tables(documents).select("response_id", "table_idx", "headers", "body")
     assert sorted(tuples(tables)) == [(page, 0, list(HEADERS), body) for page, body in enumerate(bodies)]
+
+
+def test_a_large_batch_of_pages_has_each_listing_chosen_in_little_memory(spark, little_python_memory):
+    def document(page):
+        return table(("note",), headers=("Notes",)) * (page % 3) + table(*[SALT] * (50 + page % 11))
+
+    documents = html_frame(spark, *(document(page) if page % 7 else None for page in range(1200))).coalesce(1)
+    assert_same_rows(
+        extraction.describe_choice(extraction.choose_table(documents)),
+        [(page, page % 3, "MATCH", 50 + page % 11, 4, []) for page in range(1200) if page % 7],
+    )
