fuzzy_city_match: shuffle names by block, not every deletion

Symptom: The query shuffled 320 MB to read 43 MB of listings and places.
Evidence: 276 MB were 11.4 million rows, one for each way to delete up to two characters from a name, written for a single join.
Fix: Each name goes to at most ten blocks (country, remaining length, first and last character), and the deletions are made and joined there. Blocks too large for one task still spread their deletions over all tasks. Nothing new is broadcast.
Effect: at 1 GB of input CPU 658 -> 556 s, shuffle 3.43 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.42 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 270 -> 181 MB; at 6 GB of input CPU 2279 -> 1803 s, shuffle 21.02 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.73 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 370 -> 638 MB; with hot keys, at 1 GB of input CPU 724 -> 888 s, shuffle 5.41 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.53 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 252 -> 189 MB.

@@ -72,6 +72,11 @@ def has_frequent_key(rows: DataFrame, keys: Sequence[str], share: float) -> Colu
     return _per_key(key_hash, dict.fromkeys(_shares(rows, key_hash, share / 2), True), otherwise=False)
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for the keys with enough of the rows to unbalance a shuffle. ``rows`` may be a sample."""
+    return has_frequent_key(rows, keys, max(0.25 / shuffle_partitions(rows), MIN_HOT_SHARE))
+
+
 def hash_of_key(rows: DataFrame, keys: Sequence[str]) -> str:
     """SQL for a 64-bit hash. Its casts make an int in another table hash like the bigint it joins to."""
     typed = (f"try_cast(`{key}` AS {kind})" for key, kind in rows.select(*keys).dtypes)

@@ -3,9 +3,12 @@
 Two names within k edits of each other become equal when at most k characters are deleted from each. So
 names meet through an equi-join on such remainders, and the work follows the number of near matches, not
 the size of a city or country.
+
+A name has dozens of remainders, but they fall into at most ten blocks, by their length and their first and last
+character. So a lookup shuffles each name to its blocks, and makes and joins the remainders there.
 """
 
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,9 +18,10 @@ from footfall.functions.text import match_key, plain_form
 from footfall.operators.components import with_component
 from footfall.operators.enrichment import CITY, LOOKUP_KEY, MATCH_KEY, match_keys
 from footfall.operators.frames import shuffle_partitions
-from footfall.operators.joins import join_dimension
+from footfall.operators.joins import has_hot_key, join_dimension
 from footfall.operators.ordering import first_per_key
 from footfall.scratch import leaves_only_its_result, materialize
+from footfall.session import fallback_settings
 
 MAX_EDITS = 2
 
@@ -29,6 +33,12 @@ _CHARACTER_CLASSES = 8
 # once its pairs exceed this share of its names' remainders.
 _PAIRS_PER_REMAINDER = 1 / 500
 
+# The share of the names whose remainders are counted to find the blocks too large for one task.
+_SAMPLED = 0.02
+
+# Lets Spark join sides that are partitioned by only one of the join's keys, without shuffling them again.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 _UNCUT = 0
 _KEY = ["high", "low"]
 _PREFERENCE = ("smallness", "place_id")
@@ -47,7 +57,8 @@ def nearest_places(missed: DataFrame, gazetteer: DataFrame) -> DataFrame:
     offered = populated.select(*match_keys(*CITY), (-F.col("population")).alias("smallness"), "place_id")
 
     offered = materialize(first_per_key(offered, MATCH_KEY, _PREFERENCE), "offered")
-    candidates = materialize(_candidates(asked, offered), "candidates")
+    with fallback_settings(missed.sparkSession, _JOIN_IN_PLACE):
+        candidates = materialize(_candidates(asked, offered), "candidates")
     stored = populated.select("place_id", F.col("city").alias("matched_city"), "population")
     compared = join_dimension(candidates, stored, ["place_id"]).join(asked, "asked_id").drop("asked_id")
     near = compared.withColumn("edits", F.levenshtein("city_key", match_key(F.col("matched_city")), MAX_EDITS))
@@ -128,27 +139,64 @@ def _candidates(asked: DataFrame, offered: DataFrame) -> DataFrame:
 
 
 def _equal_remainders(asked: DataFrame, offered: DataFrame) -> DataFrame:
-    """The asked names and places that share a remainder. Only numbers pass through this, the largest shuffle."""
-    offers = _remainders(offered, *_PREFERENCE)
-    probes = _remainders(asked, "asked_id").drop("route")
+    """The asked names and places that share a remainder.
+
+    They meet in the task of the remainder's block. Only a hot block, as many names with the same ends make one,
+    has its remainders shuffled one by one.
+    """
+    sample = asked.select(*MATCH_KEY).union(offered.select(*MATCH_KEY)).sample(_SAMPLED, seed=0)
+    is_hot = has_hot_key(_remainders(_blocks(sample)), ["block"])
+    sides = _blocks(asked, "asked_id"), _blocks(offered, *_PREFERENCE)
+    # Whole blocks fill tasks less evenly than single remainders do, so there are twice as many tasks.
+    by_block = (side.where(~is_hot).repartition(2 * shuffle_partitions(side), "block") for side in sides)
+    by_name = (_spread(side.where(is_hot), "country_key", "core") for side in sides)
+    in_place = _join_remainders(*map(_remainders, by_block), [*_KEY, "block"])
+    return in_place.union(_join_remainders(*map(_remainders, by_name), _KEY))
+
+
+def _join_remainders(probes: DataFrame, offers: DataFrame, key: list[str]) -> DataFrame:
+    """Each asked name with the best place on every route to one of its remainders."""
+    probes, offers = probes.select(*key, "asked_id"), offers.select(*key, "route", *_PREFERENCE)
     # Size estimates overlook the growth from exploding keys. The hints keep Spark from broadcasting them.
-    wanted = offers.join(probes.select(*_KEY).hint("shuffle_merge"), _KEY, "left_semi")
+    wanted = offers.join(probes.select(*key).hint("shuffle_merge"), key, "left_semi")
     # Names that lose the same positions to leave the same remainder are interchangeable on that route, so
     # the best one stands for all. This bounds the partners of a key even among two-letter names.
-    best = first_per_key(wanted, [*_KEY, "route"], _PREFERENCE)
-    return probes.hint("shuffle_merge").join(best, _KEY).select("asked_id", *_PREFERENCE)
+    best = first_per_key(wanted, [*key, "route"], _PREFERENCE)
+    return probes.hint("shuffle_merge").join(best, key).select("asked_id", *_PREFERENCE)
+
+
+def _blocks(names: DataFrame, *keep: str) -> DataFrame:
+    """One row per name in ``city_key`` and way to share up to two deletions among its front, back and inside.
+
+    Cutting the ``front`` and ``back`` leaves the ``core``, whose first and last character stay. So all remainders
+    of a row have the same ``block``, wherever between those two the ``inside`` deletions fall.
+    """
+    shares = [share for share in product(range(MAX_EDITS + 1), repeat=3) if sum(share) <= MAX_EDITS]
+    front, back, inside, core = map(F.col, ("front", "back", "inside", "core"))
+    ways = F.array(*(F.struct(*map(F.lit, share)) for share in shares))
+    n_left = F.length("city_key") - front - back - inside
+    return (
+        names.select("*", F.inline(ways).alias("front", "back", "inside"))
+        .where(n_left >= F.when(inside > 0, 2).otherwise(0))
+        .withColumn("core", F.substring("city_key", front + 1, n_left + inside))
+        .withColumn("block", F.hash("country_key", n_left, F.substring(core, 1, 1), F.substring(core, -1, 1)))
+        .select("block", "country_key", "front", "back", "inside", "core", *keep)
+    )
 
 
-def _remainders(names: DataFrame, *keep: str) -> DataFrame:
-    """One row per name in ``city_key`` and way to delete up to two characters, its ``route``, keyed by what remains."""
-    name, first, second = F.col("city_key"), F.col("first"), F.col("second")
+def _remainders(blocks: DataFrame) -> DataFrame:
+    """One row per row of ``_blocks`` and way to make its ``inside`` deletions, its ``route``, keyed by what remains."""
+    core, inside, first, second = map(F.col, ("core", "inside", "first", "second"))
+    uncut = F.array(F.lit(_UNCUT))
+    seconds = F.when(inside > 0, F.sequence(inside + 1, F.length(core) - 1)).otherwise(uncut)
+    firsts = F.when(inside > 1, F.sequence(F.lit(2), second - 1)).otherwise(uncut)
     return (
-        _spread(names, *MATCH_KEY)
-        .withColumn("second", F.explode(F.sequence(F.lit(_UNCUT), F.length(name))))
-        .withColumn("shorter", _delete(name, second))
-        .withColumn("first", F.explode(F.sequence(F.lit(_UNCUT), F.greatest(second - 1, F.lit(_UNCUT)))))
-        .withColumns({"remainder": _delete(F.col("shorter"), first), "route": first * 2**32 + second})
-        .select(*_fingerprint("country_key", "remainder"), "route", *keep)
+        blocks.withColumn("second", F.explode(seconds))
+        .withColumn("shorter", _delete(core, second))
+        .withColumn("first", F.explode(firsts))
+        .withColumn("remainder", _delete(F.col("shorter"), first))
+        .withColumn("route", F.xxhash64("front", "back", first, second))
+        .select("*", *_fingerprint("country_key", "remainder"))
     )
 
 

@@ -2,16 +2,18 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.operators import nearby, spelling
 from footfall.operators.components import connected_components
 from footfall.operators.nearby import surroundings
 from footfall.operators.spelling import SHORT_NAME, duplicate_groups, nearest_places
 from footfall.scratch import materialize
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, plan_of, tuples
 
 LETTERS = "abcdefgé東🏛"
 
@@ -70,6 +72,48 @@ def test_long_names_with_one_stem_give_few_candidates(spark, written):
     assert written["candidates"] < 3 * len(names)
 
 
+@pytest.mark.parametrize("stem, is_hot", [("{}", False), ("sankt {}dorf", True)])
+def test_only_the_remainders_of_a_hot_block_are_shuffled(spark, monkeypatch, stem, is_hot):
+    plans = {}
+
+    def planning(rows, label):
+        plans[label] = plan_of(rows)
+        return materialize(rows, label)
+
+    monkeypatch.setattr(spelling, "materialize", planning)
+    rng = random.Random(5)
+    names = [stem.format("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=10))) for _ in range(10_000)]
+    asked = {misspelt(rng, name, 2): place_id for place_id, name in enumerate(names[:2000])}
+    places = frame(spark, [(place_id, name, "K", 1, 0.0, 0.0) for place_id, name in enumerate(names)], "gazetteer")
+    missed = frame(spark, [(name, "K") for name in asked], "lookup_city string, lookup_country string")
+    assert_same_rows(nearest_places(missed, places).select("lookup_city", "place_id"), asked.items())
+    assert ("Exchange hashpartitioning(high" in plans["candidates"]) == is_hot
+
+
+@pytest.mark.parametrize("hot_share", [0, 0.5])
+def test_edits_at_the_ends_and_inside_are_found_in_blocks_of_both_kinds(spark, monkeypatch, hot_share):
+    monkeypatch.setattr(spelling, "has_hot_key", lambda rows, keys: F.pmod("block", F.lit(2)) < 2 * hot_share)
+    names = ["".join(letters) for length in range(6) for letters in product("a東", repeat=length)]
+    asked = ["".join(letters) for length in range(6) for letters in product("ab東", repeat=length)]
+    # Each place has a country to itself, so that no better one can hide a miss.
+    places = [(place_id, name, str(place_id), 1, 0.0, 0.0) for place_id, name in enumerate(names)]
+    distances = [(city, land, edit_distance(city, name)) for city in asked for _, name, land, *_ in places]
+    missed = frame(spark, [row[:2] for row in distances], "lookup_city string, lookup_country string")
+    found = nearest_places(missed, frame(spark, places, "gazetteer")).select("lookup_city", "lookup_country", "edits")
+    assert_same_rows(found, [(city, land, edits if edits <= 2 else None) for city, land, edits in distances])
+
+
+def test_null_empty_and_repeated_names_keep_their_rows(spark, either_scale):
+    places = [(1, "Alba", "K", 5), (1, "Alba", "K", 5), (2, None, "K", 9), (3, "Albe", None, 9), (4, " ", "K", 1)]
+    gazetteer = frame(spark, [(*place, 0.0, 0.0) for place in places], "gazetteer")
+    unmatched = [(None, "K"), ("Albi", None), (None, None), ("Albi", "")]
+    expected = [(*key, None, None, None, None) for key in unmatched]
+    expected += [("Albi", "K", 1, "Alba", 5, 1)] * 2 + [("", "K", 4, " ", 1, 0), ("xy", "K", 4, " ", 1, 2)]
+    missed = frame(spark, [row[:2] for row in expected], "lookup_city string, lookup_country string")
+    assert_same_rows(nearest_places(missed, gazetteer), expected)
+    assert nearest_places(missed.limit(0), gazetteer.limit(0)).collect() == []
+
+
 def test_a_dense_area_writes_fewer_pairs_than_it_has_places(spark, written):
     spots = np.random.default_rng(4).uniform((48.0, 2.0), (48.18, 2.38), (6000, 2))
     lat, lon = np.radians(spots).T
