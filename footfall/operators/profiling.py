conflicting_visitor_counts: shuffle the listings once, by museum

Symptom: The query shuffled 139 MB to read 39 MB of listings.
Evidence: Name, city and country went through three shuffles (65, 38 and 36 MB), by page, by count and by museum, and combining barely shrank the rows in between.
Fix: The listings are shuffled and sorted once by museum, and distinct pages are counted in that order. A look at 2% of the rows finds hot names and heavily repeated listings, which are still combined before they are shuffled. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 302 -> 264 s, shuffle 1.41 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.79 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 883 -> 809 s, shuffle 8.66 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 4.74 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 369 -> 168 MB; with hot keys, at 1 GB of input CPU 293 -> 268 s, shuffle 1.63 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.75 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 252 -> 168 MB.

@@ -1,19 +1,29 @@
 """What the raw listings look like: formats, disagreements, coverage and dominant cities."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import all_present
 from footfall.functions.times import utc_day
 from footfall.functions.visitors import cell_shape
 from footfall.operators.cleaning import parse_visitors
+from footfall.operators.frames import union_all
 from footfall.operators.headers import TEXT_COLUMNS
-from footfall.operators.joins import has_frequent_key
+from footfall.operators.joins import has_frequent_key, has_hot_key
 from footfall.operators.ordering import OrderedGroups, Running
+from footfall.scratch import materialize
 
 # 2^15 registers per HyperLogLog sketch give a standard error of about 0.6%.
 SKETCH_BITS = 15
 
+# One in so many rows, and one in so many names, show how the listings are distributed.
+_SAMPLE_STEP = 100
+
+# Combining listings takes three shuffles, which together move about twice the bytes of the combined rows.
+_REPEATS_WORTH_COMBINING = 2
+
+_FIGURE = (*TEXT_COLUMNS, "visitors_count")
+
 
 def cell_shapes(rows: DataFrame) -> DataFrame:
     """Per format of the attendance cell: how often it occurs, what it parses to, and its first example."""
@@ -31,26 +41,60 @@ def cell_shapes(rows: DataFrame) -> DataFrame:
 
 
 def conflicting_counts(cleaned: DataFrame) -> DataFrame:
-    """Museums listed with different counts: the count that comes first and the one most pages give."""
-    figures = (
-        cleaned.where(all_present(TEXT_COLUMNS))
-        .groupBy(*TEXT_COLUMNS, "visitors_count")
-        .agg(
-            F.count("*").alias("listings"),
-            F.count_distinct("page_title").alias("pages"),
-            F.min("row_ord").alias("first_row"),
-        )
+    """Museums listed with different counts: the count that comes first and the one most pages give.
+
+    Most museums have few listings, which are shuffled once, as they are. Where that would overload a task or move
+    many repeats, the listings are combined step by step instead.
+    """
+    listed = cleaned.where(all_present(TEXT_COLUMNS))
+    combine = _worth_combining(listed)
+    parts = _ranked_listings(listed.where(~combine)), _combined_listings(listed.where(combine))
+    return union_all(map(_per_museum, parts)).where(F.col("n_values") > 1)
+
+
+def _worth_combining(listed: DataFrame) -> Column:
+    """A condition that holds for the hot names, or for all if each task's listings are mostly repeats."""
+    # Unlike ``sample``, these filters are pushed down to the scan, so the other rows are not parsed for this.
+    by_row, by_name = (F.xxhash64(key) % _SAMPLE_STEP == 0 for key in ("row_ord", "name"))
+    listing = F.xxhash64(F.spark_partition_id(), *_FIGURE, "page_title").alias("listing")
+    sample = materialize(listed.where(by_row | by_name).select("row_ord", "name", listing), "sample")
+    is_hot = has_hot_key(sample.where(by_row), ["name"])
+    n_rows, n_distinct = sample.where(by_name & ~is_hot).agg(F.count("*"), F.approx_count_distinct("listing")).first()
+    return F.lit(True) if n_rows > _REPEATS_WORTH_COMBINING * n_distinct else is_hot
+
+
+def _ranked_listings(listed: DataFrame) -> DataFrame:
+    """Each listing with the number of its figure's ``pages`` so far. The rows stay partitioned and sorted by museum."""
+    by_page = Window.partitionBy(*_FIGURE).orderBy(F.asc_nulls_last("page_title"))
+    return listed.repartition(*TEXT_COLUMNS).select(
+        *_FIGURE,
+        F.lit(1).alias("listings"),
+        F.when(F.col("page_title").isNull(), 0).otherwise(F.dense_rank().over(by_page)).cast("bigint").alias("pages"),
+        F.col("row_ord").alias("first_row"),
+        (F.row_number().over(by_page) == 1).alias("opens_figure"),
+    )
+
+
+def _combined_listings(listed: DataFrame) -> DataFrame:
+    """One row per figure, with the columns of ``_ranked_listings``."""
+    return listed.groupBy(*_FIGURE).agg(
+        F.count("*").alias("listings"),
+        F.count_distinct("page_title").alias("pages"),
+        F.min("row_ord").alias("first_row"),
+        F.lit(True).alias("opens_figure"),
     )
-    museums = figures.groupBy(*TEXT_COLUMNS).agg(
+
+
+def _per_museum(listings: DataFrame) -> DataFrame:
+    return listings.groupBy(*TEXT_COLUMNS).agg(
         F.sum("listings").alias("n_listings"),
-        F.count("*").alias("n_values"),
+        F.count_if("opens_figure").alias("n_values"),
         F.min("visitors_count").alias("min_count"),
         F.max("visitors_count").alias("max_count"),
         F.min_by("visitors_count", "first_row").alias("first_count"),
         F.min_by("visitors_count", F.struct(-F.col("pages"), "visitors_count")).alias("consensus_count"),
         F.max("pages").alias("consensus_pages"),
     )
-    return museums.where(F.col("n_values") > 1)
 
 
 def scrape_coverage(rows: DataFrame) -> DataFrame:
