@@ -42,6 +42,25 @@ class _HotKeys:
     hubs: np.ndarray
 
 
+@dataclass(frozen=True)
+class _BandRanges:
+    """Where each band's buckets start and how many they are, as shares of all buckets."""
+
+    starts: np.ndarray
+    shares: np.ndarray
+
+    def buckets(self, entries: np.ndarray, keys: Ragged, n_buckets: int) -> np.ndarray:
+        """For every key, the bucket that its upper half picks among those of its entry's band."""
+        band = entries & (2**BAND_BITS - 1)
+        places = (keys.values >> 32) / 2**32 + 0.5
+        places *= np.repeat(self.shares[band] * n_buckets, keys.sizes)
+        places += np.repeat(self.starts[band] * n_buckets, keys.sizes)
+        return np.minimum(places.astype(np.int64), n_buckets - 1)
+
+
+_ALL_BUCKETS = _BandRanges(np.zeros(2**BAND_BITS), np.ones(2**BAND_BITS))
+
+
 def hub_members(entries: DataFrame, source: DataFrame, list_keys: KeyLister) -> DataFrame:
     """The distinct pairs of a ``hub`` and the ``number`` of a set that goes there.
 
@@ -56,12 +75,12 @@ def hub_members(entries: DataFrame, source: DataFrame, list_keys: KeyLister) ->
 
 def key_hubs(entries: DataFrame, source: DataFrame, list_keys: KeyLister) -> DataFrame:
     """For the shared keys that a set cannot spare: their ``hub``, its ``number``, and its keys ``n_as_frequent``."""
-    n_keys, n_tasks = entries.agg(total("n_keys")).first()[0], shuffle_partitions(entries)
+    (n_keys, bands), n_tasks = _divide_buckets(entries), shuffle_partitions(entries)
     n_buckets = n_tasks * (1 + n_keys // (KEYS_PER_BUCKET * n_tasks))
     fraction = min(1.0, _SAMPLED_PER_BUCKET * n_buckets / max(n_keys, 1))
     hot = share(entries.sparkSession, _find_hot_keys(source, list_keys, fraction))
     parcels = source.mapInArrow(
-        lambda batches: (_deal(*list_keys(batch), n_buckets, hot.value) for batch in batches),
+        lambda batches: (_deal(*list_keys(batch), n_buckets, hot.value, bands) for batch in batches),
         "bucket int, tags binary, entries binary",
     )
     shared = (
@@ -76,6 +95,19 @@ def key_hubs(entries: DataFrame, source: DataFrame, list_keys: KeyLister) -> Dat
     return ranked.where(F.col("n_as_frequent") > F.col("spare")).select("hub", number, "n_as_frequent")
 
 
+def _divide_buckets(entries: DataFrame) -> tuple[int, _BandRanges]:
+    """The number of all keys, and for each band a range of buckets in proportion to its own.
+
+    An entry is named once, and counted once, in every bucket that gets any of its keys. Keys meet only within a
+    band, so keeping each band together saves most of that and leaves the buckets as even.
+    """
+    n_keys = np.zeros(2**BAND_BITS, np.int64)
+    for band, n in entries.groupBy(F.pmod("entry", 2**BAND_BITS)).agg(total("n_keys")).collect():
+        n_keys[band] = n
+    shares = n_keys / max(n_keys.sum(), 1)
+    return int(n_keys.sum()), _BandRanges(np.cumsum(shares) - shares, shares)
+
+
 def _find_hot_keys(source: DataFrame, list_keys: KeyLister, fraction: float) -> _HotKeys:
     """Any order of keys finds all similar sets, so these estimates affect only the amount of work."""
 
@@ -90,7 +122,9 @@ def _find_hot_keys(source: DataFrame, list_keys: KeyLister, fraction: float) ->
     return _HotKeys(keys, (counts / fraction).astype(np.int64), hubs)
 
 
-def _deal(entries: np.ndarray, keys: Ragged, n_buckets: int, hot: _HotKeys) -> pa.RecordBatch:
+def _deal(
+    entries: np.ndarray, keys: Ragged, n_buckets: int, hot: _HotKeys, bands: _BandRanges = _ALL_BUCKETS
+) -> pa.RecordBatch:
     """One parcel per bucket. A key's upper half picks the bucket, and its lower half is the tag that travels.
 
     Copies of a set are sent once. A hot key is spread over negative buckets by its holders, and is tagged with its
@@ -98,8 +132,8 @@ def _deal(entries: np.ndarray, keys: Ragged, n_buckets: int, hot: _HotKeys) -> p
     """
     _, distinct = np.unique(entries ^ keys.sums(), return_index=True)
     keys = keys.take(distinct)
+    buckets, tags = bands.buckets(entries[distinct], keys, n_buckets), keys.values.astype(np.uint32)
     entries = entries[distinct][keys.owners]
-    buckets, tags = (keys.values >> 32) % n_buckets, keys.values.astype(np.uint32)
     if len(hot.keys):
         places = np.searchsorted(hot.keys, keys.values) % len(hot.keys)
         is_hot = hot.keys[places] == keys.values

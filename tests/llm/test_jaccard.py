@@ -8,7 +8,7 @@ import pytest
 from footfall.llm import hub_links, neighbourhoods
 from footfall.llm.arrays import Ragged, mix
 from footfall.llm.jaccard import ParitySketchJoin, drop_near_duplicates, group_near_duplicates
-from footfall.llm.neighbourhoods import BAND_BITS, hub_members
+from footfall.llm.neighbourhoods import BAND_BITS, hub_members, key_hubs
 from footfall.llm.spot_signatures import group_by_signatures
 from tests.llm.corpus import (
     documents,
@@ -19,7 +19,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, session_settings
 
 
 def shingles(text):
@@ -129,6 +129,39 @@ def test_sets_meet_only_through_keys_that_they_cannot_spare(spark):
     assert_same_rows(members, [(3, 3), (3, 4), (-1, 5), (-1, 6)])
 
 
+def test_a_set_is_counted_only_in_the_buckets_of_its_band(spark):
+    def keys(band):
+        return mix(np.arange(200, dtype=np.uint64) + 1000 * band).tobytes()
+
+    rows = [((2 * band + twin) << BAND_BITS | band, 0, 200, keys(band)) for band in range(16) for twin in (0, 1)]
+    entries = frame(spark, rows, "entry bigint, spare bigint, n_keys bigint, keys binary")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        counted = key_hubs(
+            entries, entries, lambda rows: (rows["entry"].to_numpy(), Ragged.from_binary(rows["keys"], np.int64))
+        )
+        assert_same_rows(counted, [(number - number % 2, number, 200) for number in range(32)])
+
+
+def test_buckets_are_even_when_one_band_has_most_keys(spark):
+    sizes = {0: 0, 3: 100, 7: 90_000, 8: 6000, 63: 3900}
+    entries = frame(spark, sizes.items(), "entry bigint, n_keys bigint")
+    n_keys, bands = neighbourhoods._divide_buckets(entries)
+    keys = Ragged.of_sizes(mix(np.arange(n_keys, dtype=np.uint64)).view(np.int64), np.array([*sizes.values()]))
+    no_hot_keys = neighbourhoods._HotKeys(*np.zeros((3, 0), np.int64))
+    parcels = neighbourhoods._deal(np.array([*sizes]), keys, 25, no_hot_keys, bands)
+    loads = Ragged.from_binary(parcels["tags"], np.uint32).sizes
+    assert parcels["bucket"].to_pylist() == list(range(25)) and loads.sum() == 100_000 and loads.max() < 4200
+
+
+def test_null_and_repeated_ids_and_texts_without_keys_keep_their_rows(spark, large_cluster):
+    short, long = numbered("s", 0, 24), numbered("l", 0, 604)
+    keyless = [((1, None), (1, 0, 1)), ((2, ""), (2, 0, 2)), ((None, long), (None, 600, None))]
+    linked = [((3, short), (3, 20, 3))] * 2 + [((4, f"{short} more"), (4, 21, 3)), ((4, "alone"), (4, 1, 3))]
+    for cases in (keyless, keyless + linked):
+        rows, expected = zip(*cases)
+        assert_same_rows(group_near_duplicates(documents(spark, rows)), expected)
+
+
 def test_copies_are_dealt_once_and_a_hot_key_is_spread_over_all_buckets():
     hot = neighbourhoods._HotKeys(*np.array([[7], [10**6], [0]]))
     entries = np.array([5] * 1000 + list(range(100, 1100)))
